@@ -1 +1,30 @@
 """Public-transport accessibility analysis on Apache Spark."""
+
+from rideshed.analysis.access import Access
+from rideshed.operators.matrix import travel_time_matrix
+from rideshed.operators.service_area import service_area
+from rideshed.operators.summary import access_summary
+from rideshed.plans.matrix_run import MatrixRun
+from rideshed.plans.stages import load_matrix, run_study
+from rideshed.session import create_session
+from rideshed.settings import CentreGroup, Period, Routing, TravelMode, travel_mode
+from rideshed.sources.tables import Feed, Network, StudyData
+
+__all__ = [
+    "Access",
+    "CentreGroup",
+    "Feed",
+    "MatrixRun",
+    "Network",
+    "Period",
+    "Routing",
+    "StudyData",
+    "TravelMode",
+    "access_summary",
+    "create_session",
+    "load_matrix",
+    "run_study",
+    "service_area",
+    "travel_mode",
+    "travel_time_matrix",
+]

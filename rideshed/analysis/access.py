@@ -7,22 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.functions.times import slot_of
-from rideshed.operators.od_lines import only_listed, usable_lines
-from rideshed.operators.service_area import PAIR, departs_within, within_budget
+from rideshed.operators.od_lines import lines_on_grid, only_listed
+from rideshed.operators.service_area import PAIR, within_budget
 from rideshed.settings import MORNING_PEAK, THRESHOLD_MINUTES, Period
 from rideshed.sources.tables import StudyData
 
 
-def lines_in_period(lines: DataFrame, period: Period, threshold_minutes: float) -> DataFrame:
-    """The usable lines that depart at a ``slot`` of the period and take no longer than the threshold."""
-    if dict(lines.dtypes)["time_of_day"] == "string":
-        # Readable text begins with its date, so other days are dropped at the scan, unparsed.
-        lines = lines.where(F.col("time_of_day").between(str(period.start.date()), f"{period.end.date()}~"))
-    near = usable_lines(lines).where(departs_within(period.start, period.end) & within_budget(threshold_minutes))
-    return near.withColumn("slot", F.explode(F.array(slot_of(period)))).where("slot IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class Access:
     """The lines that reach a listed centre within the threshold, departing at a slot of the period.
@@ -44,7 +34,8 @@ class Access:
         threshold_minutes: float = THRESHOLD_MINUTES,
     ) -> Access:
         """Select from raw solver lines, or from a typed matrix."""
-        return cls(only_listed(lines_in_period(lines, period, threshold_minutes), centres), period, threshold_minutes)
+        in_time = lines_on_grid(lines, period).where(within_budget(threshold_minutes))
+        return cls(only_listed(in_time, centres), period, threshold_minutes)
 
     @classmethod
     def delivered(cls, data: StudyData, period: Period = MORNING_PEAK) -> Access:

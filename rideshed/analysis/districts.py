@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from rideshed.operators.service_area import PAIR
 from rideshed.operators.summary import group_members
 from rideshed.settings import CENTRE_TYPES, CentreGroup
 
-GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+# In slots, which by default are minutes.
+USUAL_HEADWAYS = (2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 30, 40, 60)
 
 
 def _with_share(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -181,13 +183,20 @@ def district_scorecard(
 
 
 def spread_sample(n_slots: int, size: int) -> list[int]:
-    """One slot from each of ``size`` equal stretches, at offsets that do not fall in step with any headway."""
-    size = min(size, n_slots)
-    bounds = [stretch * n_slots // size for stretch in range(size + 1)]
-    return [
-        low + math.floor((0.5 + stretch * GOLDEN_RATIO) % 1 * (high - low))
-        for stretch, (low, high) in enumerate(zip(bounds, bounds[1:]))
-    ]
+    """One slot from each of ``size`` equal stretches, chosen so as not to fall in step with a timetable.
+
+    Access rises and falls with the headways. Each slot is picked so that waves of the usual headways,
+    and their overtones, cancel out over the sample as they do over all slots.
+    """
+    stretches = np.array_split(np.arange(n_slots), min(size, n_slots))
+    phases = 2j * np.pi * np.arange(n_slots)[:, None] / np.array(USUAL_HEADWAYS)
+    waves = np.hstack([np.exp(phases * overtone) / overtone for overtone in (1, 2, 3)])
+    waves -= waves.mean(axis=0)
+    sample = [int(stretch[len(stretch) // 2]) for stretch in stretches]
+    for place, stretch in 5 * list(enumerate(stretches)):
+        of_the_others = waves[sample].sum(axis=0) - waves[sample[place]]
+        sample[place] = int(stretch[np.linalg.norm(of_the_others + waves[stretch], axis=1).round(9).argmin()])
+    return sample
 
 
 def sampled_access_share(access: Access, meshblocks: DataFrame, sample_size: int = 30) -> DataFrame:

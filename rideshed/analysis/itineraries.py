@@ -31,11 +31,13 @@ def _fastest_journeys(router: Router) -> DataFrame:
     """Per meshblock and centre, the fastest journey with the fewest rides, as ``rides`` and as ``legs``."""
     start_s = router.period.first_s
     connections = router.search_centres(trace=True)
+    options = connections.starting_at(router.meshblock_nodes.withColumn("origin_node", F.col("node_id")), start_s)
+    preference = "travel_s, n_rides, origin_node != node_id AS moves, -leave_s AS latest"
     best = (
-        connections.starting_at(router.meshblock_nodes.withColumn("origin_node", F.col("node_id")), start_s)
-        .groupBy("meshblock_id", "target")
-        .agg(F.expr("min(struct(travel_s, n_rides, -leave_s AS latest, leave_s, rank, origin_node, rides)) AS best"))
-        .select("meshblock_id", "best.*")
+        connections.targets.named(options, "node_id")
+        .groupBy(*PAIR)
+        .agg(F.expr(f"min(struct({preference}, leave_s, origin_node, node_id, rides)) AS best"))
+        .select(*PAIR, "best.*")
     )
 
     def leg(trip_id: str, from_node: str, to_node: str, dep_s: str, arr_s: str) -> str:
@@ -51,8 +53,7 @@ def _fastest_journeys(router: Router) -> DataFrame:
     next_walk = walk("ride.to_stop", "place + 1", "ride.arr_s", "ride.then_walk_s")
     legs = f"concat(array({first_walk}), flatten(transform(rides, (ride, place) -> array({ride}, {next_walk}))))"
     return (
-        connections.targets.named(best, "node_id")
-        .withColumn("rides", F.expr(RIDES_IN_TRAVEL_ORDER))
+        best.withColumn("rides", F.expr(RIDES_IN_TRAVEL_ORDER))
         .withColumn("legs", F.expr(f"filter({legs}, leg -> leg.trip_id IS NOT NULL OR leg.from_node != leg.to_node)"))
         .selectExpr(*PAIR, "travel_s / 60D AS total_minutes", "n_rides", "legs", "rides")
     )

@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.analysis.access import lines_in_period
 from rideshed.execution import side_by_side, union_all
+from rideshed.operators.od_lines import lines_on_grid
 from rideshed.operators.router import Router, Targets
-from rideshed.operators.service_area import PAIR
+from rideshed.operators.service_area import PAIR, within_budget
 from rideshed.settings import MORNING_PEAK, PEAK_DEPARTURE, ROUTING, TRAVEL_MODES, Period, Routing, travel_mode
 from rideshed.sources.tables import Network
 
@@ -82,7 +82,7 @@ def fastest_centre(
 ) -> DataFrame:
     """Each meshblock's fastest centre (ties: smallest name) at each departure. The period may pass midnight."""
     router = Router.prepare(origins, destinations, network, period, routing)
-    connections = router.search(Targets.group(router.centre_stops, [], ties=["centre_name"]))
+    connections = router.search(Targets.group(router.centre_stops, [], ties=["centre_name"], everywhere=True))
     times = connections.by_departure(router.meshblock_nodes, period)
     return times.select("meshblock_id", "time_of_day", "centre_name", "total_minutes")
 
@@ -98,7 +98,7 @@ def solver_reconciliation(
     """Per centre: the cells that the router and an outside solver both have or one lacks, and their mean gap."""
     router = Router.prepare(origins, destinations, network, period, routing)
     routed = router.search_centres().by_departure(router.meshblock_nodes, period)
-    delivered = lines_in_period(lines, period, routing.cutoff_minutes)
+    delivered = lines_on_grid(lines, period).where(within_budget(routing.cutoff_minutes))
     return (
         routed.selectExpr(*PAIR, "slot", "total_minutes AS routed")
         .unionByName(delivered.selectExpr(*PAIR, "slot", "total_minutes AS delivered"), allowMissingColumns=True)

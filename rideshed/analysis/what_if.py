@@ -27,7 +27,8 @@ RAIL, BUS = 2, 3
 def _with_and_without(router: Router, tag: str, keys: list[str]) -> DataFrame:
     """Served departures (``n_``) and best minutes (``min_``) per meshblock and ``keys``, with and without a tag."""
     variants = router.centre_stops.withColumn("without", F.explode(F.array(F.lit(None), F.lit(tag))))
-    spells = router.search(Targets.group(variants, [*keys, "without"])).spells(router.meshblock_nodes, router.period)
+    targets = Targets.group(variants, [*keys, "without"], everywhere=not keys)
+    spells = router.search(targets).spells(router.meshblock_nodes, router.period)
     best_s = f"coalesce(walk_s, arrive_s - last_slot * {router.period.step_s})"
     figures = []
     for variant, test in (("with", "without IS NULL"), ("without", "without IS NOT NULL")):

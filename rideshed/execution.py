@@ -56,13 +56,17 @@ def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:
     return Checkpoint(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for the rows, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 def spread(frame: DataFrame, keys: list[str], rows: int, rows_per_task: int) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 
     Adaptive execution sizes tasks by their input, and would put such a step on too few cores.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, rows // rows_per_task), *keys)
+    return frame.repartition(tasks_for(frame.sparkSession, rows, rows_per_task), *keys)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -49,6 +49,13 @@ def format_timestamp(name: str) -> Column:
     return F.col(name).cast("string").substr(1, 19)
 
 
+def departure_spellings(name: str) -> Column:
+    """An array of all texts that ``parse_departure`` reads as this time."""
+    full = format_timestamp(name)
+    with_seconds = [full, F.replace(full, F.lit(" 0"), F.lit(" "))]
+    return F.array_distinct(F.array(*with_seconds, *(F.regexp_replace(text, ":00$", "") for text in with_seconds)))
+
+
 def format_clock(name: str) -> Column:
     """A time as ``HH:mm``."""
     return format_timestamp(name).substr(12, 5)
@@ -70,14 +77,6 @@ def slot_time(period: Period, slot: Column | str = "slot") -> Column:
     return time_after(period.start, slot.cast("long") * period.step_s)
 
 
-def slot_of(period: Period, name: str = "time_of_day") -> Column:
-    """The slot of a time; null if the time is outside the period or between two slots."""
-    elapsed = F.col(name) - local_time(period.start)
-    slot = F.floor(elapsed.cast("long") / period.step_s)
-    on_grid = slot.between(0, period.n_slots - 1) & (elapsed == slot * F.expr(f"INTERVAL {period.step_s} SECOND"))
-    return F.when(on_grid, slot.cast("int"))
-
-
 def every_slot(period: Period) -> Column:
     """A generator that repeats its row for each slot of the period."""
     return F.explode(F.sequence(F.lit(0), F.lit(period.n_slots - 1)))

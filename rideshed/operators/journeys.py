@@ -16,18 +16,17 @@ reversed, so this module only speaks of going forward.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import Checkpoint, checkpoint, spread, union_all
+from rideshed.execution import Checkpoint, checkpoint, spread, tasks_for, union_all
 from rideshed.operators.timetable import RUN
 from rideshed.operators.walking import shortest_walks
 
 BAND_S = 300
-THIN = 1
 LABELS_PER_TASK = 100_000
+FEW_LABELS = 1_000_000
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 RIDE_TYPE = (
     "struct<run: bigint, trip_id: string, route_id: string, walk_s: bigint, from_stop: string, from_seq: bigint,"
@@ -116,6 +115,11 @@ def unbeaten(labels: DataFrame, *tie_breaks: str) -> DataFrame:
     return labels.selectExpr("*", beaten_from).where("beaten_from_s IS NULL OR at_s < beaten_from_s")
 
 
+def _stacked(passes: list[Checkpoint]) -> DataFrame:
+    labels = union_all(stored.frame for stored in passes)
+    return labels.coalesce(tasks_for(labels.sparkSession, sum(stored.rows for stored in passes), LABELS_PER_TASK))
+
+
 class Search:
     """Finds the unbeaten labels at the stops where journeys alight.
 
@@ -123,7 +127,8 @@ class Search:
     the labels; one named ``without`` keeps the source off the runs with that ``tag``. A label stays
     in the result unless one with no more rides (``n_rides``) beats it. With ``trace``, each label
     lists its ``rides``, and with each ride the walk that came before it. ``horizon`` ends journeys
-    before the cutoff does: it is a SQL expression that never falls as ``start_s`` rises.
+    before the cutoff does: it is a SQL expression that never falls as ``start_s`` rises. ``few_sources``
+    says that each source spans much of the network, so that the work must be split by stop.
     """
 
     def __init__(
@@ -133,6 +138,7 @@ class Search:
         max_rides: int | None = None,
         trace: bool = False,
         horizon: str | None = None,
+        few_sources: bool = False,
     ):
         self._graph = graph
         self._max_rides = max_rides
@@ -144,7 +150,7 @@ class Search:
         self._carried = [name for name in self._starts.columns if name not in ("node_id", "start_s")] + ["start_s"]
         self._walked = ["walk_s"] if trace else []
         self._allowed = "NOT (tag <=> without)" if "without" in starts.columns else "true"
-        self._within_tasks = graph.calls.is_small and graph.transfers.is_small
+        self._within_tasks = graph.calls.is_small and graph.transfers.is_small and not few_sources
 
         calls = graph.calls.for_join()
         self._transfers = graph.transfers.for_join()
@@ -175,26 +181,25 @@ class Search:
         return self._by_source(self._graph.walks_to_stops(self._starts), self._graph.calls.rows)
 
     def _run(self, boardings: DataFrame) -> DataFrame:
-        found: list[Checkpoint] = []
-        for n_rides in count(1):
-            labels = self._thinned(self._alight(boardings)).withColumn("is_new", F.lit(True))
-            if found:
-                labels = labels.unionByName(self._rivals(found), allowMissingColumns=True)
-            fresh = checkpoint(self._unbeaten(labels, "is_new").where("is_new").drop("is_new", "beaten_from_s"))
-            found.append(fresh)
-            if not fresh.rows or n_rides == self._max_rides:
-                return union_all(stored.frame for stored in found)
-            boardings = self._board(self._transfer(self._by_source(fresh.frame, fresh.rows)))
-
-    def _rivals(self, found: list[Checkpoint]) -> DataFrame:
-        """The labels of earlier passes; once few sources are still active, only theirs."""
-        fresh = found[-1]
-        known = union_all(stored.frame for stored in found).selectExpr(
-            "source", "rank", "stop", "start_s", "at_s", "false AS is_new"
+        found = [checkpoint(self._unbeaten(self._alight(boardings)).drop("beaten_from_s"))]
+        while found[-1].rows and len(found) != self._max_rides:
+            fresh = self._by_source(found[-1].frame, found[-1].rows)
+            found.append(self._improvements(self._alight(self._board(self._transfer(fresh))), found))
+        return _stacked(found)
+
+    def _improvements(self, labels: DataFrame, found: list[Checkpoint]) -> Checkpoint:
+        """The labels that neither each other nor those of earlier passes beat."""
+        n_fresh, n_known = found[-1].rows, sum(stored.rows for stored in found)
+        known = _stacked(found).selectExpr("source", "rank", "stop", "start_s", "at_s", "false AS is_new")
+        if n_known > max(10 * n_fresh, FEW_LABELS):
+            # Late passes reach few stops, so only the earlier labels of those stops are sorted again.
+            candidates = checkpoint(self._unbeaten(labels).drop("beaten_from_s"))
+            known = known.join(candidates.for_join(), ["source", "stop"], "left_semi")
+            labels = self._by_source(candidates.frame, n_fresh)
+        contest = labels.withColumn("is_new", F.lit(True)).unionByName(
+            self._by_source(known, n_fresh), allowMissingColumns=True
         )
-        if sum(stored.rows for stored in found) > max(100 * fresh.rows, LABELS_PER_TASK):
-            known = known.join(fresh.for_join().select("source"), "source", "left_semi")
-        return self._by_source(known, fresh.rows)
+        return checkpoint(self._unbeaten(contest, "is_new").where("is_new").drop("is_new", "beaten_from_s"))
 
     def _by_source(self, labels: DataFrame, rows: int) -> DataFrame:
         """With the timetable broadcast, this one shuffle serves all joins and windows of a pass."""
@@ -208,7 +213,7 @@ class Search:
 
         This bounds what a window has to sort at a stop, however many trips call there.
         """
-        if THIN == 0:
+        if self._within_tasks:
             return labels
         details = [name for name in ("at_s", "rides", "walk_s") if name in labels.columns]
         groups = labels.groupBy(*(name for name in labels.columns if name not in details))
@@ -251,4 +256,5 @@ class Search:
         )
         ride = "struct(run, trip_id, route_id, walk_s, from_stop, from_seq, dep_s, to_stop, to_seq, arr_s)"
         advanced = {"n_rides": "n_rides + 1 AS n_rides", "rides": f"concat(rides, array({ride})) AS rides"}
-        return rides.selectExpr(*(advanced.get(name, name) for name in self._carried), "stop", "arr_s AS at_s")
+        label = [advanced.get(name, name) for name in self._carried]
+        return self._thinned(rides.selectExpr(*label, "stop", "arr_s AS at_s"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rideshed.functions.numbers import finite, is_finite
-from rideshed.functions.times import parse_departure
+from rideshed.functions.times import departure_spellings, local_time, parse_departure, slot_time
+from rideshed.settings import Period
 from rideshed.sources.schemas import OD_LINES
 
 MATRIX_KEY = ("meshblock_id", "centre_name", "time_of_day")
@@ -33,6 +34,29 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     return with_departures(lines).where(is_usable(F.col("time_of_day")))
 
 
+def departure_grid(spark: SparkSession, period: Period) -> DataFrame:
+    """Each ``slot`` of the period with its ``time_of_day``."""
+    slots = spark.range(period.n_slots, numPartitions=1).selectExpr("int(id) AS slot")
+    return slots.withColumn("time_of_day", slot_time(period))
+
+
+def lines_on_grid(lines: DataFrame, period: Period) -> DataFrame:
+    """The usable lines that depart exactly at a ``slot`` of the period.
+
+    Raw lines are looked up among the few spellings of each slot, which is cheaper than parsing them.
+    The broadcast grid grows with the period only, not with the data.
+    """
+    grid = departure_grid(lines.sparkSession, period)
+    if dict(lines.dtypes)["time_of_day"] == "string":
+        near = F.col("time_of_day").between(f"{period.start.date()} ", f"{period.end.date()}~")
+        grid = grid.withColumn("given", F.explode(departure_spellings("time_of_day")))
+    else:
+        near = F.col("time_of_day").between(local_time(period.start), local_time(period.end))
+        grid = grid.withColumn("given", F.col("time_of_day"))
+    candidates = lines.where(near & is_usable(F.col("time_of_day"))).withColumnRenamed("time_of_day", "given")
+    return candidates.join(F.broadcast(grid), "given").drop("given")
+
+
 def listed_centres(centres: DataFrame) -> DataFrame:
     """Each ``centre_name`` of the centres list, once."""
     return centres.selectExpr("centrename AS centre_name").dropna().distinct()

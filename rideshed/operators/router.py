@@ -45,10 +45,17 @@ class Targets:
     keys: list[str]
     points: Checkpoint
     starts: DataFrame
+    everywhere: bool
 
     @classmethod
-    def group(cls, destinations: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> Targets:
-        """Group located destinations by ``keys``. Equally fast points are told apart by ``ties``."""
+    def group(
+        cls, destinations: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), everywhere: bool = False
+    ) -> Targets:
+        """Group located destinations by ``keys``. Equally fast points are told apart by ``ties``.
+
+        A target that is ``everywhere``, such as "any centre", is searched as a single source, in
+        which nearer points cut short the journeys to farther ones.
+        """
         order = [*keys, *ties, "node_id", "grid_x", "grid_y"]
         partitions = min(RANK_PARTITIONS, destinations.sparkSession.sparkContext.defaultParallelism)
         points = checkpoint(
@@ -59,17 +66,18 @@ class Targets:
             .sortWithinPartitions(*order)
             .withColumn("rank", F.monotonically_increasing_id())
         )
-        starts = points.frame.withColumn("source", F.min("rank").over(Window.partitionBy(*keys, "grid_x", "grid_y")))
         if keys:
             key = F.struct(*keys).alias("key")
             first_ranks = points.frame.groupBy(key).agg(F.min("rank").alias("target"))
-            starts = starts.select("*", key).join(first_ranks, "key")
+            starts = points.frame.select("*", key).join(first_ranks, "key")
         else:
-            starts = starts.withColumn("target", F.expr("0L"))
+            starts = points.frame.withColumn("target", F.expr("0L"))
+        first_in_square = F.min("rank").over(Window.partitionBy("target", "grid_x", "grid_y"))
+        starts = starts.withColumn("source", F.col("target") if everywhere else first_in_square)
         steering = {"without": "without", "deadline_s": "-deadline_s AS start_s"}
         options = [F.expr(steering[name]) for name in keys if name in steering]
         starts = starts.groupBy("source", "target", "node_id", *options).agg(F.min("rank").alias("rank"))
-        return cls([*keys, *ties], points, checkpoint(starts).frame)
+        return cls([*keys, *ties], points, checkpoint(starts).frame, everywhere)
 
     def named(self, frame: DataFrame, *extra: str) -> DataFrame:
         """Replace the ``rank`` of each row by the columns of the destination that it stands for."""
@@ -136,12 +144,12 @@ class Router:
     def search(self, targets: Targets, max_rides: int | None = None, trace: bool = False) -> Connections:
         """Find every worthwhile journey to the targets: by their deadlines if they have any, else at any time."""
         if "deadline_s" in targets.keys:
-            labels = Search(self.graph, targets.starts, max_rides, trace).at_fixed_times()
+            labels = Search(self.graph, targets.starts, max_rides, trace, None, targets.everywhere).at_fixed_times()
         else:
             # Nothing before the first departure that is within the cutoff of the arrival is of use.
             first, step = self.period.first_s, self.period.step_s
             horizon = f"-({first} + greatest(ceil((-start_s - {first + self.graph.cutoff_s}) / {step}), 0) * {step})"
-            labels = Search(self.graph, targets.starts, max_rides, trace, horizon).at_all_times()
+            labels = Search(self.graph, targets.starts, max_rides, trace, horizon, targets.everywhere).at_all_times()
         return Connections(self.graph, targets, labels)
 
     def search_centres(self, max_rides: int | None = None, trace: bool = False) -> Connections:

@@ -8,17 +8,20 @@ one, which is what ends the search on cycles of zero length.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import Checkpoint, checkpoint, spread
+from rideshed.execution import Checkpoint, checkpoint, spread, union_all
 from rideshed.functions.numbers import is_finite
 from rideshed.settings import Routing
 
-STEPS_PER_CHECKPOINT = 7
-OPEN_LABELS_PER_TASK = 50_000
+STEPS_PER_CHECKPOINT = 5
+PASSES_WITHOUT_SHORTCUTS = 16
+OPEN_LABELS_PER_TASK = 20_000
+FEW_LABELS = 1_000_000
 NO_LIMIT = 2**60
 SLIVERS_PER_SECOND = 2**20
 
@@ -54,8 +57,8 @@ def footpaths_for(walk_edges: DataFrame, routing: Routing, backward: bool = Fals
 
 def shortest_walks(start_nodes: DataFrame, footpaths: Checkpoint, limit: int) -> DataFrame:
     """``walk_s`` from each ``source``, a ``node_id`` of ``start_nodes``, to every ``node`` within the limit."""
-    labels = start_nodes.select("node_id").distinct().selectExpr("node_id AS source", "node_id AS node")
-    return _search(labels, footpaths, limit, _cheapest_per_source)
+    labels = start_nodes.selectExpr("node_id AS source", "node_id AS node")
+    return _search(labels, footpaths, limit, sources_compete=False)
 
 
 def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LIMIT) -> DataFrame:
@@ -63,7 +66,7 @@ def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LI
 
     ``starts`` has a ``source`` and a ``node``; a source may start at many nodes.
     """
-    return _search(starts.select("source", "node").distinct(), footpaths, limit, _cheapest_per_node)
+    return _search(starts, footpaths, limit, sources_compete=True)
 
 
 def walked_edges(walks: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
@@ -106,22 +109,56 @@ def _cheapest_per_node(labels: DataFrame) -> DataFrame:
     return labels.groupBy("node").agg(best).select("best.source", "node", "best.state")
 
 
-def _search(starts: DataFrame, footpaths: Checkpoint, limit: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _search(starts: DataFrame, footpaths: Checkpoint, limit: int, sources_compete: bool) -> DataFrame:
     """Carry the open labels several steps, merge them with the closed ones, and repeat until none is open."""
-    steps = footpaths.for_join()
-    walkable = F.expr(f"node = tail AND state % 2 = 1 AND state + step <= {2 * limit + 1}L")
-    labels, n_open = starts.withColumn("state", F.expr("1L")), 1
-    while n_open:
-        frontier = labels.where("state % 2 = 1")
-        if footpaths.is_small:
-            # With the footpaths broadcast, all steps of a source run in one task without a shuffle.
-            frontier = spread(frontier, ["source"], n_open, OPEN_LABELS_PER_TASK)
-        for _ in range(STEPS_PER_CHECKPOINT):
-            moved = frontier.join(steps, walkable, "left").selectExpr(
-                "source", "coalesce(head, node) AS node", "state + coalesce(step, -(state % 2)) AS state"
-            )
-            frontier = _cheapest_per_source(moved)
-        merged = merge(frontier.unionByName(labels.where("state % 2 = 0")))
-        stored = checkpoint(merged, n_open="count_if(state % 2 = 1)")
-        labels, n_open = stored.frame, stored.metrics["n_open"]
-    return labels.selectExpr("source", "node", "state DIV 2 AS walk_s")
+    merge = _cheapest_per_node if sources_compete else _cheapest_per_source
+    labels = checkpoint(starts.selectExpr("source", "node", "1L AS state").distinct(), n_open="count(*)")
+    finished, networks = [], _with_growing_shortcuts(footpaths, limit)
+    while n_open := labels.metrics["n_open"]:
+        frontier, closed = labels.frame.where("state % 2 = 1"), labels.frame.where("state % 2 = 0")
+        if not sources_compete and labels.rows > max(50 * n_open, FEW_LABELS):
+            # Most sources are done by now, and their labels need not be merged again.
+            active = checkpoint(frontier.select("source").distinct()).for_join()
+            finished.append(closed.join(active, "source", "left_anti"))
+            closed = closed.join(active, "source", "left_semi")
+        advanced = _advance(frontier, n_open, next(networks), limit)
+        labels = checkpoint(merge(advanced.unionByName(closed)), n_open="count_if(state % 2 = 1)")
+    return union_all([*finished, labels.frame]).selectExpr("source", "node", "state DIV 2 AS walk_s")
+
+
+def _advance(frontier: DataFrame, n_open: int, footpaths: Checkpoint, limit: int) -> DataFrame:
+    if footpaths.is_small:
+        # With the footpaths broadcast, all steps of a source run in one task without a shuffle.
+        frontier = spread(frontier, ["source"], n_open, OPEN_LABELS_PER_TASK)
+    steps, walkable = footpaths.for_join(), F.expr(f"node = tail AND state % 2 = 1 AND state + step <= {2 * limit + 1}")
+    for _ in range(STEPS_PER_CHECKPOINT):
+        moved = frontier.join(steps, walkable, "left").selectExpr(
+            "source", "coalesce(head, node) AS node", "state + coalesce(step, -(state % 2)) AS state"
+        )
+        frontier = _cheapest_per_source(moved)
+    return frontier
+
+
+def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Checkpoint]:
+    """The footpaths to use for each pass of a search.
+
+    A search that goes on for long is following trails without junctions. It is then given shortcuts
+    along them that double in length each pass. These are real walks, so no result changes.
+    """
+    yield from repeat(footpaths, PASSES_WITHOUT_SHORTCUTS)
+    paths = footpaths.frame.where("tail != head")
+    shortcuts = checkpoint(paths.join(paths.groupBy("tail").count().where("count <= 2"), "tail", "left_semi"))
+    while shortcuts.rows:
+        shortcuts = checkpoint(
+            shortcuts.frame.toDF("tail", "via", "first")
+            .join(shortcuts.for_join().toDF("via", "head", "second"), "via")
+            .where(f"tail != head AND first + second <= {2 * limit}")
+            .groupBy("tail", "head")
+            .agg(F.expr("min(first + second) AS step"))
+            .withColumn("place", F.expr("row_number() OVER (PARTITION BY tail ORDER BY step DESC, head)"))
+            .where("place <= 2")
+            .drop("place")
+        )
+        footpaths = checkpoint(footpaths.frame.union(shortcuts.frame).groupBy("tail", "head").agg(F.min("step").alias("step")))
+        yield footpaths
+    yield from repeat(footpaths)

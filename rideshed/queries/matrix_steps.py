@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rideshed.functions import times
 from rideshed.functions.numbers import finite
-from rideshed.operators import origin_ranges
+from rideshed.operators import od_lines, origin_ranges
 from rideshed.operators.od_lines import fastest_stop, usable_lines
 from rideshed.operators.sequences import number_rows
 from rideshed.operators.timetable import clocked_calls, stops
@@ -117,10 +117,9 @@ FILTER_ORIGIN_RANGE_SQL = "SELECT oid, meshblock_id FROM origins"
 
 def departure_grid(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each minute of the morning peak, with the number of usable lines that depart at it."""
-    lines = usable_lines(StudyData(spark, data_folder).od_lines)
-    counts = lines.groupBy("time_of_day").agg(F.count("*").alias("n_lines"))
-    grid = spark.range(MORNING_PEAK.n_slots).select(times.slot_time(MORNING_PEAK, "id").alias("time_of_day"))
-    return grid.join(counts, "time_of_day", "left").fillna(0)
+    lines = od_lines.lines_on_grid(StudyData(spark, data_folder).od_lines, MORNING_PEAK)
+    counts = lines.groupBy("slot").agg(F.count("*").alias("n_lines"))
+    return od_lines.departure_grid(spark, MORNING_PEAK).join(counts, "slot", "left").fillna(0).drop("slot")
 
 
 DEPARTURE_GRID_SQL = define(

@@ -76,11 +76,13 @@ def read_csv(
     optional: Collection[str] = (),
     pattern: str = "*",
     line_breaks: bool = True,
+    may_be_empty: bool = False,
 ) -> DataFrame:
     """Read a file, or the files matching ``pattern`` anywhere under a folder, by column name.
 
     Each file may have its own column order. See ``bind_columns`` for ``names`` and ``optional``.
     If no value holds a line break, ``line_breaks=False`` lets Spark split a large file over tasks.
+    Finding no header at all is an ``InputError``, unless the path ``may_be_empty``.
     """
     if not exists(spark, path):
         raise InputError(f"{path} does not exist")
@@ -93,6 +95,8 @@ def read_csv(
         reader = spark.read.options(**listing, **READ_OPTIONS, multiLine=line_breaks).schema(positional)
         rows = reader.csv(path).where(in_layout).toDF(*columns)
         frames.append(bind_columns(rows, schema, names, optional, origin=path))
+    if not frames and not may_be_empty:
+        raise InputError(f"{path} has no header")
     return union_all(frames) if frames else empty_frame(spark, schema)
 
 

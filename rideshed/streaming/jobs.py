@@ -13,7 +13,7 @@ from rideshed.execution import checkpoint, side_by_side
 from rideshed.functions.numbers import share
 from rideshed.functions.times import parse_departure
 from rideshed.operators.dwellings import district_homes, district_totals
-from rideshed.operators.od_lines import is_usable
+from rideshed.operators.od_lines import is_usable, usable_lines
 from rideshed.operators.service_area import fitting_lines
 from rideshed.plans.deliveries import BestMatrix, ServiceAreaStore
 from rideshed.settings import THRESHOLD_MINUTES
@@ -58,14 +58,12 @@ class LineLoader(StreamJob):
     """Appends each distinct usable line once to ``lines``, and sets the others aside in ``quarantine``."""
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
-        marked = lines.withColumn("departure", parse_departure("time_of_day"))
-        marked = checkpoint(marked, first="min(batch_id)", last="max(batch_id)")
-        usable = is_usable(F.col("departure"))
-        typed = marked.frame.where(usable).withColumn("time_of_day", F.col("departure")).select(*TYPED_OD_LINES.names)
+        typed = usable_lines(lines).select(*TYPED_OD_LINES.names)
+        skipped = lines.where(~is_usable(parse_departure("time_of_day")))
 
         # A resent line keeps its batch id, so file statistics narrow the search for it to a few files.
-        stored = self.read().where(F.col("batch_id").between(marked.metrics["first"], marked.metrics["last"]))
-        skipped = marked.frame.where(~usable).select(*OD_LINES.names)
+        first, last = lines.agg(F.min("batch_id"), F.max("batch_id")).first()
+        stored = self.read().where(F.col("batch_id").between(first, last) | F.isnull("batch_id"))
         side_by_side(
             self.spark,
             lambda: typed.subtract(stored).write.parquet(f"{self.folder}/lines", mode="append"),
@@ -142,7 +140,7 @@ class DistrictAccessJob(StreamJob):
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
         reached = fitting_lines(lines, *self._settings).select(*MESHBLOCK_ACCESS.names).distinct()
-        self._access.merge(reached, lambda stored, new: stored.unionByName(new).distinct())
+        self._access.merge(checkpoint(reached).frame, lambda stored, new: stored.unionByName(new).distinct())
         self._report.write(
             self._access.read()
             .join(district_homes(self._meshblocks), "meshblock_id")
@@ -171,12 +169,12 @@ class SolverProgressJob(StreamJob):
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
         hour = F.expr("CAST(date(solved_at) AS TIMESTAMP_NTZ) + hour(solved_at) * INTERVAL 1 HOUR")
         faulty = ~is_usable(parse_departure("time_of_day"))
-        tallies = (
+        tallies = checkpoint(
             lines.groupBy(hour.alias("window_start"), "origin_oid", "batch_id")
             .agg(F.count("*").alias("n_lines"), F.count_if(faulty).alias("n_faulty"))
             .withColumn("lot", F.lit(lot).cast("long"))
-        )
-        _, shards = self._tallies.merge(tallies, lambda stored, new: stored.where(F.col("lot") != lot).unionByName(new))
+        ).frame
+        shards = self._tallies.merge(tallies, lambda stored, new: stored.where(F.col("lot") != lot).unionByName(new))
         self._progress.write(
             self._tallies.read(shards)
             .groupBy("window_start")

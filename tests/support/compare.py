@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rideshed.execution import local_frame
 from rideshed.sources.schemas import STUDY_TABLES
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -57,3 +60,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     found = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
     assert found == described, f"got columns {found}, expected {described}"
     assert_rows(frame, connection.sql(sql).fetchall())
+
+
+def frame_of(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    return local_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def csv_rows(folder: Path | str) -> list[dict[str, str]]:
+    """The records of the CSV files in a folder, in file order, as a reader other than Spark sees them."""
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def files_under(folder: Path | str) -> dict[str, int]:
+    """Each data file under a folder, with the time of its last change."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -161,3 +161,17 @@ def least(offers) -> dict:
     for key, value in offers:
         best[key] = min(best.get(key, value), value)
     return best
+
+
+def reachable(edges: list[tuple]) -> dict:
+    """Each vertex with the set of those that chains of the directed edges lead to, itself included."""
+    neighbours = {vertex: set() for edge in edges for vertex in edge}
+    for start, end in edges:
+        neighbours[start].add(end)
+    reached = {}
+    for vertex in neighbours:
+        reached[vertex], frontier = set(), {vertex}
+        while frontier:
+            reached[vertex] |= frontier
+            frontier = set().union(*map(neighbours.get, frontier)) - reached[vertex]
+    return reached
