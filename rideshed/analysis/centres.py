@@ -11,6 +11,7 @@ from rideshed.analysis.access import Access
 from rideshed.execution import checkpoint, local_frame
 from rideshed.functions.numbers import is_finite
 from rideshed.operators.dwellings import with_dwellings
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.od_lines import fastest_stop, listed_centres, with_departures
 from rideshed.operators.service_area import PAIR, fitting_lines
 from rideshed.settings import THRESHOLD_MINUTES
@@ -23,10 +24,15 @@ PICKS = columns(pick_no=INT, centre_name=TEXT, added_dwellings=LONG, covered_dwe
 def centre_catchments(access: Access, centres: DataFrame, meshblocks: DataFrame) -> DataFrame:
     """Per listed centre: the dwellings that reach it, those it is quickest for, and those with no other."""
     pairs = checkpoint(with_dwellings(access.fastest(*PAIR), meshblocks)).frame
-    reached = pairs.groupBy("centre_name").agg(F.count("*").alias("n_meshblocks"), F.sum("dwellings").alias("dwellings"))
+    reached = pairs.groupBy("centre_name").agg(
+        F.count("*").alias("n_meshblocks"), F.sum("dwellings").alias("dwellings")
+    )
     favoured = (
         pairs.groupBy("meshblock_id", "dwellings")
-        .agg(F.expr("min(struct(total_minutes, centre_name)).centre_name AS centre_name"), F.count("*").alias("choices"))
+        .agg(
+            F.expr("min(struct(total_minutes, centre_name)).centre_name AS centre_name"),
+            F.count("*").alias("choices"),
+        )
         .groupBy("centre_name")
         .agg(
             F.sum("dwellings").alias("nearest_dwellings"),
@@ -76,7 +82,8 @@ def gateway_stops(access: Access) -> DataFrame:
         )
     ).frame
     all_wins = wins.groupBy("centre_name").agg(F.sum("n_cells").alias("centre_cells"))
-    return wins.join(all_wins, "centre_name").selectExpr(*wins.columns, "n_cells / centre_cells AS centre_share")
+    beside_totals = join_lookup(wins, all_wins, ["centre_name"])
+    return beside_totals.selectExpr(*wins.columns, "n_cells / centre_cells AS centre_share")
 
 
 def greedy_centre_cover(access: Access, meshblocks: DataFrame, n_picks: int = 10) -> DataFrame:

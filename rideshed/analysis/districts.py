@@ -14,6 +14,7 @@ from rideshed.analysis.access import Access
 from rideshed.functions.numbers import share, total
 from rideshed.functions.times import every_slot, slot_time
 from rideshed.operators.dwellings import district_homes, district_totals
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.sequences import number_rows
 from rideshed.operators.service_area import PAIR
 from rideshed.operators.summary import group_members
@@ -165,8 +166,7 @@ def district_scorecard(
     tests["any_share"] = F.lit(True)
     tests[f"any_share_wait{waiting_minutes}"] = F.col("total_minutes") <= access.threshold_minutes - waiting_minutes
     passed = (
-        access.fastest(*PAIR)
-        .join(group_members(centres, centre_types), "centre_name", "left")
+        join_lookup(access.fastest(*PAIR), group_members(centres, centre_types), ["centre_name"], "left")
         .groupBy("meshblock_id")
         .agg(*(F.bool_or(test).alias(name) for name, test in tests.items()))
     )
@@ -179,7 +179,7 @@ def district_scorecard(
     )
     placed = number_rows(scores.orderBy(F.desc_nulls_last("any_share"), "district"), "place")
     ranks = placed.groupBy("any_share").agg(F.min("place").alias("district_rank"))
-    return placed.join(ranks, "any_share", "left").select(*scores.columns, "district_rank")
+    return join_lookup(placed, ranks, ["any_share"], "left").select(*scores.columns, "district_rank")
 
 
 def spread_sample(n_slots: int, size: int) -> list[int]:

@@ -13,8 +13,8 @@ from rideshed.functions.numbers import share
 from rideshed.functions.times import time_after
 from rideshed.operators.components import connected_components, name_components, strong_components
 from rideshed.operators.dwellings import district_homes
+from rideshed.operators.lookups import flag_known
 from rideshed.operators.nearest import locate
-from rideshed.operators.od_lines import flag_known
 from rideshed.operators.sequences import with_running
 from rideshed.operators.service_days import service_days
 from rideshed.operators.timetable import clocked_calls, dated_calls, stops
@@ -73,10 +73,10 @@ def walk_catchments(
     named = destinations.where("centrename IS NOT NULL")
     starts, footpaths = side_by_side(
         nodes.sparkSession,
-        lambda: checkpoint(locate(named, nodes, routing.tolerance_m).selectExpr("centrename AS source", "node_id AS node")),
+        lambda: locate(named, nodes, routing.tolerance_m).selectExpr("centrename AS source", "node_id AS node"),
         lambda: index_footpaths(timed_edges(walk_edges, routing.mode.walk_mps), backward=True),
     )
-    nearest = nearest_sources(starts.frame, footpaths).selectExpr("node AS node_id", "source AS centre_name", "walk_s")
+    nearest = nearest_sources(starts, footpaths).selectExpr("node AS node_id", "source AS centre_name", "walk_s")
     return nodes.select("node_id").join(nearest, "node_id", "left")
 
 
@@ -105,7 +105,8 @@ def ride_links(stop_times: DataFrame) -> DataFrame:
     boardings = (
         calls.join(last_stretches, "trip_id")
         .where("departure_s IS NOT NULL AND stretch < last_stretch")
-        .selectExpr("trip_id", "explode(sequence(stretch + 1, last_stretch)) AS stretch", "stop_id AS src", "departure_s")
+        .withColumn("stretch", F.expr("explode(sequence(stretch + 1, last_stretch))"))
+        .selectExpr("trip_id", "stretch", "stop_id AS src", "departure_s")
     )
     entries = with_running(
         calls.where("stretch > 1").selectExpr("trip_id", "stretch", "stop_sequence", "stop_id AS dst", "arrival_s"),
@@ -180,11 +181,12 @@ def frequent_service_coverage(
     frequent, located, footpaths = side_by_side(
         origins.sparkSession,
         lambda: checkpoint(frequent_stops(network.feed, period, min_trips)),
-        lambda: checkpoint(locate(origins, network.nodes, routing.tolerance_m).selectExpr("meshblock_id", "node_id AS node")),
+        lambda: locate(origins, network.nodes, routing.tolerance_m).withColumnRenamed("node_id", "node"),
         lambda: footpaths_for(network.walk_edges, routing, backward=True),
     )
-    near = nearest_sources(frequent.frame.selectExpr("stop_id AS source", "stop_id AS node"), footpaths, routing.cutoff_s)
-    covered = located.frame.join(near, "node", "left_semi").select("meshblock_id")
+    starts = frequent.frame.selectExpr("stop_id AS source", "stop_id AS node")
+    near = nearest_sources(starts, footpaths, routing.cutoff_s)
+    covered = located.join(near, "node", "left_semi").select("meshblock_id")
     return (
         flag_known(district_homes(meshblocks), "meshblock_id", covered, "covered")
         .groupBy("district")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.analysis.access import Access
@@ -11,8 +11,9 @@ from rideshed.functions.geometry import grid_square
 from rideshed.functions.numbers import is_finite, share
 from rideshed.operators.components import connected_components, name_components
 from rideshed.operators.dwellings import meshblock_dwellings, with_dwellings
+from rideshed.operators.lookups import flag_known, join_lookup
 from rideshed.operators.nearest import nearest_sites
-from rideshed.operators.od_lines import flag_known, only_listed
+from rideshed.operators.od_lines import only_listed
 
 # The squares within two steps of a square; of each opposite pair, only one.
 NEARBY_SQUARES = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
@@ -52,8 +53,9 @@ def unserved_meshblocks(
     points = checkpoint(unserved.join(origins, "meshblock_id", "left")).frame
     stops = only_listed(destinations.withColumnRenamed("centrename", "centre_name"), centres)
     reason = F.when(F.count("oid") == 0, "no_origin").when(~F.bool_or(is_finite("x", "y")), "no_coordinates")
+    nearest = checkpoint(nearest_sites(points, stops.withColumnRenamed("centre_name", "site")))
     return (
-        points.join(nearest_sites(points, stops.withColumnRenamed("centre_name", "site")), ["x", "y"], "left")
+        join_lookup(points, nearest, ["x", "y"], "left")
         .groupBy("meshblock_id", "dwellings")
         .agg(
             reason.otherwise("out_of_reach").alias("reason"),
@@ -69,13 +71,16 @@ def cluster_points(points: DataFrame, key: str, radius_m: float) -> DataFrame:
     Any two points in a square of side 0.7 × radius are near each other, so squares are linked
     instead of points: two are linked if a point of one has its nearest point of the other in range.
     """
-    squares = checkpoint(
-        points.withColumns(grid_square(0.7 * radius_m)).withColumn("square", F.concat_ws(" ", "grid_x", "grid_y"))
-    ).frame
-    names = ", ".join(f"concat_ws(' ', try_add(grid_x, {dx}), try_add(grid_y, {dy}))" for dx, dy in NEARBY_SQUARES)
-    probes = squares.selectExpr("x", "y", f"explode(array({names})) AS square").join(squares, "square", "left_semi")
+    position = grid_square(0.7 * radius_m)
+
+    def square(dx: int = 0, dy: int = 0) -> Column:
+        return F.concat_ws(" ", F.try_add(position["grid_x"], F.lit(dx)), F.try_add(position["grid_y"], F.lit(dy)))
+
+    squares = checkpoint(points.withColumn("square", square())).frame
+    probes = squares.withColumn("square", F.explode(F.array(*(square(*step) for step in NEARBY_SQUARES))))
+    probes = join_lookup(probes, squares.select("square").distinct(), ["square"], "left_semi")
     near = nearest_sites(probes, squares.withColumn("site", F.lit(0)), radius_m, by=["square"])
-    links = near.withColumns(grid_square(0.7 * radius_m)).selectExpr("concat_ws(' ', grid_x, grid_y) AS src", "square AS dst")
+    links = near.select(square().alias("src"), F.col("square").alias("dst"))
     named = name_components(squares, key, connected_components(links), vertex="square")
     return named.select(*points.columns, "component_id", "component_size")
 
@@ -85,6 +90,6 @@ def unserved_clusters(access: Access, origins: DataFrame, meshblocks: DataFrame,
     unserved = meshblock_positions(origins).join(access.served_meshblocks, "meshblock_id", "left_anti")
     members = cluster_points(with_dwellings(unserved, meshblocks), "meshblock_id", radius_m)
     sums = members.groupBy("component_id").agg(F.sum("dwellings").alias("cluster_dwellings"))
-    return members.join(sums, "component_id").selectExpr(
+    return join_lookup(members, sums, ["component_id"]).selectExpr(
         "meshblock_id", "component_id AS cluster_id", "component_size AS cluster_size", "cluster_dwellings"
     )

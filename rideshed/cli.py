@@ -40,7 +40,7 @@ def _routing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--start", default=str(settings.MORNING_PEAK.start), help="first departure")
     parser.add_argument("--end", default=str(settings.MORNING_PEAK.end), help="last departure")
     parser.add_argument("--step", type=int, default=settings.MORNING_PEAK.step_s, help="seconds between departures")
-    parser.add_argument("--cutoff", type=float, default=settings.ROUTING.cutoff_minutes, help="longest journey, minutes")
+    parser.add_argument("--cutoff", type=float, default=settings.ROUTING.cutoff_minutes, help="journey limit, minutes")
     parser.add_argument("--tolerance", type=float, default=settings.ROUTING.tolerance_m, help="snapping limit, metres")
     parser.add_argument("--mode", choices=settings.TRAVEL_MODES, default=settings.ROUTING.mode.name, help="travel mode")
     _range_options(parser)
@@ -75,7 +75,8 @@ def _column_options(parser: ArgumentParser) -> None:
 
 
 def _period_and_routing(args: Namespace) -> tuple[Period, Routing]:
-    return Period(args.start, args.end, args.step), Routing(args.cutoff, args.tolerance, settings.travel_mode(args.mode))
+    routing = Routing(args.cutoff, args.tolerance, settings.travel_mode(args.mode))
+    return Period(args.start, args.end, args.step), routing
 
 
 def _stored_table(spark: SparkSession, args: Namespace) -> MatrixTable:
@@ -143,7 +144,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def service_area(spark: SparkSession, args: Namespace) -> None:
     """Stage 3: write the service areas of the matrix table."""
     data = StudyData(spark, args.data_folder)
-    scenarios = read_csv(spark, args.scenarios, SCENARIOS) if args.scenarios else data.scenarios
+    scenarios = read_csv(spark, args.scenarios, SCENARIOS) if args.scenarios else stages.scenarios_of(data)
     stages.build_service_areas(_stored_table(spark, args), data.centres, scenarios, args.output_folder, args.threshold)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rideshed.session import shared_folder
+from rideshed.session import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.rideshed.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
@@ -38,6 +38,10 @@ class Checkpoint:
         """The frame, marked for broadcast if its measured size allows, else for a sort-merge join."""
         return self.frame.hint("broadcast" if self.is_small else "merge")
 
+    def reduced_to(self, frame: DataFrame) -> Checkpoint:
+        """A selection or aggregate of the frame, for which the measured size stands as an upper bound."""
+        return replace(self, frame=frame)
+
 
 def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:
     """Compute ``frame`` now and cut its lineage, in a way that survives the loss of executors.
@@ -46,16 +50,41 @@ def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:
     it has converged without running another job.
     """
     shared_folder(frame.sparkSession)
+    return _measured(frame, metrics, lambda observed: observed.checkpoint())
+
+
+def checkpoint_as_table(frame: DataFrame, **metrics: str) -> Checkpoint:
+    """Like ``checkpoint``, but through a Parquet table, for loops that join their state with itself.
+
+    A plain checkpoint keeps the plan's size estimate. Such loops square that estimate in every
+    pass, until merely multiplying the numbers stalls the planner.
+    """
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "table")
+
+    def write_and_read(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    return _measured(frame, metrics, write_and_read)
+
+
+def _measured(frame: DataFrame, metrics: dict[str, str], store: Callable[[DataFrame], DataFrame]) -> Checkpoint:
     text_bytes = [f"coalesce(octet_length(`{name}`) + 4, 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * len(frame.columns) + 8}L", *text_bytes])
     measures = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    stored = observed.checkpoint()
+    stored = store(observed)
     measured = dict(observation.get)
     return Checkpoint(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+def will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's files are so small that Spark broadcasts it of its own accord."""
+    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Enough tasks for the rows, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))

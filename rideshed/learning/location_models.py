@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from rideshed.execution import checkpoint
 from rideshed.functions.numbers import is_finite
 from rideshed.learning.neighbourhoods import neighbourhood_sums, with_features
+from rideshed.operators.lookups import flag_known, join_lookup
 from rideshed.operators.nearest import nearest_sites
-from rideshed.operators.od_lines import flag_known, with_departures
+from rideshed.operators.od_lines import with_departures
 from rideshed.operators.service_area import departs_within, within_budget
 from rideshed.settings import MORNING_PEAK, THRESHOLD_MINUTES, Period
 from rideshed.sources.csv_files import write_report
@@ -45,7 +46,8 @@ class LocationModel(ABC):
     ):
         self._spark = destinations.sparkSession
         self._folder = folder
-        self._stops = destinations.selectExpr("centrename AS centre_name", "0 AS site", "x", "y").where(is_finite("x", "y"))
+        placed = destinations.where(is_finite("x", "y"))
+        self._stops = placed.selectExpr("centrename AS centre_name", "0 AS site", "x", "y")
         self._period = period
         self._threshold_minutes = threshold_minutes
 
@@ -78,7 +80,7 @@ class LocationModel(ABC):
         points = checkpoint(points).frame
         nearest = nearest_sites(points, self._stops, by=self.by)
         remoteness = F.expr(f"sqrt(least(distance_m, {FAR_AWAY_M}) / 1000) AS remoteness")
-        return points.join(nearest, [*self.by, "x", "y"], "left").select(*points.columns, remoteness)
+        return join_lookup(points, nearest, [*self.by, "x", "y"], "left").select(*points.columns, remoteness)
 
     def _with_features(self, points: DataFrame, leave_out_self: bool = False) -> DataFrame:
         sums = self._spark.read.parquet(f"{self._folder}/neighbourhoods")
@@ -148,7 +150,9 @@ class AccessModel(LocationModel):
 
     def _quality(self, predictions: DataFrame, training_mean: float) -> DataFrame:
         """The area under the ROC curve, from a histogram of the rounded probabilities. Ties count half."""
-        histogram = predictions.groupBy("probability").agg(F.sum("label").alias("hits"), F.expr("sum(1 - label) AS misses"))
+        histogram = predictions.groupBy("probability").agg(
+            F.expr("sum(label) AS hits"), F.expr("sum(1 - label) AS misses")
+        )
         misses_below = F.sum("misses").over(Window.orderBy("probability")) - F.col("misses") / 2
         return histogram.withColumn("misses_below", misses_below).agg(
             F.expr("bigint(coalesce(sum(hits + misses), 0)) AS n_held_out"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rideshed.operators.lookups import join_lookup
+
 SIDES_M = (300, 900, 2700)
 SUMS = ("n", "label_sum", "remoteness_sum")
 
@@ -36,12 +38,13 @@ def with_features(points: DataFrame, sums: DataFrame, by: Sequence[str], leave_o
     own = dict(zip(SUMS, ("1", "label", "remoteness") if leave_out_self else "000"))
     features = ["remoteness", "ln(1 + remoteness)"]
     for side_m in SIDES_M:
-        n, labels, remoteness = (f"(coalesce(max(if(side_m = {side_m}, {name}, NULL)), 0) - {own[name]})" for name in SUMS)
+        n, labels, remoteness = (
+            f"(coalesce(max(if(side_m = {side_m}, {name}, NULL)), 0) - {own[name]})" for name in SUMS
+        )
         features += [f"{term} / ({n} + 1)" for term in (n, labels, remoteness, f"{n} * remoteness")]
     rounded = ", ".join(f"round(double({feature}), 6)" for feature in features)
     return (
-        _in_squares(points)
-        .join(sums, [*by, "side_m", "grid_x", "grid_y"], "left")
+        join_lookup(_in_squares(points), sums, [*by, "side_m", "grid_x", "grid_y"], "left")
         .groupBy(*points.columns)
         .agg(F.expr(f"array({rounded}) AS features"))
     )

@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import Checkpoint, checkpoint
+from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table
+from rideshed.operators.lookups import join_lookup
 
 EDGES_PER_TASK = 500_000
 STEPS_PER_CHECKPOINT = 6
@@ -61,7 +62,7 @@ def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
         inside = graph.frame.join(unsettled.withColumnRenamed("vertex", "src"), "src").join(
             unsettled.withColumnRenamed("vertex", "dst"), ["dst", "ancestor", "descendant"], "left_semi"
         )
-        graph = checkpoint(inside.select("src", "dst"))
+        graph = _simple_graph(inside)
     if graph.rows:
         merges.append(checkpoint(_remaining_cycles(graph.frame)))
     return _compose(merges, graph)
@@ -73,14 +74,14 @@ def name_components(members: DataFrame, key: str, labels: DataFrame, vertex: str
     A member's vertex is its ``key``, unless ``vertex`` names another column.
     """
     vertex = vertex or key
-    labelled = members.join(labels.withColumnRenamed("vertex", vertex), vertex, "left")
+    labelled = join_lookup(members, labels.withColumnRenamed("vertex", vertex), [vertex], "left")
     labelled = checkpoint(labelled.withColumn("label", F.coalesce("label", vertex))).frame
     names = labelled.groupBy("label").agg(F.min(key).alias("component_id"), F.count("*").alias("component_size"))
-    return labelled.join(names, "label").drop("label")
+    return join_lookup(labelled, checkpoint(names), ["label"]).drop("label")
 
 
 def _simple_graph(edges: DataFrame) -> Checkpoint:
-    return checkpoint(edges.select("src", "dst").where("src != dst").distinct())
+    return checkpoint_as_table(edges.select("src", "dst").where("src != dst").distinct())
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _join_up_batches(edges: DataFrame, batch_size: int) -> DataFrame:
 
 def _least_relatives(graph: Checkpoint, seed: int) -> DataFrame:
     """Each vertex with its ``ancestor`` and its ``descendant`` of least hash, itself included."""
-    both_ways = "stack(6, true, src, dst, false, dst, src, true, src, src, false, src, src, true, dst, dst, false, dst, dst)"
+    with_loops = [("src", "dst"), ("src", "src"), ("dst", "dst")]
+    both_ways = f"stack(6, {', '.join(f'true, {one}, {two}, false, {two}, {one}' for one, two in with_loops)})"
     links = checkpoint(graph.frame.selectExpr(f"{both_ways} AS (downstream, vertex, next)").distinct())
     marks = links.frame.where("vertex = next").selectExpr(
         "downstream", "vertex", f"struct(xxhash64(vertex, {seed}) AS hash, vertex) AS mark"

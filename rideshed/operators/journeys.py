@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.execution import Checkpoint, checkpoint, spread, tasks_for, union_all
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.timetable import RUN
 from rideshed.operators.walking import shortest_walks
 
@@ -35,21 +36,22 @@ RIDE_TYPE = (
 
 
 def index_calls(calls: DataFrame, backward: bool = False) -> Checkpoint:
-    """Prepare dated calls for searching, with integers for each ``stop`` and vehicle ``run``.
+    """Prepare dated calls for searching, numbering each ``stop`` and vehicle ``run`` after its first ``call``.
 
     An optional text column ``tag`` lets single sources do without some of the runs.
     """
     if "tag" not in calls.columns:
         calls = calls.withColumn("tag", F.lit(""))
-    calls = checkpoint(calls.withColumn("call", F.monotonically_increasing_id())).frame
-    runs = calls.groupBy(*RUN, "tag").agg(F.min("call").alias("run"))
-    stops = calls.groupBy("stop_id").agg(F.min("call").alias("stop"))
+    stored = checkpoint(calls.withColumn("call", F.monotonically_increasing_id()))
+    numbered = stored.frame
+    for name, keys in (("run", [*RUN, "tag"]), ("stop", ["stop_id"])):
+        numbers = stored.frame.groupBy(*keys).agg(F.min("call").alias(name))
+        numbered = join_lookup(numbered, stored.reduced_to(numbers), keys)
     if backward:
         timing = ["-bigint(stop_sequence) AS seq", "-dep_s AS arr_s", "-arr_s AS dep_s"]
     else:
         timing = ["bigint(stop_sequence) AS seq", "arr_s", "dep_s"]
-    numbered = calls.join(runs, [*RUN, "tag"]).join(stops, "stop_id")
-    return checkpoint(numbered.selectExpr("run", "stop", "trip_id", "route_id", "tag", "stop_id", *timing))
+    return checkpoint(numbered.selectExpr("call", "run", "stop", "trip_id", "route_id", "tag", "stop_id", *timing))
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class TransitGraph:
         cls, calls: Checkpoint, footpaths: Checkpoint, cutoff_s: int, start_nodes: DataFrame | None = None
     ) -> TransitGraph:
         """Find the walks from every served stop and every ``node_id`` of ``start_nodes``."""
-        nodes = calls.frame.selectExpr("stop_id AS node_id")
+        nodes = calls.frame.where("call = stop").selectExpr("stop_id AS node_id")
         if start_nodes is not None:
             nodes = nodes.union(start_nodes.select("node_id"))
         walks = shortest_walks(nodes, footpaths, cutoff_s).toDF("from_node", "to_node", "walk_s")
@@ -76,7 +78,7 @@ class TransitGraph:
     @classmethod
     def from_walks(cls, calls: Checkpoint, walks: DataFrame, cutoff_s: int) -> TransitGraph:
         """Use shortest walks (``from_node``, ``to_node``, ``walk_s``) that include all those between stops."""
-        stops = calls.frame.selectExpr("stop", "stop_id AS node_id").distinct()
+        stops = calls.reduced_to(calls.frame.where("call = stop").selectExpr("stop", "stop_id AS node_id")).for_join()
         transfers = (
             walks.join(stops.toDF("to_stop", "to_node"), "to_node")
             .join(stops.toDF("stop", "from_node"), "from_node")

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rideshed.execution import checkpoint
+from rideshed.execution import Checkpoint, checkpoint
 from rideshed.functions.geometry import grid_square, length
 from rideshed.functions.numbers import finite, is_finite
+from rideshed.operators.lookups import join_lookup
 
 SQUARE = ["grid_x", "grid_y"]
 SITES_PER_SQUARE = 64
@@ -104,25 +105,23 @@ def _refine(candidates: DataFrame, sites: DataFrame, side_m: float, by: Sequence
     )
 
 
-def nearest_nodes(points: DataFrame, nodes: DataFrame, tolerance_m: float) -> DataFrame:
+def nearest_nodes(points: DataFrame, nodes: DataFrame, tolerance_m: float) -> Checkpoint:
     """For each distinct ``x``, ``y`` that has a node within the tolerance: ``node_id`` and ``distance_m``."""
     found = nearest_sites(points, nodes.withColumnRenamed("node_id", "site"), tolerance_m)
-    return found.withColumnRenamed("site", "node_id")
+    return checkpoint(found.withColumnRenamed("site", "node_id"))
 
 
 def locate(points: DataFrame, nodes: DataFrame, tolerance_m: float) -> DataFrame:
     """The points that have a node within the tolerance, with its ``node_id``."""
-    return points.join(nearest_nodes(points, nodes, tolerance_m), ["x", "y"])
+    return join_lookup(points, nearest_nodes(points, nodes, tolerance_m), ["x", "y"])
 
 
 def snap_to_network(origins: DataFrame, destinations: DataFrame, nodes: DataFrame, tolerance_m: float) -> DataFrame:
     """Every origin and distinct destination point with its node; null where none is near enough."""
     position = [finite("x"), finite("y")]
-    points = origins.selectExpr("'origin' AS role", "string(oid) AS point_id", "x", "y").select(
-        "role", "point_id", *position
-    )
+    points = origins.select(F.lit("origin").alias("role"), F.col("oid").cast("string").alias("point_id"), *position)
     stops = destinations.select(F.lit("destination").alias("role"), F.col("stop_id").alias("point_id"), *position)
     points = points.unionByName(stops.distinct())
-    return points.join(nearest_nodes(points, nodes, tolerance_m), ["x", "y"], "left").select(
+    return join_lookup(points, nearest_nodes(points, nodes, tolerance_m), ["x", "y"], "left").select(
         "role", "point_id", "x", "y", "node_id", "distance_m"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rideshed.functions.numbers import finite, is_finite
 from rideshed.functions.times import departure_spellings, local_time, parse_departure, slot_time
+from rideshed.operators.lookups import flag_known, join_lookup
 from rideshed.settings import Period
 from rideshed.sources.schemas import OD_LINES
 
@@ -64,7 +65,7 @@ def listed_centres(centres: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, centres: DataFrame) -> DataFrame:
     """The rows whose ``centre_name`` is in the centres list."""
-    return rows.join(centres.selectExpr("centrename AS centre_name"), "centre_name", "left_semi")
+    return join_lookup(rows, listed_centres(centres), ["centre_name"], "left_semi")
 
 
 def _first_line(*order: Column | str, carry: Sequence[str] = ()) -> Column:
@@ -96,12 +97,6 @@ def newest_solve(lines: DataFrame) -> DataFrame:
     )
 
 
-def flag_known(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's ``key`` is among the values of the one-column frame ``known``."""
-    lookup = known.toDF(key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(lookup, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
-
-
 def judge_lines(lines: DataFrame, meshblocks: DataFrame, centres: DataFrame, cutoff_minutes: float) -> DataFrame:
     """Raw solver lines, unchanged, with a ``verdict``: the first fault that they have, or ``ok``."""
     checked = flag_known(lines, "meshblock_id", meshblocks.select("mb_code16"), "known_meshblock")

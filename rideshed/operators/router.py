@@ -16,6 +16,7 @@ from rideshed.execution import Checkpoint, checkpoint, side_by_side, union_all
 from rideshed.functions.geometry import grid_square
 from rideshed.functions.times import slot_time
 from rideshed.operators.journeys import Search, TransitGraph, index_calls
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.nearest import nearest_nodes
 from rideshed.operators.timetable import calls_for
 from rideshed.operators.walking import footpaths_for
@@ -66,22 +67,25 @@ class Targets:
             .sortWithinPartitions(*order)
             .withColumn("rank", F.monotonically_increasing_id())
         )
-        if keys:
-            key = F.struct(*keys).alias("key")
-            first_ranks = points.frame.groupBy(key).agg(F.min("rank").alias("target"))
-            starts = points.frame.select("*", key).join(first_ranks, "key")
-        else:
-            starts = points.frame.withColumn("target", F.expr("0L"))
-        first_in_square = F.min("rank").over(Window.partitionBy("target", "grid_x", "grid_y"))
-        starts = starts.withColumn("source", F.col("target") if everywhere else first_in_square)
         steering = {"without": "without", "deadline_s": "-deadline_s AS start_s"}
-        options = [F.expr(steering[name]) for name in keys if name in steering]
-        starts = starts.groupBy("source", "target", "node_id", *options).agg(F.min("rank").alias("rank"))
+        nodes = points.frame.groupBy(
+            F.struct(*keys or [F.lit(0)]).alias("key"),
+            "node_id",
+            *(F.expr(steering[name]) for name in keys if name in steering),
+        ).agg(F.min("rank").alias("rank"), F.min("grid_x").alias("grid_x"), F.min("grid_y").alias("grid_y"))
+        first_ranks = points.reduced_to(nodes.groupBy("key").agg(F.min("rank").alias("target")))
+        first_in_square = F.min("rank").over(Window.partitionBy("target", "grid_x", "grid_y"))
+        starts = (
+            join_lookup(nodes, first_ranks, ["key"])
+            .withColumn("source", F.col("target") if everywhere else first_in_square)
+            .drop("key", "grid_x", "grid_y")
+        )
         return cls([*keys, *ties], points, checkpoint(starts).frame, everywhere)
 
     def named(self, frame: DataFrame, *extra: str) -> DataFrame:
         """Replace the ``rank`` of each row by the columns of the destination that it stands for."""
-        return frame.join(self.points.for_join().select("rank", *self.keys, *extra), "rank").drop("rank")
+        names = self.points.reduced_to(self.points.frame.select("rank", *self.keys, *extra))
+        return join_lookup(frame, names, ["rank"]).drop("rank")
 
 
 @dataclass(frozen=True)
@@ -115,13 +119,13 @@ class Router:
         points = union_all(frame.select("x", "y") for frame in (origins, destinations) if frame is not None)
         snapped, indexed_calls, footpaths = side_by_side(
             destinations.sparkSession,
-            lambda: checkpoint(nearest_nodes(points, network.nodes, routing.tolerance_m).drop("distance_m")),
+            lambda: nearest_nodes(points, network.nodes, routing.tolerance_m),
             lambda: index_calls(calls, backward=True),
             lambda: footpaths_for(network.walk_edges, routing, backward=True),
         )
         if origins is not None:
-            origins = origins.join(snapped.for_join(), ["x", "y"], "left")
-        destinations = destinations.join(snapped.for_join(), ["x", "y"], "left")
+            origins = join_lookup(origins, snapped, ["x", "y"], "left")
+        destinations = join_lookup(destinations, snapped, ["x", "y"], "left")
         located = destinations.where("node_id IS NOT NULL")
         graph = TransitGraph.connect(indexed_calls, footpaths, routing.cutoff_s, located)
         return cls(origins, destinations, graph, period)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rideshed.functions.numbers import is_finite, travel_budget
 from rideshed.functions.times import local_time, window_label
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.od_lines import MATRIX_KEY, only_listed, usable_lines
 from rideshed.operators.sequences import number_rows
 from rideshed.settings import THRESHOLD_MINUTES
@@ -53,8 +54,7 @@ def join_scenarios(rows: DataFrame, scenarios: DataFrame, threshold_minutes: flo
         "travel_date", F.expr("explode(sequence(date(start_time), date(end_time)))")
     )
     return (
-        rows.withColumn("travel_date", F.expr("date(time_of_day)"))
-        .join(by_date, "travel_date")
+        join_lookup(rows.withColumn("travel_date", F.expr("date(time_of_day)")), by_date, ["travel_date"])
         .where("time_of_day BETWEEN start_time AND end_time AND total_minutes <= budget_minutes")
         .drop("travel_date")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rideshed.functions.numbers import total
 from rideshed.functions.times import parse_feed_date
+from rideshed.operators.lookups import join_lookup
 from rideshed.sources.schemas import WEEKDAYS
 from rideshed.sources.tables import Feed
 
@@ -55,8 +56,9 @@ def service_days(feed: Feed, first: date | None = None, last: date | None = None
 
 def active_trips(feed: Feed, dates: DataFrame) -> DataFrame:
     """The trips that run on each ``service_date`` of ``dates``."""
-    days = service_days(feed).join(dates, "service_date", "left_semi")
-    return feed.trips.join(days, "service_id").select(
+    first, last = dates.agg(F.min("service_date"), F.max("service_date")).first()
+    days = service_days(feed, first, last).join(dates, "service_date", "left_semi")
+    return join_lookup(feed.trips, days, ["service_id"]).select(
         "service_date", "trip_id", "route_id", "service_id", "by_exception"
     )
 

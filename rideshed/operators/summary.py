@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rideshed.functions.numbers import share
 from rideshed.operators.dwellings import district_totals, homes, region_total
+from rideshed.operators.lookups import join_lookup
 from rideshed.settings import CENTRE_TYPES, REGION_NAME, CentreGroup
 from rideshed.sources.schemas import ACCESS_SUMMARY
 
@@ -39,7 +40,8 @@ def group_access(service_areas: DataFrame, centres: DataFrame, groups: Sequence[
     A label has no date, so equal windows on different days merge.
     """
     reached = service_areas.select("meshblock_id", "centre_name", "label", "waiting_minutes").distinct()
-    return reached.join(group_members(centres, groups), "centre_name").select("meshblock_id", *CASE).distinct()
+    tagged = join_lookup(reached, group_members(centres, groups), ["centre_name"])
+    return tagged.select("meshblock_id", *CASE).distinct()
 
 
 def dwellings_with_access(access: DataFrame, meshblocks: DataFrame, region_name: str = REGION_NAME) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rideshed.execution import checkpoint
 from rideshed.functions.times import SECONDS_PER_DAY, parse_clock
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.sequences import with_running
 from rideshed.operators.service_days import service_days
 from rideshed.settings import Period, Routing
@@ -38,7 +39,7 @@ def dated_calls(feed: Feed, day: date, first_s: int, last_s: int) -> DataFrame:
     """
     earliest = day - timedelta(days=(LAST_CLOCK_S - first_s) // SECONDS_PER_DAY)
     latest = day + timedelta(days=last_s // SECONDS_PER_DAY)
-    runs = feed.trips.join(service_days(feed, earliest, latest), "service_id").withColumn(
+    runs = join_lookup(feed.trips, service_days(feed, earliest, latest), ["service_id"]).withColumn(
         "midnight_s", F.expr(f"datediff(service_date, DATE '{day}') * {SECONDS_PER_DAY}L")
     )
     return (

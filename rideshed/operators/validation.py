@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rideshed.execution import union_all
 from rideshed.functions.numbers import finite
-from rideshed.operators.od_lines import flag_known
+from rideshed.operators.lookups import flag_known
 from rideshed.operators.sequences import with_running
 from rideshed.operators.timetable import clocked_calls
 from rideshed.sources.tables import Feed, StudyData
@@ -58,7 +58,8 @@ def judge_points(origins: DataFrame, destinations: DataFrame, centres: DataFrame
     """Every origin and destination row in one layout, with ``status``: its first fault, or ``ok``."""
 
     def as_points(rows: DataFrame, role: str, point_id: str, name: str, known: DataFrame) -> DataFrame:
-        points = rows.selectExpr(f"'{role}' AS role", f"string({point_id}) AS point_id", f"{name} AS point_name", "x", "y")
+        roles = (f"'{role}' AS role", f"string({point_id}) AS point_id", f"{name} AS point_name")
+        points = rows.selectExpr(*roles, "x", "y")
         return flag_known(points.withColumns({"x": finite("x"), "y": finite("y")}), "point_name", known, "listed")
 
     status = (

@@ -14,7 +14,7 @@ from itertools import repeat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import Checkpoint, checkpoint, spread, union_all
+from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, spread, union_all
 from rideshed.functions.numbers import is_finite
 from rideshed.settings import Routing
 
@@ -149,7 +149,7 @@ def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Check
     paths = footpaths.frame.where("tail != head")
     shortcuts = checkpoint(paths.join(paths.groupBy("tail").count().where("count <= 2"), "tail", "left_semi"))
     while shortcuts.rows:
-        shortcuts = checkpoint(
+        shortcuts = checkpoint_as_table(
             shortcuts.frame.toDF("tail", "via", "first")
             .join(shortcuts.for_join().toDF("via", "head", "second"), "via")
             .where(f"tail != head AND first + second <= {2 * limit}")
@@ -159,6 +159,7 @@ def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Check
             .where("place <= 2")
             .drop("place")
         )
-        footpaths = checkpoint(footpaths.frame.union(shortcuts.frame).groupBy("tail", "head").agg(F.min("step").alias("step")))
+        extended = footpaths.frame.unionByName(shortcuts.frame)
+        footpaths = checkpoint(extended.groupBy("tail", "head").agg(F.min("step").alias("step")))
         yield footpaths
     yield from repeat(footpaths)

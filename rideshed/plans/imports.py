@@ -24,7 +24,8 @@ def _import_tables(
     spark: SparkSession, csv_folder: str, data_folder: str, names: Mapping[str, Mapping[str, str] | None]
 ) -> None:
     """Check the headers of all tables, and only then store them."""
-    frames = side_by_side(spark, *(partial(read_table, spark, csv_folder, table, names=names[table]) for table in names))
+    readers = (partial(read_table, spark, csv_folder, table, names=columns) for table, columns in names.items())
+    frames = side_by_side(spark, *readers)
     side_by_side(spark, *(partial(_store, rows, data_folder, table) for table, rows in zip(names, frames)))
 
 
@@ -53,7 +54,8 @@ def import_study_inputs(
 
     Returns the stored table ``points``, which gives every origin and destination a status.
     """
-    names = {"origins": columns.of_origins, "destinations": columns.of_destinations, "centres": None, "meshblocks": None}
+    names = {"origins": columns.of_origins, "destinations": columns.of_destinations}
+    names |= {"centres": None, "meshblocks": None}
     if find_table(spark, csv_folder, "scenarios"):
         names["scenarios"] = None
     _import_tables(spark, csv_folder, data_folder, names)

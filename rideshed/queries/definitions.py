@@ -47,7 +47,7 @@ served AS (SELECT DISTINCT meshblock_id, time_of_day FROM cells)
 
 HOMES = """
 homes AS (SELECT mb_code16 AS meshblock_id, district, coalesce(dwelling, 0) AS dwelling FROM meshblocks),
-sizes AS (SELECT meshblock_id, sum(dwelling)::BIGINT AS dwellings FROM homes WHERE meshblock_id IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT meshblock_id, sum(dwelling)::BIGINT AS dwellings FROM homes WHERE meshblock_id IS NOT NULL GROUP BY 1),
 totals AS (SELECT district, sum(dwelling)::BIGINT AS total_dwelling FROM homes WHERE district IS NOT NULL GROUP BY ALL)
 """
 

@@ -147,7 +147,7 @@ ACCESS_INEQUALITY_SQL = define(
     HOMES,
     """
     weighted AS (
-        SELECT district, dwelling AS w, (SELECT count(*) FROM served WHERE served.meshblock_id = homes.meshblock_id) AS v
+        SELECT district, dwelling AS w, (SELECT count(*) FROM served s WHERE s.meshblock_id = homes.meshblock_id) AS v
         FROM homes WHERE dwelling > 0),
     means AS (SELECT district, sum(w)::BIGINT AS total_dwelling, sum(w * v) / sum(w) AS mean FROM weighted GROUP BY 1),
     spreads AS (

@@ -171,7 +171,8 @@ PROJECT_OD_LINES_SQL = define(LINES, f"SELECT {MATRIX_COLUMNS} FROM lines")
 def parse_timestamp(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each spelling of a departure in the delivered lines, how often it occurs, and the time that it means."""
     spellings = StudyData(spark, data_folder).od_lines.groupBy(F.col("time_of_day").alias("time_text")).count()
-    return spellings.select("time_text", times.parse_departure("time_text").alias("time_of_day"), F.col("count").alias("n_lines"))
+    parsed = spellings.withColumn("time_of_day", times.parse_departure("time_text"))
+    return parsed.selectExpr("time_text", "time_of_day", "count AS n_lines")
 
 
 PARSE_TIMESTAMP_SQL = define(LINES, "SELECT time_text, time_of_day, count(*) AS n_lines FROM lines GROUP BY ALL")

@@ -238,7 +238,8 @@ FREQUENT_SERVICE_COVERAGE_SQL = define(
     walks_from("SELECT node_id FROM home_nodes", 600),
     """
     frequent AS (
-        SELECT from_stop FROM rides WHERE dep_s BETWEEN 25200 AND 32400 GROUP BY 1 HAVING count(DISTINCT trip_id) >= 16),
+        SELECT from_stop FROM rides WHERE dep_s BETWEEN 25200 AND 32400
+        GROUP BY 1 HAVING count(DISTINCT trip_id) >= 16),
     covered AS (SELECT meshblock_id FROM home_nodes JOIN walks ON source = node_id WHERE node IN (FROM frequent))
     """,
     """

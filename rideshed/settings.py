@@ -122,6 +122,7 @@ MORNING_PEAK = Period("2019-11-04 07:00", "2019-11-04 09:00")
 PEAK_DEPARTURE = datetime(2019, 11, 4, 8)
 ROUTING = Routing()
 THRESHOLD_MINUTES = 30.0
+WAITING_MINUTES = (0.0, 3.0)
 ORIGIN_RANGE_WIDTH = 1000
 REGION_NAME = "Greater Region"
 CENTRE_TYPES = (
@@ -129,3 +130,11 @@ CENTRE_TYPES = (
     CentreGroup("Metro", pattern="Metro"),
     CentreGroup("Any"),
 )
+
+
+def default_scenarios(period: Period) -> list[tuple[datetime, datetime, float]]:
+    """The whole period and each hour of it, with each of the default waiting allowances."""
+    hour = timedelta(hours=1)
+    starts = (period.start + number * hour for number in range(math.ceil((period.end - period.start) / hour)))
+    windows = {(period.start, period.end), *((start, min(start + hour, period.end)) for start in starts)}
+    return [(*window, wait) for window in sorted(windows) for wait in WAITING_MINUTES]

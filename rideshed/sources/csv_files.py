@@ -27,7 +27,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-SINGLE_FILE_BYTES = 512 * 1024 * 1024
+SINGLE_FILE_BYTES = 128 * 1024 * 1024
 
 
 class InputError(ValueError):

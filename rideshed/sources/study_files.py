@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rideshed.execution import side_by_side
+from rideshed.execution import empty_frame, side_by_side
 from rideshed.sources import schemas
 from rideshed.sources.csv_files import InputError, read_csv
 from rideshed.sources.files import exists
@@ -62,7 +63,7 @@ def read_feed(spark: SparkSession, folder: str, line_breaks: bool = True) -> Fee
     """Read an unpacked GTFS feed. Raises ``InputError`` if a required file or column is missing.
 
     ``route_type`` is taken from the trips file or else, as in a standard feed, from the routes file.
-    The date column of ``calendar_dates`` may be called ``date`` or ``service_date``.
+    One of the two calendar files may be absent, and exceptions may have a ``date`` or a ``service_date``.
     """
 
     def read(table: str, **options) -> DataFrame:
@@ -76,10 +77,16 @@ def read_feed(spark: SparkSession, folder: str, line_breaks: bool = True) -> Fee
         typed = read("trips", optional=(*optional, "route_type")).join(routes, "route_id", "left")
         return typed.withColumn("route_type", F.coalesce("route_type", "listed_type")).select(*schemas.TRIPS.names)
 
-    def calendar_dates() -> DataFrame:
+    def calendar(table: str, other: str, **options) -> DataFrame:
+        if find_table(spark, folder, table) is None and find_table(spark, folder, other):
+            return empty_frame(spark, schemas.STUDY_TABLES[table])
+        return read(table, **options)
+
+    def exceptions() -> DataFrame:
         try:
-            return read("calendar_dates")
+            return calendar("calendar_dates", "calendar")
         except InputError:
-            return read("calendar_dates", names={"service_date": "date"})
+            return calendar("calendar_dates", "calendar", names={"service_date": "date"})
 
-    return Feed(*side_by_side(spark, trips, lambda: read("stop_times"), lambda: read("calendar"), calendar_dates))
+    readers = (trips, partial(read, "stop_times"), partial(calendar, "calendar", "calendar_dates"), exceptions)
+    return Feed(*side_by_side(spark, *readers))

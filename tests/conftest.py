@@ -12,6 +12,8 @@ from rideshed.sources.tables import StudyData
 from tests.support import towns
 from tests.support.exhaustive import Exhaustive
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -26,7 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
             # The tests run many tiny jobs, which small pages and the quick compiler serve best.
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

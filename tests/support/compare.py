@@ -33,7 +33,8 @@ def _close(actual, expected) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both sides hold the same rows the same number of times. Floats may differ by rounding."""
-    left, right = (sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_order) for side in (actual, expected))
+    sides = (rows_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
+    left, right = (sorted(side, key=_order) for side in sides)
     for got, wanted in zip(left, right):
         same = got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted)))
         assert same, f"got {got}, expected {wanted} ({len(left)} rows against {len(right)})"

@@ -9,6 +9,7 @@ from collections import defaultdict, namedtuple
 from datetime import datetime, timedelta
 from functools import cache, cached_property
 from itertools import combinations
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
@@ -18,7 +19,15 @@ PEAK_STARTS = range(7 * 3600, 9 * 3600 + 1, 60)
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 Ride = namedtuple("Ride", "trip_id route_id route_type from_stop to_stop dep_s arr_s")
-Rules = namedtuple("Rules", "speed cutoff_s closed_type closed_route extra_buses on_foot", defaults=(1.25, 1800, *[None] * 4))
+
+
+class Rules(NamedTuple):
+    speed: float = 1.25
+    cutoff_s: int = 1800
+    closed_type: int | None = None
+    closed_route: str | None = None
+    extra_buses: bool = False
+    on_foot: bool = False
 
 
 def at(seconds: int) -> datetime:
@@ -50,7 +59,8 @@ class Exhaustive:
     def snap(self, point: dict) -> str | None:
         if not _known(point["x"], point["y"]):
             return None
-        by_distance = [(math.dist((point["x"], point["y"]), (n["x"], n["y"])), n["node_id"]) for n in self.table("nodes")]
+        here = (point["x"], point["y"])
+        by_distance = [(math.dist(here, (node["x"], node["y"])), node["node_id"]) for node in self.table("nodes")]
         return min(by_distance)[1] if by_distance and min(by_distance)[0] <= 500 else None
 
     @cached_property
@@ -119,7 +129,7 @@ class Exhaustive:
                 by_stop[ride.from_stop].append(ride._replace(dep_s=ride.dep_s + 420, arr_s=ride.arr_s + 420))
         return by_stop
 
-    def explore(self, queue: list[tuple[int, int, str]], until_s: int, rules: Rules) -> dict[str, list[tuple[int, int]]]:
+    def explore(self, queue: list[tuple], until_s: int, rules: Rules) -> dict[str, list[tuple[int, int]]]:
         """From (time, rides, node) states: each node's arrivals, earliest first, that each save a ride."""
         edges, rides, arrivals = self.edges(rules.speed), self.rides(rules), {}
         heapq.heapify(queue)
@@ -146,7 +156,7 @@ class Exhaustive:
                 for time_s, n_rides in arrivals.get(stop["node"], ()):
                     yield origin, stop, time_s - start_s, n_rides
 
-    def fastest(self, start_s: int, rules: Rules = Rules(), homes: list[dict] | None = None, max_rides=math.inf) -> dict:
+    def fastest(self, start_s: int, rules: Rules = Rules(), homes: list | None = None, max_rides=math.inf) -> dict:
         """(meshblock, centre) -> (seconds, stop_id)."""
         return least(
             ((origin["meshblock_id"], stop["centrename"]), (seconds, stop["stop_id"]))

@@ -128,7 +128,8 @@ def extra_service_impact(town: Exhaustive):
         for rules in (Rules(), Rules(extra_buses=True))
     ]
     for district in {row["district"] for row in town.table("meshblocks")} - {None}:
-        rows = [(row["mb_code16"], row["dwelling"] or 0) for row in town.table("meshblocks") if row["district"] == district]
+        in_district = (row for row in town.table("meshblocks") if row["district"] == district)
+        rows = [(row["mb_code16"], row["dwelling"] or 0) for row in in_district]
         means = [fmean(sum(size for code, size in rows if code in ids) for ids in by_start) for by_start in served]
         yield district, sum(size for _, size in rows), *means
 

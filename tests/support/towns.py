@@ -23,6 +23,7 @@ AWKWARD_NAMES = [
     "two\nlines",
     "#" + "Long " * 60,
 ]
+UNREADABLE_CLOCKS = [None, "", "7:61:00", "48:00:00", "07:30:00\n"]
 SCENARIOS = [
     (datetime(2019, 11, day, start), datetime(2019, 11, day, end), wait)
     for day, start, end in ((4, 7, 9), (4, 7, 8), (4, 8, 9), (9, 7, 9))
@@ -36,7 +37,12 @@ CALENDAR = [
     ("INVALID", 1, 1, 1, 1, 1, 1, 1, "20191001", "20191131"),
     ("REVERSED", 1, 1, 1, 1, 1, 1, 1, "20191231", "20191001"),
 ]
-CALENDAR_DATES = [("ADDED", "20191104", 1), ("ADDED", "20191104", 1), ("REMOVED", "20191104", 2), ("WEEK", "2019114", 2)]
+CALENDAR_DATES = [
+    ("ADDED", "20191104", 1),
+    ("ADDED", "20191104", 1),
+    ("REMOVED", "20191104", 2),
+    ("WEEK", "2019114", 2),
+]
 
 
 def write_table(path: Path, table: str, rows: list[tuple]) -> None:
@@ -76,7 +82,7 @@ def six_stop_town() -> dict[str, list[tuple]]:
         ],
         "calendar": CALENDAR[:2],
         "origins": [(1, "M1", 0, 0), (2, "M2", 3150, -500), (3, "M3", 0, 501)],
-        "destinations": [(stop, name, *nodes[stop]) for stop, name in (("S4", "Alpha"), ("S6", "Alpha"), ("S5", "Beta"))],
+        "destinations": [("S4", "Alpha", *nodes["S4"]), ("S6", "Alpha", *nodes["S6"]), ("S5", "Beta", *nodes["S5"])],
         "centres": [("Alpha", "Metro"), ("Beta", "Strategic"), ("King's Gate", "Metro and Strategic")],
         "meshblocks": [("M1", "North", 10), ("M2", "South", 30), ("M3", "West", 60), ("M4", "North", 40)],
         "scenarios": SCENARIOS[:6],
@@ -96,8 +102,9 @@ def messy_town(seed: int) -> dict[str, list[tuple]]:
 
     corners = {(east, north): f"{east * 7 + north}" for east in range(12) for north in range(6)}
     positions = {node: (east * 900.0 - 3000, north * 900.0 - 1000) for (east, north), node in corners.items()}
+    lengths = [600, 750, 900, 901]
     edges = [
-        (node, corners[east + dx, north + dy], mostly(chance.choice([600, 750, 900, 901]), 0, -1, None, math.nan, math.inf))
+        (node, corners[east + dx, north + dy], mostly(chance.choice(lengths), 0, -1, None, math.nan, math.inf))
         for (east, north), node in corners.items()
         for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1), (0, 0))
         if (east + dx, north + dy) in corners and chance.random() < 0.7
@@ -113,11 +120,12 @@ def messy_town(seed: int) -> dict[str, list[tuple]]:
             time = chance.randrange(6 * 3600 + 2400, 9 * 3600 + 2400, 60)
             if run < 3:
                 service, time = (("SUN", time + 86400), ("WEEK", 86400 + 240 * route), ("WEEK", 120 * route))[run]
-            trips.append((trip, f"R{route}", service, mostly(run % 2, None), 2 if route < 3 else 3, mostly("To town", *AWKWARD_NAMES)))
+            direction, headsign = mostly(run % 2, None), mostly("To town", *AWKWARD_NAMES)
+            trips.append((trip, f"R{route}", service, direction, 2 if route < 3 else 3, headsign))
             for place, stop in enumerate(path[:: -1 if run % 2 and route % 3 else 1]):
                 arrives = time + mostly(chance.choice([60, 120, 180, 181]), 0, -min(time, 240))
                 time = arrives + mostly(0, 60, -min(arrives, 60))
-                clocks = [mostly(clock(value), None, "", "7:61:00", "48:00:00", "07:30:00\n") for value in (arrives, time)]
+                clocks = [mostly(clock(value), *UNREADABLE_CLOCKS) for value in (arrives, time)]
                 calls.append((trip, *clocks, stop, place * 40_000 - 1))
 
     def point_near(node: str) -> tuple:
@@ -126,7 +134,10 @@ def messy_town(seed: int) -> dict[str, list[tuple]]:
 
     codes = [f"{number:03}" for number in range(16)] + ["7"]
     oids = sorted(chance.sample(range(5, 4500), 36))
-    origins = [(oid, mostly(chance.choice(codes), None, "unknown"), *point_near(chance.choice(sorted(positions)))) for oid in oids]
+    origins = [
+        (oid, mostly(chance.choice(codes), None, "unknown"), *point_near(chance.choice(sorted(positions))))
+        for oid in oids
+    ]
     destinations = [
         (chance.choice(["9", "10", "11", "A"]), mostly(chance.choice(AWKWARD_NAMES), None), *point_near(node))
         for node in chance.choices(stops[:26], k=18)
@@ -155,9 +166,12 @@ def messy_town(seed: int) -> dict[str, list[tuple]]:
                 )
 
     types = ["Metro", "Strategic", "Metro and Strategic", "metro", "Non-Strategic", "Local", None]
-    centres = [(name, chance.choice(types)) for name in [None, "Nobody's", "Town Centre", *AWKWARD_NAMES[::-1][:6], "Town Centre"]]
+    listed = [None, "Nobody's", "Town Centre", *AWKWARD_NAMES[::-1][:6], "Town Centre"]
+    centres = [(name, chance.choice(types)) for name in listed]
     districts = ["North", "north ", "South", "Greater Region", None]
-    meshblocks = [(code, chance.choice(districts), mostly(chance.randint(1, 90), 0, None)) for code in [*codes, *codes[:3], None]]
+    meshblocks = [
+        (code, chance.choice(districts), mostly(chance.randint(1, 90), 0, None)) for code in [*codes, *codes[:3], None]
+    ]
     meshblocks += [("002", "Empty", 0), ("003", "Uncounted", None), ("remote", "Outback", 5), (None, None, None)]
     return {
         "nodes": [(node, *position) for node, position in positions.items()],

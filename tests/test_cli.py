@@ -29,7 +29,8 @@ def test_stage_by_stage(spark, tmp_path, capsys):
     lists = (tmp_path / "centres.csv", tmp_path / "meshblocks.csv")
     run("summary", output / "service_area", *lists, output, "--region", "Shire", "--centre-type", "Major=^Strat|^Metro")
 
-    summary = {(row["district"], row["centre_type"], row["dwelling_with_access"]) for row in csv_rows(output / "access_summary")}
+    rows = csv_rows(output / "access_summary")
+    summary = {(row["district"], row["centre_type"], row["dwelling_with_access"]) for row in rows}
     assert summary == {("South", "Major", "30"), ("Shire", "Major", "30")}
 
 

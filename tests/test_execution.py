@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rideshed import access_summary, service_area
 from rideshed.execution import BROADCAST_LIMIT_SETTING, checkpoint
+from rideshed.operators import lookups
 from rideshed.operators.od_lines import with_departures
 from rideshed.operators.sequences import number_rows, with_running
 from rideshed.operators.service_area import departs_within, to_centre, within_budget
@@ -53,6 +54,20 @@ def test_only_a_checkpoint_measured_as_small_is_broadcast(spark, plan_of):
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_when_the_lookup_is_too_large_to_broadcast(spark, nothing_is_small, monkeypatch, how):
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 100)
+    rows = spark.range(3000, numPartitions=6).selectExpr("array(0, NULL, id)[id % 3] AS key", "id")
+    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    assert_rows(lookups.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+
+
+def test_lines_are_never_shuffled_by_their_centre_alone(messy, nothing_is_small, plan_of):
+    plan = plan_of(service_area(messy.od_lines, messy.centres, messy.scenarios))
+    assert re.search(r"hashpartitioning\(centre_name#\d+, _salt", plan)
+    assert not re.search(r"hashpartitioning\((centre_name|travel_date)#\d+, \d", plan)
+
+
 def test_rows_are_numbered_in_order_across_partitions(spark):
     rows = spark.range(0, 1000, numPartitions=13).where("id NOT BETWEEN 200 AND 499")
     assert_rows(number_rows(rows, "n", first=5), zip([*range(200), *range(500, 1000)], range(5, 705)))
@@ -69,14 +84,16 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_length):
         earlier, later = [number for at, number in known if at < place], [number for at, number in known if at > place]
         return key, place, value, sum(earlier) if earlier else None, min(later, default=None)
 
-    assert_rows(with_running(frame, ["key"], "place", **wanted, block_length=block_length), [expected(*row) for row in rows])
+    found = with_running(frame, ["key"], "place", **wanted, block_length=block_length)
+    assert_rows(found, [expected(*row) for row in rows])
 
 
 def test_all_centres_and_scenarios_share_one_filtered_scan(messy, stored_matrix, plan_of):
     areas = service_area(stored_matrix, messy.centres, messy.scenarios)
     plan = plan_of(areas)
     [pushed] = re.findall(r"PushedFilters: .*total_minutes.*", plan)
-    assert "GreaterThanOrEqual(time_of_day,2019-11-04T07:00)" in pushed and "LessThanOrEqual(total_minutes,30.0)" in pushed
+    assert "GreaterThanOrEqual(time_of_day,2019-11-04T07:00)" in pushed
+    assert "LessThanOrEqual(total_minutes,30.0)" in pushed
     assert "stop_id" not in plan and not UNSCALABLE.search(plan)
     assert "NestedLoop" not in plan_of(access_summary(areas, messy.centres, messy.meshblocks))
 
@@ -89,7 +106,14 @@ def test_a_lookup_reaches_the_file_statistics(stored_matrix, plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["access_by_minute", "access_gaps", "access_inequality", "centre_group_access", "nearest_centres", "input_key_audit"],
+    [
+        "access_by_minute",
+        "access_gaps",
+        "access_inequality",
+        "centre_group_access",
+        "input_key_audit",
+        "nearest_centres",
+    ],
 )
 def test_reports_scan_the_lines_once_and_stay_distributed(spark, messy_folder, plan_of, name):
     plan = plan_of(QUERIES[name](spark, messy_folder))

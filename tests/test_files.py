@@ -18,7 +18,7 @@ from tests.support.towns import AWKWARD_NAMES
 
 FEED = {
     "routes.txt": "route_type,route_id,route_color\n2,R,red\n",
-    "trips.txt": "﻿service_id,trip_id,route_id\r\nWEEK,007,R\r\n",
+    "trips.txt": "\ufeffservice_id,trip_id,route_id\r\nWEEK,007,R\r\n",
     "stop_times.txt": (
         "stop_sequence,stop_id,trip_id,departure_time,arrival_time\n"
         "1,A,007,7:00:00,7:00:00\n2,A,007,,\n3,A,007,6:00:00,6:00:00\n4,A,007,soon,8:00:00\n5,B,007,,\n1,A,7,,\n"
@@ -56,7 +56,11 @@ def test_each_file_of_a_folder_has_its_own_column_order(spark, tmp_path, line_br
     }
     assert_rows(
         read_matrix_folder(spark, write_files(tmp_path, files), line_breaks),
-        [("01", "Alpha", "S1", datetime(2019, 11, 4, 7), 5.5), ("02", "Alpha", None, None, None), ("03", "Beta", "S3", None, 7)],
+        [
+            ("01", "Alpha", "S1", datetime(2019, 11, 4, 7), 5.5),
+            ("02", "Alpha", None, None, None),
+            ("03", "Beta", "S3", None, 7),
+        ],
     )
 
 

@@ -50,19 +50,23 @@ def test_clusters_follow_chains_of_neighbours(spark):
 
 def rings_of(outline: str) -> list[list[tuple[float, ...]]]:
     return [
-        [tuple(map(float, corner.split())) for corner in ring.split(",")] for ring in re.findall(r"\(([^()]+)\)", outline)
+        [tuple(map(float, corner.split())) for corner in ring.split(",")]
+        for ring in re.findall(r"\(([^()]+)\)", outline)
     ]
 
 
 def encloses(rings: list, x: float, y: float) -> bool:
-    return sum(x1 > x and min(y1, y2) < y < max(y1, y2) for ring in rings for (x1, y1), (_, y2) in pairwise(ring)) % 2 == 1
+    sides = [side for ring in rings for side in pairwise(ring)]
+    return sum(x1 > x and min(y1, y2) < y < max(y1, y2) for (x1, y1), (_, y2) in sides) % 2 == 1
 
 
 def test_outlines_are_valid_polygons_around_exactly_the_squares_in_time(spark):
     chance = random.Random(4)
     plane = list(product(range(-6, 6), repeat=2))
-    grid = [(centre, *square, chance.choice([5.0, 10.0, 18.0, 30.0])) for centre in "AB" for square in chance.sample(plane, 115)]
-    outlines = isochrone_outlines(frame_of(spark, "centre_name string, grid_x long, grid_y long, min_time double", grid))
+    times = [5.0, 10.0, 18.0, 30.0]
+    grid = [(centre, *square, chance.choice(times)) for centre in "AB" for square in chance.sample(plane, 115)]
+    schema = "centre_name string, grid_x long, grid_y long, min_time double"
+    outlines = isochrone_outlines(frame_of(spark, schema, grid))
 
     covered, n_holes = [], 0
     for centre, minutes, n_squares, area_km2, outline in outlines.collect():

@@ -32,11 +32,13 @@ def test_travel_time_model_beats_the_mean_without_seeing_held_out_lines(data, tm
     assert rmse == pytest.approx(float(quality["rmse"])) and rmse <= 0.8 * float(quality["rmse_of_training_mean"])
 
     # Made-up times for the held-out origins, and another partitioning, must not move any prediction.
-    altered = data.od_lines.withColumn("total_minutes", F.expr("if(origin_oid % 5 = 0 AND total_minutes <= 30, 1, total_minutes)"))
+    one_minute = F.expr("if(origin_oid % 5 = 0 AND total_minutes <= 30, 1, total_minutes)")
+    altered = data.od_lines.withColumn("total_minutes", one_minute)
     again = TravelTimeModel(str(tmp_path / "again"), data.destinations).train(altered.repartition(5), data.origins)
     assert_rows(again.drop("actual_minutes"), held_out.drop("actual_minutes"))
 
-    addresses = held_out.join(data.origins, F.col("oid") == F.col("origin_oid")).select("origin_oid", "centre_name", "x", "y")
+    points = data.origins.selectExpr("oid AS origin_oid", "x", "y")
+    addresses = held_out.select("origin_oid", "centre_name").join(points, "origin_oid")
     reopened = TravelTimeModel(str(tmp_path / "model"), data.destinations)
     assert_rows(reopened.predict(addresses).drop("x", "y"), held_out.drop("actual_minutes"))
 
@@ -71,7 +73,8 @@ def test_clusters_are_tight_and_repeatable(data, tmp_path):
     assert within <= 0.2 * ((points - points.mean()) ** 2).to_numpy().sum()
     sizes = {int(group["cluster_id"]): int(group["n_meshblocks"]) for group in csv_rows(tmp_path / "clusters")}
     assert sizes == rows.cluster_id.value_counts().to_dict() and set(sizes) == set(range(5))
-    assert_rows(cluster_access_profiles(Access.of(data.od_lines.repartition(7), data.centres), str(tmp_path)), clustered)
+    reshuffled = Access.of(data.od_lines.repartition(7), data.centres)
+    assert_rows(cluster_access_profiles(reshuffled, str(tmp_path)), clustered)
 
 
 def test_profiles_on_faulty_rows(spark, messy_folder):

@@ -105,7 +105,7 @@ def test_segment_loads_carry_every_journey_from_its_start_to_its_end(spark, mess
     assert set(balance.values()) == {0}
 
     routes = {trip["trip_id"]: trip["route_id"] for trip in exhaustive.table("trips")}
-    calls = sorted({(call["trip_id"], call["stop_sequence"], call["stop_id"]) for call in exhaustive.table("stop_times")})
+    calls = sorted({(row["trip_id"], row["stop_sequence"], row["stop_id"]) for row in exhaustive.table("stop_times")})
     segments = {("ride", routes.get(one[0]), one[2], two[2]) for one, two in pairwise(calls) if one[0] == two[0]}
     segments |= {("walk", None, node, other) for node, edges in exhaustive.edges(1.25).items() for other, _ in edges}
     assert {load[:4] for load in loads} <= segments

@@ -67,7 +67,7 @@ def test_compacting_again_changes_only_the_line_counts_and_keeps_lookup_order(sp
     once = rows_of(table.read().withColumn("n_lines", F.lit(1)))
     assert_rows(deliveries.compact_matrix(table.read(), table).read(), once)
     parts = sorted(max(tmp_path.iterdir()).glob("*.parquet"))
-    keys = [tuple(row.values()) for part in parts for row in pq.read_table(part, columns=list(LOOKUP_ORDER)).to_pylist()]
+    keys = [tuple(row[name] for name in LOOKUP_ORDER) for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(keys) == len(once) and all(one <= two for one, two in pairwise(keys))
 
 
@@ -79,7 +79,8 @@ def test_a_lookup_takes_any_centre_name_and_orders_ids_as_text(spark):
 
 def test_rewriting_one_range_leaves_the_others_untouched(spark, tmp_path):
     origins, folder = spark.range(1, 2).toDF("oid"), str(tmp_path)
-    deliveries.export_matrix(frame_of(spark, OD_LINES, [line("A", 0, 5.0), line("B", 0, 6.0, oid=2001)]), origins, folder)
+    two_ranges = frame_of(spark, OD_LINES, [line("A", 0, 5.0), line("B", 0, 6.0, oid=2001)])
+    deliveries.export_matrix(two_ranges, origins, folder)
     before = files_under(tmp_path / "origin_range=1_1001")
     stored = deliveries.export_matrix(frame_of(spark, OD_LINES, [line("C", 0, 7.0, oid=3000)]), origins, folder)
     assert_rows(stored.select("range_start", "range_end", "meshblock_id"), [(1, 1001, "A"), (2001, 3001, "C")])
@@ -95,7 +96,8 @@ def test_validation_loses_no_line_and_quarantines_them_unchanged(spark, messy, t
 
 
 def test_the_newest_solve_wins_and_only_its_shard_is_rewritten(spark, tmp_path):
-    old = frame_of(spark, OD_LINES, [line("A", 0, 5.0), line("A", 1, 5.0), *(line("B", 0, 9.0, oid=n) for n in (1000, 2000))])
+    elsewhere = [line("B", 0, 9.0, oid=1000), line("B", 0, 9.0, oid=2000)]
+    old = frame_of(spark, OD_LINES, [line("A", 0, 5.0), line("A", 1, 5.0), *elsewhere])
     new = frame_of(spark, OD_LINES, [line("A", 0, 20.0, solved_day=14)])
     matrix = deliveries.SolvedMatrix(spark, str(tmp_path), shards=64)
     matrix.apply(old)
@@ -120,7 +122,8 @@ def test_a_merge_that_stopped_half_way_is_invisible_and_can_be_repeated(spark, m
 
 
 def test_a_faster_late_line_lowers_the_worst_time_and_a_replay_changes_nothing(spark, tmp_path):
-    centres, scenarios = frame_of(spark, CENTRES, [("King's Gate", "Metro")]), frame_of(spark, SCENARIOS, [(SEVEN, NINE, 0.0)])
+    centres = frame_of(spark, CENTRES, [("King's Gate", "Metro")])
+    scenarios = frame_of(spark, SCENARIOS, [(SEVEN, NINE, 0.0)])
     store = deliveries.ServiceAreaStore(str(tmp_path), centres, scenarios, shards=1)
     store.apply(frame_of(spark, OD_LINES, [line("A", 0, 25.0), line("A", 1, 10.0), line("B", 0, 9.0)]))
     late = frame_of(spark, OD_LINES, [line("A", 0, 12.0), line("C", 0, 8.0)])
