@@ -36,7 +36,7 @@ def isochrone_grid(
     connections = router.search_centres()
     nodes = checkpoint(network.nodes.withColumns({**grid_square(side_m), "place": F.monotonically_increasing_id()}))
     squares = (
-        connections.starting_at(nodes.frame.select("node_id", "place"), router.period.first_s)
+        connections.from_first_departure(nodes.frame.select("node_id", "place"))
         .groupBy("place", "target")
         .agg(F.min("travel_s").alias("travel_s"))
         .join(nodes.for_join().select("place", "grid_x", "grid_y"), "place")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.execution import checkpoint
-from rideshed.operators.dwellings import with_dwellings
+from rideshed.operators.dwellings import district_homes, with_dwellings
 from rideshed.operators.router import Router
 from rideshed.operators.sequences import with_running
 from rideshed.operators.service_area import PAIR
@@ -31,7 +31,7 @@ def _fastest_journeys(router: Router) -> DataFrame:
     """Per meshblock and centre, the fastest journey with the fewest rides, as ``rides`` and as ``legs``."""
     start_s = router.period.first_s
     connections = router.search_centres(trace=True)
-    options = connections.starting_at(router.meshblock_nodes.withColumn("origin_node", F.col("node_id")), start_s)
+    options = connections.from_first_departure(router.meshblock_nodes.withColumn("origin_node", F.col("node_id")))
     preference = "travel_s, n_rides, origin_node != node_id AS moves, -leave_s AS latest"
     best = (
         connections.targets.named(options, "node_id")
@@ -73,6 +73,36 @@ def journey_itineraries(
     return _fastest_journeys(Router.prepare(origins, destinations, network, Period(start), routing)).drop("rides")
 
 
+def journey_time_breakdown(itineraries: DataFrame, meshblocks: DataFrame) -> DataFrame:
+    """What the journey to the quickest centre is made of, averaged over each district's dwellings with access.
+
+    The minutes of walking, waiting and riding show whether a district would gain most from nearer
+    stops, more frequent trips or faster ones.
+    """
+
+    def seconds(test: str) -> str:
+        return f"aggregate(legs, 0L, (sum, leg) -> sum + if(leg.trip_id {test}, leg.arr_s - leg.dep_s, 0))"
+
+    parts = f"{seconds('IS NULL')} AS walk_s, {seconds('IS NOT NULL')} AS ride_s, n_rides"
+    means = {
+        "walk_minutes": "walk_s / 60",
+        "wait_minutes": "(round(total_minutes * 60) - walk_s - ride_s) / 60",
+        "ride_minutes": "ride_s / 60",
+        "mean_rides": "n_rides",
+    }
+    return (
+        itineraries.groupBy("meshblock_id")
+        .agg(F.expr(f"min(struct(total_minutes, centre_name, {parts})) AS quickest"))
+        .select("meshblock_id", "quickest.*")
+        .join(district_homes(meshblocks), "meshblock_id")
+        .groupBy("district")
+        .agg(
+            F.sum("dwellings").alias("dwelling_with_access"),
+            *(F.expr(f"try_divide(sum(dwellings * {part}), sum(dwellings)) AS {name}") for name, part in means.items()),
+        )
+    )
+
+
 def segment_loads(
     origins: DataFrame,
     destinations: DataFrame,

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rideshed.execution import side_by_side, union_all
 from rideshed.operators.od_lines import lines_on_grid
-from rideshed.operators.router import Router, Targets
+from rideshed.operators.router import Router
 from rideshed.operators.service_area import PAIR, within_budget
+from rideshed.operators.targets import Targets
 from rideshed.settings import MORNING_PEAK, PEAK_DEPARTURE, ROUTING, TRAVEL_MODES, Period, Routing, travel_mode
 from rideshed.sources.tables import Network
 
@@ -22,7 +23,7 @@ def _times_by_rides(router: Router, max_rides: int | None = None) -> DataFrame:
     """The fastest time per meshblock, centre and ``n_rides``, from the start of the router's period."""
     connections = router.search_centres(max_rides)
     fastest = (
-        connections.starting_at(router.meshblock_nodes, router.period.first_s)
+        connections.from_first_departure(router.meshblock_nodes)
         .groupBy("meshblock_id", F.col("target").alias("rank"), "n_rides")
         .agg(F.expr("min(travel_s) / 60D AS total_minutes"))
     )
@@ -83,7 +84,7 @@ def fastest_centre(
     """Each meshblock's fastest centre (ties: smallest name) at each departure. The period may pass midnight."""
     router = Router.prepare(origins, destinations, network, period, routing)
     connections = router.search(Targets.group(router.centre_stops, [], ties=["centre_name"], everywhere=True))
-    times = connections.by_departure(router.meshblock_nodes, period)
+    times = connections.by_departure(router.meshblock_nodes)
     return times.select("meshblock_id", "time_of_day", "centre_name", "total_minutes")
 
 
@@ -97,7 +98,7 @@ def solver_reconciliation(
 ) -> DataFrame:
     """Per centre: the cells that the router and an outside solver both have or one lacks, and their mean gap."""
     router = Router.prepare(origins, destinations, network, period, routing)
-    routed = router.search_centres().by_departure(router.meshblock_nodes, period)
+    routed = router.search_centres().by_departure(router.meshblock_nodes)
     delivered = lines_on_grid(lines, period).where(within_budget(routing.cutoff_minutes))
     return (
         routed.selectExpr(*PAIR, "slot", "total_minutes AS routed")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from rideshed.execution import checkpoint
 from rideshed.functions.geometry import grid_square
 from rideshed.operators.dwellings import district_homes, with_dwellings
-from rideshed.operators.router import SEARCH_SQUARE_M, Router, Targets
+from rideshed.operators.router import Router
 from rideshed.operators.service_area import PAIR
+from rideshed.operators.targets import SEARCH_SQUARE_M, Targets
 from rideshed.operators.timetable import calls_for
 from rideshed.settings import MORNING_PEAK, PEAK_DEPARTURE, ROUTING, Period, Routing
 from rideshed.sources.tables import Network
@@ -28,7 +29,7 @@ def _with_and_without(router: Router, tag: str, keys: list[str]) -> DataFrame:
     """Served departures (``n_``) and best minutes (``min_``) per meshblock and ``keys``, with and without a tag."""
     variants = router.centre_stops.withColumn("without", F.explode(F.array(F.lit(None), F.lit(tag))))
     targets = Targets.group(variants, [*keys, "without"], everywhere=not keys)
-    spells = router.search(targets).spells(router.meshblock_nodes, router.period)
+    spells = router.search(targets).spells(router.meshblock_nodes)
     best_s = f"coalesce(walk_s, arrive_s - last_slot * {router.period.step_s})"
     figures = []
     for variant, test in (("with", "without IS NULL"), ("without", "without IS NOT NULL")):

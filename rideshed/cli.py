@@ -84,8 +84,8 @@ def _stored_table(spark: SparkSession, args: Namespace) -> MatrixTable:
 
 
 def import_network(spark: SparkSession, args: Namespace) -> None:
-    """Store nodes and walk_edges from CSV in a data folder."""
-    imports.import_network(spark, args.csv_folder, args.data_folder)
+    """Store and check nodes and walk_edges from CSV."""
+    imports.import_network(spark, args.csv_folder, args.data_folder).groupBy("problem").count().show()
 
 
 def import_feed(spark: SparkSession, args: Namespace) -> None:

@@ -6,13 +6,14 @@ examples, summed per grid square) and ``quality`` (a CSV report on the held-out
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rideshed.execution import checkpoint
@@ -25,6 +26,8 @@ from rideshed.operators.service_area import departs_within, within_budget
 from rideshed.settings import MORNING_PEAK, THRESHOLD_MINUTES, Period
 from rideshed.sources.csv_files import write_report
 
+log = logging.getLogger(__name__)
+
 HOLD_OUT_EVERY = 5
 FAR_AWAY_M = 50_000
 
@@ -60,16 +63,19 @@ class LocationModel(ABC):
         examples = checkpoint(
             self._with_remoteness(self._examples(reached, points)), mean=f"avg(if({held_out}, NULL, label))"
         )
-        if examples.metrics["mean"] is None:
-            raise ValueError("there are no examples to train on")
 
         training = examples.frame.where(f"NOT {held_out}")
         neighbourhood_sums(training, self.by).write.parquet(f"{self._folder}/neighbourhoods", mode="overwrite")
-        fitted = self._estimator().fit(checkpoint(self._with_features(training, leave_out_self=True)).frame)
+        if examples.metrics["mean"] is None:
+            log.warning("there are no examples to train on; the model in %s always predicts 0", self._folder)
+            training = self._spark.range(1).select(*(F.lit(0).cast(kind).alias(name) for name, kind in training.dtypes))
+        features = self._with_features(training, leave_out_self=examples.metrics["mean"] is not None)
+        fitted = self._estimator().fit(checkpoint(features).frame)
         fitted.write().overwrite().save(f"{self._folder}/model")
 
         predictions = checkpoint(self._apply(self._with_features(examples.frame.where(held_out)))).frame
-        write_report(self._quality(predictions, examples.metrics["mean"]), self._folder, "quality", ["n_held_out"])
+        quality = self._quality(predictions, examples.metrics["mean"] or 0.0)
+        write_report(quality, self._folder, "quality", ["n_held_out"])
         return predictions.drop("x", "y", "label", "remoteness")
 
     def predict(self, points: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ class TravelTimeModel(LocationModel):
         return predicted.select(*rows.drop("features").columns, F.expr(minutes))
 
     def _quality(self, predictions: DataFrame, training_mean: float) -> DataFrame:
-        def error_of(guess):
+        def error_of(guess: Column | float) -> Column:
             return F.sqrt(F.avg((F.col("label") - guess) ** 2))
 
         return predictions.agg(

@@ -8,24 +8,19 @@ pass finds nothing new, so there is no limit on transfers.
 A *label* says that someone who leaves ``source`` at ``start_s`` is at ``stop`` by ``at_s``. One label
 beats another at the same stop if it starts no earlier and is there no later. A source may have
 several starting points; ``rank`` tells them apart and decides between equal start times.
-
-Searching *backward* from destinations is the same search with time negated and every edge and trip
-reversed, so this module only speaks of going forward.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.execution import Checkpoint, checkpoint, spread, tasks_for, union_all
-from rideshed.operators.lookups import join_lookup
-from rideshed.operators.timetable import RUN
-from rideshed.operators.walking import shortest_walks
+from rideshed.operators.transit_graph import TransitGraph
 
+# Departures are joined by stop and band of time, so a label never scans a busy stop's whole day.
 BAND_S = 300
+
 LABELS_PER_TASK = 100_000
 FEW_LABELS = 1_000_000
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -35,81 +30,6 @@ RIDE_TYPE = (
 )
 
 
-def index_calls(calls: DataFrame, backward: bool = False) -> Checkpoint:
-    """Prepare dated calls for searching, numbering each ``stop`` and vehicle ``run`` after its first ``call``.
-
-    An optional text column ``tag`` lets single sources do without some of the runs.
-    """
-    if "tag" not in calls.columns:
-        calls = calls.withColumn("tag", F.lit(""))
-    stored = checkpoint(calls.withColumn("call", F.monotonically_increasing_id()))
-    numbered = stored.frame
-    for name, keys in (("run", [*RUN, "tag"]), ("stop", ["stop_id"])):
-        numbers = stored.frame.groupBy(*keys).agg(F.min("call").alias(name))
-        numbered = join_lookup(numbered, stored.reduced_to(numbers), keys)
-    if backward:
-        timing = ["-bigint(stop_sequence) AS seq", "-dep_s AS arr_s", "-arr_s AS dep_s"]
-    else:
-        timing = ["bigint(stop_sequence) AS seq", "arr_s", "dep_s"]
-    return checkpoint(numbered.selectExpr("call", "run", "stop", "trip_id", "route_id", "tag", "stop_id", *timing))
-
-
-@dataclass(frozen=True)
-class TransitGraph:
-    """All that a search needs, computed once and shared by its passes."""
-
-    calls: Checkpoint
-    stops: DataFrame
-    walks: DataFrame
-    transfers: Checkpoint
-    cutoff_s: int
-
-    @classmethod
-    def connect(
-        cls, calls: Checkpoint, footpaths: Checkpoint, cutoff_s: int, start_nodes: DataFrame | None = None
-    ) -> TransitGraph:
-        """Find the walks from every served stop and every ``node_id`` of ``start_nodes``."""
-        nodes = calls.frame.where("call = stop").selectExpr("stop_id AS node_id")
-        if start_nodes is not None:
-            nodes = nodes.union(start_nodes.select("node_id"))
-        walks = shortest_walks(nodes, footpaths, cutoff_s).toDF("from_node", "to_node", "walk_s")
-        return cls.from_walks(calls, walks, cutoff_s)
-
-    @classmethod
-    def from_walks(cls, calls: Checkpoint, walks: DataFrame, cutoff_s: int) -> TransitGraph:
-        """Use shortest walks (``from_node``, ``to_node``, ``walk_s``) that include all those between stops."""
-        stops = calls.reduced_to(calls.frame.where("call = stop").selectExpr("stop", "stop_id AS node_id")).for_join()
-        transfers = (
-            walks.join(stops.toDF("to_stop", "to_node"), "to_node")
-            .join(stops.toDF("stop", "from_node"), "from_node")
-            .select("stop", "to_stop", "walk_s")
-        )
-        return cls(calls, stops, walks, checkpoint(transfers), cutoff_s)
-
-    def walks_from(self, starts: DataFrame) -> DataFrame:
-        """The rows of ``starts``, their ``node_id`` replaced by every ``to_node`` and its ``walk_s``."""
-        return starts.join(self.walks.withColumnRenamed("from_node", "node_id"), "node_id").drop("node_id")
-
-    def walks_to_stops(self, starts: DataFrame) -> DataFrame:
-        """The rows of ``starts``, their ``node_id`` replaced by every ``stop`` and its ``walk_s``."""
-        return self.walks_from(starts).join(self.stops.toDF("stop", "to_node"), "to_node").drop("to_node")
-
-    def walk_only(self, starts: DataFrame, ends: DataFrame) -> DataFrame:
-        """Each row of ``starts`` with each row of ``ends`` within a walk of its ``node_id``, and ``walk_s``."""
-        return self.walks_from(starts).join(ends.withColumnRenamed("node_id", "to_node"), "to_node").drop("to_node")
-
-    def finish_on_foot(self, labels: DataFrame, ends: DataFrame) -> DataFrame:
-        """Carry labels from their stops to ``ends``: places named by their columns other than ``node_id``."""
-        place = [name for name in ends.columns if name != "node_id"]
-        last_walks = self.walk_only(self.stops, ends).groupBy("stop", *place).agg(F.min("walk_s").alias("walk_s"))
-        return (
-            labels.join(checkpoint(last_walks).for_join(), "stop")
-            .withColumn("at_s", F.expr("at_s + walk_s"))
-            .where(f"at_s <= start_s + {self.cutoff_s}")
-            .drop("stop", "walk_s")
-        )
-
-
 def unbeaten(labels: DataFrame, *tie_breaks: str) -> DataFrame:
     """Drop beaten labels. ``beaten_from_s`` is when a later starter gets to the same stop."""
     order = ", ".join(["start_s DESC", "rank", "at_s", *tie_breaks])
@@ -125,12 +45,14 @@ def _stacked(passes: list[Checkpoint]) -> DataFrame:
 class Search:
     """Finds the unbeaten labels at the stops where journeys alight.
 
-    ``starts`` have ``source``, ``rank`` and ``node_id``. Their other columns are carried through to
-    the labels; one named ``without`` keeps the source off the runs with that ``tag``. A label stays
-    in the result unless one with no more rides (``n_rides``) beats it. With ``trace``, each label
-    lists its ``rides``, and with each ride the walk that came before it. ``horizon`` ends journeys
-    before the cutoff does: it is a SQL expression that never falls as ``start_s`` rises. ``few_sources``
-    says that each source spans much of the network, so that the work must be split by stop.
+    A label stays in the result unless one with no more rides (``n_rides``) beats it.
+
+    :param starts: ``source``, ``rank`` and ``node_id``. Other columns are carried through to the labels;
+        one named ``without`` keeps its source off the runs with that ``tag``.
+    :param max_rides: the number of passes after which to stop early.
+    :param trace: whether each label lists its ``rides``, each with the walk that came before it.
+    :param horizon: ends journeys before the cutoff does; SQL for a time that never falls as ``start_s`` rises.
+    :param few_sources: whether each source spans so much of the network that the work must be split by stop.
     """
 
     def __init__(

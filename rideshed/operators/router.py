@@ -6,87 +6,23 @@ for all origins and all departure times. Origins only join in for the last walk
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import Checkpoint, checkpoint, side_by_side, union_all
-from rideshed.functions.geometry import grid_square
-from rideshed.functions.times import slot_time
-from rideshed.operators.journeys import Search, TransitGraph, index_calls
+from rideshed.execution import side_by_side, union_all
+from rideshed.operators.journeys import Search
 from rideshed.operators.lookups import join_lookup
 from rideshed.operators.nearest import nearest_nodes
+from rideshed.operators.spells import LONGEST_SPAN_S, fastest_spells, unroll
+from rideshed.operators.targets import Targets
 from rideshed.operators.timetable import calls_for
+from rideshed.operators.transit_graph import TransitGraph, index_calls
 from rideshed.operators.walking import footpaths_for
 from rideshed.settings import Period, Routing
 from rideshed.sources.tables import Network
 
-# Destinations of one target are searched together within squares of this side. A name that is used
-# all over the map thus becomes many ordinary searches, not one enormous one.
-SEARCH_SQUARE_M = 8000.0
-
-# Ranks are made in at most 2^10 partitions of at most 2^33 rows. That leaves 20 bits of a long for
-# the travel time, so that "fastest, then smallest rank" is the minimum of a single number.
-RANK_PARTITIONS = 2**10
-RANK_LIMIT = 2**43
-LONGEST_SPAN_S = 2**20 - 1
-
-
-@dataclass(frozen=True)
-class Targets:
-    """What a search is heading for: groups of destination points that share the ``keys`` columns.
-
-    ``points`` numbers them by ``rank``, in the order that breaks ties; ``starts`` feeds the search.
-    A ``target`` is known by its smallest rank. Two key columns also steer the search: journeys must
-    arrive by ``deadline_s``, and may not use the runs whose tag is ``without``.
-    """
-
-    keys: list[str]
-    points: Checkpoint
-    starts: DataFrame
-    everywhere: bool
-
-    @classmethod
-    def group(
-        cls, destinations: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), everywhere: bool = False
-    ) -> Targets:
-        """Group located destinations by ``keys``. Equally fast points are told apart by ``ties``.
-
-        A target that is ``everywhere``, such as "any centre", is searched as a single source, in
-        which nearer points cut short the journeys to farther ones.
-        """
-        order = [*keys, *ties, "node_id", "grid_x", "grid_y"]
-        partitions = min(RANK_PARTITIONS, destinations.sparkSession.sparkContext.defaultParallelism)
-        points = checkpoint(
-            destinations.withColumns(grid_square(SEARCH_SQUARE_M))
-            .select(*order)
-            .distinct()
-            .repartitionByRange(partitions, *order)
-            .sortWithinPartitions(*order)
-            .withColumn("rank", F.monotonically_increasing_id())
-        )
-        steering = {"without": "without", "deadline_s": "-deadline_s AS start_s"}
-        nodes = points.frame.groupBy(
-            F.struct(*keys or [F.lit(0)]).alias("key"),
-            "node_id",
-            *(F.expr(steering[name]) for name in keys if name in steering),
-        ).agg(F.min("rank").alias("rank"), F.min("grid_x").alias("grid_x"), F.min("grid_y").alias("grid_y"))
-        first_ranks = points.reduced_to(nodes.groupBy("key").agg(F.min("rank").alias("target")))
-        first_in_square = F.min("rank").over(Window.partitionBy("target", "grid_x", "grid_y"))
-        starts = (
-            join_lookup(nodes, first_ranks, ["key"])
-            .withColumn("source", F.col("target") if everywhere else first_in_square)
-            .drop("key", "grid_x", "grid_y")
-        )
-        return cls([*keys, *ties], points, checkpoint(starts).frame, everywhere)
-
-    def named(self, frame: DataFrame, *extra: str) -> DataFrame:
-        """Replace the ``rank`` of each row by the columns of the destination that it stands for."""
-        names = self.points.reduced_to(self.points.frame.select("rank", *self.keys, *extra))
-        return join_lookup(frame, names, ["rank"]).drop("rank")
-
 
 @dataclass(frozen=True)
 class Router:
@@ -114,6 +50,8 @@ class Router:
 
         ``calls`` stands in for the network's own timetable.
         """
+        if period.last_s - period.first_s + routing.cutoff_s >= LONGEST_SPAN_S:
+            raise ValueError("route at most six days at a time")
         if calls is None:
             calls = calls_for(network.feed, period, routing)
         points = union_all(frame.select("x", "y") for frame in (origins, destinations) if frame is not None)
@@ -147,14 +85,16 @@ class Router:
 
     def search(self, targets: Targets, max_rides: int | None = None, trace: bool = False) -> Connections:
         """Find every worthwhile journey to the targets: by their deadlines if they have any, else at any time."""
+        options = {"max_rides": max_rides, "trace": trace, "few_sources": targets.everywhere}
         if "deadline_s" in targets.keys:
-            labels = Search(self.graph, targets.starts, max_rides, trace, None, targets.everywhere).at_fixed_times()
+            labels = Search(self.graph, targets.starts, **options).at_fixed_times()
         else:
-            # Nothing before the first departure that is within the cutoff of the arrival is of use.
-            first, step = self.period.first_s, self.period.step_s
-            horizon = f"-({first} + greatest(ceil((-start_s - {first + self.graph.cutoff_s}) / {step}), 0) * {step})"
-            labels = Search(self.graph, targets.starts, max_rides, trace, horizon, targets.everywhere).at_all_times()
-        return Connections(self.graph, targets, labels)
+            # A journey is of no use if it must leave before the first departure within the cutoff of its arrival.
+            first_s, step_s = self.period.first_s, self.period.step_s
+            slot = f"greatest(ceil((-start_s - {self.graph.cutoff_s} - {first_s}) / {step_s}), 0)"
+            horizon = f"-({first_s} + {slot} * {step_s})"
+            labels = Search(self.graph, targets.starts, horizon=horizon, **options).at_all_times()
+        return Connections(self.graph, targets, labels, self.period)
 
     def search_centres(self, max_rides: int | None = None, trace: bool = False) -> Connections:
         """Search towards each centre; of equally fast stops, the smallest ``stop_id`` wins."""
@@ -172,6 +112,7 @@ class Connections:
     graph: TransitGraph
     targets: Targets
     labels: DataFrame
+    period: Period
 
     def by_vehicle(self, places: DataFrame) -> DataFrame:
         """Journeys with rides: leave by ``leave_s`` to arrive at ``arrive_s``."""
@@ -182,8 +123,9 @@ class Connections:
         """Journeys without rides, which take ``walk_s`` at any time."""
         return self.graph.walk_only(self.targets.starts, places)
 
-    def starting_at(self, places: DataFrame, start_s: int) -> DataFrame:
-        """All journeys within the cutoff for one start time, with ``travel_s`` and ``n_rides``."""
+    def from_first_departure(self, places: DataFrame) -> DataFrame:
+        """All journeys within the cutoff from the period's first departure, with ``travel_s`` and ``n_rides``."""
+        start_s = self.period.first_s
         riding = (
             self.by_vehicle(places)
             .where(f"leave_s >= {start_s} AND arrive_s <= {start_s + self.graph.cutoff_s}")
@@ -199,62 +141,12 @@ class Connections:
         walking = self.on_foot(places).withColumnRenamed("walk_s", "travel_s").withColumn("n_rides", F.lit(0))
         return riding.unionByName(walking, allowMissingColumns=True)
 
-    def spells(self, places: DataFrame, period: Period) -> DataFrame:
-        """The fastest journey per place, target and departure, as runs of departures that share it.
-
-        A spell covers the slots ``first_slot`` to ``last_slot``. Either all of them take ``walk_s``,
-        or all arrive ``arrive_s`` seconds after the period's start; the other column is null.
-        """
-        place = [name for name in places.columns if name != "node_id"]
-        cutoff, step, walk_slot = self.graph.cutoff_s, period.step_s, period.n_slots
-        if period.last_s - period.first_s + cutoff > LONGEST_SPAN_S:
-            raise ValueError("route at most twelve days at a time")
-
-        # A journey is filed under the last departure that catches it. Walks come after all departures.
-        riding = (
-            self.by_vehicle(places)
-            .where(f"leave_s >= {period.first_s}")
-            .selectExpr("*", f"least((leave_s - {period.first_s}) DIV {step}, {walk_slot - 1}) AS slot")
-            .where(f"arrive_s <= {period.first_s + cutoff} + slot * {step}")
-            .selectExpr(*place, "target", "slot", f"(arrive_s - {period.first_s}) * {RANK_LIMIT} + rank AS offer")
-        )
-        walking = self.on_foot(places).selectExpr(
-            *place, "target", f"{walk_slot}L AS slot", f"walk_s * {RANK_LIMIT} + rank AS offer"
-        )
-        offers = riding.unionByName(walking).groupBy(*place, "target", "slot").agg(F.min("offer").alias("offer"))
-
-        # Each offer answers for the departures after the previous offer's, with the best ride still to come.
-        later = f"OVER (PARTITION BY {', '.join(place)}, target ORDER BY slot DESC"
-        so_far = f"{later} ROWS UNBOUNDED PRECEDING)"
-        intervals = offers.selectExpr(
-            *place,
-            f"lead(slot, 1, -1) {later}) + 1 AS low",
-            f"least(slot, {walk_slot - 1}) AS high",
-            f"min(if(slot < {walk_slot}, offer, NULL)) {so_far} AS ride",
-            f"min(if(slot = {walk_slot}, offer, NULL)) {so_far} AS walk",
-        )
-
-        # Waiting shrinks with every slot, so the walk wins up to some slot and the ride from then on.
-        to_beat = f"coalesce(walk, {(cutoff + 1) * RANK_LIMIT - 1})"
-        lead_s = f"(ride - {to_beat} - pmod(ride - {to_beat}, {RANK_LIMIT})) DIV {RANK_LIMIT}"
-        switch = f"coalesce(floor(({lead_s}) / {step}) + 1, {walk_slot}) AS switch"
-        both = f"""stack(2,
-            low, least(high, switch - 1), walk % {RANK_LIMIT}, walk DIV {RANK_LIMIT}, bigint(NULL),
-            greatest(low, switch), high, ride % {RANK_LIMIT}, bigint(NULL), ride DIV {RANK_LIMIT}
-        ) AS (first_slot, last_slot, rank, walk_s, arrive_s)"""
-        spells = intervals.selectExpr("*", switch).selectExpr(*place, both).where("first_slot <= last_slot")
-        return self.targets.named(spells)
-
-    def by_departure(self, places: DataFrame, period: Period) -> DataFrame:
-        """One row per place, target and departure within the cutoff; see ``unroll``."""
-        return unroll(self.spells(places, period), period)
-
+    def spells(self, places: DataFrame) -> DataFrame:
+        """The fastest journey per place, target and departure, as runs of departures that share it."""
+        keys = [*(name for name in places.columns if name != "node_id"), "target"]
+        spells = fastest_spells(self.by_vehicle(places), self.on_foot(places), keys, self.period, self.graph.cutoff_s)
+        return self.targets.named(spells.drop("target"))
 
-def unroll(spells: DataFrame, period: Period) -> DataFrame:
-    """One row per departure of each spell, with ``slot``, ``time_of_day`` and ``total_minutes``."""
-    return (
-        spells.selectExpr("*", "explode(sequence(int(first_slot), int(last_slot))) AS slot")
-        .selectExpr("*", f"coalesce(walk_s, arrive_s - slot * {period.step_s}L) / 60D AS total_minutes")
-        .withColumn("time_of_day", slot_time(period))
-        .drop("first_slot", "last_slot", "walk_s", "arrive_s")
-    )
+    def by_departure(self, places: DataFrame) -> DataFrame:
+        """One row per place, target and departure within the cutoff, with ``time_of_day`` and ``total_minutes``."""
+        return unroll(self.spells(places), self.period)

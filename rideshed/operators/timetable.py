@@ -31,6 +31,12 @@ def clocked_calls(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def timed_calls(stop_times: DataFrame) -> DataFrame:
+    """The distinct calls in seconds. A single readable clock stands for both arrival and departure."""
+    times = ["coalesce(arrival_s, departure_s) AS arrival_s", "coalesce(departure_s, arrival_s) AS departure_s"]
+    return clocked_calls(stop_times).selectExpr("trip_id", "stop_sequence", "stop_id", *times).distinct()
+
+
 def dated_calls(feed: Feed, day: date, first_s: int, last_s: int) -> DataFrame:
     """The distinct calls that arrive or leave between two times, on whichever service day they run.
 
@@ -85,20 +91,9 @@ def timetable_legs(feed: Feed, day: date, longest_s: int) -> DataFrame:
 def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
     """Give calls without a readable clock a time, evenly spaced between the timed calls around them.
 
-    A single readable clock stands for both arrival and departure. Calls before the first or after
-    the last timed call keep null times.
+    Calls before the first or after the last timed call keep null times.
     """
-    calls = (
-        clocked_calls(stop_times)
-        .selectExpr(
-            "trip_id",
-            "stop_sequence",
-            "stop_id",
-            "coalesce(arrival_s, departure_s) AS arrival_s",
-            "coalesce(departure_s, arrival_s) AS departure_s",
-        )
-        .distinct()
-    )
+    calls = timed_calls(stop_times)
     calls = with_running(calls, ["trip_id"], "stop_sequence", before={"n_before": (F.sum, F.lit(1))})
     calls = with_running(
         calls.withColumn("place", F.expr("coalesce(n_before, 0)")),

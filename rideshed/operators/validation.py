@@ -1,15 +1,16 @@
-"""Checks on a study's inputs: its calls, its points, and the keys that tie its tables together."""
+"""Checks on a study's inputs: its calls, footpaths and points, and the keys that tie its tables together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import union_all
-from rideshed.functions.numbers import finite
-from rideshed.operators.lookups import flag_known
+from rideshed.execution import checkpoint, union_all
+from rideshed.functions.geometry import length
+from rideshed.functions.numbers import finite, is_finite
+from rideshed.operators.lookups import flag_known, join_lookup
 from rideshed.operators.sequences import with_running
-from rideshed.operators.timetable import clocked_calls
+from rideshed.operators.timetable import clocked_calls, timed_calls
 from rideshed.sources.tables import Feed, StudyData
 
 # Each issue, with the column whose rows it counts and its test on the row counts of one key value.
@@ -75,6 +76,57 @@ def judge_points(origins: DataFrame, destinations: DataFrame, centres: DataFrame
     )
 
 
+def _with_straight_line(links: DataFrame, nodes: DataFrame, start: str, end: str) -> DataFrame:
+    """Add ``straight_m``, the distance between the nodes that two columns name; null if either is unknown."""
+    positions = checkpoint(nodes.select("node_id", "x", "y"))
+    placed = links
+    for column, suffix in ((start, "1"), (end, "2")):
+        renamed = positions.reduced_to(positions.frame.toDF(column, f"x{suffix}", f"y{suffix}"))
+        placed = join_lookup(placed, renamed, [column], "left")
+    return placed.select(*links.columns, length("x2 - x1", "y2 - y1").alias("straight_m"))
+
+
+def audit_footpaths(walk_edges: DataFrame, nodes: DataFrame, slack_m: float = 1.0) -> DataFrame:
+    """The pairs of nodes whose footpaths would distort routing, with the first ``problem`` that applies.
+
+    ``closed``: none of their edges is open. ``unknown_end``: an end is not among the nodes.
+    ``too_short``: the shortest open edge undercuts the straight line, and so teleports walkers.
+    """
+    open_length = F.when(is_finite("length_m") & (F.col("length_m") >= 0), F.col("length_m"))
+    paths = walk_edges.groupBy("from_node", "to_node").agg(F.min(open_length).alias("length_m"))
+    problem = (
+        F.when(F.isnull("length_m"), "closed")
+        .when(F.isnull("straight_m"), "unknown_end")
+        .when(F.col("length_m") + slack_m < F.col("straight_m"), "too_short")
+    )
+    measured = _with_straight_line(paths, nodes, "from_node", "to_node")
+    return measured.withColumn("problem", problem).where("problem IS NOT NULL")
+
+
+def audit_speeds(feed: Feed, nodes: DataFrame, top_kmh: float = 160.0, slack_s: int = 30) -> DataFrame:
+    """The sections of routes that some trips cover in an impossibly short time.
+
+    A section joins two consecutive calls with a readable clock. Trips are given ``slack_s`` for
+    rounded clocks. A clock that runs backwards by more than that fails at any distance.
+    """
+    calls = timed_calls(feed.stop_times).where("arrival_s IS NOT NULL")
+    previous = {"previous": (F.max, F.struct("stop_sequence", "stop_id", "departure_s"))}
+    sections = (
+        with_running(calls, ["trip_id"], "stop_sequence", before=previous)
+        .where("previous IS NOT NULL")
+        .join(feed.trips, "trip_id")
+        .withColumn("ride_s", F.expr("arrival_s - previous.departure_s"))
+        .groupBy("route_id", F.expr("previous.stop_id AS from_stop"), F.expr("stop_id AS to_stop"), "ride_s")
+        .count()
+    )
+    return (
+        _with_straight_line(sections, nodes, "from_stop", "to_stop")
+        .where(F.col("straight_m") * 3.6 > (F.col("ride_s") + slack_s) * top_kmh)
+        .groupBy("route_id", "from_stop", "to_stop", "straight_m")
+        .agg(F.sum("count").alias("n_rides"), F.min("ride_s").alias("least_ride_s"))
+    )
+
+
 def audit_keys(data: StudyData) -> DataFrame:
     """The repeated and unmatched meshblock codes and centre names, with the rows that hold each.
 

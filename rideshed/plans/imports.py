@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rideshed.execution import side_by_side
-from rideshed.operators.validation import judge_calls, judge_points
+from rideshed.operators.validation import audit_footpaths, judge_calls, judge_points
 from rideshed.sources.csv_files import write_report
 from rideshed.sources.study_files import PointColumns, find_table, read_feed, read_table
 from rideshed.sources.tables import StudyData
@@ -29,9 +29,12 @@ def _import_tables(
     side_by_side(spark, *(partial(_store, rows, data_folder, table) for table, rows in zip(names, frames)))
 
 
-def import_network(spark: SparkSession, csv_folder: str, data_folder: str) -> None:
-    """Store the walking network: ``nodes`` and ``walk_edges``."""
+def import_network(spark: SparkSession, csv_folder: str, data_folder: str) -> DataFrame:
+    """Store ``nodes`` and ``walk_edges``. Returns the faulty footpaths, which are also written as a CSV report."""
     _import_tables(spark, csv_folder, data_folder, dict.fromkeys(["nodes", "walk_edges"]))
+    data = StudyData(spark, data_folder)
+    faults = audit_footpaths(data.walk_edges, data.nodes)
+    return write_report(faults, data_folder, "faulty_footpaths", ["from_node", "to_node"])
 
 
 def import_transit_feed(spark: SparkSession, feed_folder: str, nodes: DataFrame, data_folder: str) -> DataFrame:

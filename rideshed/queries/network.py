@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rideshed.analysis import network
-from rideshed.operators import nearest, service_days, timetable
+from rideshed.operators import nearest, service_days, timetable, validation
 from rideshed.queries.definitions import (
     CALLS,
+    DISTANCE,
     EDGES,
     HOMES,
     RIDES,
@@ -249,3 +250,43 @@ FREQUENT_SERVICE_COVERAGE_SQL = define(
     JOIN totals USING (district)
     """,
 )
+
+
+def footpath_audit(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The footpaths that are closed, lead to an unknown node, or are shorter than the straight line."""
+    data = StudyData(spark, data_folder)
+    return validation.audit_footpaths(data.walk_edges, data.nodes)
+
+
+FOOTPATH_AUDIT_SQL = f"""
+    SELECT from_node, to_node, length_m, {DISTANCE} AS straight_m,
+           CASE WHEN length_m IS NULL THEN 'closed' WHEN straight_m IS NULL THEN 'unknown_end'
+                WHEN length_m + 1 < straight_m THEN 'too_short' END AS problem
+    FROM (SELECT from_node, to_node, min(length_m) FILTER (isfinite(length_m) AND length_m >= 0) AS length_m
+          FROM walk_edges GROUP BY ALL)
+    LEFT JOIN nodes a ON a.node_id = from_node LEFT JOIN nodes b ON b.node_id = to_node
+    WHERE problem IS NOT NULL
+"""
+
+
+def timetable_speed_audit(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The route sections that some trips cover at over 160 km/h, or backwards in time."""
+    data = StudyData(spark, data_folder)
+    return validation.audit_speeds(data.feed, data.nodes)
+
+
+TIMETABLE_SPEED_AUDIT_SQL = define(
+    CALLS,
+    """
+    sections AS (
+        SELECT trip_id, lag(stop_id) OVER along AS from_stop, stop_id AS to_stop,
+               coalesce(arrival_s, departure_s) - lag(coalesce(departure_s, arrival_s)) OVER along AS ride_s
+        FROM calls WHERE coalesce(arrival_s, departure_s) IS NOT NULL
+        WINDOW along AS (PARTITION BY trip_id ORDER BY stop_sequence))
+    """,
+    f"""
+    SELECT route_id, from_stop, to_stop, {DISTANCE} AS straight_m, count(*) AS n_rides, min(ride_s) AS least_ride_s
+    FROM sections JOIN trips USING (trip_id) JOIN nodes a ON a.node_id = from_stop JOIN nodes b ON b.node_id = to_stop
+    WHERE straight_m * 3.6 > (ride_s + 30) * 160 GROUP BY ALL
+    """,
+)

@@ -154,7 +154,7 @@ def write_per_centre(spark: SparkSession, data_folder: str) -> DataFrame:
     """The service areas, written as CSV per centre and read back."""
     folder = scratch_folder(spark, "service-areas")
     service_area_files.write_per_centre(_areas(StudyData(spark, data_folder)), folder)
-    return read_csv(spark, f"{folder}/{BY_CENTRE}", SERVICE_AREA)
+    return read_csv(spark, f"{folder}/{BY_CENTRE}", SERVICE_AREA, may_be_empty=True)
 
 
 WRITE_PER_CENTRE_SQL = define(AREAS, "FROM areas")

@@ -107,6 +107,12 @@ def journey_itineraries(spark: SparkSession, data_folder: str) -> DataFrame:
     return itineraries.journey_itineraries(data.origins, data.destinations, data.network)
 
 
+def journey_time_breakdown(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The minutes that each district's dwellings walk, wait and ride to their quickest centre from 08:00."""
+    meshblocks = StudyData(spark, data_folder).meshblocks
+    return itineraries.journey_time_breakdown(journey_itineraries(spark, data_folder), meshblocks)
+
+
 def segment_loads(spark: SparkSession, data_folder: str) -> DataFrame:
     """The dwellings whose fastest journeys from 08:00 use each route section and footpath."""
     data = StudyData(spark, data_folder)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
-from rideshed.execution import checkpoint, empty_frame, union_all
+from rideshed.execution import Checkpoint, checkpoint, empty_frame, union_all
 from rideshed.functions.times import format_timestamp, parse_departure
 from rideshed.sources.files import exists
 from rideshed.sources.schemas import TEXT, TIME
@@ -138,13 +138,15 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.withColumns(times).write.format("csv").options(**WRITE_OPTIONS)
 
 
-def write_report(rows: DataFrame, output_folder: str, name: str, order: Sequence[Column | str]) -> DataFrame:
+def write_report(
+    rows: DataFrame | Checkpoint, output_folder: str, name: str, order: Sequence[Column | str]
+) -> DataFrame:
     """Write sorted rows as the CSV output ``name`` of a job, and return them.
 
     The report is a single file, unless it is measured to be too large for one task. Then it is
     several files, whose names continue the order.
     """
-    report = checkpoint(rows)
+    report = rows if isinstance(rows, Checkpoint) else checkpoint(rows)
     if report.size_bytes <= SINGLE_FILE_BYTES:
         ordered = report.frame.coalesce(1).sortWithinPartitions(*order)
     else:

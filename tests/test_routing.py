@@ -88,6 +88,12 @@ def test_itineraries_can_be_travelled(itineraries, exhaustive):
             assert on_foot[leg.to_node][0][0] == leg.arr_s
 
 
+def test_breakdown_adds_up_to_the_time_to_the_quickest_centre(spark, six_stop_folder):
+    # From 08:00, M1 boards at once and rides 28 minutes. M2 walks 2 minutes, waits 8 and rides 18.
+    expected = [("North", 10, 0, 0, 28, 1), ("South", 30, 2, 8, 18, 1)]
+    assert_rows(routing.journey_time_breakdown(spark, six_stop_folder), expected)
+
+
 def test_segment_loads_carry_every_journey_from_its_start_to_its_end(spark, messy_folder, itineraries, exhaustive):
     loads = routing.segment_loads(spark, messy_folder).collect()
     quickest = least((row.meshblock_id, (row.total_minutes, row.centre_name)) for row in itineraries)
