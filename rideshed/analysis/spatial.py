@@ -49,18 +49,21 @@ def unserved_meshblocks(
     access: Access, meshblocks: DataFrame, origins: DataFrame, destinations: DataFrame, centres: DataFrame
 ) -> DataFrame:
     """The meshblocks without access, the likely ``reason``, and the listed centre nearest in a straight line."""
-    unserved = meshblock_dwellings(meshblocks).join(access.served_meshblocks, "meshblock_id", "left_anti")
-    points = checkpoint(unserved.join(origins, "meshblock_id", "left")).frame
+    unserved = checkpoint(meshblock_dwellings(meshblocks).join(access.served_meshblocks, "meshblock_id", "left_anti"))
+    points = join_lookup(origins, unserved, ["meshblock_id"], "left_semi")
     stops = only_listed(destinations.withColumnRenamed("centrename", "centre_name"), centres)
-    reason = F.when(F.count("oid") == 0, "no_origin").when(~F.bool_or(is_finite("x", "y")), "no_coordinates")
     nearest = checkpoint(nearest_sites(points, stops.withColumnRenamed("centre_name", "site")))
-    return (
+    placed = (
         join_lookup(points, nearest, ["x", "y"], "left")
-        .groupBy("meshblock_id", "dwellings")
+        .groupBy("meshblock_id")
         .agg(
-            reason.otherwise("out_of_reach").alias("reason"),
+            F.when(F.bool_or(is_finite("x", "y")), "out_of_reach").otherwise("no_coordinates").alias("reason"),
             F.expr("min(if(site IS NULL, NULL, struct(distance_m, site))) AS closest"),
         )
+    )
+    return (
+        unserved.frame.join(placed, "meshblock_id", "left")
+        .fillna({"reason": "no_origin"})
         .selectExpr("meshblock_id", "dwellings", "reason", "closest.site AS closest_centre", "closest.distance_m")
     )
 

@@ -10,16 +10,17 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from rideshed import settings
+from rideshed.execution import local_frame
 from rideshed.operators.origin_ranges import in_range
 from rideshed.plans import deliveries, imports, stages
 from rideshed.plans.matrix_run import MatrixRun
 from rideshed.queries.catalog import QUERIES
 from rideshed.session import create_session
 from rideshed.settings import CentreGroup, Period, Routing
-from rideshed.sources.csv_files import InputError, read_csv
+from rideshed.sources.csv_files import InputError
 from rideshed.sources.matrix_table import MatrixTable
-from rideshed.sources.schemas import OD_LINES, SCENARIOS
-from rideshed.sources.study_files import PointColumns
+from rideshed.sources.schemas import CENTRES, OD_LINES, SCENARIOS
+from rideshed.sources.study_files import PointColumns, read_input
 from rideshed.sources.tables import StudyData
 from rideshed.streaming import jobs
 from rideshed.streaming.inbox import Inbox
@@ -36,9 +37,18 @@ STREAM_JOBS: dict[str, Callable[[StudyData, str], jobs.StreamJob]] = {
 }
 
 
-def _routing_options(parser: ArgumentParser) -> None:
+def _period_options(parser: ArgumentParser) -> None:
     parser.add_argument("--start", default=str(settings.MORNING_PEAK.start), help="first departure")
     parser.add_argument("--end", default=str(settings.MORNING_PEAK.end), help="last departure")
+
+
+def _scenario_options(parser: ArgumentParser) -> None:
+    _period_options(parser)
+    parser.add_argument("--scenarios", help="table of scenarios, in place of the default ones for --start to --end")
+
+
+def _routing_options(parser: ArgumentParser) -> None:
+    _period_options(parser)
     parser.add_argument("--step", type=int, default=settings.MORNING_PEAK.step_s, help="seconds between departures")
     parser.add_argument("--cutoff", type=float, default=settings.ROUTING.cutoff_minutes, help="journey limit, minutes")
     parser.add_argument("--tolerance", type=float, default=settings.ROUTING.tolerance_m, help="snapping limit, metres")
@@ -143,14 +153,17 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def service_area(spark: SparkSession, args: Namespace) -> None:
     """Stage 3: write the service areas of the matrix table."""
-    data = StudyData(spark, args.data_folder)
-    scenarios = read_csv(spark, args.scenarios, SCENARIOS) if args.scenarios else stages.scenarios_of(data)
-    stages.build_service_areas(_stored_table(spark, args), data.centres, scenarios, args.output_folder, args.threshold)
+    centres = read_input(spark, args.centres_path, CENTRES)
+    if args.scenarios:
+        scenarios = read_input(spark, args.scenarios, SCENARIOS)
+    else:
+        scenarios = local_frame(spark, settings.default_scenarios(Period(args.start, args.end)), SCENARIOS)
+    stages.build_service_areas(_stored_table(spark, args), centres, scenarios, args.output_folder, args.threshold)
 
 
 def summary(spark: SparkSession, args: Namespace) -> None:
-    """Stage 4: write the access summary from CSV files."""
-    inputs = (args.service_area_csv, args.centres_csv, args.meshblocks_csv)
+    """Stage 4: write the access summary from CSV or Parquet files."""
+    inputs = (args.service_area_path, args.centres_path, args.meshblocks_path)
     stages.summarise_files(spark, *inputs, args.output_folder, args.centre_type or settings.CENTRE_TYPES, args.region)
 
 
@@ -214,10 +227,8 @@ def build_parser() -> ArgumentParser:
     add(load, "csv_folder table_folder", _table_options)
     add(append, "csv_folder table_folder", _table_options)
     add(compact, "table_folder", _table_options)
-    add(service_area, "data_folder table_folder output_folder", _table_options, _threshold_options).add_argument(
-        "--scenarios", help="CSV of scenarios to use instead of the data folder's"
-    )
-    add(summary, "service_area_csv centres_csv meshblocks_csv output_folder", _summary_options)
+    add(service_area, "table_folder centres_path output_folder", _table_options, _threshold_options, _scenario_options)
+    add(summary, "service_area_path centres_path meshblocks_path output_folder", _summary_options)
     add(validate, "data_folder output_folder")
     add(export, "data_folder output_folder", _range_options)
     add(upsert, "delivery store_folder")

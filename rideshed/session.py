@@ -9,23 +9,47 @@ from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Routing repeats the same few plans many times, so it pays to keep
-# their generated code and not to record the Python call site of every expression.
-SESSION_DEFAULTS = {
+# No result depends on any setting in this module.
+
+# Routing repeats the same few plans many times, so it pays to keep their generated code, and not to
+# describe every plan in full or record the Python call site of every expression.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A matrix compresses to about three bytes a row, so Spark's usual sizes would give each task far too many.
+TASK_SIZING = {
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for this library. Without ``master``, ``spark-submit`` chooses it."""
-    builder = SparkSession.builder.appName("rideshed").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("rideshed").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    size_tasks(spark)
+    return spark
+
+
+def size_tasks(spark: SparkSession) -> None:
+    """Choose task sizes that suit a study's tables, leaving alone whatever the session has set itself."""
+    cores = spark.sparkContext.defaultParallelism
+    shuffle_partitions = cores if _is_local(spark) else max(200, 4 * cores)
+    for name, value in {**TASK_SIZING, "spark.sql.shuffle.partitions": shuffle_partitions}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir() or ""
     folder = (spark.conf.get("spark.checkpoint.dir", None) or in_use).rstrip("/")
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="rideshed-")
     if not in_use or urlparse(folder).path not in in_use:

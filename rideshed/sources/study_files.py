@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rideshed.execution import empty_frame, side_by_side
 from rideshed.sources import schemas
-from rideshed.sources.csv_files import InputError, read_csv
+from rideshed.sources.csv_files import InputError, bind_columns, read_csv
 from rideshed.sources.files import exists
 from rideshed.sources.tables import Feed
 
@@ -37,6 +37,13 @@ class PointColumns:
         return {"stop_id": self.stop_id, "centrename": self.centre_name, "x": self.x, "y": self.y}
 
 
+def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read one table by column name: as Parquet if the path ends in ``.parquet``, and else as headed CSV."""
+    if path.rstrip("/").endswith(".parquet"):
+        return bind_columns(spark.read.parquet(path), schema, origin=path)
+    return read_csv(spark, path, schema)
+
+
 def find_table(spark: SparkSession, folder: str, table: str) -> str | None:
     """Where a folder keeps a table: as ``<table>.txt``, ``<table>.csv``, or a subfolder of files."""
     paths = (f"{folder}/{table}{suffix}" for suffix in (".txt", ".csv", ""))

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rideshed.session import size_tasks
 from rideshed.sources.schemas import STUDY_TABLES
 
 
@@ -41,7 +42,10 @@ def _table(name: str) -> cached_property:
 
 
 class StudyData:
-    """A folder of ``<table>.parquet`` files or directories. Each is opened when it is first used."""
+    """A folder of ``<table>.parquet`` files or directories. Each is opened when it is first used.
+
+    Task sizes that the session leaves unset are set to suit these tables; see ``session.size_tasks``.
+    """
 
     origins = _table("origins")
     destinations = _table("destinations")
@@ -57,6 +61,7 @@ class StudyData:
     od_lines = _table("od_lines")
 
     def __init__(self, spark: SparkSession, folder: str):
+        size_tasks(spark)
         self.spark = spark
         self.folder = folder
 

@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rideshed.execution import checkpoint, side_by_side
+from rideshed.execution import checkpoint, empty_frame, side_by_side
 from rideshed.functions.numbers import share
 from rideshed.functions.times import parse_departure
 from rideshed.operators.dwellings import district_homes, district_totals
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.od_lines import is_usable, usable_lines
 from rideshed.operators.service_area import fitting_lines
 from rideshed.plans.deliveries import BestMatrix, ServiceAreaStore
 from rideshed.settings import THRESHOLD_MINUTES
-from rideshed.sources.files import exists, read_folders
+from rideshed.sources.files import exists
 from rideshed.sources.schemas import DOUBLE, LONG, OD_LINES, TEXT, TIME, TYPED_OD_LINES, columns
 from rideshed.sources.sharded_table import ShardedTable
 from rideshed.streaming.inbox import Inbox
 
+BATCH_RANGE = "pmod(batch_id DIV 64, 4096)"
+STORED_LINES = columns(TYPED_OD_LINES, batch_range=LONG)
 MESHBLOCK_ACCESS = columns(meshblock_id=TEXT, label=TEXT, waiting_minutes=DOUBLE)
 DISTRICT_ACCESS = columns(
     district=TEXT,
@@ -55,24 +58,30 @@ class StreamJob(ABC):
 
 
 class LineLoader(StreamJob):
-    """Appends each distinct usable line once to ``lines``, and sets the others aside in ``quarantine``."""
+    """Appends each distinct usable line once to ``lines``, and sets the others aside in ``quarantine``.
+
+    A resent line keeps its batch id. The table is partitioned by ranges of batch ids, and a lot is
+    compared only with the stored lines of its own batches.
+    """
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
-        typed = usable_lines(lines).select(*TYPED_OD_LINES.names)
+        batch = ["batch_range", "batch_id"]
+        ranged = lines.withColumn("batch_range", F.expr(BATCH_RANGE))
+        typed = usable_lines(ranged).select(*STORED_LINES.names)
+        batches = checkpoint(ranged.select(*batch).distinct())
+        stored = join_lookup(self._read("lines", STORED_LINES), batches, batch, "left_semi").select(*typed.columns)
         skipped = lines.where(~is_usable(parse_departure("time_of_day")))
-
-        # A resent line keeps its batch id, so file statistics narrow the search for it to a few files.
-        first, last = lines.agg(F.min("batch_id"), F.max("batch_id")).first()
-        stored = self.read().where(F.col("batch_id").between(first, last) | F.isnull("batch_id"))
         side_by_side(
             self.spark,
-            lambda: typed.subtract(stored).write.parquet(f"{self.folder}/lines", mode="append"),
-            lambda: skipped.write.parquet(f"{self.folder}/quarantine/lot={lot}", mode="overwrite"),
+            lambda: typed.subtract(stored).write.parquet(f"{self.folder}/lines", "append", partitionBy="batch_range"),
+            lambda: skipped.write.parquet(f"{self.folder}/quarantine/lot={lot}", "overwrite"),
         )
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self.folder}/{name}"
-        return read_folders(self.spark, [path] if exists(self.spark, path) else [], schema)
+        if not exists(self.spark, path):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def read(self) -> DataFrame:
         return self._read("lines", TYPED_OD_LINES)

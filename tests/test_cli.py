@@ -25,7 +25,7 @@ def test_stage_by_stage(spark, tmp_path, capsys):
     run("matrix", data, output, "--end", "2019-11-04 7:30", "--cutoff", 20, "--tolerance", 501)
     run("load", capsys.readouterr().out.splitlines()[-1], table)
     run("compact", table)
-    run("service-area", data, table, output, "--threshold", 10)
+    run("service-area", table, data / "centres.parquet", output, "--threshold", 10)
     lists = (tmp_path / "centres.csv", tmp_path / "meshblocks.csv")
     run("summary", output / "service_area", *lists, output, "--region", "Shire", "--centre-type", "Major=^Strat|^Metro")
 

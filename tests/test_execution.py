@@ -14,7 +14,7 @@ from rideshed.operators.od_lines import with_departures
 from rideshed.operators.sequences import number_rows, with_running
 from rideshed.operators.service_area import departs_within, to_centre, within_budget
 from rideshed.queries.catalog import QUERIES
-from rideshed.session import shared_folder
+from rideshed.session import TASK_SIZING, shared_folder, size_tasks
 from rideshed.sources.matrix_table import MatrixTable
 from tests.support.compare import assert_rows, frame_of
 
@@ -42,6 +42,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_task_sizing_never_overrides_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    size_tasks(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert session.conf.get("spark.sql.files.openCostInBytes") == TASK_SIZING["spark.sql.files.openCostInBytes"]
+
+
 def test_only_a_checkpoint_measured_as_small_is_broadcast(spark, plan_of):
     # Spark estimates a generator's output by its input, and would broadcast this whatever its size.
     grown = checkpoint(spark.range(1).selectExpr("explode(sequence(1L, 5000L)) AS id"), largest="max(id)")

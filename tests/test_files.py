@@ -111,6 +111,7 @@ def test_a_standard_feed_is_stored_and_its_faulty_calls_are_reported(spark, tmp_
         ({"stop_times.txt": None}, "has no stop_times.txt"),
         ({"stop_times.txt": ""}, "has no header"),
         ({"trips.txt": "trip_id,route_id\n1,R\n"}, r"lacks the column\(s\) service_id"),
+        ({"calendar.txt": None, "calendar_dates.txt": None}, "has no calendar"),
         ({"routes.txt": None}, r"lacks the column\(s\) route_type"),
     ],
 )
@@ -119,6 +120,11 @@ def test_an_incomplete_feed_fails_clearly(spark, tmp_path, damage, message):
         read_feed(spark, write_files(tmp_path, FEED | damage))
 
 
+def test_a_feed_needs_only_one_calendar_file(spark, tmp_path):
+    feed = read_feed(spark, write_files(tmp_path, FEED | {"calendar.txt": None}))
+    assert feed.calendar.isEmpty() and feed.calendar_dates.count() == 1
+
+
 def test_point_columns_are_bound_to_their_roles(spark, tmp_path):
     files = {
         "origins.csv": "y,x,code,oid\n2,1,01,1\n2,1,1,2\n,1,01,3\n2,1,,4\n",

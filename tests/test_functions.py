@@ -8,7 +8,9 @@ from rideshed.functions import times
 from rideshed.functions.counting import count_estimates, coupon
 from rideshed.operators.od_lines import departure_grid, lines_on_grid, with_departures
 from rideshed.operators.origin_ranges import OriginRanges
+from rideshed.settings import MORNING_PEAK, default_scenarios
 from tests.support.compare import assert_rows, frame_of, rows_of
+from tests.support.towns import SCENARIOS
 
 
 def assert_parses(spark, parse, expected: dict):
@@ -62,6 +64,10 @@ def test_a_period_includes_both_ends():
     assert (period.n_slots, period.first_s, period.last_s) == (121, 25_200, 32_400)
 
 
+def test_default_scenarios_are_the_period_and_its_hours_with_two_waits():
+    assert default_scenarios(MORNING_PEAK) == sorted(SCENARIOS[:6])
+
+
 @pytest.mark.parametrize(
     "build",
     [
