@@ -17,7 +17,6 @@ from rideshed.plans.matrix_run import MatrixRun
 from rideshed.queries.catalog import QUERIES
 from rideshed.session import create_session
 from rideshed.settings import CentreGroup, Period, Routing
-from rideshed.sources.csv_files import InputError
 from rideshed.sources.matrix_table import MatrixTable
 from rideshed.sources.schemas import CENTRES, OD_LINES, SCENARIOS
 from rideshed.sources.study_files import PointColumns, read_input
@@ -250,5 +249,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rideshed").setLevel(logging.INFO)
     try:
         args.job(SparkSession.getActiveSession() or create_session(), args)
-    except InputError as error:
+    except ValueError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

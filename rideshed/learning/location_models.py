@@ -11,9 +11,10 @@ from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.execution import checkpoint
@@ -155,13 +156,9 @@ class AccessModel(LocationModel):
         return predicted.select(*rows.drop("features").columns, probability.alias("probability"))
 
     def _quality(self, predictions: DataFrame, training_mean: float) -> DataFrame:
-        """The area under the ROC curve, from a histogram of the rounded probabilities. Ties count half."""
-        histogram = predictions.groupBy("probability").agg(
-            F.expr("sum(label) AS hits"), F.expr("sum(1 - label) AS misses")
-        )
-        misses_below = F.sum("misses").over(Window.orderBy("probability")) - F.col("misses") / 2
-        return histogram.withColumn("misses_below", misses_below).agg(
-            F.expr("bigint(coalesce(sum(hits + misses), 0)) AS n_held_out"),
-            F.expr("try_divide(sum(hits * misses_below), sum(hits) * sum(misses)) AS area_under_roc"),
+        area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(predictions)
+        return predictions.agg(
+            F.count("*").alias("n_held_out"),
+            F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
             F.lit(training_mean).alias("training_share_with_access"),
         )

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rideshed.execution import checkpoint
+from rideshed.execution import checkpoint, local_frame
+from rideshed.sources.schemas import LONG, columns
 
+# ``monotonically_increasing_id`` counts rows in these low bits, and puts the partition above them.
 ROW_BITS = 33
+OFFSETS = columns(_part=LONG, _offset=LONG)
 BLOCK_LENGTH = 65_536
 
 Running = Mapping[str, tuple[Callable[[Column], Column], Column]]
@@ -19,12 +23,13 @@ def number_rows(frame: DataFrame, name: str, first: int = 1) -> DataFrame:
     """Add consecutive numbers, starting at ``first``, in the frame's current order.
 
     Rows are numbered within their partitions and checkpointed, so that a retried task cannot number
-    them differently. Only the partitions' sizes, one row each, are then summed in a single task.
+    them differently. Only the partitions' sizes, one number each, are then collected and added up.
     """
     marked = checkpoint(frame.withColumn("_mark", F.monotonically_increasing_id())).frame
     marked = marked.withColumn("_part", F.shiftright("_mark", ROW_BITS))
-    offsets = marked.groupBy("_part").count().selectExpr("_part", "sum(count) OVER (ORDER BY _part) - count AS _offset")
-    number = F.expr(f"{first}L + _offset + _mark % {2**ROW_BITS}L")
+    sizes = dict(sorted(marked.groupBy("_part").count().collect()))
+    offsets = local_frame(frame.sparkSession, zip(sizes, accumulate(sizes.values(), initial=first)), OFFSETS)
+    number = F.expr(f"_offset + _mark % {2**ROW_BITS}")
     return marked.join(F.broadcast(offsets), "_part").select(*frame.columns, number.alias(name))
 
 

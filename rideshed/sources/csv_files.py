@@ -90,16 +90,22 @@ def read_csv(
     wanted = [(names or {}).get(name, name) for name in schema.names]
     frames = []
     for header, in_layout in _layouts(spark.read.options(**listing).text(path), wanted):
-        columns = [name.strip() for name in next(csv.reader([header]))]
-        positional = StructType([StructField(f"_{place}", TEXT) for place in range(len(columns))])
-        reader = spark.read.options(**listing, **READ_OPTIONS, multiLine=line_breaks).schema(positional)
-        rows = reader.csv(path).where(in_layout).toDF(*columns)
+        reader = spark.read.options(**listing, **READ_OPTIONS, multiLine=line_breaks).schema(_text_columns(header))
+        rows = reader.csv(path).where(in_layout)
         frames.append(bind_columns(rows, schema, names, optional, origin=path))
     if not frames and not may_be_empty:
         raise InputError(f"{path} has no header")
     return union_all(frames) if frames else empty_frame(spark, schema)
 
 
+def _text_columns(header: str) -> StructType:
+    """The columns that a header line names. A blank or repeated name is replaced by its position."""
+    names = [name.strip() for name in next(csv.reader([header]))]
+    folded = [name.lower() for name in names]
+    unique = (name if name and folded.index(name.lower()) == place else f"_{place}" for place, name in enumerate(names))
+    return StructType([StructField(name, TEXT) for name in unique])
+
+
 def _layouts(text: DataFrame, wanted: Sequence[str]) -> list[tuple[str, Column]]:
     """Each distinct header line, with a filter that prunes a scan to the files that begin with it."""
     lines = text.where("trim(value) != ''")

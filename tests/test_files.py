@@ -49,7 +49,7 @@ def test_each_file_of_a_folder_has_its_own_column_order(spark, tmp_path, line_br
     files = {
         "a.csv": usual + "01,Alpha,S1,2019-11-04 7:00,5.5\n",
         "b.csv": usual + "02,Alpha,,never,NaN\n",
-        "c [odd] 100%.csv": "total_minutes,extra,time_of_day,stop_id,centre_name,meshblock_id\n7,x,,S3,Beta,03\n",
+        "c [odd] 100%.csv": "total_minutes,a.b,A.B,,time_of_day,stop_id,centre_name,meshblock_id\n7,x,,,,S3,Beta,03\n",
         "header only.csv": usual,
         "nothing.csv": "",
         "notes.txt": usual + "04,Ignored,,,\n",
