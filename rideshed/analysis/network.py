@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +10,12 @@ from pyspark.sql import functions as F
 from rideshed.execution import checkpoint, side_by_side, union_all
 from rideshed.functions.numbers import share
 from rideshed.functions.times import time_after
-from rideshed.operators.components import connected_components, name_components, strong_components
 from rideshed.operators.dwellings import district_homes
 from rideshed.operators.lookups import flag_known
 from rideshed.operators.nearest import locate
 from rideshed.operators.sequences import with_running
-from rideshed.operators.service_days import service_days
 from rideshed.operators.timetable import clocked_calls, dated_calls, stops
-from rideshed.operators.walking import (
-    footpaths_for,
-    index_footpaths,
-    nearest_sources,
-    open_edges,
-    shortest_walks,
-    timed_edges,
-)
+from rideshed.operators.walking import footpaths_for, index_footpaths, nearest_sources, shortest_walks, timed_edges
 from rideshed.settings import MORNING_PEAK, ROUTING, Period, Routing
 from rideshed.sources.tables import Feed, Network
 
@@ -80,54 +70,6 @@ def walk_catchments(
     return nodes.select("node_id").join(nearest, "node_id", "left")
 
 
-def walk_components(nodes: DataFrame, walk_edges: DataFrame) -> DataFrame:
-    """The island of the walking network that each node lies on, ignoring the direction of edges."""
-    labels = connected_components(open_edges(walk_edges).selectExpr("from_node AS src", "to_node AS dst"))
-    return name_components(nodes.select("node_id"), "node_id", labels)
-
-
-def ride_links(stop_times: DataFrame) -> DataFrame:
-    """Few links (``src``, ``dst``) between stops whose chains lead exactly where the trips' rides do.
-
-    A trip is cut into *stretches* wherever one cannot ride from a call to the next. Within a stretch
-    each call links to the next. To each later stretch, it links at the first call that arrives no
-    earlier than it leaves. A trip with sound clocks is one stretch, and gets one link per call.
-    """
-    calls = clocked_calls(stop_times).select("trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s")
-    calls = calls.dropna(how="all", subset=["arrival_s", "departure_s"]).distinct()
-    previous = {"previous": (F.max, F.struct("stop_sequence", "stop_id", "departure_s"))}
-    calls = with_running(calls, ["trip_id"], "stop_sequence", before=previous)
-    calls = calls.withColumn("cut", F.expr("if(previous.departure_s <= arrival_s, 0, 1)"))
-    calls = with_running(calls, ["trip_id"], "stop_sequence", before={"earlier_cuts": (F.sum, F.col("cut"))})
-    calls = checkpoint(calls.withColumn("stretch", F.expr("coalesce(earlier_cuts, 0) + cut"))).frame
-
-    last_stretches = calls.groupBy("trip_id").agg(F.max("stretch").alias("last_stretch")).where("last_stretch > 1")
-    boardings = (
-        calls.join(last_stretches, "trip_id")
-        .where("departure_s IS NOT NULL AND stretch < last_stretch")
-        .withColumn("stretch", F.expr("explode(sequence(stretch + 1, last_stretch))"))
-        .selectExpr("trip_id", "stretch", "stop_id AS src", "departure_s")
-    )
-    entries = with_running(
-        calls.where("stretch > 1").selectExpr("trip_id", "stretch", "stop_sequence", "stop_id AS dst", "arrival_s"),
-        ["trip_id", "stretch"],
-        "stop_sequence",
-        before={"passed_s": (F.max, F.col("arrival_s"))},
-    )
-    across = boardings.join(entries, ["trip_id", "stretch"]).where(
-        "departure_s <= arrival_s AND departure_s > coalesce(passed_s, -1)"
-    )
-    along = calls.where("cut = 0").selectExpr("previous.stop_id AS src", "stop_id AS dst")
-    return along.unionByName(across.select("src", "dst"))
-
-
-def transit_components(feed: Feed, service_date: date) -> DataFrame:
-    """Group the stops between which the rides of one service day lead both ways, ignoring connection times."""
-    running = feed.trips.join(service_days(feed, service_date, service_date), "service_id", "left_semi")
-    links = ride_links(feed.stop_times.join(running, "trip_id", "left_semi"))
-    return name_components(stops(feed.stop_times), "stop_id", strong_components(links))
-
-
 def stop_headways(feed: Feed, period: Period = MORNING_PEAK) -> DataFrame:
     """How often each route leaves each stop in each direction (-1 if unknown), and the gaps in between.
 

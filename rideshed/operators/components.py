@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -44,25 +43,20 @@ def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     """A ``label`` per ``vertex``, shared by those that reach each other. Vertices without a row stand alone.
 
     Pairs that are linked in both directions are contracted first, which leaves little of a transport
-    network. While the rest is too large for a task, it is split by the least hash among each vertex's
-    ancestors and among its descendants: these agree throughout a component, and equal each other in
-    the component that holds that least vertex.
+    network. While the rest is too large for a task it is contracted again or, when that no longer
+    pays, split along the lines that no component crosses.
     """
-    graph = _simple_graph(edges)
-    mutual = graph.frame.intersect(graph.frame.select("dst", "src")).where("src < dst")
-    merges = [checkpoint(connected_components(mutual, edges_per_task))]
-    graph = _contract(graph, merges[-1])
-    for attempt in count():
-        if graph.rows <= edges_per_task:
-            break
-        marks = _least_relatives(graph, attempt)
-        settled = marks.where("ancestor = descendant")
-        merges.append(checkpoint(settled.selectExpr("vertex", "ancestor.vertex AS label")))
-        unsettled = marks.where("ancestor != descendant")
-        inside = graph.frame.join(unsettled.withColumnRenamed("vertex", "src"), "src").join(
-            unsettled.withColumnRenamed("vertex", "dst"), ["dst", "ancestor", "descendant"], "left_semi"
-        )
-        graph = _simple_graph(inside)
+    graph, merges, contracting = _simple_graph(edges), [], True
+    while not merges or graph.rows > edges_per_task:
+        if contracting:
+            mutual = graph.frame.intersect(graph.frame.select("dst", "src")).where("src < dst")
+            merge = checkpoint(connected_components(mutual, edges_per_task))
+            smaller = _contract(graph, merge)
+            contracting = smaller.rows < graph.rows / 2
+        else:
+            merge, smaller = _split(graph, seed=len(merges))
+        merges.append(merge)
+        graph = smaller
     if graph.rows:
         merges.append(checkpoint(_remaining_cycles(graph.frame)))
     return _compose(merges, graph)
@@ -84,13 +78,13 @@ def _simple_graph(edges: DataFrame) -> Checkpoint:
     return checkpoint_as_table(edges.select("src", "dst").where("src != dst").distinct())
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    joined = rows.join(merge.toDF(column, "merged"), column, "left")
+def _relabel(rows: DataFrame, column: str, merge: Checkpoint) -> DataFrame:
+    joined = join_lookup(rows, merge.reduced_to(merge.frame.toDF(column, "merged")), [column], "left")
     return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
 
 
 def _contract(graph: Checkpoint, merge: Checkpoint) -> Checkpoint:
-    return _simple_graph(_relabel(_relabel(graph.frame, "src", merge.for_join()), "dst", merge.for_join()))
+    return _simple_graph(_relabel(_relabel(graph.frame, "src", merge), "dst", merge))
 
 
 def _compose(merges: list[Checkpoint], graph: Checkpoint) -> DataFrame:
@@ -100,7 +94,7 @@ def _compose(merges: list[Checkpoint], graph: Checkpoint) -> DataFrame:
     labels = merges[-1]
     for merge in reversed(merges[:-1]):
         untouched = labels.frame.join(merge.for_join(), "vertex", "left_anti")
-        labels = checkpoint(_relabel(merge.frame, "label", labels.for_join()).unionByName(untouched))
+        labels = checkpoint(_relabel(merge.frame, "label", labels).unionByName(untouched))
     return labels.frame
 
 
@@ -138,6 +132,21 @@ def _join_up_batches(edges: DataFrame, batch_size: int) -> DataFrame:
     return edges.mapInPandas(in_batches, f"vertex {kind}, label {kind}, label_hash long")
 
 
+def _split(graph: Checkpoint, seed: int) -> tuple[Checkpoint, Checkpoint]:
+    """Settle some strong components, and keep only the edges that can lie within one of the others.
+
+    A vertex's ancestor and descendant of least hash are the same throughout its component. Where
+    the two are one vertex, that vertex is in the component and names it.
+    """
+    marks = _least_relatives(graph, seed)
+    settled = marks.where("ancestor = descendant").selectExpr("vertex", "ancestor.vertex AS label")
+    unsettled = marks.where("ancestor != descendant")
+    inside = graph.frame.join(unsettled.withColumnRenamed("vertex", "src"), "src").join(
+        unsettled.withColumnRenamed("vertex", "dst"), ["dst", "ancestor", "descendant"], "left_semi"
+    )
+    return checkpoint(settled), _simple_graph(inside)
+
+
 def _least_relatives(graph: Checkpoint, seed: int) -> DataFrame:
     """Each vertex with its ``ancestor`` and its ``descendant`` of least hash, itself included."""
     with_loops = [("src", "dst"), ("src", "src"), ("dst", "dst")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rideshed.execution import Checkpoint, checkpoint
@@ -41,7 +41,7 @@ def nearest_sites(
     points = points.where(is_finite("x", "y")).select(*by, "x", "y").distinct()
     side_m, candidates = _first_squares(points, stored.metrics, within_m)
     while side_m > SMALLEST_SIDE_M and stored.rows > SITES_PER_SQUARE and _is_crowded(stored.frame, side_m, by):
-        candidates = checkpoint(_refine(candidates, stored.frame, side_m, by)).frame
+        candidates = checkpoint(_refine(candidates, stored, side_m, by)).frame
         side_m /= SUBDIVISION
 
     pairs = candidates.join(stored.for_join().withColumns(_site_square(side_m)), [*by, *SQUARE])
@@ -55,7 +55,7 @@ def nearest_sites(
     )
 
 
-def _site_square(side_m: float) -> dict:
+def _site_square(side_m: float) -> dict[str, Column]:
     return grid_square(side_m, "site_x", "site_y")
 
 
@@ -82,11 +82,11 @@ def _is_crowded(sites: DataFrame, side_m: float, by: Sequence[str]) -> bool:
     return not counts.where(f"count > {SITES_PER_SQUARE}").isEmpty()
 
 
-def _refine(candidates: DataFrame, sites: DataFrame, side_m: float, by: Sequence[str]) -> DataFrame:
+def _refine(candidates: DataFrame, sites: Checkpoint, side_m: float, by: Sequence[str]) -> DataFrame:
     """Replace squares by their occupied sub-squares, less those wholly farther away than another."""
     finer = _site_square(side_m / SUBDIVISION)
     boxes = (
-        sites.withColumns({**_site_square(side_m), "sub_x": finer["grid_x"], "sub_y": finer["grid_y"]})
+        sites.frame.withColumns({**_site_square(side_m), "sub_x": finer["grid_x"], "sub_y": finer["grid_y"]})
         .groupBy(*by, *SQUARE, "sub_x", "sub_y")
         .agg(
             F.min("site_x").alias("west"),
@@ -98,7 +98,7 @@ def _refine(candidates: DataFrame, sites: DataFrame, side_m: float, by: Sequence
     at_least = length("greatest(west - x, x - east, 0)", "greatest(south - y, y - north, 0)")
     at_most = length("greatest(x - west, east - x)", "greatest(y - south, north - y)")
     return (
-        candidates.join(boxes, [*by, *SQUARE])
+        candidates.join(sites.reduced_to(boxes).for_join(), [*by, *SQUARE])
         .withColumn("bound", F.min(at_most).over(Window.partitionBy("x", "y", *by)))
         .where(at_least <= F.col("bound"))
         .selectExpr(*by, "x", "y", "sub_x AS grid_x", "sub_y AS grid_y")

@@ -18,7 +18,7 @@ from rideshed.operators.nearest import nearest_nodes
 from rideshed.operators.spells import LONGEST_SPAN_S, fastest_spells, unroll
 from rideshed.operators.targets import Targets
 from rideshed.operators.timetable import calls_for
-from rideshed.operators.transit_graph import TransitGraph, index_calls
+from rideshed.operators.transit_graph import TransitGraph, Walks, index_calls
 from rideshed.operators.walking import footpaths_for
 from rideshed.settings import Period, Routing
 from rideshed.sources.tables import Network
@@ -109,7 +109,7 @@ class Connections:
     several nodes sets out from the best of them.
     """
 
-    graph: TransitGraph
+    graph: Walks
     targets: Targets
     labels: DataFrame
     period: Period

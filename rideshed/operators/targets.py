@@ -60,13 +60,14 @@ class Targets:
             "node_id",
             *(F.expr(steering[name]) for name in keys if name in steering),
         ).agg(F.min("rank").alias("rank"), F.min("grid_x").alias("grid_x"), F.min("grid_y").alias("grid_y"))
-        first_ranks = points.reduced_to(nodes.groupBy("key").agg(F.min("rank").alias("target")))
+        if keys:
+            first_ranks = nodes.groupBy("key").agg(F.min("rank").alias("target"))
+            nodes = join_lookup(nodes, points.reduced_to(first_ranks), ["key"])
+        else:
+            nodes = nodes.withColumn("target", F.expr("0L"))
         first_in_square = F.min("rank").over(Window.partitionBy("target", "grid_x", "grid_y"))
-        starts = (
-            join_lookup(nodes, first_ranks, ["key"])
-            .withColumn("source", F.col("target") if everywhere else first_in_square)
-            .drop("key", "grid_x", "grid_y")
-        )
+        source = F.col("target") if everywhere else first_in_square
+        starts = nodes.withColumn("source", source).drop("key", "grid_x", "grid_y")
         return cls([*keys, *ties], points, checkpoint(starts).for_join(), everywhere)
 
     def named(self, frame: DataFrame, *extra: str) -> DataFrame:

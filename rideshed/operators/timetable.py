@@ -49,8 +49,7 @@ def dated_calls(feed: Feed, day: date, first_s: int, last_s: int) -> DataFrame:
         "midnight_s", F.expr(f"datediff(service_date, DATE '{day}') * {SECONDS_PER_DAY}L")
     )
     return (
-        clocked_calls(feed.stop_times)
-        .join(runs, "trip_id")
+        clocked_calls(join_lookup(feed.stop_times, checkpoint(runs.drop("trip_headsign")), ["trip_id"]))
         .withColumns({"arr_s": F.expr("midnight_s + arrival_s"), "dep_s": F.expr("midnight_s + departure_s")})
         .where(f"arr_s BETWEEN {first_s} AND {last_s} OR dep_s BETWEEN {first_s} AND {last_s}")
         .select(*RUN, "route_id", "route_type", "direction_id", "stop_sequence", "stop_id", "arr_s", "dep_s")
@@ -102,7 +101,8 @@ def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
         before={"behind": (F.max, F.expr("if(arrival_s IS NULL, NULL, struct(place, departure_s AS s))"))},
         after={"ahead": (F.min, F.expr("if(arrival_s IS NULL, NULL, struct(place, arrival_s AS s))"))},
     )
-    estimate = "behind.s + floor((ahead.s - behind.s) * (place - behind.place) / (ahead.place - behind.place))"
+    elapsed = "try_divide((ahead.s - behind.s) * (place - behind.place), ahead.place - behind.place)"
+    estimate = f"behind.s + floor({elapsed})"
     return calls.selectExpr(
         "trip_id",
         "stop_sequence",

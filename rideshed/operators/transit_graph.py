@@ -37,37 +37,13 @@ def index_calls(calls: DataFrame, backward: bool = False) -> Checkpoint:
 
 
 @dataclass(frozen=True)
-class TransitGraph:
-    """All that a search needs, computed once and shared by its passes."""
+class Walks:
+    """The served ``stops``, and the shortest ``walks`` within the cutoff from them and from a search's starts."""
 
-    calls: Checkpoint
     stops: DataFrame
     walks: DataFrame
-    transfers: Checkpoint
     cutoff_s: int
 
-    @classmethod
-    def connect(
-        cls, calls: Checkpoint, footpaths: Checkpoint, cutoff_s: int, start_nodes: DataFrame | None = None
-    ) -> TransitGraph:
-        """Find the walks from every served stop and every ``node_id`` of ``start_nodes``."""
-        nodes = calls.frame.where("call = stop").selectExpr("stop_id AS node_id")
-        if start_nodes is not None:
-            nodes = nodes.union(start_nodes.select("node_id"))
-        walks = shortest_walks(nodes, footpaths, cutoff_s).toDF("from_node", "to_node", "walk_s")
-        return cls.from_walks(calls, walks, cutoff_s)
-
-    @classmethod
-    def from_walks(cls, calls: Checkpoint, walks: DataFrame, cutoff_s: int) -> TransitGraph:
-        """Use shortest walks (``from_node``, ``to_node``, ``walk_s``) that include all those between stops."""
-        stops = calls.reduced_to(calls.frame.where("call = stop").selectExpr("stop", "stop_id AS node_id")).for_join()
-        transfers = (
-            walks.join(stops.toDF("to_stop", "to_node"), "to_node")
-            .join(stops.toDF("stop", "from_node"), "from_node")
-            .select("stop", "to_stop", "walk_s")
-        )
-        return cls(calls, stops, walks, checkpoint(transfers), cutoff_s)
-
     def walks_from(self, starts: DataFrame) -> DataFrame:
         """The rows of ``starts``, their ``node_id`` replaced by every ``to_node`` and its ``walk_s``."""
         return starts.join(self.walks.withColumnRenamed("from_node", "node_id"), "node_id").drop("node_id")
@@ -90,3 +66,33 @@ class TransitGraph:
             .where(f"at_s <= start_s + {self.cutoff_s}")
             .drop("stop", "walk_s")
         )
+
+
+@dataclass(frozen=True)
+class TransitGraph(Walks):
+    """All that a search needs, computed once and shared by its passes."""
+
+    calls: Checkpoint
+    transfers: Checkpoint
+
+    @classmethod
+    def connect(
+        cls, calls: Checkpoint, footpaths: Checkpoint, cutoff_s: int, start_nodes: DataFrame | None = None
+    ) -> TransitGraph:
+        """Find the walks from every served stop and every ``node_id`` of ``start_nodes``."""
+        nodes = calls.frame.where("call = stop").selectExpr("stop_id AS node_id")
+        if start_nodes is not None:
+            nodes = nodes.union(start_nodes.select("node_id"))
+        walks = shortest_walks(nodes, footpaths, cutoff_s).toDF("from_node", "to_node", "walk_s")
+        return cls.from_walks(calls, walks, cutoff_s)
+
+    @classmethod
+    def from_walks(cls, calls: Checkpoint, walks: DataFrame, cutoff_s: int) -> TransitGraph:
+        """Use shortest walks (``from_node``, ``to_node``, ``walk_s``) that include all those between stops."""
+        stops = calls.reduced_to(calls.frame.where("call = stop").selectExpr("stop", "stop_id AS node_id")).for_join()
+        transfers = (
+            walks.join(stops.toDF("to_stop", "to_node"), "to_node")
+            .join(stops.toDF("stop", "from_node"), "from_node")
+            .select("stop", "to_stop", "walk_s")
+        )
+        return cls(stops, walks, cutoff_s, calls, checkpoint(transfers))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideshed.analysis import network
+from rideshed.analysis import islands, network
 from rideshed.operators import nearest, service_days, timetable, validation
 from rideshed.queries.definitions import (
     CALLS,
@@ -193,7 +193,7 @@ WALK_CATCHMENTS_SQL = define(
 def walk_components(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every node with the island of the walking network that it lies on."""
     data = StudyData(spark, data_folder)
-    return network.walk_components(data.nodes, data.walk_edges)
+    return islands.walk_components(data.nodes, data.walk_edges)
 
 
 WALK_COMPONENTS_SQL = define(
@@ -209,7 +209,7 @@ WALK_COMPONENTS_SQL = define(
 
 def transit_components(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every stop with the group of stops to and from which the analysis day's rides lead."""
-    return network.transit_components(StudyData(spark, data_folder).feed, MORNING_PEAK.day)
+    return islands.transit_components(StudyData(spark, data_folder).feed, MORNING_PEAK.day)
 
 
 TRANSIT_COMPONENTS_SQL = define(

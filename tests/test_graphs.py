@@ -7,7 +7,9 @@ import pytest
 
 from rideshed.operators import walking
 from rideshed.operators.components import connected_components, name_components, strong_components
-from tests.support.compare import assert_rows, frame_of
+from rideshed.queries import network
+from tests.support import towns
+from tests.support.compare import assert_matches_sql, assert_rows, frame_of
 from tests.support.exhaustive import reachable
 
 EDGES = "src string, dst string"
@@ -39,6 +41,22 @@ def test_strong_components(spark, edges_per_task):
     assert_rows(named(spark, labels, groups), [(vertex, min(group), len(group)) for vertex, group in groups.items()])
 
 
+def test_rides_past_garbled_calls_link_the_right_stops(spark, tmp_path):
+    # Made-up clocks in random order, some missing, on so few trips that many components remain.
+    chance = random.Random(3)
+    clocks = [None, *(towns.clock(seconds) for seconds in (0, 1, 2, 3, 4095, 4096, 172_799))]
+    calls = [
+        (f"T{trip}", *chance.choices(clocks, k=2), str(chance.randrange(70)), place)
+        for trip in range(10)
+        for place in range(12)
+    ]
+    trips = [(f"T{trip}", "R", "WEEK", 0, 3, None) for trip in range(10)]
+    folder = towns.write_town(tmp_path, trips=trips, stop_times=calls, calendar=towns.CALENDAR)
+    components = network.transit_components(spark, folder)
+    assert_matches_sql(components, network.TRANSIT_COMPONENTS_SQL, folder)
+    assert 10 < components.select("component_id").distinct().count() < components.count()
+
+
 def test_a_trail_of_thousands_of_edges_is_walked_to_its_end(spark, monkeypatch):
     monkeypatch.setattr(walking, "PASSES_WITHOUT_SHORTCUTS", 1)
     trail = [(str(one), str(two), 7) for pair in pairwise(range(3000)) for one, two in (pair, pair[::-1])]
