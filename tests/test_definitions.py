@@ -1,18 +1,35 @@
 """Every query that has a definition in SQL returns exactly what the definition does."""
 
+from functools import partial
+
 import pytest
 
 from rideshed.queries.catalog import QUERIES, definition_of
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import run_selected_cases
 
 DEFINED = [name for name in QUERIES if definition_of(name)]
 
 
+def assert_matches_definition(spark, folder: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), definition_of(name), folder)
+
+
+@pytest.fixture(scope="module")
+def checks_on_faulty_rows(request, spark, messy_folder):
+    return run_selected_cases(request, partial(assert_matches_definition, spark, messy_folder))
+
+
+@pytest.fixture(scope="module")
+def checks_on_sample_data(request, spark, small_folder):
+    return run_selected_cases(request, partial(assert_matches_definition, spark, small_folder))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_faulty_rows(spark, messy_folder, name):
-    assert_matches_sql(QUERIES[name](spark, messy_folder), definition_of(name), messy_folder)
+def test_query_matches_its_definition_on_faulty_rows(checks_on_faulty_rows, name):
+    checks_on_faulty_rows[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if not QUERIES[name].__module__.endswith("_steps")])
-def test_query_matches_its_definition_on_sample_data(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), definition_of(name), small_folder)
+def test_query_matches_its_definition_on_sample_data(checks_on_sample_data, name):
+    checks_on_sample_data[name].result()

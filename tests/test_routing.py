@@ -13,15 +13,21 @@ from rideshed.queries.catalog import QUERIES
 from tests.support import expected_routing
 from tests.support.compare import assert_rows, rows_of
 from tests.support.exhaustive import EIGHT_O_CLOCK, Exhaustive, Rules, least
+from tests.support.parallel import run_selected_cases
 
 EXACT = [name for name in QUERIES if hasattr(expected_routing, name)]
 
 
+@pytest.fixture(scope="module")
+def routed(request, spark, messy_folder):
+    return run_selected_cases(request, lambda name: rows_of(QUERIES[name](spark, messy_folder)))
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_exhaustive_search(spark, messy_folder, exhaustive, name):
+def test_query_matches_exhaustive_search(routed, exhaustive, name):
     expected = list(getattr(expected_routing, name)(exhaustive))
     assert expected
-    assert_rows(QUERIES[name](spark, messy_folder), expected)
+    assert_rows(routed[name].result(), expected)
 
 
 def test_matrix_of_sample_data(spark, small_folder):
