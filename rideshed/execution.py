@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rideshed.session import scratch_folder, shared_folder
 
@@ -69,8 +69,7 @@ def checkpoint_as_table(frame: DataFrame, **metrics: str) -> Checkpoint:
 
 
 def _measured(frame: DataFrame, metrics: dict[str, str], store: Callable[[DataFrame], DataFrame]) -> Checkpoint:
-    text_bytes = [f"coalesce(octet_length(`{name}`) + 4, 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * len(frame.columns) + 8}L", *text_bytes])
+    row_bytes = " + ".join(["8L", *(_bytes_sql(_quoted(field.name), field.dataType) for field in frame.schema)])
     measures = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
@@ -79,6 +78,27 @@ def _measured(frame: DataFrame, metrics: dict[str, str], store: Callable[[DataFr
     return Checkpoint(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _bytes_sql(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for the bytes that a value takes in a row, with everything nested in it."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}) + 12L, 8L)"
+    if isinstance(kind, StructType):
+        fields = (_bytes_sql(f"{value}.{_quoted(field.name)}", field.dataType, depth) for field in kind)
+        return " + ".join(["16L", *fields])
+    if isinstance(kind, ArrayType):
+        total, item = f"total{depth}", f"item{depth}"
+        add = f"({total}, {item}) -> {total} + {_bytes_sql(item, kind.elementType, depth + 1)}"
+        return f"coalesce(aggregate({value}, 24L, {add}), 8L)"
+    if isinstance(kind, MapType):
+        keys = _bytes_sql(f"map_keys({value})", ArrayType(kind.keyType), depth)
+        return f"{keys} + {_bytes_sql(f'map_values({value})', ArrayType(kind.valueType), depth)}"
+    return "8L"
+
+
 def will_be_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's files are so small that Spark broadcasts it of its own accord."""
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
