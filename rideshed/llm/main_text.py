@@ -100,7 +100,7 @@ def _last_decided(judged: Iterable[tuple[Block, Kind]]) -> list[Block | None]:
     def carry(last: Block | None, pair: tuple[Block, Kind]) -> Block | None:
         return pair[0] if pair[1] is Kind.CONTENT else None if pair[1] is Kind.BOILERPLATE else last
 
-    return list(accumulate(judged, carry, initial=None))[1:]
+    return list(accumulate([None, *judged], carry))[1:]
 
 
 def _is_content(block: Block, kind: Kind, before: Block | None, after: Block | None) -> bool:
