@@ -20,26 +20,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.llm.corpus import strings
-from rideshed.llm.hashing import letter_codes
+from rideshed.llm.hashing import code_points, letter_codes
 
 ORDER = 4
 WORD_START = " " * (ORDER - 1)
-LETTERS_PER_COUNT = 4_000_000
-CACHED = 2**17
+LETTERS_PER_COUNT = 2_000_000
+CACHED = 2**16
 LONGEST_CACHED = 40
 
 # The letters that each sign stands for in leetspeak. An asterisk hides a vowel.
-LEET = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
-    "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
-}
+LEET_DIGITS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g"}
+LEET_SYMBOLS = {"$": "s", "+": "t", "@": "a"}
+LEET_PUNCTUATION = {"!": "il", "(": "c", "*": "aeiou", "|": "il"}
+LEET = LEET_DIGITS | LEET_SYMBOLS | LEET_PUNCTUATION
+FILLERS = "-._~"
 SUBSTITUTION_COST, REPETITION_COST, FILLER_COST, BREAK_COST, SIGN_AS_BREAK_COST = 1.0, 1.0, 1.0, 2.0, 6.0
 
-LETTER, SIGN = r"[^\W\d_]", f"[{re.escape(''.join(LEET))}]"
-PLAIN_WORD = re.compile(f"{LETTER}+")
-SPACED_OUT = re.compile(r" \S(?: \S){2,}(?=[.,;:!?]* )")
-# A sign before a letter, a filler between letters, a sign that cannot be punctuation, or a letter three times.
-DISGUISED = re.compile(rf"{SIGN}[-._~]?{LETTER}|({LETTER})(?:[-._~]+{LETTER}|[-._~]?[\d$@€+]|\1\1)")
+IS_SIGN, IS_NO_PUNCTUATION, IS_FILLER = (
+    np.array([chr(code) in characters for code in range(128)])
+    for characters in (LEET, LEET_DIGITS | LEET_SYMBOLS, FILLERS)
+)
+SPACED_OUT = re.compile(r"\s\S(?: \S){2,}(?=[.,;:!?]*\s)")
 
 
 def count_ngrams(docs: DataFrame, max_ngrams: int = 200_000) -> dict[str, int]:
@@ -78,13 +79,30 @@ def _tally(grams: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"gram": distinct.view(np.int64), "n": counts})
 
 
+def disguised_tokens(text: str) -> list[tuple[int, int]]:
+    """The bounds of the tokens that hold a sign among letters, a filler, or one letter three times running.
+
+    Other tokens are ordinary spelling, and have only one path. The text must begin and end with a space.
+    """
+    codes, letter = code_points(text)
+    index = codes.astype(np.intp)
+    sign, solid, filler = (table.take(index, mode="clip") for table in (IS_SIGN, IS_NO_PUNCTUATION, IS_FILLER))
+    same = codes[1:] == codes[:-1]
+    suspect = sign[1:-1] & letter[2:] | letter[:-2] & (solid[1:-1] | filler[1:-1] & (letter | sign)[2:])
+    suspect |= letter[1:-1] & same[1:] & same[:-1]
+    spaces = np.flatnonzero(codes <= ord(" "))
+    following = np.unique(np.searchsorted(spaces, np.flatnonzero(suspect) + 1))
+    return list(zip((spaces[following - 1] + 1).tolist(), spaces[following].tolist()))
+
+
 def readings(character: str, length: int) -> list[tuple[str, float]]:
     """What a run of one character may have been, and at what cost. A space ends a word."""
     if character.isalpha():
         return [(character * n, REPETITION_COST * (n < length)) for n in range(1, min(length, 3) + 1)]
     letters = LEET.get(character, "")
     options = [("", FILLER_COST + SIGN_AS_BREAK_COST * bool(letters))]
-    options.append((" ", SIGN_AS_BREAK_COST if character.isdigit() else BREAK_COST))
+    is_punctuation = length > 2 or not letters or character in LEET_PUNCTUATION
+    options.append((" ", BREAK_COST if is_punctuation else SIGN_AS_BREAK_COST))
     for n in range(1, min(length, 2) + 1):
         options += [(letter * n, n * SUBSTITUTION_COST + REPETITION_COST * (n < length)) for letter in letters]
     return options
@@ -102,7 +120,7 @@ class Decoder:
             self._totals[gram[:-1]] += n
             self._followers[gram[:-1]] += 1
         self._advance = lru_cache(CACHED)(self.advance)
-        self._restore_token = lru_cache(CACHED)(self.restore_token)
+        self._decode = lru_cache(CACHED)(self.decode)
 
     def probability(self, context: str, character: str) -> float:
         shorter = self.probability(context[1:], character) if context else 1 / (self._followers[""] + 2)
@@ -138,13 +156,13 @@ class Decoder:
             pieces.append(reading)
         return " ".join("".join(reversed(pieces)).split())
 
-    def restore_token(self, token: str) -> str:
-        """A token that shows no sign of disguise has only one path: its letters."""
-        return self.decode(token) if DISGUISED.search(token) else " ".join(PLAIN_WORD.findall(token))
-
     def restore(self, text: str) -> list[str]:
         """The plain words of a whole text, in lower case. Three or more lone characters are decoded together."""
-        spaced = f" {' '.join(text.lower().split())} "
-        tokens = SPACED_OUT.sub(lambda run: " " + "~".join(run[0].split()), spaced).split()
-        restored = [self._restore_token(t) if len(t) <= LONGEST_CACHED else self.restore_token(t) for t in tokens]
-        return " ".join(restored).split()
+        text = SPACED_OUT.sub(lambda run: " " + "~".join(run[0].split()), f" {text.lower()} ")
+        pieces, done = [], 0
+        for start, end in disguised_tokens(text):
+            decode = self._decode if end - start <= LONGEST_CACHED else self.decode
+            pieces += text[done:start], decode(text[start:end])
+            done = end
+        codes, letter = code_points("".join(pieces) + text[done:])
+        return np.where(letter, codes, ord(" ")).tobytes().decode("utf-32-le").split()

@@ -8,11 +8,19 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SPLITMIX = np.uint64(0xBF58476D1CE4E5B9)
 
+# By code point. There is no letter beyond the first four planes of Unicode.
+IS_LETTER = np.strings.isalpha(np.arange(4 * 2**16, dtype="<u4").view("<U1"))
+
+
+def code_points(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's code points, and whether each is a letter."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return codes, IS_LETTER.take(codes, mode="clip")
+
 
 def letter_codes(text: str) -> np.ndarray:
     """The code points of a text's letters in lower case, with one 0 before, between and after its words."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    is_letter = np.strings.isalpha(codes.view("<U1"))
+    codes, is_letter = code_points(f" {text.lower()} ")
     kept = np.concatenate([[True], is_letter[1:] | is_letter[:-1]])
     return (codes * is_letter)[kept].astype(np.uint64)
 

@@ -29,10 +29,10 @@ PREDICTION = "lang_pred string, score double, rejected boolean, n_features int"
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The features that the n-grams of a text hash to, and how often each occurs. None without a letter."""
     codes = letter_codes(text)
-    counts, grams = np.zeros(N_FEATURES, np.int64), codes
-    for length in range(1, LONGEST_NGRAM + 1 if len(codes) > 1 else 1):
-        counts += np.bincount((grams * GOLDEN >> 64 - FEATURE_BITS).view(np.int64), minlength=N_FEATURES)
-        grams = (grams[:-1] + 1) * SPLITMIX + codes[length:]
+    grams = [codes if len(codes) > 1 else codes[:0]]
+    for length in range(1, LONGEST_NGRAM):
+        grams.append((grams[-1][:-1] + 1) * SPLITMIX + codes[length:])
+    counts = np.bincount((np.concatenate(grams) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64))
     features = np.flatnonzero(counts > 0)
     return features, counts[features]
 

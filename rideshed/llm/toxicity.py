@@ -1,17 +1,18 @@
 """Toxicity scores for texts whose disguised words have been restored.
 
-The scorer is a noisy OR: each cue, a word or the beginning of one, makes a text toxic with a probability of its
-own, however long the rest of the text is. The cues and their probabilities are learned from labelled texts.
+The scorer is a sparse logistic model. Its cues are words and beginnings of words, and can only raise a score, so
+harmless words never cancel an insult. Length counts a little against a text, as a long one holds cues by chance.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,103 +20,141 @@ from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table
 from rideshed.llm.corpus import fields_of
 from rideshed.llm.deobfuscation import Decoder, count_ngrams
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 6, 7)
+PARAGRAPH_WORDS = 100
+L1_PENALTY, L2_PENALTY = 1.0, 2.0
+# A cue that only toxic texts have is trusted as if this many clean ones had it too.
+DOUBTS = 10
+STEPS, FIRST_STEP = 600, 0.3
 SCORES = "score double, cues array<string>"
-# Imaginary clean texts per cue: enough at first to drive out cues that others explain, then few, to calibrate the rest.
-PRIORS = (1.0, 0.02)
-PASSES_PER_PRIOR = 300
-WEAKEST_CUE = 0.02
 
 
-def cues_of(words: list[str]) -> set[str]:
+def cues_of(words: Iterable[str]) -> set[str]:
     """The distinct words, and their beginnings marked with a hyphen, which carry over to unseen inflections."""
     distinct = set(words)
     stems = {word[:length] for length in STEM_LENGTHS for word in distinct if len(word) > length}
     return distinct.union([stem + "-" for stem in stems])
 
 
+def _length(n_words: int | np.ndarray) -> np.ndarray:
+    return np.log1p(n_words / PARAGRAPH_WORDS)
+
+
+def _logistic(log_odds: float | np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+class Cue(NamedTuple):
+    """The log odds that a cue adds, and the score that it ensures alone if no clean example has it."""
+
+    weight: float
+    floor: float
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character language model, each cue's probability, and the probability for a text without cues."""
+    """The n-grams of the character language model, and the log odds that each part of the scorer adds."""
 
     ngrams: dict[str, int]
-    cues: dict[str, float]
-    background: float
+    cues: dict[str, Cue] = field(default_factory=dict)
+    intercept: float = 0.0
+    length_weight: float = 0.0
+
+    def __reduce__(self) -> tuple:
+        """Pickle the fields only; each task builds its own decoder."""
+        return ToxicityModel, (self.ngrams, self.cues, self.intercept, self.length_weight)
 
     @cached_property
     def decoder(self) -> Decoder:
         return Decoder(self.ngrams)
 
-    def __reduce__(self) -> tuple:
-        return ToxicityModel, (self.ngrams, self.cues, self.background)
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {cue[: STEM_LENGTHS[0]] for cue in self.cues}
 
     def score(self, text: str) -> tuple[float, list[str]]:
-        found = sorted(self.cues.keys() & cues_of(self.decoder.restore(text)))
-        return 1 - (1 - self.background) * math.prod(1 - self.cues[cue] for cue in found), found
+        words, beginnings, shortest = self.decoder.restore(text), self._beginnings, STEM_LENGTHS[0]
+        found = sorted(self.cues.keys() & cues_of([word for word in set(words) if word[:shortest] in beginnings]))
+        cues = [self.cues[name] for name in found]
+        log_odds = self.intercept + self.length_weight * _length(len(words)) + sum(cue.weight for cue in cues)
+        return max([float(_logistic(log_odds)), *(cue.floor for cue in cues)]), found
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 10_000) -> ToxicityModel:
-    """Count the language model on all ``docs``, and learn the cues from ``labels`` (``doc_id``, ``toxic``).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 5000) -> ToxicityModel:
+    """Count the language model on all ``docs``, and learn the scorer from ``labels`` (``doc_id``, ``toxic``).
 
-    The cues are fitted on a fixed random sample of at most ``max_examples`` labelled ids, and chosen from the
-    ``max_cues`` most associated with toxicity. Null labels and ids are ignored, an id labelled both ways is
+    The scorer is fitted on a fixed random sample of at most ``max_examples`` labelled ids, and chooses among the
+    ``max_cues`` cues most associated with toxicity. Null labels and ids are ignored, an id labelled both ways is
     toxic, and copies of a text count once. Without toxic examples every text scores near 0.
     """
-    restorer = ToxicityModel(count_ngrams(docs), {}, 0.0)
+    restorer = ToxicityModel(count_ngrams(docs))
 
     def read(texts: Iterator[str]) -> Iterator[tuple]:
-        return ((list(cues_of(restorer.decoder.restore(text))),) for text in texts)
+        return ((len(words), list(cues_of(words))) for words in map(restorer.decoder.restore, texts))
 
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.selectExpr("doc_id", "int(toxic) AS toxic").dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = checkpoint(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(chosen.for_join(), "doc_id").select("text", "toxic").distinct()
-    examples = texts.select(
-        F.xxhash64("text").alias("example"), "toxic", fields_of("text", "cues array<string>", read)["cues"].alias("cues")
-    )
-    examples = checkpoint_as_table(examples, n_toxic="count_if(toxic = 1)")
-    return ToxicityModel(restorer.ngrams, *_learn_cues(examples, max_cues))
+    examples = texts.withColumns(fields_of("text", "n_words long, cues array<string>", read))
+    examples = examples.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "n_words", "cues")
+    return ToxicityModel(restorer.ngrams, *_learn(checkpoint_as_table(examples), max_cues))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and the ``cues`` found in it.
 
-    A null or empty text has no cues, and scores the model's background rate. Each row is scored alone, with no
-    shuffle, and input columns with the new names are replaced.
+    A null or empty text scores like any short text without cues. Each row is scored alone, with no shuffle, and
+    input columns with the new names are replaced.
     """
     return docs.withColumns(fields_of("text", SCORES, lambda texts: map(model.score, texts)))
 
 
-def _learn_cues(examples: Checkpoint, max_cues: int) -> tuple[dict[str, float], float]:
-    """Clean examples enter a noisy OR only as counts, so only the candidates in toxic ones are collected."""
-    rate = (examples.metrics["n_toxic"] + 0.5) / (examples.rows + 1)
+def _learn(examples: Checkpoint, max_cues: int) -> tuple[dict[str, Cue], float, float]:
+    """Spark counts all cues of the sample; only the occurrences of the candidates are collected."""
+    rows = examples.frame.drop("cues").toArrow().sort_by("example")
+    toxic = rows["toxic"].to_numpy()
+    rate = float(toxic.sum() + 0.01) / (len(rows) + 1)
+
     occurrences = examples.frame.selectExpr("example", "toxic", "explode(cues) AS cue")
-    counts = occurrences.groupBy("cue").agg(F.count("*").alias("n"), F.expr("count_if(toxic = 1) AS n_toxic"))
-    evidence = F.expr(
-        f"n_toxic * ln(n_toxic / n / {rate}) + if(n = n_toxic, 0, (n - n_toxic) * ln((1 - n_toxic / n) / {1 - rate}))"
-    )
-    associated = counts.where(f"n_toxic >= 2 AND n_toxic > n * {rate}").withColumn("evidence", evidence)
-    candidates = checkpoint(associated.orderBy(F.desc("evidence"), "cue").limit(max_cues))
-    table = candidates.frame.toArrow().sort_by("cue")
-    pairs = occurrences.where("toxic = 1").join(candidates.for_join(), "cue", "left_semi").toArrow()
-    pairs = pairs.sort_by([("cue", "ascending"), ("example", "ascending")])
-
-    cue = np.repeat(np.arange(len(table)), table["n_toxic"].to_numpy())
-    _, example = np.unique(pairs["example"].to_numpy(), return_inverse=True)
-    strengths, background = _fit_noisy_or(example, cue, table["n"].to_numpy(), examples.metrics["n_toxic"], examples.rows)
-    return {name: p for name, p in zip(table["cue"].to_pylist(), strengths.tolist()) if p}, background
-
-
-def _fit_noisy_or(
-    example: np.ndarray, cue: np.ndarray, n_with_cue: np.ndarray, n_toxic: int, n_examples: int
-) -> tuple[np.ndarray, float]:
-    """Expectation maximisation. ``example`` and ``cue`` list the occurrences of cues in toxic examples."""
-    strengths, background = np.full(len(n_with_cue), 0.1), 0.01
-    for prior in PRIORS:
-        for _ in range(PASSES_PER_PRIOR):
-            clean = np.exp(np.bincount(example, np.log1p(-strengths)[cue], minlength=n_toxic)) * (1 - background)
-            blame = 1 / (1 - clean)
-            strengths = strengths * np.bincount(cue, blame[example], minlength=len(strengths)) / (n_with_cue + prior)
-            background = (background * blame.sum() + 0.01) / (n_examples + 1)
-        strengths[strengths < WEAKEST_CUE] = 0
-        example, cue = example[strengths[cue] > 0], cue[strengths[cue] > 0]
-    return strengths, float(background)
+    counts = occurrences.groupBy("cue").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+    evidence = F.expr(f"n_toxic * ln(n_toxic / n / {rate}D)")
+    evidence += F.expr(f"if(n = n_toxic, 0, (n - n_toxic) * ln((1 - n_toxic / n) / {1 - rate}D))")
+    associated = counts.where(f"n_toxic >= 2 AND n_toxic > n * {rate}D")
+    candidates = checkpoint(associated.orderBy(evidence.desc(), "cue").limit(max_cues))
+    cues = candidates.frame.toArrow().sort_by("cue")
+    pairs = occurrences.join(candidates.for_join(), "cue", "left_semi").select("example", "cue").toArrow()
+    pairs = pairs.sort_by([("example", "ascending"), ("cue", "ascending")])
+
+    n_toxic, n_clean = cues["n_toxic"].to_numpy(), pc.subtract(cues["n"], cues["n_toxic"]).to_numpy()
+    weights = _fit_logistic(
+        row=pc.index_in(pairs["example"], rows["example"]).to_numpy().astype(np.intp),
+        cue=pc.index_in(pairs["cue"], cues["cue"]).to_numpy().astype(np.intp),
+        length=_length(rows["n_words"].to_numpy()),
+        toxic=toxic,
+        freedom=np.log((n_toxic / rate + 2) / (n_clean / (1 - rate) + 2)) ** 2 + 1e-6,
+        intercept=np.log(rate / (1 - rate)),
+    ).tolist()
+    floors = np.where(n_clean == 0, n_toxic / (n_toxic + DOUBTS), 0).tolist()
+    learned = zip(cues["cue"].to_pylist(), map(Cue, weights, floors))
+    return {name: cue for name, cue in learned if cue.weight > 0.01}, *weights[-2:]
+
+
+def _fit_logistic(
+    row: np.ndarray, cue: np.ndarray, length: np.ndarray, toxic: np.ndarray, freedom: np.ndarray, intercept: float
+) -> np.ndarray:
+    """The weights of the cues, then the intercept and the weight of length, by projected gradient descent.
+
+    ``row`` and ``cue`` list the occurrences. The more ``freedom`` a cue has, the less its weight is penalised:
+    this is the scaling by log odds ratios of Wang and Manning, "Baselines and Bigrams" (ACL 2012).
+    """
+    weights = np.concatenate([np.zeros(len(freedom)), [intercept, 0]])
+    of_cues, mean_square = weights[:-2], np.zeros(len(weights))
+    for step_size in np.linspace(FIRST_STEP, 0, STEPS):
+        errors = _logistic(np.bincount(row, of_cues[cue], len(toxic)) + weights[-2] + weights[-1] * length) - toxic
+        pull = np.bincount(cue, errors[row], len(freedom)) + L1_PENALTY / freedom + L2_PENALTY * of_cues / freedom**2
+        gradient = np.concatenate([np.where(of_cues > 0, pull, np.minimum(pull, 0)), [errors.sum(), errors @ length]])
+        mean_square = 0.9 * mean_square + 0.1 * gradient**2
+        weights -= step_size * gradient / np.sqrt(mean_square + 1e-9)
+        np.maximum(of_cues, 0, out=of_cues)
+    return weights
