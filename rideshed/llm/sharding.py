@@ -5,7 +5,6 @@ Only keys and sizes are read while the boundaries are sought. The rows themselve
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rideshed.execution import checkpoint
+from rideshed.functions.search import count_below, literal_array
 
 RECORD_OVERHEAD_BYTES = 8
 PROBES_PER_SPLITTER = 32
@@ -74,13 +74,14 @@ def assign_shards(
     rows_before = [0, *(splitter.rows for splitter in splitters)]
     first_slots = [rows - rows_before[index - index % per_shard] for index, rows in enumerate(rows_before)]
     row = F.struct("*").dropFields("size", "shard", "slot").alias("row")
-    ranged = docs.select(key, size, row).withColumn("range", _count_below([cut.key for cut in splitters], "key"))
+    last_keys = [splitter.key for splitter in splitters]
+    ranged = docs.select(key, size, row).withColumn("range", count_below(last_keys, F.col("key"), "long"))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id", "row.text"))
     return ranged.select(
         "row.*",
         "size",
         F.expr(f"int(range div {per_shard}) AS shard"),
-        (F.get(_long_array(first_slots), "range") + place - 1).alias("slot"),
+        (F.get(literal_array(first_slots, "long"), "range") + place - 1).alias("slot"),
     )
 
 
@@ -97,7 +98,7 @@ def find_splitters(sizes: DataFrame, goals: list[tuple[float, float]]) -> list[S
     """
     probes: set[int] = set()
     while True:
-        histogram = sizes.groupBy(_count_below(sorted(probes), "key").alias("cell")).agg(
+        histogram = sizes.groupBy(count_below(sorted(probes), F.col("key"), "long").alias("cell")).agg(
             F.min("key"), F.max("key"), F.sum("size"), F.count("*")
         )
         _, lows, highs, cell_bytes, cell_rows = zip(*sorted(histogram.collect()))
@@ -116,18 +117,3 @@ def find_splitters(sizes: DataFrame, goals: list[tuple[float, float]]) -> list[S
             return splitters
         for cell, parts in missed.items():
             probes.update(lows[cell] + (highs[cell] - lows[cell]) * part // parts for part in range(parts))
-
-
-def _long_array(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
-
-
-def _count_below(ascending: list[int], key: str) -> Column:
-    """How many of the values are less than ``key``, by binary search."""
-    values = _long_array(ascending)
-    strides = F.lit([2**bit for bit in range(len(ascending).bit_length(), -1, -1)])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(values, count + stride - 1) < F.col(key), count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
