@@ -37,6 +37,7 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
 HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none")
 # Such a number is no character, and Python refuses to convert the longest ones.
 drop_huge_references = partial(re.compile(r"&#\d{20,};?").sub, "�")
@@ -94,7 +95,7 @@ def page_blocks(html: str) -> list[Block]:
             add_text(" ")
         elif markup["closing"]:
             close(tag)
-        elif tag and tag not in VOID_TAGS and (tag in BLOCK_TAGS or not markup[0].endswith((" /", '"/', "'/"), 0, -1)):
+        elif tag and tag not in VOID_TAGS and (tag in BLOCK_TAGS or not SELF_CLOSING.search(markup["attributes"])):
             if tag == "a" or tag == stack[-1].tag and tag in ("li", "td", "dd", "dt"):
                 close(tag)
             stack.append(_opened(stack[-1], tag, markup["attributes"].lower(), number))

@@ -140,7 +140,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     drawn = labelled.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
     languages = drawn.groupBy("lang").agg(F.greatest(size / F.approx_count_distinct("lot"), F.min("lot"))).collect()
     highest_lots = F.create_map(*(F.lit(value) for language in languages for value in language))
-    return drawn.where(F.col("lot") <= highest_lots[F.col("lang")]).distinct()
+    return drawn.where(F.col("lot") <= highest_lots.cast("map<string, double>")[F.col("lang")]).distinct()
 
 
 def _radii(predicted: DataFrame, least_share: float) -> dict[str, np.ndarray]:

@@ -7,7 +7,6 @@ second lets the blocks that stayed ambiguous inherit from their nearest decided
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
@@ -15,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from rideshed.llm.corpus import fields_of
-from rideshed.llm.html_blocks import Block, page_blocks
+from rideshed.llm.html_blocks import Block, Element, page_blocks
 
 # The most frequent function words of English, German, French and Spanish, one language to a paragraph.
 STOP_WORDS = frozenset(
@@ -29,6 +28,9 @@ STOP_WORDS = frozenset(
     al como con del el ella las lo los más no para pero por su sus una y""".split()
 )
 
+# The ends of a declared article count as content, and those of any other page as boilerplate.
+ARTICLE_EDGE = Block("", 0.0, Element(article=True))
+
 
 class Kind(Enum):
     CONTENT = auto()
@@ -78,11 +80,21 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def content_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that both passes keep. Where the markup declares an article with text, only its blocks compete."""
     judged = [(block, rules.classify(block)) for block in blocks]
-    if any(block.element.article and kind is not Kind.BOILERPLATE for block, kind in judged):
-        judged = [(block, kind) for block, kind in judged if block.element.article]
-    judged = _with_some_content(judged)
-    before, after = _last_decided(judged), _last_decided(reversed(judged))[::-1]
-    return [block for (block, kind), *nearest in zip(judged, before, after) if _is_content(block, kind, *nearest)]
+    declared = any(block.element.article and kind is not Kind.BOILERPLATE for block, kind in judged)
+    judged = _with_some_content([(block, kind) for block, kind in judged if block.element.article or not declared])
+    edge = ARTICLE_EDGE if declared else None
+    neighbours = zip(_last_decided(judged, edge), _last_decided(judged[::-1], edge)[::-1])
+
+    kept, next_is_kept = [], declared
+    for (block, kind), (before, after) in reversed(list(zip(judged, neighbours))):
+        if block.element.heading and kind in (Kind.LIKELY, Kind.UNCLEAR):
+            # A heading shares the fate of what it introduces, unless it opens the article.
+            next_is_kept = next_is_kept or before is ARTICLE_EDGE
+        else:
+            next_is_kept = _is_content(block, kind, before, after)
+        if next_is_kept:
+            kept.append(block)
+    return kept[::-1]
 
 
 def _with_some_content(judged: list[tuple[Block, Kind]]) -> list[tuple[Block, Kind]]:
@@ -94,19 +106,17 @@ def _with_some_content(judged: list[tuple[Block, Kind]]) -> list[tuple[Block, Ki
     return [(block, Kind.CONTENT if block is best else kind) for block, kind in judged]
 
 
-def _last_decided(judged: Iterable[tuple[Block, Kind]]) -> list[Block | None]:
-    """At each block, the last decided block if that is content. The edge of the page counts as boilerplate."""
+def _last_decided(judged: list[tuple[Block, Kind]], edge: Block | None) -> list[Block | None]:
+    """At each block, the last decided block if that is content, and none if it is boilerplate."""
 
     def carry(last: Block | None, pair: tuple[Block, Kind]) -> Block | None:
         return pair[0] if pair[1] is Kind.CONTENT else None if pair[1] is Kind.BOILERPLATE else last
 
-    return list(accumulate([None, *judged], carry))[1:]
+    return list(accumulate([edge, *judged], carry))[1:]
 
 
 def _is_content(block: Block, kind: Kind, before: Block | None, after: Block | None) -> bool:
     """The second pass. Neighbours that agree decide; otherwise the block needs a tie to the one that is content."""
     if bool(before) == bool(after):
         return bool(before) or (kind is Kind.LIKELY and block.element.article)
-    if block.element.heading:
-        return bool(after)
     return kind is Kind.LIKELY or block.element.article or block.element.parent == (before or after).element.parent
