@@ -22,15 +22,13 @@ from rideshed.functions.numbers import is_finite
 from rideshed.learning.neighbourhoods import neighbourhood_sums, with_features
 from rideshed.operators.lookups import flag_known, join_lookup
 from rideshed.operators.nearest import nearest_sites
-from rideshed.operators.od_lines import with_departures
-from rideshed.operators.service_area import departs_within, within_budget
+from rideshed.operators.service_area import lines_departing, within_budget
 from rideshed.settings import MORNING_PEAK, THRESHOLD_MINUTES, Period
 from rideshed.sources.csv_files import write_report
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-FAR_AWAY_M = 50_000
 
 # Sums over partitions differ in their last bits from run to run. Rounded predictions do not.
 DECIMALS = 4
@@ -57,8 +55,8 @@ class LocationModel(ABC):
 
     def train(self, lines: DataFrame, origins: DataFrame) -> DataFrame:
         """Fit and save the model, holding out every fifth origin id; return the predictions for those."""
-        in_time = departs_within(self._period.start, self._period.end) & within_budget(self._threshold_minutes)
-        reached = with_departures(lines).where(in_time & F.isnotnull("centre_name"))
+        in_time = lines.where(within_budget(self._threshold_minutes) & F.isnotnull("centre_name"))
+        reached = lines_departing(in_time, self._period.start, self._period.end)
         points = origins.where(is_finite("x", "y")).selectExpr("oid AS origin_oid", "x", "y")
         held_out = f"origin_oid % {HOLD_OUT_EVERY} = 0"
         examples = checkpoint(
@@ -86,7 +84,7 @@ class LocationModel(ABC):
     def _with_remoteness(self, points: DataFrame) -> DataFrame:
         points = checkpoint(points).frame
         nearest = nearest_sites(points, self._stops, by=self.by)
-        remoteness = F.expr(f"sqrt(least(distance_m, {FAR_AWAY_M}) / 1000) AS remoteness")
+        remoteness = F.expr("coalesce(log1p(distance_m / 1000), 0) AS remoteness")
         return join_lookup(points, nearest, [*self.by, "x", "y"], "left").select(*points.columns, remoteness)
 
     def _with_features(self, points: DataFrame, leave_out_self: bool = False) -> DataFrame:
@@ -118,7 +116,8 @@ class TravelTimeModel(LocationModel):
 
     def _examples(self, reached: DataFrame, points: DataFrame) -> DataFrame:
         best = reached.groupBy("origin_oid", "centre_name").agg(F.min("total_minutes").alias("actual_minutes"))
-        known = best.join(self._stops, "centre_name", "left_semi").join(points, "origin_oid")
+        centres = self._stops.select("centre_name").distinct()
+        known = join_lookup(best, centres, ["centre_name"], "left_semi").join(points, "origin_oid")
         return known.withColumn("label", F.col("actual_minutes"))
 
     def _estimator(self) -> Estimator:

@@ -11,7 +11,6 @@ from rideshed.analysis.access import Access
 from rideshed.execution import checkpoint
 from rideshed.sources.csv_files import write_report
 
-LATTICE_STEPS = 60
 LATTICE_PARTITIONS = 4
 SEED = 1
 
@@ -28,14 +27,17 @@ def access_profiles(access: Access) -> DataFrame:
     )
 
 
-def cluster_access_profiles(access: Access, output_folder: str, n_clusters: int = 5) -> DataFrame:
+def cluster_access_profiles(
+    access: Access, output_folder: str, n_clusters: int = 5, lattice_steps: int = 60
+) -> DataFrame:
     """Give each profile a ``cluster_id`` by k-means, and write the groups' means and sizes to ``clusters``.
 
-    The departure count is scaled to the range of the times. The means are fitted to the profiles
-    counted on a fine lattice. Its size does not grow with the data and its layout is fixed, so
-    the iterations are cheap and give the same groups on every run. Ids rise with the mean time.
+    The departure count is scaled to the range of the times. The means are fitted to all profiles, rounded to
+    ``lattice_steps`` steps per axis: half a minute by default. The lattice does not grow with the data and its
+    layout is fixed, so the iterations are cheap and give the same groups on every run. Profiles then join the
+    nearest mean unrounded. Ids rise with the mean time.
     """
-    scale, step = access.threshold_minutes, access.threshold_minutes / LATTICE_STEPS
+    scale, step = access.threshold_minutes, access.threshold_minutes / lattice_steps
     point = F.array("min_time", "mean_time", F.col("n_departures") * scale / access.period.n_slots)
     profiles = checkpoint(access_profiles(access))
     cluster_id = F.lit(0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     return with_departures(lines).where(is_usable(F.col("time_of_day")))
 
 
+def may_depart_within(lines: DataFrame, start: datetime, end: datetime) -> Column:
+    """A test that reaches the file scan and passes all lines of a window. Raw text is tested by its date only."""
+    if dict(lines.dtypes)["time_of_day"] == "string":
+        return F.col("time_of_day").between(f"{start.date()} ", f"{end.date()}~")
+    return F.col("time_of_day").between(local_time(start), local_time(end))
+
+
 def departure_grid(spark: SparkSession, period: Period) -> DataFrame:
     """Each ``slot`` of the period with its ``time_of_day``."""
     slots = spark.range(period.n_slots, numPartitions=1).selectExpr("int(id) AS slot")
@@ -47,12 +55,10 @@ def lines_on_grid(lines: DataFrame, period: Period) -> DataFrame:
     Raw lines are looked up among the few spellings of each slot, which is cheaper than parsing them.
     The broadcast grid grows with the period only, not with the data.
     """
-    grid = departure_grid(lines.sparkSession, period)
+    grid, near = departure_grid(lines.sparkSession, period), may_depart_within(lines, period.start, period.end)
     if dict(lines.dtypes)["time_of_day"] == "string":
-        near = F.col("time_of_day").between(f"{period.start.date()} ", f"{period.end.date()}~")
         grid = grid.withColumn("given", F.explode(departure_spellings("time_of_day")))
     else:
-        near = F.col("time_of_day").between(local_time(period.start), local_time(period.end))
         grid = grid.withColumn("given", F.col("time_of_day"))
     candidates = lines.where(near & is_usable(F.col("time_of_day"))).withColumnRenamed("time_of_day", "given")
     return candidates.join(F.broadcast(grid), "given").drop("given")

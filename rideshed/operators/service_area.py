@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rideshed.execution import checkpoint
 from rideshed.functions.numbers import is_finite, travel_budget
 from rideshed.functions.times import local_time, window_label
 from rideshed.operators.lookups import join_lookup
-from rideshed.operators.od_lines import MATRIX_KEY, only_listed, usable_lines
+from rideshed.operators.od_lines import MATRIX_KEY, may_depart_within, only_listed, usable_lines, with_departures
 from rideshed.operators.sequences import number_rows
 from rideshed.settings import THRESHOLD_MINUTES
 from rideshed.sources.schemas import SCENARIOS, SERVICE_AREA
@@ -29,6 +30,11 @@ def departs_within(start: datetime, end: datetime) -> Column:
     return F.col("time_of_day").between(local_time(start), local_time(end))
 
 
+def lines_departing(lines: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The lines of a window, typed. Those of other dates are left in the files, unparsed."""
+    return with_departures(lines.where(may_depart_within(lines, start, end))).where(departs_within(start, end))
+
+
 def within_budget(minutes: float) -> Column:
     """Whether a row takes no longer than ``minutes``."""
     return is_finite("total_minutes") & (F.col("total_minutes") <= minutes)
@@ -54,7 +60,7 @@ def join_scenarios(rows: DataFrame, scenarios: DataFrame, threshold_minutes: flo
         "travel_date", F.expr("explode(sequence(date(start_time), date(end_time)))")
     )
     return (
-        join_lookup(rows.withColumn("travel_date", F.expr("date(time_of_day)")), by_date, ["travel_date"])
+        join_lookup(rows.withColumn("travel_date", F.expr("date(time_of_day)")), checkpoint(by_date), ["travel_date"])
         .where("time_of_day BETWEEN start_time AND end_time AND total_minutes <= budget_minutes")
         .drop("travel_date")
     )
@@ -64,19 +70,20 @@ def fitting_lines(
     lines: DataFrame, centres: DataFrame, scenarios: DataFrame, threshold_minutes: float = THRESHOLD_MINUTES
 ) -> DataFrame:
     """Each usable line to a listed centre with every scenario that it fits."""
-    return join_scenarios(only_listed(usable_lines(lines), centres), scenarios, threshold_minutes)
+    relevant = only_listed(_within_overall_bounds(lines, scenarios, threshold_minutes), centres)
+    return join_scenarios(relevant, scenarios, threshold_minutes)
 
 
-def _fits_some_scenario(scenarios: DataFrame, threshold_minutes: float) -> Column:
-    """The scenarios' overall bounds as a plain filter, which unlike the join reaches the file scan."""
+def _within_overall_bounds(lines: DataFrame, scenarios: DataFrame, threshold_minutes: float) -> DataFrame:
+    """The usable lines within the scenarios' overall bounds, which unlike the join reach the file scan."""
     start, end, least_wait = (
         scenarios.where(is_finite("waiting_minutes"))
         .agg(F.min("start_time"), F.max("end_time"), F.min("waiting_minutes"))
         .first()
     )
     if start is None or end is None:
-        return F.lit(False)
-    return departs_within(start, end) & within_budget(threshold_minutes - least_wait)
+        return usable_lines(lines).limit(0)
+    return usable_lines(lines_departing(lines.where(within_budget(threshold_minutes - least_wait)), start, end))
 
 
 def time_statistics(rows: DataFrame, *keys: str) -> DataFrame:
@@ -95,7 +102,7 @@ def service_area(
     allowance lowers the budget and is not added to the times. All centres and scenarios share one
     scan of the matrix.
     """
-    relevant = only_listed(usable_lines(matrix).where(_fits_some_scenario(scenarios, threshold_minutes)), centres)
+    relevant = only_listed(_within_overall_bounds(matrix, scenarios, threshold_minutes), centres)
     cells = relevant.groupBy(*MATRIX_KEY).agg(F.min("total_minutes").alias("total_minutes"))
     fitting = join_scenarios(cells, scenarios, threshold_minutes)
     return time_statistics(fitting, *SCENARIOS.names, "label").select(*SERVICE_AREA.names)
@@ -105,9 +112,8 @@ def centre_service_area(
     matrix: DataFrame, centre_name: str, start: datetime, end: datetime, budget_minutes: float
 ) -> DataFrame:
     """One centre's service area, counting every matrix row, with ``row_no`` in meshblock order."""
-    rows = usable_lines(matrix).where(
-        to_centre(centre_name) & departs_within(start, end) & within_budget(budget_minutes)
-    )
+    wanted = matrix.where(to_centre(centre_name) & within_budget(budget_minutes))
+    rows = usable_lines(lines_departing(wanted, start, end))
     return number_rows(time_statistics(rows).orderBy("meshblock_id"), "row_no")
 
 
