@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rideshed.execution import side_by_side
 from rideshed.operators.validation import audit_footpaths, judge_calls, judge_points
-from rideshed.sources.csv_files import write_report
+from rideshed.sources.csv_files import write_listing
 from rideshed.sources.study_files import PointColumns, find_table, read_feed, read_table
 from rideshed.sources.tables import StudyData
 
@@ -30,23 +30,25 @@ def _import_tables(
 
 
 def import_network(spark: SparkSession, csv_folder: str, data_folder: str) -> DataFrame:
-    """Store ``nodes`` and ``walk_edges``. Returns the faulty footpaths, which are also written as a CSV report."""
+    """Store ``nodes`` and ``walk_edges``. Returns the faulty footpaths, which are also written as CSV."""
     _import_tables(spark, csv_folder, data_folder, dict.fromkeys(["nodes", "walk_edges"]))
     data = StudyData(spark, data_folder)
     faults = audit_footpaths(data.walk_edges, data.nodes)
-    return write_report(faults, data_folder, "faulty_footpaths", ["from_node", "to_node"])
+    return write_listing(faults, data_folder, "faulty_footpaths", ["from_node", "to_node"])
 
 
-def import_transit_feed(spark: SparkSession, feed_folder: str, nodes: DataFrame, data_folder: str) -> DataFrame:
+def import_transit_feed(
+    spark: SparkSession, feed_folder: str, nodes: DataFrame, data_folder: str, line_breaks: bool | None = None
+) -> DataFrame:
     """Store a GTFS feed as four typed tables, and check its calls.
 
     Returns the stored table ``calls``, which gives each call a status. Those that are not ``ok``
-    are also written to the CSV report ``faulty_calls``.
+    are also written as CSV to ``faulty_calls``.
     """
-    feed = read_feed(spark, feed_folder)
+    feed = read_feed(spark, feed_folder, line_breaks)
     side_by_side(spark, *(partial(_store, rows, data_folder, table) for table, rows in vars(feed).items()))
     calls = _store(judge_calls(StudyData(spark, data_folder).feed, nodes), data_folder, "calls")
-    write_report(calls.where("status != 'ok'"), data_folder, "faulty_calls", ["trip_id", "stop_sequence"])
+    write_listing(calls.where("status != 'ok'"), data_folder, "faulty_calls", ["trip_id", "stop_sequence"])
     return calls
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rideshed.execution import checkpoint, union_all
 from rideshed.functions import times
 from rideshed.operators import dwellings, service_area, summary
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.od_lines import fastest_stop, only_listed, usable_lines
 from rideshed.operators.sequences import number_rows
 from rideshed.queries.definitions import (
@@ -26,7 +27,7 @@ from rideshed.queries.study import EXAMPLE_CENTRE, EXAMPLE_GROUPS, FIRST_HOUR
 from rideshed.session import scratch_folder
 from rideshed.settings import CENTRE_TYPES, MORNING_PEAK, REGION_NAME
 from rideshed.sources import service_area_files
-from rideshed.sources.csv_files import read_csv, write_report
+from rideshed.sources.csv_files import read_csv, write_listing
 from rideshed.sources.schemas import MATRIX, SCENARIOS, SERVICE_AREA
 from rideshed.sources.service_area_files import BY_CENTRE, COMBINED, SERVICE_AREA_ORDER
 from rideshed.sources.tables import StudyData
@@ -62,7 +63,8 @@ FILTER_CENTRE_SQL = define(LINES, f"SELECT {MATRIX_COLUMNS} FROM usable WHERE ce
 
 def filter_time_window(spark: SparkSession, data_folder: str) -> DataFrame:
     """The lines that depart from 07:00 to 08:00, both included."""
-    return _lines(StudyData(spark, data_folder)).where(service_area.departs_within(*FIRST_HOUR))
+    lines = service_area.lines_departing(StudyData(spark, data_folder).od_lines, *FIRST_HOUR)
+    return usable_lines(lines).select(*MATRIX.names)
 
 
 FILTER_TIME_WINDOW_SQL = define(
@@ -163,7 +165,7 @@ WRITE_PER_CENTRE_SQL = define(AREAS, "FROM areas")
 def write_report_csv(spark: SparkSession, data_folder: str) -> DataFrame:
     """The service areas, written as one combined CSV and read back."""
     folder = scratch_folder(spark, "service-areas")
-    write_report(_areas(StudyData(spark, data_folder)), folder, COMBINED, SERVICE_AREA_ORDER)
+    write_listing(_areas(StudyData(spark, data_folder)), folder, COMBINED, SERVICE_AREA_ORDER)
     return read_csv(spark, f"{folder}/{COMBINED}", SERVICE_AREA)
 
 
@@ -195,7 +197,8 @@ def filter_centre_list(spark: SparkSession, data_folder: str) -> DataFrame:
     """The service areas that pass a list of one centre, and those that pass the empty list, which is all."""
     data = StudyData(spark, data_folder)
     lists = summary.group_members(data.centres, [group for group in EXAMPLE_GROUPS if group.pattern is None])
-    return _areas(data).join(lists, "centre_name").selectExpr(*SERVICE_AREA.names, "centre_type AS centre_list")
+    listed = join_lookup(_areas(data), checkpoint(lists), ["centre_name"])
+    return listed.selectExpr(*SERVICE_AREA.names, "centre_type AS centre_list")
 
 
 FILTER_CENTRE_LIST_SQL = define(
@@ -210,7 +213,7 @@ FILTER_CENTRE_LIST_SQL = define(
 def join_centre_types(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each service-area row once for every reported type that its centre has."""
     data = StudyData(spark, data_folder)
-    tagged = _areas(data).join(summary.group_members(data.centres, CENTRE_TYPES), "centre_name")
+    tagged = join_lookup(_areas(data), checkpoint(summary.group_members(data.centres, CENTRE_TYPES)), ["centre_name"])
     return tagged.select(*SERVICE_AREA.names, "centre_type")
 
 

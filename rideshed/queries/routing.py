@@ -8,7 +8,7 @@ from rideshed.analysis import isochrones, itineraries, reach, travel_times, what
 from rideshed.operators import matrix
 from rideshed.session import scratch_folder
 from rideshed.settings import Period
-from rideshed.sources.csv_files import write_report
+from rideshed.sources.csv_files import write_listing
 from rideshed.sources.tables import StudyData
 
 PEAK_BOARDINGS = Period("2019-11-04 07:00", "2019-11-04 09:30")
@@ -26,7 +26,7 @@ def solve_diagnostics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The rejects table: points that cannot be located, and origins with departures that reach no centre."""
     data = StudyData(spark, data_folder)
     rejects = matrix.solve_diagnostics(data.origins, data.destinations, data.network)
-    return write_report(rejects, scratch_folder(spark, "diagnostics"), "rejects", ["role", "point_id"])
+    return write_listing(rejects, scratch_folder(spark, "diagnostics"), "rejects", ["role", "point_id"])
 
 
 def arrive_by_matrix(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -6,19 +6,25 @@ An empty field is null, and a quoted empty field is empty text.
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from rideshed.execution import Checkpoint, checkpoint, empty_frame, union_all
 from rideshed.functions.times import format_timestamp, parse_departure
-from rideshed.sources.files import exists
+from rideshed.sources.files import absolute_path, exists, literal_path, matching
 from rideshed.sources.schemas import TEXT, TIME
 
+log = logging.getLogger(__name__)
+
 # With Spark's default null marker, the empty string, a quoted empty field would turn into null too.
 READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 WRITE_OPTIONS = {
@@ -27,7 +33,9 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-SINGLE_FILE_BYTES = 128 * 1024 * 1024
+FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+HIDDEN_CSV = "[_.]*.csv"
 
 
 class InputError(ValueError):
@@ -75,29 +83,62 @@ def read_csv(
     names: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
     pattern: str = "*",
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
     may_be_empty: bool = False,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Read a file, or the files matching ``pattern`` anywhere under a folder, by column name.
+    """Read a file, or the files of a folder that match ``pattern``, by column name.
+
+    Subfolders named like ``key=value`` belong to the folder. Others are read only if ``recursive``, and
+    otherwise reported. A CSV file that Spark would skip for its name is an ``InputError``, and so is finding
+    no header at all, unless the path ``may_be_empty``.
 
-    Each file may have its own column order. See ``bind_columns`` for ``names`` and ``optional``.
-    If no value holds a line break, ``line_breaks=False`` lets Spark split a large file over tasks.
-    Finding no header at all is an ``InputError``, unless the path ``may_be_empty``.
+    Each file may have its own column order. See ``bind_columns`` for ``names`` and ``optional``. A large file
+    is split over tasks unless a value in it holds a line break; stating ``line_breaks`` saves looking for one.
     """
-    if not exists(spark, path):
-        raise InputError(f"{path} does not exist")
-    listing = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    paths = _chosen_paths(spark, path, pattern, recursive)
     wanted = [(names or {}).get(name, name) for name in schema.names]
+    layouts = _layouts(_reader(spark, pattern).text(paths), wanted, line_breaks)
     frames = []
-    for header, in_layout in _layouts(spark.read.options(**listing).text(path), wanted):
-        reader = spark.read.options(**listing, **READ_OPTIONS, multiLine=line_breaks).schema(_text_columns(header))
-        rows = reader.csv(path).where(in_layout)
-        frames.append(bind_columns(rows, schema, names, optional, origin=path))
+    for (header, multi_line), files in layouts.items():
+        reader = _reader(spark, pattern).options(**READ_OPTIONS, multiLine=multi_line).schema(_text_columns(header))
+        rows = reader.csv(paths if len(layouts) == 1 else [literal_path(unquote(file)) for file in files])
+        frames.append(bind_columns(rows, schema, names, optional, origin=unquote(files[0])))
     if not frames and not may_be_empty:
         raise InputError(f"{path} has no header")
     return union_all(frames) if frames else empty_frame(spark, schema)
 
 
+def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _chosen_paths(spark: SparkSession, path: str, pattern: str, recursive: bool) -> list[str]:
+    """The path itself or, if it has subfolders that must be left out, its own files."""
+    if not exists(spark, path):
+        raise InputError(f"{path} does not exist")
+    root, chosen, skipped, depth = PurePosixPath(absolute_path(spark, path)), [], set(), 1
+    for file in _reader(spark, pattern).text(path).inputFiles():
+        folders = PurePosixPath(unquote(urlparse(file).path)).relative_to(root).parts[:-1]
+        if recursive or all("=" in folder for folder in folders):
+            chosen.append(literal_path(unquote(file)))
+            depth = max(depth, len(folders))
+        else:
+            skipped.add(folders[0])
+
+    levels = ("*/" if recursive else "*=*/" for _ in range(depth))
+    for folders in accumulate(levels, initial=f"{literal_path(path)}/"):
+        if hidden := matching(spark, folders + HIDDEN_CSV):
+            raise InputError(f"Spark cannot read {hidden[0]}; give it a name that does not begin with _ or .")
+    if not skipped:
+        return [path]
+    message = f"{path} has files in subfolders that are not read unless asked for: {', '.join(sorted(skipped)[:10])}"
+    if not chosen:
+        raise InputError(message)
+    log.warning(message)
+    return chosen
+
+
 def _text_columns(header: str) -> StructType:
     """The columns that a header line names. A blank or repeated name is replaced by its position."""
     names = [name.strip() for name in next(csv.reader([header]))]
@@ -106,29 +147,33 @@ def _text_columns(header: str) -> StructType:
     return StructType([StructField(name, TEXT) for name in unique])
 
 
-def _layouts(text: DataFrame, wanted: Sequence[str]) -> list[tuple[str, Column]]:
-    """Each distinct header line, with a filter that prunes a scan to the files that begin with it."""
+def _layouts(text: DataFrame, wanted: Sequence[str], line_breaks: bool | None) -> dict[tuple[str, bool], list[str]]:
+    """The files by their header line and by whether a record spans lines, found in one distributed pass.
+
+    One row per file is collected, which is no more than Spark's own listing of them holds.
+    """
+    line, at_start = F.col("value"), F.col("_metadata.file_block_start") == 0
     lines = text.where("trim(value) != ''")
-    if len(text.inputFiles()) <= 1:
-        return [(row.value, F.lit(True)) for row in lines.take(1)]
+    if line_breaks is None:
+        unfinished = line.contains('"') & ~line.rlike(WHOLE_RECORD)
+    else:
+        lines, unfinished = lines.where(at_start), F.lit(line_breaks)
 
     # Lines that mention none of the columns are lumped together, so that each file leaves few rows.
-    mentions = reduce(or_, (F.col("value").contains(name) for name in wanted))
-    headers = checkpoint(
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
-        .groupBy("file", F.when(mentions, F.col("value")).otherwise("other columns").alias("value"))
-        .agg(F.min("line").alias("line"))
-        .groupBy("file")
-        .agg(F.min_by("value", "line").alias("header"))
-    ).frame
-    by_use = [row.header for row in headers.groupBy("header").count().orderBy(F.desc("count")).collect()]
-    if len(by_use) <= 1:
-        return [(header, F.lit(True)) for header in by_use]
-    unusual = headers.where(F.col("header") != by_use[0]).collect()
-    file = F.col("_metadata.file_path")
-    others = [(header, file.isin([row.file for row in unusual if row.header == header])) for header in by_use[1:]]
-    return [(by_use[0], ~file.isin([row.file for row in unusual])), *others]
+    mentions = reduce(or_, (line.contains(name) for name in wanted))
+    header = F.when(at_start & mentions, line).otherwise("other columns").alias("header")
+    number = F.when(at_start, F.monotonically_increasing_id()).alias("number")
+    files = (
+        lines.select("_metadata.file_path", header, number, unfinished.alias("unfinished"))
+        .groupBy("file_path", "header")
+        .agg(F.min("number").alias("number"), F.max("unfinished").alias("unfinished"))
+        .groupBy("file_path")
+        .agg(F.min_by("header", "number").alias("header"), F.max("unfinished").alias("unfinished"))
+    )
+    layouts: dict[tuple[str, bool], list[str]] = {}
+    for file in sorted(files.collect()):
+        layouts.setdefault((file.header, file.unfinished), []).append(file.file_path)
+    return layouts
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -144,18 +189,17 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.withColumns(times).write.format("csv").options(**WRITE_OPTIONS)
 
 
-def write_report(
+def write_report(rows: DataFrame, output_folder: str, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Write a summary, such as one by district, as the single sorted CSV file of output ``name``, and return it."""
+    report = checkpoint(rows).frame
+    csv_writer(report.coalesce(1).sortWithinPartitions(*order)).mode("overwrite").save(f"{output_folder}/{name}")
+    return report
+
+
+def write_listing(
     rows: DataFrame | Checkpoint, output_folder: str, name: str, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Write sorted rows as the CSV output ``name`` of a job, and return them.
-
-    The report is a single file, unless it is measured to be too large for one task. Then it is
-    several files, whose names continue the order.
-    """
-    report = rows if isinstance(rows, Checkpoint) else checkpoint(rows)
-    if report.size_bytes <= SINGLE_FILE_BYTES:
-        ordered = report.frame.coalesce(1).sortWithinPartitions(*order)
-    else:
-        ordered = report.frame.orderBy(*order)
-    csv_writer(ordered).mode("overwrite").save(f"{output_folder}/{name}")
-    return report.frame
+    """Write rows that grow with the data as CSV parts, whose names continue the order, and return them."""
+    listing = (rows if isinstance(rows, Checkpoint) else checkpoint(rows)).frame
+    csv_writer(listing.orderBy(*order)).mode("overwrite").save(f"{output_folder}/{name}")
+    return listing

@@ -29,6 +29,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, without its scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def literal_path(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, glob: str) -> list[str]:
+    """The paths that match a glob, including those that Spark's readers take for hidden."""
+    file_system, location = _locate(spark, glob)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

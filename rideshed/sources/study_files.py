@@ -57,7 +57,7 @@ def read_table(
     schema: StructType | None = None,
     names: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a table of the study by column name, with its declared schema unless another is given."""
     path = find_table(spark, folder, table)
@@ -66,7 +66,7 @@ def read_table(
     return read_csv(spark, path, schema or schemas.STUDY_TABLES[table], names, optional, line_breaks=line_breaks)
 
 
-def read_feed(spark: SparkSession, folder: str, line_breaks: bool = True) -> Feed:
+def read_feed(spark: SparkSession, folder: str, line_breaks: bool | None = None) -> Feed:
     """Read an unpacked GTFS feed. Raises ``InputError`` if a required file or column is missing.
 
     ``route_type`` is taken from the trips file or else, as in a standard feed, from the routes file.

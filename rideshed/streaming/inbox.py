@@ -17,7 +17,8 @@ class Inbox:
     """Parquet or headed CSV files of raw solver lines, anywhere under ``folder``.
 
     A *lot* is the files that one micro-batch takes. Without an ``interval`` such as ``"5 minutes"``,
-    a stream works off the files that are there and then stops.
+    a stream works off the files that are there and then stops. If no value holds a line break,
+    ``line_breaks=False`` lets Spark split a large CSV file over tasks.
     """
 
     spark: SparkSession
@@ -25,11 +26,12 @@ class Inbox:
     file_format: str = "parquet"
     files_per_lot: int = 1000
     interval: str | None = None
+    line_breaks: bool = True
 
     def lines(self) -> DataFrame:
         reader = self.spark.readStream.format(self.file_format).schema(OD_LINES)
         if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS, multiLine=True, enforceSchema=False)
+            reader = reader.options(**READ_OPTIONS, multiLine=self.line_breaks, enforceSchema=False)
         # By default Spark ignores a file that is a week older than the newest; no delivery is too late here.
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_lot, "maxFileAge": "36500d"}
         return reader.options(**options).load(self.folder)

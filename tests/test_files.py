@@ -7,8 +7,7 @@ import pytest
 
 from rideshed import StudyData, service_area
 from rideshed.plans import imports
-from rideshed.sources import csv_files
-from rideshed.sources.csv_files import InputError, csv_writer, read_csv, read_written_csv, write_report
+from rideshed.sources.csv_files import InputError, csv_writer, read_csv, read_written_csv, write_listing, write_report
 from rideshed.sources.matrix_files import read_matrix_folder
 from rideshed.sources.schemas import CENTRES, MESHBLOCKS
 from rideshed.sources.service_area_files import write_per_centre
@@ -31,6 +30,7 @@ FEED = {
 def write_files(folder: Path, files: dict[str, str | None]) -> str:
     for name, text in files.items():
         if text is not None:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
             (folder / name).write_bytes(text.encode())
     return str(folder)
 
@@ -43,7 +43,7 @@ def test_text_survives_a_round_trip(spark, tmp_path):
     assert_rows(read_written_csv(spark, str(tmp_path / "out"), CENTRES), rows)
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("line_breaks", [None, True, False])
 def test_each_file_of_a_folder_has_its_own_column_order(spark, tmp_path, line_breaks):
     usual = "meshblock_id,centre_name,stop_id,time_of_day,total_minutes\n"
     files = {
@@ -75,11 +75,46 @@ def test_whole_numbers_may_have_a_decimal_point(spark, tmp_path):
     assert_rows(read_csv(spark, folder, MESHBLOCKS).select("dwelling"), [(170,), (100,), (None,)])
 
 
-def test_a_report_too_large_for_one_task_continues_over_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "SINGLE_FILE_BYTES", 0)
-    write_report(spark.range(60_000).selectExpr("sha2(string(id), 256) AS key"), str(tmp_path), "report", ["key"])
-    keys = [row["key"] for row in csv_rows(tmp_path / "report")]
-    assert len(files_under(tmp_path)) > 1 and len(keys) == 60_000 and keys == sorted(keys)
+def matrix_file(meshblock: str) -> str:
+    return f"meshblock_id,centre_name,stop_id,time_of_day,total_minutes\n{meshblock},Alpha,S,2019-11-04 7:00,5\n"
+
+
+def test_other_subfolders_are_reported_and_read_only_on_request(spark, tmp_path, caplog):
+    places = {"a [1].csv": "top", "origin_range=1_9/a.csv": "range", "old/a.csv": "old"}
+    folder = write_files(tmp_path / "my files", {name: matrix_file(code) for name, code in places.items()})
+    assert_rows(read_matrix_folder(spark, folder).select("meshblock_id"), [("top",), ("range",)])
+    assert caplog.messages[-1].endswith("not read unless asked for: old")
+    assert read_matrix_folder(spark, folder, recursive=True).count() == 3
+
+
+def test_two_runs_are_never_mixed_silently(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{run}/origin_range=1_9/a.csv": matrix_file("01") for run in ("run1", "run2")})
+    with pytest.raises(InputError, match="run1, run2"):
+        read_matrix_folder(spark, folder)
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "origin_range=1_9/.b.csv"])
+def test_a_hidden_file_is_never_dropped_silently(spark, tmp_path, name):
+    with pytest.raises(InputError, match=name):
+        read_matrix_folder(spark, write_files(tmp_path, {"a.csv": matrix_file("01"), name: matrix_file("02")}))
+
+
+def test_a_large_file_is_split_unless_it_has_line_breaks_itself(spark, tmp_path):
+    large = "centrename,centretype\n" + '"Old ""Quay"", East",Metro\n' * 40_000
+    folder = write_files(tmp_path, {"plain.csv": large, "broken.csv": large + '"two\nlines",Local\n'})
+    rows = read_csv(spark, folder, CENTRES)
+    assert rows.rdd.getNumPartitions() > 3
+    assert_rows(rows.groupBy("centrename").count(), [('Old "Quay", East', 80_000), ("two\nlines", 1)])
+
+
+def test_a_report_is_one_file_and_a_listing_continues_over_files(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("sha2(string(id), 256) AS key")
+    write_report(rows, str(tmp_path), "report", ["key"])
+    write_listing(rows, str(tmp_path), "listing", ["key"])
+    assert len(files_under(tmp_path / "listing")) > 1 == len(files_under(tmp_path / "report"))
+    for name in ("report", "listing"):
+        keys = [row["key"] for row in csv_rows(tmp_path / name)]
+        assert len(keys) == 60_000 and keys == sorted(keys)
 
 
 def test_every_centre_gets_its_own_ordered_files_whatever_its_name(spark, messy, tmp_path):
@@ -92,6 +127,9 @@ def test_every_centre_gets_its_own_ordered_files_whatever_its_name(spark, messy,
         order = [(row["start_time"], row["end_time"], row["waiting_minutes"], row["meshblock_id"]) for row in rows]
         assert order == sorted(order)
     assert sorted(names) == sorted([*AWKWARD_NAMES, ""])
+    index = csv_rows(tmp_path / "service_area_index")
+    assert [csv_rows(tmp_path / entry["folder"])[0]["centre_name"] for entry in index] == sorted(names)
+    assert [entry["centre_name"] for entry in index] == sorted(names)
 
 
 def test_a_standard_feed_is_stored_and_its_faulty_calls_are_reported(spark, tmp_path):
