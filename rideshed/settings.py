@@ -124,6 +124,7 @@ ROUTING = Routing()
 THRESHOLD_MINUTES = 30.0
 WAITING_MINUTES = (0.0, 3.0)
 ORIGIN_RANGE_WIDTH = 1000
+RANGES_PER_WAVE = 256
 REGION_NAME = "Greater Region"
 CENTRE_TYPES = (
     CentreGroup("Strategic", pattern="Strategic"),
