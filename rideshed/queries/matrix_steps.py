@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rideshed.functions import times
 from rideshed.functions.numbers import finite
 from rideshed.operators import od_lines, origin_ranges
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.od_lines import fastest_stop, usable_lines
 from rideshed.operators.sequences import number_rows
 from rideshed.operators.timetable import clocked_calls, stops
@@ -53,12 +54,9 @@ def scan_transit_network(spark: SparkSession, data_folder: str) -> DataFrame:
     """The network as one table: each call with its trip's route and service, and its stop's position."""
     data = StudyData(spark, data_folder)
     calls = clocked_calls(data.stop_times).select("trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s")
-    return (
-        calls.distinct()
-        .join(data.trips, "trip_id", "left")
-        .join(data.nodes.withColumnRenamed("node_id", "stop_id"), "stop_id", "left")
-        .select(*calls.columns, "route_id", "service_id", "x", "y")
-    )
+    served = join_lookup(calls.distinct(), data.trips.select("trip_id", "route_id", "service_id"), ["trip_id"], "left")
+    placed = join_lookup(served, data.nodes.withColumnRenamed("node_id", "stop_id"), ["stop_id"], "left")
+    return placed.select(*calls.columns, "route_id", "service_id", "x", "y")
 
 
 SCAN_TRANSIT_NETWORK_SQL = define(
@@ -106,13 +104,18 @@ ORIGIN_BUCKET_SQL = """
 
 
 def filter_origin_range(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The origins in a half-open range of ids; here the range that spans the whole study."""
+    """The origins in a half-open range of ids; here the middle half of the span from the least to the greatest."""
     origins = StudyData(spark, data_folder).origins
     first, last = origin_ranges.origin_id_bounds(origins).fillna(0).first()
-    return origins.where(origin_ranges.in_range(first, last + 1)).select("oid", "meshblock_id")
+    margin = (last + 1 - first) // 4
+    return origins.where(origin_ranges.in_range(first + margin, last + 1 - margin)).select("oid", "meshblock_id")
 
 
-FILTER_ORIGIN_RANGE_SQL = "SELECT oid, meshblock_id FROM origins"
+FILTER_ORIGIN_RANGE_SQL = """
+    SELECT oid, meshblock_id
+    FROM origins, (SELECT min(oid) AS low, max(oid) AS high, (high + 1 - low) // 4 AS margin FROM origins)
+    WHERE oid BETWEEN low + margin AND high - margin
+"""
 
 
 def departure_grid(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from rideshed.plans.deliveries import BestMatrix, ServiceAreaStore
 from rideshed.settings import THRESHOLD_MINUTES
 from rideshed.sources.files import exists
 from rideshed.sources.schemas import DOUBLE, LONG, OD_LINES, TEXT, TIME, TYPED_OD_LINES, columns
-from rideshed.sources.sharded_table import ShardedTable
+from rideshed.sources.sharded_table import ROWS_PER_SHARD, ShardedTable
 from rideshed.streaming.inbox import Inbox
 
 BATCH_RANGE = "pmod(batch_id DIV 64, 4096)"
@@ -65,11 +65,9 @@ class LineLoader(StreamJob):
     """
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
-        batch = ["batch_range", "batch_id"]
         ranged = lines.withColumn("batch_range", F.expr(BATCH_RANGE))
         typed = usable_lines(ranged).select(*STORED_LINES.names)
-        batches = checkpoint(ranged.select(*batch).distinct())
-        stored = join_lookup(self._read("lines", STORED_LINES), batches, batch, "left_semi").select(*typed.columns)
+        stored = self.stored_batches(lines)
         skipped = lines.where(~is_usable(parse_departure("time_of_day")))
         side_by_side(
             self.spark,
@@ -77,6 +75,15 @@ class LineLoader(StreamJob):
             lambda: skipped.write.parquet(f"{self.folder}/quarantine/lot={lot}", "overwrite"),
         )
 
+    def stored_batches(self, lines: DataFrame) -> DataFrame:
+        """The stored lines of the same batches. The bounds are literals, so the scan skips all other files."""
+        batches = checkpoint(lines.select("batch_id").distinct())
+        bounds = batches.frame.selectExpr(f"collect_set({BATCH_RANGE})", "min(batch_id)", "max(batch_id)")
+        ranges, first, last = bounds.first()
+        nearby = F.col("batch_range").isin(ranges) & F.col("batch_id").between(first, last)
+        stored = self._read("lines", STORED_LINES).where(nearby)
+        return join_lookup(stored, batches, ["batch_id"], "left_semi").select(*STORED_LINES.names)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self.folder}/{name}"
         if not exists(self.spark, path):
@@ -94,9 +101,9 @@ class LineLoader(StreamJob):
 class BestMatrixJob(StreamJob):
     """Keeps the fastest line per meshblock, centre and departure."""
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_shard: int = ROWS_PER_SHARD):
         super().__init__(spark, folder)
-        self._matrix = BestMatrix(spark, f"{folder}/matrix", shards)
+        self._matrix = BestMatrix(spark, f"{folder}/matrix", rows_per_shard)
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
         self._matrix.apply(lines)
@@ -114,10 +121,10 @@ class ServiceAreaJob(StreamJob):
         centres: DataFrame,
         scenarios: DataFrame,
         threshold_minutes: float = THRESHOLD_MINUTES,
-        shards: int | None = None,
+        rows_per_shard: int = ROWS_PER_SHARD,
     ):
         super().__init__(centres.sparkSession, folder)
-        self._store = ServiceAreaStore(folder, centres, scenarios, threshold_minutes, shards)
+        self._store = ServiceAreaStore(folder, centres, scenarios, threshold_minutes, rows_per_shard)
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
         self._store.apply(lines)
@@ -129,7 +136,8 @@ class ServiceAreaJob(StreamJob):
 class DistrictAccessJob(StreamJob):
     """Publishes each district's share of dwellings with access to any listed centre.
 
-    Access is never lost, so the only state is the set of meshblocks that have it.
+    Access is never lost, so the only state is the set of meshblocks that have it. A lot updates only the
+    districts of its own meshblocks.
     """
 
     def __init__(
@@ -139,24 +147,29 @@ class DistrictAccessJob(StreamJob):
         scenarios: DataFrame,
         meshblocks: DataFrame,
         threshold_minutes: float = THRESHOLD_MINUTES,
-        shards: int | None = None,
+        rows_per_shard: int = ROWS_PER_SHARD,
     ):
         super().__init__(centres.sparkSession, folder)
         self._settings = (centres, scenarios, threshold_minutes)
         self._meshblocks = meshblocks
-        self._access = ShardedTable(self.spark, f"{folder}/access", MESHBLOCK_ACCESS, "meshblock_id", shards)
-        self._report = ShardedTable(self.spark, f"{folder}/report", DISTRICT_ACCESS, "district", shards=1)
+        self._access = ShardedTable(self.spark, f"{folder}/access", MESHBLOCK_ACCESS, ["meshblock_id"], rows_per_shard)
+        self._report = ShardedTable(self.spark, f"{folder}/report", DISTRICT_ACCESS, ["district"], rows_per_shard)
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
-        reached = fitting_lines(lines, *self._settings).select(*MESHBLOCK_ACCESS.names).distinct()
-        self._access.merge(checkpoint(reached).frame, lambda stored, new: stored.unionByName(new).distinct())
-        self._report.write(
-            self._access.read()
-            .join(district_homes(self._meshblocks), "meshblock_id")
+        reached = checkpoint(fitting_lines(lines, *self._settings).select(*MESHBLOCK_ACCESS.names).distinct())
+        self._access.merge(reached.frame, lambda stored, new: stored.unionByName(new).distinct())
+        touched = join_lookup(district_homes(self._meshblocks), reached, ["meshblock_id"], "left_semi")
+        districts = checkpoint(touched.select("district").distinct())
+        meshblocks = join_lookup(self._meshblocks, districts, ["district"], "left_semi")
+        homes = checkpoint(district_homes(meshblocks))
+        self._report.replace(
+            districts,
+            self._access.lookup(homes)
+            .join(homes.for_join(), "meshblock_id")
             .groupBy("district", "label", "waiting_minutes")
             .agg(F.sum("dwellings").alias("dwelling_with_access"))
-            .join(district_totals(self._meshblocks), "district")
-            .withColumn("access_percentage", share("dwelling_with_access", "total_dwelling"))
+            .join(district_totals(meshblocks), "district")
+            .withColumn("access_percentage", share("dwelling_with_access", "total_dwelling")),
         )
 
     def read(self) -> DataFrame:
@@ -170,10 +183,10 @@ class SolverProgressJob(StreamJob):
     applied again replaces its own counts instead of doubling them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_shard: int = ROWS_PER_SHARD):
         super().__init__(spark, folder)
-        self._tallies = ShardedTable(spark, f"{folder}/tallies", TALLIES, "window_start", shards)
-        self._progress = ShardedTable(spark, f"{folder}/progress", PROGRESS, "window_start", self._tallies.shards)
+        self._tallies = ShardedTable(spark, f"{folder}/tallies", TALLIES, ["window_start"], rows_per_shard)
+        self._progress = ShardedTable(spark, f"{folder}/progress", PROGRESS, ["window_start"], rows_per_shard)
 
     def apply_lot(self, lines: DataFrame, lot: int) -> None:
         hour = F.expr("CAST(date(solved_at) AS TIMESTAMP_NTZ) + hour(solved_at) * INTERVAL 1 HOUR")
@@ -183,16 +196,18 @@ class SolverProgressJob(StreamJob):
             .agg(F.count("*").alias("n_lines"), F.count_if(faulty).alias("n_faulty"))
             .withColumn("lot", F.lit(lot).cast("long"))
         ).frame
-        shards = self._tallies.merge(tallies, lambda stored, new: stored.where(F.col("lot") != lot).unionByName(new))
-        self._progress.write(
-            self._tallies.read(shards)
+        self._tallies.merge(tallies, lambda stored, new: stored.where(F.col("lot") != lot).unionByName(new))
+        hours = checkpoint(tallies.select("window_start").distinct())
+        self._progress.replace(
+            hours,
+            self._tallies.lookup(hours)
             .groupBy("window_start")
             .agg(
                 F.sum("n_lines").alias("n_lines"),
                 F.sum("n_faulty").alias("n_faulty"),
                 F.count_distinct("origin_oid").alias("n_origins"),
                 F.count_distinct("batch_id").alias("n_batches"),
-            )
+            ),
         )
 
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each streaming job ends with the batch result, despite late and resent lines and a crash."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from rideshed.cli import STREAM_JOBS
 from rideshed.operators.od_lines import fastest_stop, usable_lines
 from rideshed.sources.csv_files import csv_writer
 from rideshed.streaming.inbox import Inbox
-from rideshed.streaming.jobs import DISTRICT_ACCESS, BestMatrixJob
+from rideshed.streaming.jobs import DISTRICT_ACCESS, BestMatrixJob, LineLoader
 from tests.support.compare import assert_rows
 
 
@@ -70,6 +71,15 @@ def test_a_crash_after_applying_a_lot_neither_loses_nor_doubles_it(messy, inbox,
         assert restarted.quarantined().count() == messy.od_lines.count() - usable_lines(messy.od_lines).count()
 
 
+def test_a_lot_reads_only_the_stored_lines_of_its_own_batches(spark, messy, tmp_path, capsys):
+    lines = messy.od_lines.withColumn("batch_id", F.col("batch_id") * 100)
+    loader = LineLoader(spark, str(tmp_path))
+    loader.apply_lot(lines, 0)
+    loader.stored_batches(lines.where("batch_id = 300")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*batch_range#\d+L = 4", plan) and "LessThanOrEqual(batch_id,300)" in plan
+
+
 def test_deliveries_may_be_csv(spark, messy, tmp_path):
     csv_writer(messy.od_lines.where(F.isnotnull("centre_name"))).save(str(tmp_path / "inbox" / "monday"))
     job = BestMatrixJob(spark, str(tmp_path / "job"))

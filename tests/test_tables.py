@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +13,11 @@ from rideshed.operators.od_lines import fastest_stop, newest_solve, usable_lines
 from rideshed.operators.service_area import centre_service_area
 from rideshed.plans import deliveries
 from rideshed.plans.stages import append_matrix
+from rideshed.queries.matrix_steps import filter_origin_range
 from rideshed.sources.csv_files import InputError, csv_writer
 from rideshed.sources.matrix_table import LOADED_MATRIX, LOOKUP_ORDER, MatrixTable
 from rideshed.sources.schemas import CENTRES, MATRIX, OD_LINES, SCENARIOS, TYPED_OD_LINES
+from tests.support import towns
 from tests.support.compare import assert_rows, files_under, frame_of, rows_of
 
 SEVEN, NINE = datetime(2019, 11, 4, 7), datetime(2019, 11, 4, 9)
@@ -99,23 +100,51 @@ def test_the_newest_solve_wins_and_only_its_shard_is_rewritten(spark, tmp_path):
     elsewhere = [line("B", 0, 9.0, oid=1000), line("B", 0, 9.0, oid=2000)]
     old = frame_of(spark, OD_LINES, [line("A", 0, 5.0), line("A", 1, 5.0), *elsewhere])
     new = frame_of(spark, OD_LINES, [line("A", 0, 20.0, solved_day=14)])
-    matrix = deliveries.SolvedMatrix(spark, str(tmp_path), shards=64)
+    matrix = deliveries.SolvedMatrix(spark, str(tmp_path), rows_per_shard=2)
     matrix.apply(old)
     before = set(matrix.table.paths())
-    deliveries.SolvedMatrix(spark, str(tmp_path), shards=2).apply(new)
-    assert len(before) == 3 and len(before - set(matrix.table.paths())) == 1
+    deliveries.SolvedMatrix(spark, str(tmp_path)).apply(new)
+    assert len(before) == 2 and len(before - set(matrix.table.paths())) == 1
     matrix.apply(old)
     assert_rows(matrix.read().select("meshblock_id", "total_minutes"), [("A", 20), ("A", 5), ("B", 9), ("B", 9)])
 
 
+@pytest.mark.parametrize("n_meshblocks", [400, 4000])
+def test_a_late_line_rewrites_one_shard_however_large_the_table(spark, tmp_path, n_meshblocks):
+    def rows_rewritten_for(*meshblocks: int) -> int:
+        before = set(matrix.table.paths())
+        matrix.apply(frame_of(spark, OD_LINES, [line(f"{number:04}", 0, 9.0) for number in meshblocks]))
+        return sum(pq.read_metadata(path).num_rows for path in set(matrix.table.paths()) - before)
+
+    matrix = deliveries.BestMatrix(spark, str(tmp_path), rows_per_shard=100)
+    assert rows_rewritten_for(*range(n_meshblocks)) == n_meshblocks
+    assert rows_rewritten_for(0, 399) == 200
+    assert rows_rewritten_for(150) == 100
+    assert matrix.read().count() == n_meshblocks
+
+
+def test_a_store_opened_with_another_threshold_is_rebuilt(spark, tmp_path):
+    settings = (frame_of(spark, CENTRES, [("King's Gate", "Metro")]), frame_of(spark, SCENARIOS, [(SEVEN, NINE, 0.0)]))
+    lines = frame_of(spark, OD_LINES, [line("A", 0, 25.0), line("B", 0, 25.0), line("B", 1, 9.0)])
+    deliveries.ServiceAreaStore(str(tmp_path), *settings).apply(lines)
+    for threshold, expected in ((20, [("B", 1)]), (30, [("A", 1), ("B", 2)])):
+        store = deliveries.ServiceAreaStore(str(tmp_path), *settings, threshold)
+        assert_rows(store.read().select("meshblock_id", "n"), expected)
+
+
+def test_an_origin_range_holds_its_start_and_not_its_end(spark, tmp_path):
+    folder = towns.write_town(tmp_path, origins=[(oid, "M", 0, 0) for oid in (0, 99, 100, 299, 300, 399)])
+    assert_rows(filter_origin_range(spark, folder).select("oid"), [(100,), (299,)])
+
+
 def test_a_merge_that_stopped_half_way_is_invisible_and_can_be_repeated(spark, messy, tmp_path):
     early, late = messy.od_lines.where("batch_id < 5"), messy.od_lines.where("batch_id >= 5")
-    matrix = deliveries.SolvedMatrix(spark, str(tmp_path), shards=2)
+    matrix = deliveries.SolvedMatrix(spark, str(tmp_path), rows_per_shard=200)
     matrix.apply(late)
-    # Made-up debris: a version folder that was never marked as complete.
-    debris = Path(matrix.table.paths()[0].replace("v000001", "v000002"))
-    debris.mkdir(parents=True)
-    (debris / "part-0.parquet").write_text("cut off")
+    # Made-up debris: version folders that were never marked as complete.
+    for debris in (tmp_path / "data" / "v000002", tmp_path / "index" / "v000002"):
+        debris.mkdir()
+        (debris / "part-0.parquet").write_text("cut off")
     assert_rows(matrix.read(), newest_solve(late))
     matrix.apply(early)
     assert_rows(matrix.read(), newest_solve(messy.od_lines))
@@ -124,7 +153,7 @@ def test_a_merge_that_stopped_half_way_is_invisible_and_can_be_repeated(spark, m
 def test_a_faster_late_line_lowers_the_worst_time_and_a_replay_changes_nothing(spark, tmp_path):
     centres = frame_of(spark, CENTRES, [("King's Gate", "Metro")])
     scenarios = frame_of(spark, SCENARIOS, [(SEVEN, NINE, 0.0)])
-    store = deliveries.ServiceAreaStore(str(tmp_path), centres, scenarios, shards=1)
+    store = deliveries.ServiceAreaStore(str(tmp_path), centres, scenarios)
     store.apply(frame_of(spark, OD_LINES, [line("A", 0, 25.0), line("A", 1, 10.0), line("B", 0, 9.0)]))
     late = frame_of(spark, OD_LINES, [line("A", 0, 12.0), line("C", 0, 8.0)])
     changes = store.refresh(late).select("meshblock_id", "max_time", "change")
