@@ -53,8 +53,8 @@ def isochrone_outlines(grid: DataFrame, bands: Sequence[int] = BANDS, side_m: fl
     """Dissolve an ``isochrone_grid`` into polygons: the area within ``minutes`` of each centre.
 
     One row per connected patch of squares, with its ``outline`` as a valid WKT polygon, holes
-    included. A longer band contains the shorter ones. Only a patch's boundary is brought together
-    in one row, never its squares, and never all the patches of a centre.
+    included. A longer band contains the shorter ones. Only a patch's corners are brought together
+    in one row, never its squares or sides, and never all the patches of a centre.
     """
     area = ["centre_name", "minutes"]
     squares = checkpoint(
@@ -74,12 +74,13 @@ def isochrone_outlines(grid: DataFrame, bands: Sequence[int] = BANDS, side_m: fl
             F.expr("array(min(grid_x + dx), min(grid_y + dy), min(heading)) AS side"),
         )
     ).frame
-    patches = (
+    patch = [*area, "component_id", "n_squares"]
+    outer_sides = (
         name_components(squares, "square", connected_components(sides))
+        .withColumnRenamed("component_size", "n_squares")
         .join(sides.where("src = dst").selectExpr("src AS square", "side"), "square")
-        .groupBy(*area, "component_id", F.col("component_size").alias("n_squares"))
-        .agg(F.collect_list("side").alias("boundary"))
     )
+    patches = _straight_edges(outer_sides, patch).groupBy(*patch).agg(F.collect_list("edge").alias("boundary"))
     return patches.select(
         *area,
         "n_squares",
@@ -88,26 +89,38 @@ def isochrone_outlines(grid: DataFrame, bands: Sequence[int] = BANDS, side_m: fl
     )
 
 
+def _straight_edges(sides: DataFrame, patch: list[str]) -> DataFrame:
+    """Merge the sides ``[x, y, heading]`` that continue one another into edges ``[x, y, heading, length]``."""
+    placed = sides.selectExpr(
+        "*",
+        "side[2] AS heading",
+        "if(heading % 2 = 0, side[1], side[0]) AS line",
+        "if(heading % 2 = 0, side[0], side[1]) * if(heading < 2, 1, -1) AS along",
+    )
+    stretch = "along - row_number() OVER (PARTITION BY component_id, heading, line ORDER BY along) AS stretch"
+    stretches = placed.selectExpr("*", stretch).groupBy(*patch, "heading", "line", "stretch")
+    return stretches.agg(F.expr("array_append(min_by(side, along), count(*)) AS edge"))
+
+
 def _polygon_tracer(side_m: float):
-    """A function from a patch's boundary sides, each ``[x, y, heading]``, to its WKT polygon."""
+    """A function from a patch's straight edges, one for each corner of the result, to its WKT polygon."""
     headings = HEADINGS
 
-    def corners_from(first: tuple, sides: set, untraced: set) -> Iterator[str]:
+    def corners_from(first: tuple, lengths: dict, untraced: set) -> Iterator[str]:
         x, y, heading = first
         while (x, y, heading) in untraced:
             untraced.remove((x, y, heading))
-            x, y = x + headings[heading][0], y + headings[heading][1]
+            length = lengths[x, y, heading]
+            x, y = x + length * headings[heading][0], y + length * headings[heading][1]
             # Turning right where two squares touch at a corner keeps every ring from touching itself.
-            turn = next(turn for turn in (3, 0, 1) if (x, y, (heading + turn) % 4) in sides)
-            heading = (heading + turn) % 4
-            if turn:
-                yield f"{x * side_m:.15g} {y * side_m:.15g}"
+            heading = next(turned for turned in ((heading - 1) % 4, (heading + 1) % 4) if (x, y, turned) in lengths)
+            yield f"{x * side_m:.15g} {y * side_m:.15g}"
 
     def polygon(boundary) -> str:
-        sides = {tuple(side.tolist()) for side in boundary}
-        untraced = set(sides)
+        lengths = {tuple(edge[:3].tolist()): int(edge[3]) for edge in boundary}
+        untraced = set(lengths)
         # The smallest corner lies on the outer ring, which therefore comes first.
-        rings = [list(corners_from(side, sides, untraced)) for side in sorted(sides) if side in untraced]
+        rings = [list(corners_from(edge, lengths, untraced)) for edge in sorted(lengths) if edge in untraced]
         return f"POLYGON ({', '.join('(' + ', '.join([ring[-1], *ring]) + ')' for ring in rings)})"
 
     @F.pandas_udf("string")

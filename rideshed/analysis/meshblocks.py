@@ -77,18 +77,14 @@ def inconsistent_times(access: Access, slack_s: int = 1) -> DataFrame:
 
 def compare_periods(before: Access, after: Access, names: tuple[str, str] = ("before", "after")) -> DataFrame:
     """Departures (``n_<name>``) and best time (``min_<name>``) of each pair in two periods, and the ``change``."""
-    sides = [
-        access.pair_times.select(*PAIR, F.col("n").alias(f"n_{name}"), F.col("min_time").alias(f"min_{name}"))
-        for access, name in zip((before, after), names)
-    ]
-    counts = [f"n_{name}" for name in names]
-    was, now = map(F.col, counts)
+    cells = before.cells.withColumn("side", F.lit(0)).union(after.cells.withColumn("side", F.lit(1)))
+    minutes = {name: F.when(F.col("side") == side, F.col("total_minutes")) for side, name in enumerate(names)}
+    was, now = map(F.count, minutes.values())
     change = F.when(now == 0, "lost").when(was == 0, "gained").when(now < was, "fewer").when(now > was, "more")
-    return (
-        sides[0]
-        .join(sides[1], list(PAIR), "full")
-        .fillna(0, counts)
-        .select(*PAIR, *counts, *(f"min_{name}" for name in names), change.otherwise("same").alias("change"))
+    return cells.groupBy(*PAIR).agg(
+        *(F.count(value).alias(f"n_{name}") for name, value in minutes.items()),
+        *(F.min(value).alias(f"min_{name}") for name, value in minutes.items()),
+        change.otherwise("same").alias("change"),
     )
 
 

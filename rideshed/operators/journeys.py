@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideshed.execution import Checkpoint, checkpoint, spread, tasks_for, union_all
+from rideshed.operators.lookups import join_lookup
 from rideshed.operators.transit_graph import TransitGraph
 
 # Departures are joined by stop and band of time, so a label never scans a busy stop's whole day.
@@ -77,7 +78,6 @@ class Search:
         self._within_tasks = graph.calls.is_small and graph.transfers.is_small and not few_sources
 
         calls = graph.calls.for_join()
-        self._transfers = graph.transfers.for_join()
         self._departures = calls.where("dep_s IS NOT NULL").selectExpr(
             "stop", f"floor(dep_s / {BAND_S}) AS band", "run", "tag", "stop_id AS from_stop", "seq AS from_seq", "dep_s"
         )
@@ -115,7 +115,10 @@ class Search:
         """The labels that neither each other nor those of earlier passes beat."""
         n_fresh, n_known = found[-1].rows, sum(stored.rows for stored in found)
         known = _stacked(found).selectExpr("source", "rank", "stop", "start_s", "at_s", "false AS is_new")
-        if n_known > max(10 * n_fresh, FEW_LABELS):
+        if self._within_tasks and found[-1].is_small:
+            # Only the sources that found something in the last pass are still searching.
+            known = known.join(found[-1].reduced_to(found[-1].frame.select("source").distinct()).for_join(), "source")
+        elif n_known > max(10 * n_fresh, FEW_LABELS):
             # Late passes reach few stops, so only the earlier labels of those stops are sorted again.
             candidates = checkpoint(self._unbeaten(labels).drop("beaten_from_s"))
             known = known.join(candidates.for_join(), ["source", "stop"], "left_semi")
@@ -147,7 +150,7 @@ class Search:
 
     def _transfer(self, labels: DataFrame) -> DataFrame:
         return (
-            labels.join(self._transfers, "stop")
+            join_lookup(labels, self._graph.transfers, ["stop"])
             .where(f"at_s + walk_s <= {self._horizon}")
             .selectExpr(*self._carried, "to_stop AS stop", "at_s + walk_s AS at_s", *self._walked)
         )

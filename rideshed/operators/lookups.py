@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rideshed.execution import Checkpoint, checkpoint, will_be_broadcast
 
 ROWS_PER_SALT = 1_000_000
+# Hot keys are found in a sample. It decides only how the rows are dealt, never which rows join.
+SAMPLED_PER_SALT = 1000
 MOST_HOT_KEYS = 10_000
 
 
@@ -27,7 +29,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Checkpoint, keys: list[str]
         return rows.join(lookup.for_join(), keys, how)
 
     # A key that is not among the hottest has under 1/MOST_HOT_KEYS of the rows, and is joined unsalted.
-    counts = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
+    share = min(SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
+    counts = counts.where(f"count > {ROWS_PER_SALT}")
     hottest = counts.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
     hot = F.broadcast(checkpoint(hottest.selectExpr(*keys, f"ceil(count / {ROWS_PER_SALT}) AS _salts")).frame)
     matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)

@@ -61,7 +61,7 @@ class Walks:
         place = [name for name in ends.columns if name != "node_id"]
         last_walks = self.walk_only(self.stops, ends).groupBy("stop", *place).agg(F.min("walk_s").alias("walk_s"))
         return (
-            labels.join(checkpoint(last_walks).for_join(), "stop")
+            join_lookup(labels, checkpoint(last_walks), ["stop"])
             .withColumn("at_s", F.expr("at_s + walk_s"))
             .where(f"at_s <= start_s + {self.cutoff_s}")
             .drop("stop", "walk_s")

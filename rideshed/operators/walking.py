@@ -64,9 +64,11 @@ def shortest_walks(start_nodes: DataFrame, footpaths: Checkpoint, limit: int) ->
 def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LIMIT) -> DataFrame:
     """For every ``node`` within the limit, the nearest ``source`` (ties: the smallest) and its ``walk_s``.
 
-    ``starts`` has a ``source`` and a ``node``; a source may start at many nodes.
+    ``starts`` has a ``source`` and a ``node``; a source may start at many nodes. Each start is searched
+    as a source of its own, so that a name which is used all over the map is spread over the tasks.
     """
-    return _search(starts, footpaths, limit, sources_compete=True)
+    apart = starts.selectExpr("struct(source AS name, node) AS source", "node")
+    return _search(apart, footpaths, limit, sources_compete=True).withColumn("source", F.col("source.name"))
 
 
 def walked_edges(walks: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
