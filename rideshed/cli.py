@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -14,6 +14,7 @@ from rideshed.execution import local_frame
 from rideshed.operators.origin_ranges import in_range
 from rideshed.plans import deliveries, imports, stages
 from rideshed.plans.matrix_run import MatrixRun
+from rideshed.plans.reports import REPORTS, Study
 from rideshed.queries.catalog import QUERIES
 from rideshed.session import create_session
 from rideshed.settings import CentreGroup, Period, Routing
@@ -52,6 +53,7 @@ def _routing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--cutoff", type=float, default=settings.ROUTING.cutoff_minutes, help="journey limit, minutes")
     parser.add_argument("--tolerance", type=float, default=settings.ROUTING.tolerance_m, help="snapping limit, metres")
     parser.add_argument("--mode", choices=settings.TRAVEL_MODES, default=settings.ROUTING.mode.name, help="travel mode")
+    parser.add_argument("--ranges-per-wave", type=int, default=settings.RANGES_PER_WAVE, help="ranges recorded at once")
     _range_options(parser)
 
 
@@ -67,6 +69,15 @@ def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default="matrix", help="name of the matrix table in the catalog")
 
 
+def _csv_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--line-breaks", action=BooleanOptionalAction, help="whether CSV values may hold line breaks")
+
+
+def _folder_options(parser: ArgumentParser) -> None:
+    _csv_options(parser)
+    parser.add_argument("--recursive", action="store_true", help="read all subfolders, not only origin ranges")
+
+
 def _summary_options(parser: ArgumentParser) -> None:
     parser.add_argument("--region", default=settings.REGION_NAME, help="name of the rows for the whole region")
     parser.add_argument(
@@ -88,6 +99,10 @@ def _period_and_routing(args: Namespace) -> tuple[Period, Routing]:
     return Period(args.start, args.end, args.step), routing
 
 
+def _reading(args: Namespace) -> dict:
+    return {"line_breaks": args.line_breaks, "recursive": args.recursive}
+
+
 def _stored_table(spark: SparkSession, args: Namespace) -> MatrixTable:
     return MatrixTable(spark, args.table, args.table_folder).open()
 
@@ -100,7 +115,8 @@ def import_network(spark: SparkSession, args: Namespace) -> None:
 def import_feed(spark: SparkSession, args: Namespace) -> None:
     """Store and check a GTFS feed. Import the network first."""
     nodes = StudyData(spark, args.data_folder).nodes
-    imports.import_transit_feed(spark, args.feed_folder, nodes, args.data_folder).groupBy("status").count().show()
+    calls = imports.import_transit_feed(spark, args.feed_folder, nodes, args.data_folder, args.line_breaks)
+    calls.groupBy("status").count().show()
 
 
 def import_inputs(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +137,7 @@ def study(spark: SparkSession, args: Namespace) -> None:
         region_name=args.region,
         range_width=args.range_width,
         table_name=args.table,
+        ranges_per_wave=args.ranges_per_wave,
     )
 
 
@@ -130,18 +147,18 @@ def matrix(spark: SparkSession, args: Namespace) -> None:
     run = MatrixRun(
         data.origins, data.destinations, data.network, args.output_folder, *_period_and_routing(args), args.range_width
     )
-    run.compute(only=in_range(*args.ranges_from, "range_start") if args.ranges_from else None)
+    run.compute(in_range(*args.ranges_from, "range_start") if args.ranges_from else None, args.ranges_per_wave)
     print(run.matrix_folder)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Stage 2: rebuild the matrix table from a folder of CSV files."""
-    stages.load_matrix(spark, args.csv_folder, args.table, args.table_folder)
+    stages.load_matrix(spark, args.csv_folder, args.table, args.table_folder, **_reading(args))
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add a folder of CSV files to the matrix table."""
-    stages.append_matrix(spark, args.csv_folder, args.table, args.table_folder)
+    stages.append_matrix(spark, args.csv_folder, args.table, args.table_folder, **_reading(args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -194,12 +211,21 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current while solver lines land in an inbox folder."""
     job = STREAM_JOBS[args.keep](StudyData(spark, args.data_folder), args.output_folder)
-    job.start(Inbox(spark, args.inbox_folder, args.format, interval=args.interval)).awaitTermination()
+    options = {"interval": args.interval, "line_breaks": args.line_breaks is not False}
+    job.start(Inbox(spark, args.inbox_folder, args.format, **options)).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query and write its result to a new Parquet folder."""
-    QUERIES[args.name](spark, args.data_folder).write.parquet(args.output_folder)
+    """Run a ready-made query, and write its rows as Parquet to the new subfolder 'result'."""
+    chosen = (Period(args.start, args.end), args.threshold)
+    if args.name in REPORTS:
+        rows = _stored_table(spark, args).read() if args.table_folder else None
+        result = REPORTS[args.name](Study(StudyData(spark, args.data_folder), args.output_folder, *chosen, rows))
+    elif chosen != (settings.MORNING_PEAK, settings.THRESHOLD_MINUTES) or args.table_folder:
+        raise ValueError(f"a period, threshold or matrix table applies only to: {', '.join(REPORTS)}")
+    else:
+        result = QUERIES[args.name](spark, args.data_folder)
+    result.write.parquet(f"{args.output_folder}/result")
 
 
 def build_parser() -> ArgumentParser:
@@ -217,14 +243,14 @@ def build_parser() -> ArgumentParser:
         return command
 
     add(import_network, "csv_folder data_folder")
-    add(import_feed, "feed_folder data_folder")
+    add(import_feed, "feed_folder data_folder", _csv_options)
     add(import_inputs, "csv_folder data_folder", _column_options)
     add(study, "data_folder output_folder", _routing_options, _threshold_options, _summary_options, _table_options)
     add(matrix, "data_folder output_folder", _routing_options).add_argument(
         "--ranges-from", nargs=2, type=int, metavar=("LOW", "HIGH"), help="only ranges that start in [LOW, HIGH)"
     )
-    add(load, "csv_folder table_folder", _table_options)
-    add(append, "csv_folder table_folder", _table_options)
+    add(load, "csv_folder table_folder", _table_options, _folder_options)
+    add(append, "csv_folder table_folder", _table_options, _folder_options)
     add(compact, "table_folder", _table_options)
     add(service_area, "table_folder centres_path output_folder", _table_options, _threshold_options, _scenario_options)
     add(summary, "service_area_path centres_path meshblocks_path output_folder", _summary_options)
@@ -232,13 +258,13 @@ def build_parser() -> ArgumentParser:
     add(export, "data_folder output_folder", _range_options)
     add(upsert, "delivery store_folder")
     add(refresh, "data_folder delivery store_folder", _threshold_options)
-    streaming = add(stream, "data_folder inbox_folder output_folder")
+    streaming = add(stream, "data_folder inbox_folder output_folder", _csv_options)
     streaming.add_argument("--keep", choices=STREAM_JOBS, required=True, help="the result to keep current")
     streaming.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the deliveries")
     streaming.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
-    add(query, "data_folder output_folder").add_argument(
-        "--name", choices=QUERIES, required=True, metavar="NAME", help=", ".join(QUERIES)
-    )
+    querying = add(query, "data_folder output_folder", _period_options, _threshold_options, _table_options)
+    querying.add_argument("--name", choices=QUERIES, required=True, metavar="NAME", help=", ".join(QUERIES))
+    querying.add_argument("--table-folder", help="report on this matrix table instead of the delivered lines")
     return parser
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rideshed.analysis import districts
 from rideshed.analysis.access import Access
+from rideshed.plans.reports import Study, write_scorecard
 from rideshed.queries.definitions import CELLS, HOMES, MEMBERS, define
 from rideshed.session import scratch_folder
-from rideshed.sources.csv_files import write_report
 from rideshed.sources.tables import StudyData
 
 
@@ -90,10 +89,7 @@ ROLLING_WINDOW_ACCESS_SQL = define(
 
 def district_scorecard(spark: SparkSession, data_folder: str) -> DataFrame:
     """A league table of all districts with the centre types side by side, also written as CSV in rank order."""
-    data = StudyData(spark, data_folder)
-    scorecard = districts.district_scorecard(Access.delivered(data), data.centres, data.meshblocks)
-    order = [F.asc_nulls_last("district_rank"), "district"]
-    return write_report(scorecard, scratch_folder(spark, "scorecard"), "district_scorecard", order)
+    return write_scorecard(Study(StudyData(spark, data_folder), scratch_folder(spark, "scorecard")))
 
 
 DISTRICT_SCORECARD_SQL = define(

@@ -42,7 +42,8 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 def size_tasks(spark: SparkSession) -> None:
     """Choose task sizes that suit a study's tables, leaving alone whatever the session has set itself."""
     cores = spark.sparkContext.defaultParallelism
-    shuffle_partitions = cores if _is_local(spark) else max(200, 4 * cores)
+    # Adaptive execution merges small partitions but never splits an aggregation's, so a cluster starts high.
+    shuffle_partitions = cores if _is_local(spark) else max(2000, 8 * cores)
     for name, value in {**TASK_SIZING, "spark.sql.shuffle.partitions": shuffle_partitions}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -2,12 +2,13 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 
 from rideshed.cli import main
 from rideshed.sources.schemas import STUDY_TABLES
 from tests.support.compare import csv_rows
-from tests.support.towns import six_stop_town
+from tests.support.towns import six_stop_town, write_town
 
 
 def run(*arguments) -> None:
@@ -46,6 +47,19 @@ def test_jobs_on_delivered_lines(spark, messy_folder, tmp_path, capsys):
     assert all(any(folder.rglob("part-*")) for folder in tmp_path.iterdir())
 
 
+def test_a_report_takes_another_date_and_threshold(spark, tmp_path, capsys):
+    lines = [(code, "Alpha", "S4", "2024-03-01 6:01", time, 1, 1, None) for code, time in (("M1", 35), ("M2", 45))]
+    data = write_town(tmp_path, **{**six_stop_town(), "od_lines": lines})
+    options = ("--start", "2024-03-01 6:00", "--end", "2024-03-01 6:03", "--threshold", 40)
+    run("query", data, tmp_path / "nearest", "--name", "nearest_centres", *options)
+    assert pq.read_table(tmp_path / "nearest" / "result")["meshblock_id"].to_pylist() == ["M1"]
+    run("query", data, tmp_path / "scores", "--name", "district_scorecard", *options)
+    assert csv_rows(tmp_path / "scores" / "district_scorecard")[0]["district"] == "North"
+    with pytest.raises(SystemExit):
+        run("query", data, tmp_path / "totals", "--name", "district_total", *options)
+    assert "applies only to" in capsys.readouterr().err
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("compact", tmp_path)

@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rideshed import access_summary, service_area
+from rideshed import StudyData, access_summary, service_area
 from rideshed.execution import BROADCAST_LIMIT_SETTING, checkpoint
-from rideshed.operators import lookups
+from rideshed.operators import lookups, walking
 from rideshed.operators.od_lines import with_departures
 from rideshed.operators.sequences import number_rows, with_running
 from rideshed.operators.service_area import departs_within, to_centre, within_budget
@@ -50,6 +50,18 @@ def test_task_sizing_never_overrides_the_session(spark):
     assert session.conf.get("spark.sql.files.openCostInBytes") == TASK_SIZING["spark.sql.files.openCostInBytes"]
 
 
+def test_opening_a_data_folder_leaves_the_session_alone(spark, messy_folder):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert StudyData(session, messy_folder).origins.count() and session.conf.getAll == before
+
+
+def test_nested_and_binary_columns_count_with_their_contents(spark):
+    text = "repeat('x', 1000)"
+    nested = [f"array(array({text}, NULL))", f"struct({text} AS `a.b`)", f"map(1, {text})", f"binary({text})"]
+    assert 4000 < checkpoint(spark.range(1).selectExpr(*nested).toDF(*"abcd")).size_bytes < 4400
+
+
 def test_only_a_checkpoint_measured_as_small_is_broadcast(spark, plan_of):
     # Spark estimates a generator's output by its input, and would broadcast this whatever its size.
     grown = checkpoint(spark.range(1).selectExpr("explode(sequence(1L, 5000L)) AS id"), largest="max(id)")
@@ -76,6 +88,36 @@ def test_lines_are_never_shuffled_by_their_centre_alone(messy, nothing_is_small,
     assert not re.search(r"hashpartitioning\((centre_name|travel_date)#\d+, \d", plan)
 
 
+def test_walks_to_one_name_are_spread_over_the_tasks(spark, monkeypatch):
+    def recording(*arguments):
+        dealt = spread(*arguments)
+        largest.append(max(row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()))
+        return dealt
+
+    spread, largest = walking.spread, []
+    monkeypatch.setattr(walking, "spread", recording)
+    starts = spark.range(900).selectExpr("if(id % 3 = 0, 'Town Centre', string(id)) AS source", "string(id) AS node")
+    edges = spark.range(900).selectExpr("string(id) AS from_node", "string(id + 1000) AS to_node", "5L AS walk_s")
+    nearest = walking.nearest_sources(starts, walking.index_footpaths(edges))
+    assert nearest.where("source = 'Town Centre'").count() == 600
+    assert max(largest) < 1.5 * 900 / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", ["filter_centre_list", "join_centre_types", "scan_transit_network"])
+def test_no_join_is_dealt_by_centre_or_stop_alone(spark, messy_folder, nothing_is_small, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, messy_folder))
+    assert "_salt" in plan and not re.search(r"hashpartitioning\((centre_name|stop_id)#\d+, \d", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["filter_time_window", "service_area_stats", "centre_group_access", "approx_catchment_sizes"]
+)
+def test_time_and_budget_bounds_reach_the_scan_of_raw_lines(spark, messy_folder, plan_of, name):
+    [pushed] = re.findall(r"PushedFilters: .*total_minutes.*", plan_of(QUERIES[name](spark, messy_folder)))
+    assert "GreaterThanOrEqual(time_of_day,2019-11-04 )" in pushed and "LessThanOrEqual(time_of_day,2019-11-" in pushed
+    assert name == "filter_time_window" or "LessThanOrEqual(total_minutes,30.0)" in pushed
+
+
 def test_rows_are_numbered_in_order_across_partitions(spark):
     rows = spark.range(0, 1000, numPartitions=13).where("id NOT BETWEEN 200 AND 499")
     assert_rows(number_rows(rows, "n", first=5), zip([*range(200), *range(500, 1000)], range(5, 705)))
