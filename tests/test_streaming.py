@@ -75,9 +75,10 @@ def test_a_lot_reads_only_the_stored_lines_of_its_own_batches(spark, messy, tmp_
     lines = messy.od_lines.withColumn("batch_id", F.col("batch_id") * 100)
     loader = LineLoader(spark, str(tmp_path))
     loader.apply_lot(lines, 0)
-    loader.stored_batches(lines.where("batch_id = 300")).explain("formatted")
+    loader.stored_batches(lines.where("batch_id IN (300, 400)")).explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*batch_range#\d+L = 4", plan) and "LessThanOrEqual(batch_id,300)" in plan
+    assert re.search(r"PartitionFilters: .*batch_range#\d+L IN \((4,6|6,4)\)", plan), plan
+    assert "GreaterThanOrEqual(batch_id,300)" in plan and "LessThanOrEqual(batch_id,400)" in plan, plan
 
 
 def test_deliveries_may_be_csv(spark, messy, tmp_path):
