@@ -34,7 +34,9 @@ LEET_SYMBOLS = {"$": "s", "+": "t", "@": "a"}
 LEET_PUNCTUATION = {"!": "il", "(": "c", "*": "aeiou", "|": "il"}
 LEET = LEET_DIGITS | LEET_SYMBOLS | LEET_PUNCTUATION
 FILLERS = "-._~"
-SUBSTITUTION_COST, REPETITION_COST, FILLER_COST, BREAK_COST, SIGN_AS_BREAK_COST = 1.0, 1.0, 1.0, 2.0, 6.0
+SUBSTITUTION_COST, FILLER_COST, BREAK_COST, SIGN_AS_BREAK_COST = 1.0, 1.0, 2.0, 8.0
+# A character written twice is usually meant twice; a longer run hardly ever is meant in full.
+DOUBLING_COST, REPETITION_COST = 6.0, 1.0
 
 IS_SIGN, IS_NO_PUNCTUATION, IS_FILLER = (
     np.array([chr(code) in characters for code in range(128)])
@@ -97,14 +99,15 @@ def disguised_tokens(text: str) -> list[tuple[int, int]]:
 
 def readings(character: str, length: int) -> list[tuple[str, float]]:
     """What a run of one character may have been, and at what cost. A space ends a word."""
+    repetition = DOUBLING_COST if length == 2 else REPETITION_COST
     if character.isalpha():
-        return [(character * n, REPETITION_COST * (n < length)) for n in range(1, min(length, 3) + 1)]
+        return [(character * n, repetition * (n < length)) for n in range(1, min(length, 3) + 1)]
     letters = LEET.get(character, "")
     options = [("", FILLER_COST + SIGN_AS_BREAK_COST * bool(letters))]
     is_punctuation = length > 2 or not letters or character in LEET_PUNCTUATION
     options.append((" ", BREAK_COST if is_punctuation else SIGN_AS_BREAK_COST))
     for n in range(1, min(length, 2) + 1):
-        options += [(letter * n, n * SUBSTITUTION_COST + REPETITION_COST * (n < length)) for letter in letters]
+        options += [(letter * n, n * SUBSTITUTION_COST + repetition * (n < length)) for letter in letters]
     return options
 
 

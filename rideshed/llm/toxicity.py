@@ -23,7 +23,9 @@ from rideshed.llm.deobfuscation import Decoder, count_ngrams
 STEM_LENGTHS = (4, 5, 6, 7)
 PARAGRAPH_WORDS = 100
 L1_PENALTY, L2_PENALTY = 1.0, 2.0
-# A cue that only toxic texts have is trusted as if this many clean ones had it too.
+# In training, missing a toxic text weighs as much as this many false alarms.
+MISS_COST = 3
+# For a cue to suffice alone, each clean example with it, and one imagined, weighs as much as this many toxic ones.
 DOUBTS = 10
 STEPS, FIRST_STEP = 600, 0.3
 SCORES = "score double, cues array<string>"
@@ -45,7 +47,7 @@ def _logistic(log_odds: float | np.ndarray) -> np.ndarray:
 
 
 class Cue(NamedTuple):
-    """The log odds that a cue adds, and the score that it ensures alone if no clean example has it."""
+    """The log odds that a cue adds, and the score that it ensures alone."""
 
     weight: float
     floor: float
@@ -102,7 +104,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic, and the ``cues`` found in it.
+    """Add a ``score`` from 0 to 1 for how likely the whole ``text`` is to be toxic, and the ``cues`` found in it.
 
     A null or empty text scores like any short text without cues. Each row is scored alone, with no shuffle, and
     input columns with the new names are replaced.
@@ -135,7 +137,7 @@ def _learn(examples: Checkpoint, max_cues: int) -> tuple[dict[str, Cue], float,
         freedom=np.log((n_toxic / rate + 2) / (n_clean / (1 - rate) + 2)) ** 2 + 1e-6,
         intercept=np.log(rate / (1 - rate)),
     ).tolist()
-    floors = np.where(n_clean == 0, n_toxic / (n_toxic + DOUBTS), 0).tolist()
+    floors = (n_toxic / (n_toxic + DOUBTS * (n_clean + 1))).tolist()
     learned = zip(cues["cue"].to_pylist(), map(Cue, weights, floors))
     return {name: cue for name, cue in learned if cue.weight > 0.01}, *weights[-2:]
 
@@ -152,6 +154,7 @@ def _fit_logistic(
     of_cues, mean_square = weights[:-2], np.zeros(len(weights))
     for step_size in np.linspace(FIRST_STEP, 0, STEPS):
         errors = _logistic(np.bincount(row, of_cues[cue], len(toxic)) + weights[-2] + weights[-1] * length) - toxic
+        errors *= np.where(toxic, MISS_COST, 1)
         pull = np.bincount(cue, errors[row], len(freedom)) + L1_PENALTY / freedom + L2_PENALTY * of_cues / freedom**2
         gradient = np.concatenate([np.where(of_cues > 0, pull, np.minimum(pull, 0)), [errors.sum(), errors @ length]])
         mean_square = 0.9 * mean_square + 0.1 * gradient**2
