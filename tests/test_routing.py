@@ -7,6 +7,7 @@ import pytest
 
 from rideshed import Period, Routing, StudyData, travel_mode, travel_time_matrix
 from rideshed.analysis.travel_times import travel_mode_times
+from rideshed.execution import BROADCAST_LIMIT_SETTING
 from rideshed.operators import journeys, walking
 from rideshed.queries import routing
 from rideshed.queries.catalog import QUERIES
@@ -43,6 +44,21 @@ def test_matrix_is_the_same_when_nothing_fits_a_broadcast(messy, exhaustive, not
     assert_rows(matrix, expected_routing.travel_time_matrix(exhaustive))
 
 
+@pytest.fixture(scope="module")
+def routed_through_shuffles(request, spark, messy_folder):
+    session = spark.newSession()
+    for setting in (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(setting, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return run_selected_cases(request, lambda name: rows_of(QUERIES[name](session, messy_folder)))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", EXACT)
+def test_query_is_the_same_when_nothing_fits_a_broadcast(routed_through_shuffles, exhaustive, name):
+    assert_rows(routed_through_shuffles[name].result(), getattr(expected_routing, name)(exhaustive))
+
+
 def test_matrix_follows_period_cutoff_and_mode(messy, exhaustive):
     period = Period("2019-11-04 06:50:20", "2019-11-04 8:00", step_s=450)
     settings = Routing(cutoff_minutes=41.5, mode=travel_mode("slow_transit"))
