@@ -52,7 +52,7 @@ def assign_shards(
     ``key`` is a deterministic integer column, by default ``content_key()``; null sorts first. Each
     boundary misses its ideal place by at most ``tolerance`` of a shard's bytes or, if the rows of a
     single key lie across that place, by half of their bytes. A shard is sorted in ranges of about
-    ``task_bytes``, so no task holds a whole one.
+    ``task_bytes``, each by a task of its own, so no task holds a whole one.
 
     Every row gets a slot, even if it is repeated or has no id. A null text has no bytes. Rows with one
     key share a shard, in order of id and text. With few rows or a very long text some shards stay empty,
@@ -77,7 +77,7 @@ def assign_shards(
     last_keys = [splitter.key for splitter in splitters]
     ranged = docs.select(key, size, row).withColumn("range", count_below(last_keys, F.col("key"), "long"))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id", "row.text"))
-    return ranged.select(
+    return ranged.repartitionById(n_ranges, "range").select(
         "row.*",
         "size",
         F.expr(f"int(range div {per_shard}) AS shard"),
