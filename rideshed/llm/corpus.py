@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from rideshed.execution import Checkpoint, checkpoint
 from rideshed.operators.lookups import join_lookup
 
+# Results are far larger as Python objects than in Arrow, so only this many are held at once.
+ROWS_PER_SLICE = 128
+
 TextReader = Callable[[Iterator[str]], Iterable[tuple]]
 
 
@@ -24,14 +27,15 @@ def strings(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
 def fields_of(text: str, schema: str, read: TextReader) -> dict[str, Column]:
     """The columns of ``schema``, computed together from the column ``text``.
 
-    ``read`` gets the texts of one batch, with null as empty, and gives one tuple for each.
+    ``read`` gets some of the texts, with null as empty, and gives one tuple for each.
     """
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
     @F.arrow_udf(fields)
     def read_batch(texts: pa.Array) -> pa.Array:
-        return pa.array(list(read(strings(texts))), arrow_type)
+        slices = (texts[start : start + ROWS_PER_SLICE] for start in range(0, max(len(texts), 1), ROWS_PER_SLICE))
+        return pa.concat_arrays([pa.array(list(read(strings(part))), arrow_type) for part in slices])
 
     result = read_batch(F.col(text).cast("string"))
     return {name: result[name] for name in fields.names}
