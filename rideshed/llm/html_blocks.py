@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from functools import partial
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 # Element names of the HTML standard, by their part in a page.
@@ -14,7 +16,7 @@ BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav object select svg template".split())
 UNSHOWN_TAGS = "iframe|noscript|script|style|textarea|title"
@@ -27,6 +29,14 @@ FURNITURE_WORDS = frozenset(
 )
 # Classes such as has-sidebar and tag-social describe their element without saying what it is.
 DESCRIPTIVE_CLASSES = ("has-", "with-", "no-", "tag-", "category-")
+# Headings that open a section of reader comments or of links to other pages.
+FURNITURE_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments?|replies|leave a (comment|reply)|related (articles|posts|stories)"
+    r"|kommentare|commentaires|comentarios)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+# A title with less text than this beside it is taken for the name of the site.
+LEAST_WRAPPED_CHARS = 200
 
 # Whatever is left open runs to the end of the page, so no attempt to match is ever repeated.
 MARKUP = re.compile(
@@ -36,23 +46,28 @@ MARKUP = re.compile(
       | [!?][^>]*>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+part_camel_case = partial(re.compile("(?<=[a-z])(?=[A-Z])").sub, "-")
 SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
-HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none")
+HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
 # Such a number is no character, and Python refuses to convert the longest ones.
 drop_huge_references = partial(re.compile(r"&#\d{20,};?").sub, "�")
 
 
 class Element(NamedTuple):
-    """An open element, with the properties that it hands down. ``parent`` is the container of its block."""
+    """An open element, with the properties that it hands down.
+
+    ``parent`` is the number of its block's container, and ``mark`` that of the nearest block named like furniture.
+    """
 
     tag: str = ""
     number: int = 0
     parent: int = 0
+    mark: int = 0
     furniture: bool = False
     form: bool = False
     article: bool = False
-    heading: bool = False
+    heading: int = 0
     link: bool = False
 
 
@@ -64,7 +79,7 @@ class Block(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks that hold text, in page order, less whatever the markup declares to be furniture."""
-    blocks, pieces = [], []
+    blocks, pieces, outer_marks = [], [], {}
     stack, n_open, position = [Element()], Counter(), 0
 
     def add_text(raw: str) -> None:
@@ -73,11 +88,17 @@ def page_blocks(html: str) -> list[Block]:
 
     def end_block() -> None:
         text = " ".join("".join(piece for piece, _ in pieces).split())
-        if text:
+        if text and blocks and _opens_furniture(text, pieces[0][1], blocks[-1]):
+            drop_rest_of(pieces[0][1].parent)
+        elif text:
             linked = sum(len(" ".join(piece.split())) for piece, element in pieces if element.link)
             blocks.append(Block(text, linked / len(text), pieces[0][1]))
         pieces.clear()
 
+    def drop_rest_of(container: int) -> None:
+        depth = bisect_left(stack, container, key=attrgetter("number"))
+        stack[depth:] = [element._replace(furniture=True) for element in stack[depth:]]
+
     def close(tag: str) -> None:
         while n_open[tag]:
             closed = stack.pop().tag
@@ -98,28 +119,62 @@ def page_blocks(html: str) -> list[Block]:
         elif tag and tag not in VOID_TAGS and (tag in BLOCK_TAGS or not SELF_CLOSING.search(markup["attributes"])):
             if tag == "a" or tag == stack[-1].tag and tag in ("li", "td", "dd", "dt"):
                 close(tag)
-            stack.append(_opened(stack[-1], tag, markup["attributes"].lower(), number))
+            stack.append(_opened(stack[-1], tag, markup["attributes"], number))
             n_open[tag] += 1
+            if stack[-1].mark == number:
+                outer_marks[number] = stack[-2].mark
     add_text(html[position:])
     end_block()
-    return blocks
+    wrappers = _wrappers(blocks, outer_marks)
+    return [block for block in blocks if not block.element.mark or block.element.mark in wrappers]
+
+
+def _opens_furniture(text: str, element: Element, previous: Block) -> bool:
+    """Whether a block is a heading such as "3 comments", and the first thing in its container."""
+    return element.heading > 1 and previous.element.number < element.parent and bool(FURNITURE_HEADING.fullmatch(text))
+
+
+def _wrappers(blocks: list[Block], outer_marks: dict[int, int]) -> set[int]:
+    """The elements that are named like furniture, as in "layout sidebar-left", but hold the title and the prose."""
+    if any(block.element.article and not block.element.mark for block in blocks):
+        return set()
+    prose = Counter()
+    for block in blocks:
+        prose[block.element.mark] += len(block.text) * (1 - block.link_density)
+    titles = (block.element for block in blocks if block.element.heading == 1)
+    titled = [title.mark for title in titles if title.article or prose[title.mark] >= LEAST_WRAPPED_CHARS]
+    wrappers, mark = set(), max([0, *titled], key=prose.__getitem__)
+    while mark:
+        wrappers.add(mark)
+        mark = outer_marks[mark]
+    return wrappers
+
+
+def _telling_words(name: str) -> list[str]:
+    """The words by which a class or id says what its element is. sideBar is one word as well as two."""
+    parted = part_camel_case(name).lower()
+    return [] if parted.startswith(DESCRIPTIVE_CLASSES) else re.findall("[a-z]+", f"{parted} {name.lower()}")
 
 
 def _opened(outer: Element, tag: str, attributes: str, number: int) -> Element:
-    names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes)).split()
-    words = {word for name in names if not name.startswith(DESCRIPTIVE_CLASSES) for word in re.split("[^a-z]+", name)}
-    whole_page = tag in ("html", "body", "main") or "main" in names
-    article = tag in ("article", "main") or "articlebody" in names or 'role="main"' in attributes
-    page_header = (tag == "header" or "header" in words) and not outer.article
-    furniture = tag in FURNITURE_TAGS or page_header or words & FURNITURE_WORDS or HIDDEN.search(attributes)
+    written = " ".join(value.strip("\"'") for value in NAMES.findall(attributes))
+    names = written.lower().split()
+    words = {word for name in written.split() for word in _telling_words(name)}
+    is_block, whole_page = tag in BLOCK_TAGS, tag in ("html", "body", "main") or "main" in names
+    article = tag in ("article", "main") or "articlebody" in names or 'role="main"' in attributes.lower()
+    declared = tag in FURNITURE_TAGS or (tag == "header" and not outer.article) or HIDDEN.search(attributes)
+    named = not whole_page and bool(words & FURNITURE_WORDS or ("header" in words and not outer.article))
+    if tag == "main":
+        outer = outer._replace(furniture=False, mark=0)
     return Element(
         tag,
-        number if tag in BLOCK_TAGS else outer.number,
-        outer.number if tag in BLOCK_TAGS else outer.parent,
-        furniture=(outer.furniture and tag != "main") or (bool(furniture) and not whole_page),
+        number if is_block else outer.number,
+        outer.number if is_block else outer.parent,
+        mark=number if named and is_block else outer.mark,
+        furniture=outer.furniture or (bool(declared) and not whole_page) or (named and not is_block),
         # Some sites wrap the whole page in a form, so an article inside one still counts.
         form=(outer.form or tag == "form") and not article,
         article=outer.article or article,
-        heading=outer.heading or tag in HEADINGS,
-        link=outer.link or (tag == "a" and "href" in attributes),
+        heading=HEADING_LEVELS.get(tag, outer.heading),
+        link=outer.link or (tag == "a" and "href" in attributes.lower()),
     )

@@ -40,6 +40,32 @@ def test_an_article_loses_its_adverts_and_link_lists_and_nothing_else():
     assert main_text(page) == f"{KEYWORDS}Hi {STORY} 1 2 3"
 
 
+@pytest.mark.parametrize("container", ["article", "article class='post comments-open'", "div"])
+def test_wrappers_that_are_named_like_furniture_keep_their_article(container):
+    article = f"<{container}><h1>Late</h1><p>{STORY}<div class=share>Tell a friend</div></{container.split()[0]}>"
+    page = f"<div class=menu-closed><div class='layout sidebar-left'>{FURNITURE}{article}{FURNITURE}</div></div>"
+    assert main_text(page) == f"Late {STORY}"
+
+
+def test_a_masthead_and_long_comments_are_no_wrappers():
+    furniture = f"<div class=masthead><h1>Site</h1><p>All the news</div><div id=comments><p>{STORY}<p>{STORY}</div>"
+    assert main_text(furniture) == ""
+    assert main_text(f"<article>Brief</article><div id=comments><article><h1>Me</h1>{STORY}</article></div>") == "Brief"
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ["<div class=commentList>", "<div ID=SideBar>", "<div><h3>3 Comments</h3>", "<div><h2>Leave a reply</h2>"],
+)
+def test_reader_comments_inside_the_article_go(opening):
+    page = f"<article class=hasSidebar><p>{STORY}{opening}<div><p>First! {STORY}</div></div><p>The end.</article>"
+    assert main_text(page) == f"{STORY} The end."
+
+
+def test_an_article_may_have_a_heading_about_comments():
+    assert main_text(f"<article><p>{STORY}<h2>Comments</h2><p>{STORY}</article>") == f"{STORY} Comments {STORY}"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
