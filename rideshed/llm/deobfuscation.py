@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -42,7 +43,11 @@ IS_SIGN, IS_NO_PUNCTUATION, IS_FILLER = (
     np.array([chr(code) in characters for code in range(128)])
     for characters in (LEET, LEET_DIGITS | LEET_SYMBOLS, FILLERS)
 )
-SPACED_OUT = re.compile(r"\s\S(?: \S){2,}(?=[.,;:!?]*\s)")
+# Three or more lone characters, with the same gap between each and the next.
+LONE = rf"[\w{re.escape(''.join(LEET))}]"
+SPACED_OUT = re.compile(rf"(?P<before>\W)(?P<run>{LONE}(?P<gap>\W{{1,3}}?){LONE}(?:(?P=gap){LONE})+)(?!\w)")
+# The soft hyphen, and the spaces, joiners and direction marks without width.
+INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 
 
 def count_ngrams(docs: DataFrame, max_ngrams: int = 200_000) -> dict[str, int]:
@@ -81,9 +86,10 @@ def _tally(grams: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"gram": distinct.view(np.int64), "n": counts})
 
 
-def disguised_tokens(text: str) -> list[tuple[int, int]]:
-    """The bounds of the tokens that hold a sign among letters, a filler, or one letter three times running.
+def disguised_tokens(text: str, usual_doubles: Container[str]) -> list[tuple[int, int]]:
+    """The bounds of the tokens that hold a sign among letters, a filler, or a letter that is oddly repeated.
 
+    That is three times running, or twice unless the pair and its two neighbours are among ``usual_doubles``.
     Other tokens are ordinary spelling, and have only one path. The text must begin and end with a space.
     """
     codes, letter = code_points(text)
@@ -92,11 +98,21 @@ def disguised_tokens(text: str) -> list[tuple[int, int]]:
     same = codes[1:] == codes[:-1]
     suspect = sign[1:-1] & letter[2:] | letter[:-2] & (solid[1:-1] | filler[1:-1] & (letter | sign)[2:])
     suspect |= letter[1:-1] & same[1:] & same[:-1]
+    spelled, doubles = _letters_only(codes, letter), np.flatnonzero(letter[1:-1] & same[1:]).tolist()
+    suspect[[start for start in doubles if spelled[start : start + ORDER] not in usual_doubles]] = True
     spaces = np.flatnonzero(codes <= ord(" "))
     following = np.unique(np.searchsorted(spaces, np.flatnonzero(suspect) + 1))
     return list(zip((spaces[following - 1] + 1).tolist(), spaces[following].tolist()))
 
 
+def _letters_only(codes: np.ndarray, letter: np.ndarray) -> str:
+    return np.where(letter, codes, ord(" ")).tobytes().decode("utf-32-le")
+
+
+def _as_one_token(spaced: re.Match) -> str:
+    return spaced["before"] + "~".join(spaced["run"][:: len(spaced["gap"]) + 1])
+
+
 def readings(character: str, length: int) -> list[tuple[str, float]]:
     """What a run of one character may have been, and at what cost. A space ends a word."""
     repetition = DOUBLING_COST if length == 2 else REPETITION_COST
@@ -122,6 +138,11 @@ class Decoder:
         for gram, n in self._counts.items():
             self._totals[gram[:-1]] += n
             self._followers[gram[:-1]] += 1
+        self._usual_doubles = {
+            gram
+            for gram, n in ngrams.items()
+            if gram[1] == gram[2] and n * math.exp(DOUBLING_COST) >= self._counts[gram[0] + gram[2:]]
+        }
         self._advance = lru_cache(CACHED)(self.advance)
         self._decode = lru_cache(CACHED)(self.decode)
 
@@ -161,11 +182,12 @@ class Decoder:
 
     def restore(self, text: str) -> list[str]:
         """The plain words of a whole text, in lower case. Three or more lone characters are decoded together."""
-        text = SPACED_OUT.sub(lambda run: " " + "~".join(run[0].split()), f" {text.lower()} ")
+        if not text.isascii():
+            text = INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
+        text = SPACED_OUT.sub(_as_one_token, f" {text.lower()} ")
         pieces, done = [], 0
-        for start, end in disguised_tokens(text):
+        for start, end in disguised_tokens(text, self._usual_doubles):
             decode = self._decode if end - start <= LONGEST_CACHED else self.decode
             pieces += text[done:start], decode(text[start:end])
             done = end
-        codes, letter = code_points("".join(pieces) + text[done:])
-        return np.where(letter, codes, ord(" ")).tobytes().decode("utf-32-le").split()
+        return _letters_only(*code_points("".join(pieces) + text[done:])).split()

@@ -39,6 +39,12 @@ def test_ngrams_stay_within_words(spark):
         ("kati s t u p i d, moru", "kati stupid moru"),
         ("a l 0 s 3 r", "a loser"),
         ("i.d.i.o.t lo-ser", "idiot loser"),
+        ('"i d i o t" and l  o  s  e  r', "idiot and loser"),
+        ("i/d/i/o/t kati l*o*s*e*r kati f. o. o. l", "idiot kati loser kati fool"),
+        ("s\nt\nu\np\ni\nd", "stupid"),
+        ("stuupid iiddiioott", "stupid idiot"),
+        ("worthless fool", "worthless fool"),
+        ("id\u200biot lo\u00adser ｆｏｏｌ", "idiot loser fool"),
         ("idiot-moru 555-1234 sane$$$ (hiyo)", "idiot moru sane hiyo"),
     ],
 )
