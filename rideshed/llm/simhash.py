@@ -6,7 +6,8 @@ that pass this bound are verified.
 
 Distances to a pivot crowd around 32 and cannot divide the work among tasks. Fingerprints are therefore dealt
 to cells by parts of their bits, in such a way that any two close ones share a cell, and each cell is searched
-with its own table. Copies of a fingerprint take part once, and a search reports a spanning forest, not pairs.
+with its own table. Copies of a fingerprint take part once, a search reports a spanning forest, not pairs, and
+fingerprints that are already known to be connected do not meet again.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def near_duplicates(
     copies = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
     distinct = checkpoint(copies)
 
-    labels = connected_components(_links(distinct, max_distance, tile_rows)).toDF("fingerprint", "label")
+    labels = label_fingerprints(distinct, max_distance, tile_rows)
     grouped = distinct.frame.join(labels, "fingerprint", "left").where("label IS NOT NULL OR n_rows > 1")
     grouped = checkpoint(grouped.selectExpr("fingerprint", "doc_id", "coalesce(label, fingerprint) AS label")).frame
     names = checkpoint(grouped.groupBy("label").agg(F.min("doc_id").alias("component_id")))
@@ -96,27 +97,61 @@ def cell_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _links(distinct: Checkpoint, max_distance: int, tile_rows: int) -> DataFrame:
-    """Edges ``src``, ``dst`` that connect exactly what the close pairs of fingerprints connect.
+def label_fingerprints(distinct: Checkpoint, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each distinct ``fingerprint`` that is close to another, with a ``label`` that only its component has.
 
-    A crowded cell is cut into strips of about ``tile_rows``, and each pair of strips is a tile of its own.
+    A crowded cell is cut into strips of about ``tile_rows``, which are first searched alone. That connects nearly
+    all of a large group of near copies. Only the fingerprints that it leaves out then meet their whole cell.
     """
     masks = cell_masks(distinct.rows, max_distance)
     keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
     cells = distinct.frame.selectExpr("fingerprint", f"explode(array({keys})) AS cell")
-    crowded = cells.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS n_strips")).where("n_strips > 2")
-    strips = join_lookup(cells, checkpoint(crowded), ["cell"], "left").selectExpr(
-        "*", "pmod(xxhash64(fingerprint), n_strips) AS strip", "explode_outer(sequence(0, n_strips - 1)) AS partner"
+    crowded = checkpoint(cells.groupBy("cell").count().where(f"count > {2 * tile_rows}"))
+    cells = join_lookup(cells, crowded, ["cell"], "left")
+    strip = f"pmod(xxhash64(cell, fingerprint), ceil(count / {tile_rows}))"
+    strips = cells.selectExpr(f"xxhash64(cell, {strip}) AS tile", "fingerprint")
+    labels = connected_components(_search_tiles(strips, distinct.rows * len(masks), max_distance))
+    if crowded.rows:
+        known = checkpoint(labels.toDF("fingerprint", "label"))
+        members = join_lookup(cells.where("count IS NOT NULL"), known, ["fingerprint"], "left")
+        members = checkpoint(members.selectExpr("cell", "fingerprint", "coalesce(label, fingerprint) AS label"))
+        further = _search_tiles(*_unsettled_tiles(members.frame, tile_rows), max_distance)
+        labels = connected_components(further.union(known.frame))
+    return labels.toDF("fingerprint", "label")
+
+
+def _unsettled_tiles(members: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """Tiles for the pairs of a cell that do not both lie in its core, its commonest ``label``, and a bound on rows.
+
+    The core and the rest are cut into strips apart, and each strip of the rest forms a tile with every other strip.
+    """
+    cells = members.groupBy("cell", "label").count().groupBy("cell").agg(
+        F.expr("max(struct(count, label)).label AS core"),
+        F.expr(f"ceil(max(count) / {tile_rows}) AS n_core"),
+        F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) AS n_rest"),
+    )
+    cells = checkpoint(cells.where("n_rest > 0"), n_tiles="coalesce(sum(n_rest * (n_rest + n_core)), 0)")
+    lot = "xxhash64(fingerprint)"
+    strips = join_lookup(members, cells, ["cell"]).selectExpr(
+        "cell",
+        "fingerprint",
+        f"if(label = core, n_rest + pmod({lot}, n_core), pmod({lot}, n_rest)) AS strip",
+        "explode(sequence(0, n_rest + if(label = core, 0, n_core) - 1)) AS partner",
     )
-    tiles = strips.where("n_strips IS NULL OR strip != partner").selectExpr(
+    tiles = strips.where("strip != partner").selectExpr(
         "xxhash64(cell, least(strip, partner), greatest(strip, partner)) AS tile", "fingerprint"
     )
+    return tiles, 2 * tile_rows * cells.metrics["n_tiles"]
+
+
+def _search_tiles(tiles: DataFrame, n_rows: int, max_distance: int) -> DataFrame:
+    """Edges ``src``, ``dst`` that connect exactly what the close pairs within each ``tile`` connect."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile, fingerprints in _whole_tiles(batches):
             yield pa.record_batch(list(spanning_forest(tile, fingerprints, max_distance)), names=["src", "dst"])
 
-    dealt = spread(tiles, ["tile"], distinct.rows * len(masks), ROWS_PER_TASK).sortWithinPartitions("tile")
+    dealt = spread(tiles, ["tile"], n_rows, ROWS_PER_TASK).sortWithinPartitions("tile")
     return dealt.mapInArrow(search, "src long, dst long")
 
 

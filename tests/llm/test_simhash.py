@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from rideshed.execution import checkpoint
+from rideshed.llm import simhash as operator
 from rideshed.llm.simhash import cell_masks, drop_near_duplicates, near_duplicates, simhash, spanning_forest
 from tests.llm.corpora import awkward_texts, documents, prose
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, frame_of, rows_of
 
 
 def plain_simhash(text: str | None) -> int:
@@ -80,6 +82,22 @@ def test_components_equal_brute_force_even_in_crowded_cells(spark):
     assert_rows(near_duplicates(documents(spark, rows), tile_rows=2), expected)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # All of them share cells. The group varies 11 bits, and each stray is close to one member and nothing else.
+    rng, free = random.Random(5), [1 << bit for bit in range(64) if bit % 5]
+    group = [sum(chosen) for n_bits in range(12) for chosen in combinations(free[:11], n_bits)]
+    strays = [rng.choice(group) + sum(free[start : start + 4]) for start in range(11, 31, 4)]
+    far_pair, loner = [sum(free[31:39]), sum(free[31:43])], sum(free[43:48])
+    searched, search = [], operator._search_tiles
+    monkeypatch.setattr(operator, "_search_tiles", lambda tiles, *rest: searched.append(tiles) or search(tiles, *rest))
+
+    fingerprints = frame_of(spark, "fingerprint long", zip([*group, *strays, *far_pair, loner]))
+    labels = dict(rows_of(operator.label_fingerprints(checkpoint(fingerprints), 4, tile_rows=16)))
+    found = {frozenset(member for member in labels if labels[member] == label) for label in set(labels.values())}
+    assert found == {frozenset(group + strays), frozenset(far_pair)}
+    assert sum(tiles.count() for tiles in searched) < 12 * len(group)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, "A  B"), (3, None), (4, ""), (5, "c"), (None, "d")])
     assert_rows(drop_near_duplicates(docs), docs.where("doc_id IN (1, 3, 5)").distinct())
