@@ -1,6 +1,7 @@
 """Shards of near-equal size, by histogram sort (Kalé and Krishnan, ICPP 1993).
 
-Only keys and sizes are read while the boundaries are sought. The rows themselves move once.
+Only keys and sizes are read while the boundaries are sought. The rows themselves move once, except those of a
+key so heavy that a boundary must pass through it, which are numbered first.
 """
 
 from __future__ import annotations
@@ -14,19 +15,25 @@ from pyspark.sql import functions as F
 
 from rideshed.execution import checkpoint
 from rideshed.functions.search import count_below, literal_array
+from rideshed.operators.sequences import number_rows
 
 RECORD_OVERHEAD_BYTES = 8
 PROBES_PER_SPLITTER = 32
 TIE_BITS = 24
+TURN_BITS = 40
 # Bounds the histogram that is collected. Beyond it, sorting tasks grow instead of multiplying.
 MOST_RANGES = 16_384
 
 
 class Splitter(NamedTuple):
-    """The last key of a range, and the number of rows up to and including it."""
+    """The last key of a range, and the number of rows up to and including it.
+
+    ``blocked_by`` is the key, if any, whose several rows keep the splitter too far from its goal.
+    """
 
     key: int
     rows: int
+    blocked_by: int | None
 
 
 def record_size() -> Column:
@@ -50,19 +57,21 @@ def assign_shards(
     """Add ``size``, ``shard`` and ``slot``, which counts from 0 in the order of ``key`` within a shard.
 
     ``key`` is a deterministic integer column, by default ``content_key()``; null sorts first. Each
-    boundary misses its ideal place by at most ``tolerance`` of a shard's bytes or, if the rows of a
-    single key lie across that place, by half of their bytes. A shard is sorted in ranges of about
-    ``task_bytes``, each by a task of its own, so no task holds a whole one.
+    boundary misses its ideal place by at most ``tolerance`` of a shard's bytes, or by less than the one
+    row that lies across that place. A shard is sorted in ranges of about ``task_bytes``, each by a task
+    of its own, so no task holds a whole one.
 
     Every row gets a slot, even if it is repeated or has no id. A null text has no bytes. Rows with one
-    key share a shard, in order of id and text. With few rows or a very long text some shards stay empty,
-    and an empty table gives no rows. Input columns named like the new ones are replaced.
+    key follow one another in order of id and text, over as many shards as they fill. With few rows or a
+    very long text some shards stay empty, and an empty table gives no rows. Input columns named like the
+    new ones are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     key = F.coalesce((content_key() if key is None else key).cast("long"), F.lit(-(2**63))).alias("key")
-    size = record_size().alias("size")
-    sizes = checkpoint(docs.select(key, size), total="coalesce(sum(size), 0)")
+    row = F.struct("*").dropFields("size", "shard", "slot").alias("row")
+    keyed = docs.select(key, record_size().alias("size"), row).withColumn("given_key", F.col("key"))
+    sizes = checkpoint(keyed.select("key", "size"), total="coalesce(sum(size), 0)")
     total = sizes.metrics["total"]
 
     per_shard = max(1, min(-(-total // (n_shards * task_bytes)), MOST_RANGES // n_shards))
@@ -70,13 +79,15 @@ def assign_shards(
     strict, loose = tolerance * total / n_shards, total / n_ranges / 4
     goals = [(total * cut / n_ranges, loose if cut % per_shard else strict) for cut in range(1, n_ranges)]
     splitters = find_splitters(sizes.frame, goals) if sizes.rows else []
+    if any(splitter.blocked_by is not None for splitter in splitters):
+        keyed = _part_heavy_keys(keyed, splitters)
+        splitters = find_splitters(checkpoint(keyed.select("key", "size")).frame, goals)
 
     rows_before = [0, *(splitter.rows for splitter in splitters)]
     first_slots = [rows - rows_before[index - index % per_shard] for index, rows in enumerate(rows_before)]
-    row = F.struct("*").dropFields("size", "shard", "slot").alias("row")
     last_keys = [splitter.key for splitter in splitters]
-    ranged = docs.select(key, size, row).withColumn("range", count_below(last_keys, F.col("key"), "long"))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id", "row.text"))
+    ranged = keyed.withColumn("range", count_below(last_keys, F.col("key"), "long"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("given_key", "row.doc_id", "row.text"))
     return ranged.repartitionById(n_ranges, "range").select(
         "row.*",
         "size",
@@ -85,6 +96,21 @@ def assign_shards(
     )
 
 
+def _part_heavy_keys(keyed: DataFrame, splitters: list[Splitter]) -> DataFrame:
+    """Replace ``key`` by one in the same order, under which each row of a key that blocks a splitter stands alone.
+
+    All other rows keep only their place among the splitters, which is enough to find those again.
+    """
+    heavy = {splitter.blocked_by for splitter in splitters} - {None}
+    is_heavy = F.col("key").isin(sorted(heavy))
+    # The mark lets a range sort spread identical rows. It is stored, so that a retried task cannot change it.
+    marked = checkpoint(keyed.where(is_heavy).withColumn("mark", F.monotonically_increasing_id())).frame
+    numbered = number_rows(marked.orderBy("key", "row.doc_id", "row.text", "mark").drop("mark"), "turn", first=1)
+    rows = keyed.where(~is_heavy).withColumn("turn", F.lit(0)).unionByName(numbered)
+    cell = count_below(sorted(heavy.union(splitter.key for splitter in splitters)), F.col("key"), "long")
+    return rows.withColumn("key", F.shiftleft(cell.cast("long"), TURN_BITS) + F.col("turn")).drop("turn")
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of ``assign_shards`` as Parquet, to ``shard=<n>`` under a new folder."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -109,7 +135,8 @@ def find_splitters(sizes: DataFrame, goals: list[tuple[float, float]]) -> list[S
             cell = bisect_right(bytes_through, goal, hi=len(highs) - 1)
             edges = (max(cell - 1, 0), cell)
             error, nearest = min((abs(bytes_through[edge] - goal), edge) for edge in edges)
-            splitters.append(Splitter(highs[nearest], rows_through[nearest]))
+            blocked = error > slack and lows[cell] == highs[cell] and cell_rows[cell] > 1
+            splitters.append(Splitter(highs[nearest], rows_through[nearest], highs[cell] if blocked else None))
             probes.update(highs[edge] for edge in edges)
             if error > slack and lows[cell] < highs[cell]:
                 missed[cell] = missed.get(cell, 0) + PROBES_PER_SPLITTER

@@ -4,6 +4,7 @@ import random
 from itertools import accumulate, groupby
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rideshed.llm.sharding import assign_shards, write_shards
@@ -40,6 +41,22 @@ def test_a_clustered_key_is_sorted_across_the_shards(spark):
     assert [doc_id for shard in shards for doc_id, in shard] == ids and list(map(len, shards)) == [250] * 4
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_identical_rows_that_outweigh_a_shard_are_parted(spark, doc_id):
+    rows = [(n, f"{n:04}") if n % 3 else (doc_id, "same") for n in range(1200)]
+    shards = by_shard(assign_shards(documents(spark, rows), 12, tolerance=0), "doc_id", "text")
+    assert list(map(len, shards)) == [100] * 12
+    assert_rows([row for shard in shards for row in shard], rows)
+
+
+def test_heavy_keys_keep_their_order_over_several_shards(spark):
+    key = F.expr("CASE WHEN doc_id < 300 THEN NULL WHEN doc_id BETWEEN 350 AND 799 THEN 350 ELSE doc_id END")
+    docs = documents(spark, [(n, "x") for n in reversed(range(1000))])
+    shards = by_shard(assign_shards(docs, 8, key, tolerance=0, task_bytes=600), "doc_id")
+    assert [doc_id for shard in shards for doc_id, in shard] == list(range(1000))
+    assert list(map(len, shards)) == [125] * 8
+
+
 def test_odd_rows_survive_the_files(spark, tmp_path):
     rows = [*enumerate(awkward_texts(random.Random(2))), (None, None), (5, "one"), (5, "one")]
     write_shards(assign_shards(documents(spark, rows), 24), str(tmp_path / "shards"))
