@@ -49,6 +49,11 @@ class PositionalIndex:
         postings.sortWithinPartitions(F.hash("term")).write.parquet(folder)
         return cls(docs, spark.read.schema(postings.schema).parquet(folder))
 
+    @classmethod
+    def open(cls, docs: DataFrame, folder: str) -> PositionalIndex:
+        """The index that ``build`` stored for the same ``docs``, so that a new benchmark needs no new index."""
+        return cls(identified(docs), docs.sparkSession.read.parquet(folder))
+
     def lengths(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_words``."""
         return self.postings.where(F.col("term") == END).selectExpr("doc_id", "bigint(position) AS n_words")

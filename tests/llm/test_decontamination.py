@@ -77,6 +77,13 @@ def test_proximity_search_reports_how_far_words_moved_even_without_broadcasts(sp
     assert_rows(found, [("red green", 0, 0), ("red green", 6, 1)])
 
 
+def test_a_stored_index_answers_for_a_later_benchmark(spark, tmp_path):
+    docs, folder = documents(spark, [(1, "red green blue"), (2, "green red"), (3, None)]), str(tmp_path / "index")
+    PositionalIndex.build(docs, folder)
+    report = contamination(PositionalIndex.open(docs, folder), frame_of(spark, ITEMS, [(4, "Red, green")]))
+    assert_rows(report.select("doc_id", "n_words", "n_hit"), [(1, 3, 2), (2, 2, 0), (3, 0, 0)])
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = documents(spark, [(1, "the one"), (2, "none"), (2, "none"), (3, None), (None, "none")])
     assert_rows(drop_contaminated(docs, frame_of(spark, ITEMS, BENCHMARK)), docs.where("doc_id > 1").distinct())
