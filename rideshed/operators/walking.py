@@ -14,16 +14,18 @@ from itertools import repeat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, spread, union_all
+from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, spread, tasks_for, union_all
 from rideshed.functions.numbers import is_finite
 from rideshed.settings import Routing
 
 STEPS_PER_CHECKPOINT = 5
 PASSES_WITHOUT_SHORTCUTS = 16
 OPEN_LABELS_PER_TASK = 20_000
+KNOWN_LABELS_PER_TASK = 500_000
 FEW_LABELS = 1_000_000
 NO_LIMIT = 2**60
 SLIVERS_PER_SECOND = 2**20
+N_OPEN = "count_if(state % 2 = 1)"
 
 
 def open_edges(walk_edges: DataFrame) -> DataFrame:
@@ -56,9 +58,22 @@ def footpaths_for(walk_edges: DataFrame, routing: Routing, backward: bool = Fals
 
 
 def shortest_walks(start_nodes: DataFrame, footpaths: Checkpoint, limit: int) -> DataFrame:
-    """``walk_s`` from each ``source``, a ``node_id`` of ``start_nodes``, to every ``node`` within the limit."""
-    labels = start_nodes.selectExpr("node_id AS source", "node_id AS node")
-    return _search(labels, footpaths, limit, sources_compete=False)
+    """``walk_s`` from each ``source``, a ``node_id`` of ``start_nodes``, to every ``node`` within the limit.
+
+    Each pass carries the open labels several steps and merges them with the closed ones, until none is open.
+    """
+    labels = _opened(start_nodes.selectExpr("node_id AS source", "node_id AS node"))
+    finished, networks = [], _with_growing_shortcuts(footpaths, limit)
+    while n_open := labels.metrics["n_open"]:
+        frontier, closed = labels.frame.where("state % 2 = 1"), labels.frame.where("state % 2 = 0")
+        if labels.rows > max(50 * n_open, FEW_LABELS):
+            # Most sources are done by now, and their labels need not be merged again.
+            active = checkpoint(frontier.select("source").distinct()).for_join()
+            finished.append(closed.join(active, "source", "left_anti"))
+            closed = closed.join(active, "source", "left_semi")
+        advanced = _advance(frontier, n_open, next(networks), limit)
+        labels = checkpoint(_cheapest_per_source(advanced.unionByName(closed)), n_open=N_OPEN)
+    return union_all([*finished, labels.frame]).selectExpr("source", "node", "state DIV 2 AS walk_s")
 
 
 def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LIMIT) -> DataFrame:
@@ -66,9 +81,15 @@ def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LI
 
     ``starts`` has a ``source`` and a ``node``; a source may start at many nodes. Each start is searched
     as a source of its own, so that a name which is used all over the map is spread over the tasks.
+    A pass stores only the labels that it improves.
     """
-    apart = starts.selectExpr("struct(source AS name, node) AS source", "node")
-    return _search(apart, footpaths, limit, sources_compete=True).withColumn("source", F.col("source.name"))
+    found = [_opened(starts.selectExpr("struct(source AS name, node) AS source", "node"))]
+    networks = _with_growing_shortcuts(footpaths, limit)
+    while n_open := found[-1].metrics["n_open"]:
+        offers = _advance(found[-1].frame.where("state % 2 = 1"), n_open, next(networks), limit)
+        found.append(_improvements(offers, found))
+    nearest = _cheapest_per_node(union_all(stored.frame for stored in found))
+    return nearest.selectExpr("source.name AS source", "node", "state DIV 2 AS walk_s")
 
 
 def walked_edges(walks: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
@@ -106,26 +127,26 @@ def _cheapest_per_source(labels: DataFrame) -> DataFrame:
     return labels.groupBy("source", "node").agg(F.expr("min(state) AS state"))
 
 
-def _cheapest_per_node(labels: DataFrame) -> DataFrame:
-    best = F.expr("min(struct(state DIV 2 AS cost, source, state)) AS best")
-    return labels.groupBy("node").agg(best).select("best.source", "node", "best.state")
+def _cheapest_per_node(labels: DataFrame, *tie_breaks: str) -> DataFrame:
+    best = F.min(F.struct(F.expr("state DIV 2 AS cost"), "source", *tie_breaks, "state")).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*").drop("cost")
 
 
-def _search(starts: DataFrame, footpaths: Checkpoint, limit: int, sources_compete: bool) -> DataFrame:
-    """Carry the open labels several steps, merge them with the closed ones, and repeat until none is open."""
-    merge = _cheapest_per_node if sources_compete else _cheapest_per_source
-    labels = checkpoint(starts.selectExpr("source", "node", "1L AS state").distinct(), n_open="count(*)")
-    finished, networks = [], _with_growing_shortcuts(footpaths, limit)
-    while n_open := labels.metrics["n_open"]:
-        frontier, closed = labels.frame.where("state % 2 = 1"), labels.frame.where("state % 2 = 0")
-        if not sources_compete and labels.rows > max(50 * n_open, FEW_LABELS):
-            # Most sources are done by now, and their labels need not be merged again.
-            active = checkpoint(frontier.select("source").distinct()).for_join()
-            finished.append(closed.join(active, "source", "left_anti"))
-            closed = closed.join(active, "source", "left_semi")
-        advanced = _advance(frontier, n_open, next(networks), limit)
-        labels = checkpoint(merge(advanced.unionByName(closed)), n_open="count_if(state % 2 = 1)")
-    return union_all([*finished, labels.frame]).selectExpr("source", "node", "state DIV 2 AS walk_s")
+def _opened(starts: DataFrame) -> Checkpoint:
+    return checkpoint(starts.selectExpr("source", "node", "1L AS state").distinct(), n_open="count(*)")
+
+
+def _improvements(offers: DataFrame, found: list[Checkpoint]) -> Checkpoint:
+    """The offers that are the cheapest at their node, and beat all that earlier passes found there."""
+    n_known = sum(stored.rows for stored in found)
+    known = union_all(stored.frame for stored in found)
+    known = known.coalesce(tasks_for(offers.sparkSession, n_known, KNOWN_LABELS_PER_TASK))
+    if n_known > max(10 * found[-1].rows, FEW_LABELS):
+        # Late passes reach few nodes, so only the earlier labels of those nodes are shuffled again.
+        reached = checkpoint(_cheapest_per_node(offers))
+        offers, known = reached.frame, known.join(reached.for_join(), "node", "left_semi")
+    contest = offers.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    return checkpoint(_cheapest_per_node(contest, "is_new").where("is_new").drop("is_new"), n_open=N_OPEN)
 
 
 def _advance(frontier: DataFrame, n_open: int, footpaths: Checkpoint, limit: int) -> DataFrame:

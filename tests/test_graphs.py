@@ -66,6 +66,20 @@ def test_a_trail_of_thousands_of_edges_is_walked_to_its_end(spark, monkeypatch):
     assert_rows(nearest, [(source, str(node), seconds) for node, (seconds, source) in enumerate(best)])
 
 
+def test_a_pass_stores_only_the_labels_that_it_improves(spark, monkeypatch):
+    stored, improvements = [], walking._improvements
+    monkeypatch.setattr(walking, "_improvements", lambda *given: stored.append(improvements(*given)) or stored[-1])
+    monkeypatch.setattr(walking, "FEW_LABELS", 1)
+    # The hub settles its spokes at once. It also takes the end of the trail, and loses it in the third pass.
+    edges = [("hub", f"spoke {n}", 5) for n in range(200)] + [("hub", "12", 50)]
+    edges += [(str(n), str(n + 1), 1) for n in range(12)]
+    starts = frame_of(spark, "source string, node string", [("a", "hub"), ("b", "0")])
+    nearest = walking.nearest_sources(starts, walking.index_footpaths(frame_of(spark, TIMED_EDGES, edges)))
+    spokes = [("a", f"spoke {n}", 5) for n in range(200)]
+    assert_rows(nearest, [("a", "hub", 0), *spokes, *(("b", str(n), n) for n in range(13))])
+    assert [labels.rows for labels in stored] == [206, 5, 2]
+
+
 def test_walked_edges_do_not_circle_on_edges_without_length(spark):
     edges = [("a", "b", 0), ("b", "a", 0), ("b", "z", 5), ("a", "z", 9), *((*pair, 1) for pair in pairwise("z1234567"))]
     walks = frame_of(spark, "from_node string, to_node string, load int", [("a", "7", 3)])
