@@ -6,6 +6,7 @@ for all origins and all departure times. Origins only join in for the last walk
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -141,10 +142,11 @@ class Connections:
         walking = self.on_foot(places).withColumnRenamed("walk_s", "travel_s").withColumn("n_rides", F.lit(0))
         return riding.unionByName(walking, allowMissingColumns=True)
 
-    def spells(self, places: DataFrame) -> DataFrame:
+    def spells(self, places: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         """The fastest journey per place, target and departure, as runs of departures that share it."""
         keys = [*(name for name in places.columns if name != "node_id"), "target"]
-        spells = fastest_spells(self.by_vehicle(places), self.on_foot(places), keys, self.period, self.graph.cutoff_s)
+        riding, walking = self.by_vehicle(places), self.on_foot(places)
+        spells = fastest_spells(riding, walking, keys, self.period, self.graph.cutoff_s, together)
         return self.targets.named(spells.drop("target"))
 
     def by_departure(self, places: DataFrame) -> DataFrame:

@@ -22,10 +22,13 @@ LONGEST_SPAN_S = 2 ** (62 - RANK_BITS)
 SLOTS_PER_WORD = 62
 
 
-def fastest_spells(riding: DataFrame, walking: DataFrame, keys: list[str], period: Period, cutoff_s: int) -> DataFrame:
+def fastest_spells(
+    riding: DataFrame, walking: DataFrame, keys: list[str], period: Period, cutoff_s: int, together: Sequence[str] = ()
+) -> DataFrame:
     """The spells of each ``keys`` value within the cutoff, with the ``rank`` of the destination reached.
 
     ``riding`` holds journeys with ``leave_s`` and ``arrive_s``, and ``walking`` those with ``walk_s``.
+    ``together`` names some of the keys, by which the result is then partitioned at no further cost.
     """
     first_s, step_s, last_slot = period.first_s, period.step_s, period.n_slots - 1
 
@@ -38,6 +41,8 @@ def fastest_spells(riding: DataFrame, walking: DataFrame, keys: list[str], perio
     )
     walks = walking.selectExpr(*keys, f"{last_slot + 1}L AS slot", f"shiftleft(walk_s, {RANK_BITS}) + rank AS offer")
     offers = rides.unionByName(walks).groupBy(*keys, "slot").agg(F.min("offer").alias("offer"))
+    if together:
+        offers = offers.repartition(*together)
 
     # Each offer answers for the departures after the previous offer's, with the best ride still to come.
     latest_first = Window.partitionBy(*keys).orderBy(F.desc("slot"))
