@@ -11,7 +11,8 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
+from dataclasses import replace
 from functools import lru_cache
 from itertools import groupby
 
@@ -20,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rideshed.execution import Checkpoint, checkpoint
 from rideshed.llm.corpus import strings
 from rideshed.llm.hashing import code_points, letter_codes
 
 ORDER = 4
 WORD_START = " " * (ORDER - 1)
 LETTERS_PER_COUNT = 2_000_000
+# What an n-gram takes in a task's decoder, with its share of the lower orders.
+BYTES_PER_NGRAM = 400
 CACHED = 2**16
 LONGEST_CACHED = 40
 
@@ -50,13 +54,21 @@ SPACED_OUT = re.compile(rf"(?P<before>\W)(?P<run>{LONE}(?P<gap>\W{{1,3}}?){LONE}
 INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 
 
-def count_ngrams(docs: DataFrame, max_ngrams: int = 200_000) -> dict[str, int]:
-    """The letter n-grams within the words of all texts, padded with spaces. The most frequent make the model."""
+def count_ngrams(docs: DataFrame) -> dict[str, int] | Checkpoint:
+    """Every letter n-gram within the words of all texts, padded with spaces, and how often it occurs.
+
+    The counts are collected if a decoder of them is small enough to broadcast. Otherwise they stay in a table of
+    ``gram`` and ``n``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for text in (text for batch in batches for text in strings(batch["text"])):
-            held.append(_packed_ngrams(text))
+            codes = letter_codes(text)
+            if codes.max() >= 2**16:
+                yield _tally_unpacked(text)
+                continue
+            held.append(_packed_ngrams(codes))
             n_held += len(held[-1]) + ORDER
             if n_held >= LETTERS_PER_COUNT:
                 yield _tally(held)
@@ -64,15 +76,17 @@ def count_ngrams(docs: DataFrame, max_ngrams: int = 200_000) -> dict[str, int]:
         if held:
             yield _tally(held)
 
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long")
-    top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(max_ngrams).toArrow()
-    spelled = top["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be").replace("\0", " ")
-    return {spelled[ORDER * row : ORDER * (row + 1)]: n for row, n in enumerate(top["n"].to_pylist())}
+    tallies = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram string, n long")
+    counted = checkpoint(tallies.groupBy("gram").agg(F.sum("n").alias("n")))
+    if not replace(counted, size_bytes=counted.rows * BYTES_PER_NGRAM).is_small:
+        return counted
+    table = counted.frame.toArrow()
+    return dict(zip(table["gram"].to_pylist(), table["n"].to_pylist()))
 
 
-def _packed_ngrams(text: str) -> np.ndarray:
-    """The n-gram that ends at each letter or word end, 16 bits a character. Rarer planes share one code."""
-    codes = np.concatenate([np.zeros(ORDER - 2, np.uint64), np.minimum(letter_codes(text), 0xFFFD)])
+def _packed_ngrams(letters: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each letter or word end, 16 bits a character."""
+    codes = np.concatenate([np.zeros(ORDER - 2, np.uint64), letters])
     grams, within_word = codes[ORDER - 1 :].copy(), True
     for back in range(1, ORDER):
         earlier = codes[ORDER - 1 - back : -back] * within_word
@@ -83,7 +97,15 @@ def _packed_ngrams(text: str) -> np.ndarray:
 
 def _tally(grams: list[np.ndarray]) -> pa.RecordBatch:
     distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
-    return pa.record_batch({"gram": distinct.view(np.int64), "n": counts})
+    spelled = np.maximum(distinct.astype(">u8").view(">u2"), ord(" ")).astype("<u4").view(f"<U{ORDER}")
+    return pa.record_batch({"gram": pa.array(spelled.tolist(), pa.string()), "n": counts})
+
+
+def _tally_unpacked(text: str) -> pa.RecordBatch:
+    """The slower way, for a text with letters that do not fit into 16 bits."""
+    words = (f"{WORD_START}{word} " for word in letter_words(text.lower()))
+    counts = Counter(word[start : start + ORDER] for word in words for start in range(len(word) - ORDER + 1))
+    return pa.record_batch({"gram": list(counts), "n": list(counts.values())})
 
 
 def disguised_tokens(text: str, usual_doubles: Container[str]) -> list[tuple[int, int]]:
@@ -109,6 +131,26 @@ def _letters_only(codes: np.ndarray, letter: np.ndarray) -> str:
     return np.where(letter, codes, ord(" ")).tobytes().decode("utf-32-le")
 
 
+def letter_words(text: str) -> list[str]:
+    return _letters_only(*code_points(text)).split()
+
+
+def normalized(text: str) -> str:
+    """A text in lower case, between spaces, in which three or more lone characters have become one token."""
+    if not text.isascii():
+        text = INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
+    return SPACED_OUT.sub(_as_one_token, f" {text.lower()} ")
+
+
+def restore_words(text: str, usual_doubles: Container[str], decode: Callable[[str], str]) -> list[str]:
+    """The words of a text, after each disguised token has been replaced by what ``decode`` makes of it."""
+    text, pieces, done = normalized(text), [], 0
+    for start, end in disguised_tokens(text, usual_doubles):
+        pieces += text[done:start], decode(text[start:end])
+        done = end
+    return letter_words("".join(pieces) + text[done:])
+
+
 def _as_one_token(spaced: re.Match) -> str:
     return spaced["before"] + "~".join(spaced["run"][:: len(spaced["gap"]) + 1])
 
@@ -128,9 +170,13 @@ def readings(character: str, length: int) -> list[tuple[str, float]]:
 
 
 class Decoder:
-    """Decodes under n-gram counts with Witten-Bell smoothing. Make one per task: it remembers recent work."""
+    """Decodes under n-gram counts with Witten-Bell smoothing. Make one per task: it remembers recent work.
 
-    def __init__(self, ngrams: dict[str, int]):
+    In place of all ``ngrams``, it may get an ``excerpt`` of a larger model: strings of any order, each with its
+    count, and the total and the kinds of the characters that follow it.
+    """
+
+    def __init__(self, ngrams: dict[str, int], excerpt: Iterable[tuple[str, int, int, int]] = ()):
         self._counts, self._totals, self._followers = Counter(), Counter(), Counter()
         for gram, n in ngrams.items():
             for skipped in range(ORDER):
@@ -138,10 +184,11 @@ class Decoder:
         for gram, n in self._counts.items():
             self._totals[gram[:-1]] += n
             self._followers[gram[:-1]] += 1
-        self._usual_doubles = {
-            gram
-            for gram, n in ngrams.items()
-            if gram[1] == gram[2] and n * math.exp(DOUBLING_COST) >= self._counts[gram[0] + gram[2:]]
+        for gram, *figures in excerpt:
+            self._counts[gram], self._totals[gram], self._followers[gram] = figures
+        doubles = ((gram, n) for gram, n in self._counts.items() if len(gram) == ORDER and gram[1] == gram[2])
+        self.usual_doubles = {
+            gram for gram, n in doubles if n * math.exp(DOUBLING_COST) >= self._counts[gram[0] + gram[2:]]
         }
         self._advance = lru_cache(CACHED)(self.advance)
         self._decode = lru_cache(CACHED)(self.decode)
@@ -182,12 +229,7 @@ class Decoder:
 
     def restore(self, text: str) -> list[str]:
         """The plain words of a whole text, in lower case. Three or more lone characters are decoded together."""
-        if not text.isascii():
-            text = INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
-        text = SPACED_OUT.sub(_as_one_token, f" {text.lower()} ")
-        pieces, done = [], 0
-        for start, end in disguised_tokens(text, self._usual_doubles):
-            decode = self._decode if end - start <= LONGEST_CACHED else self.decode
-            pieces += text[done:start], decode(text[start:end])
-            done = end
-        return _letters_only(*code_points("".join(pieces) + text[done:])).split()
+        return restore_words(text, self.usual_doubles, self._decode_token)
+
+    def _decode_token(self, token: str) -> str:
+        return self._decode(token) if len(token) <= LONGEST_CACHED else self.decode(token)

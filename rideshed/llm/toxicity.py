@@ -6,8 +6,9 @@ harmless words never cancel an insult. Length counts a little against a text, as
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table
 from rideshed.llm.corpus import fields_of
 from rideshed.llm.deobfuscation import Decoder, count_ngrams
+from rideshed.llm.ngram_table import NgramTable
 
 STEM_LENGTHS = (4, 5, 6, 7)
 PARAGRAPH_WORDS = 100
@@ -55,9 +57,12 @@ class Cue(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-grams of the character language model, and the log odds that each part of the scorer adds."""
+    """The n-grams of the character language model, and the log odds that each part of the scorer adds.
 
-    ngrams: dict[str, int]
+    ``decoder`` and ``score`` need the n-grams in memory; ``score_toxicity`` also works when they are a table.
+    """
+
+    ngrams: dict[str, int] | NgramTable
     cues: dict[str, Cue] = field(default_factory=dict)
     intercept: float = 0.0
     length_weight: float = 0.0
@@ -68,6 +73,8 @@ class ToxicityModel:
 
     @cached_property
     def decoder(self) -> Decoder:
+        if isinstance(self.ngrams, NgramTable):
+            raise TypeError("the language model is too large for one process; use score_toxicity")
         return Decoder(self.ngrams)
 
     @cached_property
@@ -75,7 +82,10 @@ class ToxicityModel:
         return {cue[: STEM_LENGTHS[0]] for cue in self.cues}
 
     def score(self, text: str) -> tuple[float, list[str]]:
-        words, beginnings, shortest = self.decoder.restore(text), self._beginnings, STEM_LENGTHS[0]
+        return self.score_words(self.decoder.restore(text))
+
+    def score_words(self, words: list[str]) -> tuple[float, list[str]]:
+        beginnings, shortest = self._beginnings, STEM_LENGTHS[0]
         found = sorted(self.cues.keys() & cues_of([word for word in set(words) if word[:shortest] in beginnings]))
         cues = [self.cues[name] for name in found]
         log_odds = self.intercept + self.length_weight * _length(len(words)) + sum(cue.weight for cue in cues)
@@ -89,16 +99,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     ``max_cues`` cues most associated with toxicity. Null labels and ids are ignored, an id labelled both ways is
     toxic, and copies of a text count once. Without toxic examples every text scores near 0.
     """
-    restorer = ToxicityModel(count_ngrams(docs))
+    ngrams = count_ngrams(docs)
+    restorer = ToxicityModel(NgramTable(ngrams) if isinstance(ngrams, Checkpoint) else ngrams)
 
-    def read(texts: Iterator[str]) -> Iterator[tuple]:
-        return ((len(words), list(cues_of(words))) for words in map(restorer.decoder.restore, texts))
+    def read(words: list[str]) -> tuple:
+        return len(words), list(cues_of(words))
 
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = checkpoint(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(chosen.for_join(), "doc_id").select("text", "toxic").distinct()
-    examples = texts.withColumns(fields_of("text", "n_words long, cues array<string>", read))
+    examples = _read_restored(texts, restorer, "n_words long, cues array<string>", read)
     examples = examples.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "n_words", "cues")
     return ToxicityModel(restorer.ngrams, *_learn(checkpoint_as_table(examples), max_cues))
 
@@ -106,10 +117,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 for how likely the whole ``text`` is to be toxic, and the ``cues`` found in it.
 
-    A null or empty text scores like any short text without cues. Each row is scored alone, with no shuffle, and
-    input columns with the new names are replaced.
+    A null or empty text scores like any short text without cues. Each row is scored alone, with no shuffle unless
+    the language model is too large to broadcast, and input columns with the new names are replaced.
     """
-    return docs.withColumns(fields_of("text", SCORES, lambda texts: map(model.score, texts)))
+    return _read_restored(docs, model, SCORES, replace(model, ngrams={}).score_words)
+
+
+def _read_restored(docs: DataFrame, model: ToxicityModel, schema: str, read: Callable[[list[str]], tuple]) -> DataFrame:
+    """Add the columns of ``schema``, which ``read`` computes from the restored words of each text."""
+    if not isinstance(model.ngrams, NgramTable):
+        return docs.withColumns(fields_of("text", schema, lambda texts: map(read, map(model.decoder.restore, texts))))
+    plain = f"plain_{uuid.uuid4().hex}"
+    fields = fields_of(plain, schema, lambda texts: map(read, map(str.split, texts)))
+    return model.ngrams.restore(docs, plain).withColumns(fields).drop(plain)
 
 
 def _learn(examples: Checkpoint, max_cues: int) -> tuple[dict[str, Cue], float, float]:

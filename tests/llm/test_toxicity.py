@@ -5,10 +5,13 @@ from itertools import groupby, product
 
 import pytest
 
+from rideshed.execution import checkpoint
+from rideshed.llm import ngram_table
 from rideshed.llm.deobfuscation import WORD_START, count_ngrams, readings
+from rideshed.llm.ngram_table import NgramTable
 from rideshed.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpora import documents, prose
-from tests.support.compare import frame_of, rows_of
+from tests.llm.corpora import awkward_texts, documents, prose
+from tests.support.compare import assert_rows, frame_of, rows_of
 
 INSULTS = ["idiot", "stupid", "worthless", "loser", "fool"]
 LABELS = "doc_id long, toxic int"
@@ -27,6 +30,41 @@ def test_ngrams_stay_within_words(spark):
     assert counts == {"   ä": 2, "  äb": 2, " äb ": 2, "   c": 1, "  c ": 1}
 
 
+def test_letters_of_the_higher_planes_are_counted_as_themselves(spark):
+    counts = count_ngrams(documents(spark, [(1, "𠀀𠀁, C"), (2, "c")]))
+    assert counts == {"   𠀀": 1, "  𠀀𠀁": 1, " 𠀀𠀁 ": 1, "   c": 2, "  c ": 2}
+
+
+def test_a_large_script_does_not_crowd_out_a_rare_language(spark):
+    # Made-up words of random ideographs: some 300,000 n-grams, each more frequent than any of the insults'.
+    rng, script = random.Random(3), [chr(code) for code in range(0x4E00, 0x9000)]
+    crowd = " ".join("".join(rng.sample(script, 9)) for _ in range(32_000))
+    rows = [(n, f"{prose(rng, 40)} {'idiot fool' * (n < 12)}") for n in range(200)]
+    docs = documents(spark, rows + [(None, crowd)] * 13)
+    model = fit_toxicity(docs, frame_of(spark, LABELS, [(n, int(n < 12)) for n in range(200)]))
+    unseen = documents(spark, enumerate(["idiot fool", "1d10t f001", "i d i o t fool"]))
+    scored = score_toxicity(unseen, model)
+    plain, leet, spaced = rows_of(scored.orderBy("doc_id").select("score", "cues"))
+    assert plain == leet == spaced and {"idiot", "fool"} <= set(plain[1])
+    assert isinstance(model.ngrams, NgramTable) and scored.columns == unseen.columns
+
+
+def test_joined_counts_restore_the_same_words_as_counts_in_memory(spark, model, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(ngram_table, "BYTES_PER_BUNDLE", 500)
+    # Made-up noise, with every kind of sign, filler and repetition.
+    rng = random.Random(4)
+    noise = ["".join(rng.choices("katimoolss105!*$.-é𠀀  \n", k=60)) for _ in range(200)]
+    texts = [*noise, noise[0], "stuupid w o r t h l e s s fool", *awkward_texts(rng)]
+    table = NgramTable(checkpoint(frame_of(spark, "gram string, n long", model.ngrams.items())))
+    restored = table.restore(documents(spark, enumerate(texts)), "plain").select("doc_id", "plain")
+    assert_rows(restored, [(n, " ".join(model.decoder.restore(text or ""))) for n, text in enumerate(texts)])
+
+
+def test_an_empty_table_of_counts_can_be_joined(spark, nothing_is_small):
+    model = fit_toxicity(documents(spark, []), frame_of(spark, LABELS, []))
+    assert score_toxicity(documents(spark, [(1, "1d10t")]), model).first().score < 0.1
+
+
 @pytest.mark.parametrize(
     ("written", "plain"),
     [
