@@ -8,9 +8,11 @@ template's coverage is the share of its words that are aligned.
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,6 +25,7 @@ from rideshed.llm.license_templates import Template, standard_templates
 STRETCH = 1.5
 # ASCII letters go to lower case, and every byte other than a letter or digit becomes a space.
 FOLDED = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
+FREE_WORDS = re.compile(b"\0+")
 SCAN = (
     "license string, coverage double, "
     "matches array<struct<license: string, coverage: double, first_word: long, n_words: long>>"
@@ -36,6 +39,19 @@ class Match(NamedTuple):
     n_words: int
 
 
+class _Claim(NamedTuple):
+    """A template's claim on a stretch. Until it is aligned, its rank and place are the best that it could reach."""
+
+    rank: int
+    first_word: int
+    is_aligned: bool
+    license: str
+    n_words: int
+    matcher: int
+    start: int
+    stop: int
+
+
 def plain_words(text: str) -> list[bytes]:
     """The runs of ASCII letters and digits, so that case, punctuation and line breaks do not matter."""
     return text.encode().translate(FOLDED).split()
@@ -80,10 +96,10 @@ def align(text: Sequence, template: Sequence) -> list[tuple[int, int]]:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.8) -> DataFrame:
     """Add the ``matches`` of templates anywhere in ``text``, and the ``license`` and ``coverage`` of the best.
 
-    Each template is reported where it fits best. Of matches that overlap, the one with the most words aligned,
-    less those missed, stands; ties go to the earlier place and then the first name. Without a match, as for null
-    and empty texts, ``license`` is null and ``coverage`` 0. Each row is scanned alone and whole, with no
-    shuffle, and input columns with the new names are replaced.
+    Of matches that overlap, the one with the most words aligned, less those missed, stands; ties go to the earlier
+    place and then the first name. Each template is reported once, at the best of its places that stand. Without a
+    match, as for null and empty texts, ``license`` is null and ``coverage`` 0. Each row is scanned alone and whole,
+    with no shuffle, and input columns with the new names are replaced.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -94,8 +110,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     def scan(texts: Iterator[str]) -> Iterator[tuple]:
         for words in map(plain_words, texts):
             present = vocabulary.intersection(words)
-            found = (matcher.best_match(words) for matcher in matchers if matcher.could_match(present))
-            matches = _disjoint([match for _, match in sorted(filter(None, found))])
+            matches = _disjoint(words, [matcher for matcher in matchers if matcher.could_match(present)])
             yield (*matches[0][:2], matches) if matches else (None, 0.0, [])
 
     return docs.withColumns(fields_of("text", SCAN, scan))
@@ -112,21 +127,20 @@ class _Matcher:
     def could_match(self, present: frozenset[bytes]) -> bool:
         return self.key_words <= present and sum(self.counts.get(word, 0) for word in present) >= self.needed
 
-    def best_match(self, words: list[bytes]) -> tuple[tuple, Match] | None:
-        """The match with the most aligned words, after its rank among the matches of all templates."""
-        best: list[int] = []
-        for bound, start, stop in sorted(self._stretches(words), key=lambda s: (-s[0], s[2] - s[1])):
-            if bound <= len(best):
-                break
-            aligned = [start + place for place, _ in align(words[start:stop], self.words)]
-            if len(aligned) > len(best) and self.key_words <= {words[place] for place in aligned}:
-                best = aligned
-        if len(best) < self.needed:
-            return None
-        rank = (len(self.words) - 2 * len(best), best[0])
-        return rank, Match(self.license, len(best) / len(self.words), best[0], best[-1] + 1 - best[0])
-
-    def _stretches(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    def bound(self, stretch: list[bytes]) -> int:
+        return (Counter(stretch) & self.counts).total()
+
+    def aligned(self, words: list[bytes], start: int, stop: int) -> list[int]:
+        """The places of the words that align within a stretch, or none if they do not make a match."""
+        places = [start + place for place, _ in align(words[start:stop], self.words)]
+        if len(places) < self.needed or not self.key_words <= {words[place] for place in places}:
+            return []
+        # Each word moves up to the next, so that a match does not reach back into a notice that begins alike.
+        for n in reversed(range(len(places) - 1)):
+            places[n] = max(place for place in range(places[n], places[n + 1]) if words[place] == words[places[n]])
+        return places
+
+    def stretches(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """Each stretch that holds enough of the template's words in any order: how many, its start and its stop."""
         places = [place for place, word in enumerate(words) if word in self.counts]
         held, bound, first = Counter(), 0, 0
@@ -149,9 +163,30 @@ def _places(words: Sequence, positions: range) -> dict[object, list[int]]:
     return places
 
 
-def _disjoint(ranked: list[Match]) -> list[Match]:
-    kept: list[Match] = []
-    for match in ranked:
-        if all(not -match.n_words < match.first_word - other.first_word < other.n_words for other in kept):
-            kept.append(match)
-    return kept
+def _disjoint(words: list[bytes], matchers: list[_Matcher]) -> list[Match]:
+    """Give the words to the best claims first, and report each template's best. A loser tries the words left free."""
+
+    def claim_of(number: int, bound: int, start: int, stop: int) -> _Claim:
+        matcher = matchers[number]
+        return _Claim(len(matcher.words) - 2 * bound, start, False, matcher.license, stop - start, number, start, stop)
+
+    queue = [claim_of(n, *stretch) for n, matcher in enumerate(matchers) for stretch in matcher.stretches(words)]
+    heapify(queue)
+    taken, tried, standing = bytearray(len(words)), set(), {}
+    while queue:
+        claim = heappop(queue)
+        matcher, first, end = matchers[claim.matcher], claim.first_word, claim.first_word + claim.n_words
+        if 1 in taken[first:end]:
+            for start, stop in [free.span() for free in FREE_WORDS.finditer(taken, claim.start, claim.stop)]:
+                if stop - start >= matcher.needed and (claim.matcher, start, stop) not in tried:
+                    tried.add((claim.matcher, start, stop))
+                    heappush(queue, claim_of(claim.matcher, matcher.bound(words[start:stop]), start, stop))
+        elif claim.is_aligned:
+            taken[first:end] = b"\1" * claim.n_words
+            coverage = (len(matcher.words) - claim.rank) // 2 / len(matcher.words)
+            match = Match(claim.license, coverage, first, claim.n_words)
+            standing.setdefault(claim.matcher, []).append((claim.rank, first, match))
+        elif places := matcher.aligned(words, claim.start, claim.stop):
+            rank, n_words = len(matcher.words) - 2 * len(places), places[-1] + 1 - places[0]
+            heappush(queue, claim._replace(rank=rank, first_word=places[0], is_aligned=True, n_words=n_words))
+    return [match for *_, match in sorted(map(min, standing.values()))]

@@ -65,5 +65,21 @@ def test_edited_scattered_repeated_and_odd_texts(spark):
     assert 0.9 < found[0][2] < 1 and found[-1] == ([], None, 0)
 
 
+def test_a_template_that_loses_one_place_is_found_at_another(spark):
+    two, three = wording.BSD_CLAUSES, f"{wording.BSD_CLAUSES} {wording.BSD_THIRD_CLAUSE}"
+    gap, both = prose(random.Random(3), 300), ["BSD-3-Clause", "BSD-2-Clause"]
+    cases = [
+        (f"{three} {gap} {two}", both),
+        (f"{three} {two}", both),
+        (f"{two} {three}", both),
+        (f"{three} {gap} {three} {two} {gap} {two}", both),
+        (f"{three} {gap} {three}", ["BSD-3-Clause"]),
+        (f"Licensed under the MIT License. {wording.APACHE_HEADER}", ["Apache-2.0", "MIT"]),
+    ]
+    scanned = scan_licenses(documents(spark, [(None, text) for text, _ in cases]))
+    found = rows_of(scanned.select("matches.license", "matches.coverage"))
+    assert found == [(names, [1] * len(names)) for _, names in cases]
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
