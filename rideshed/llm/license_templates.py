@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -35,6 +36,47 @@ MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pub
 MPL was not distributed with this file, You can obtain one at"""
 UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# What follows those paragraphs in the short licences.
+MIT_REST = """The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+UNLICENSE_REST = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
+jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to <https://unlicense.org>"""
+
+# The long licences, kept verbatim in ``license_texts``, and their key words. Those of the GPL are from passages that
+# its Lesser and Affero relatives lack.
+LONG_LICENSES = {
+    "Apache-2.0": "Apache",
+    "GPL-2.0": "GNU interactively",
+    "GPL-3.0": "GNU threatened",
+    "LGPL-2.1": "GNU Lesser",
+    "LGPL-3.0": "GNU Lesser",
+    "MPL-2.0": "Mozilla",
+}
+
 # Identifier, name, version and the words that set each GNU licence apart.
 GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2", "GNU"),
@@ -62,7 +104,15 @@ def standard_templates() -> list[Template]:
         Template("MPL-2.0", MPL_HEADER, "Mozilla"),
         Template("Unlicense", UNLICENSE, "unencumbered"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+        Template("MIT", f"{MIT_GRANT} {MIT_REST}"),
+        Template("ISC", f"{ISC_GRANT} {ISC_REST}", "appear"),
+        Template("BSD-2-Clause", f"{BSD_CLAUSES} {BSD_REST}"),
+        Template("BSD-3-Clause", f"{BSD_CLAUSES} {BSD_THIRD_CLAUSE} {BSD_REST}", "endorse"),
+        Template("Unlicense", f"{UNLICENSE} {UNLICENSE_REST}", "unencumbered"),
     ]
+    for identifier, marks in LONG_LICENSES.items():
+        text = (files(__package__) / "license_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
+        templates.append(Template(identifier, text, marks))
     for identifier, name, version, marks in GNU_LICENSES:
         for wording in (GNU_HEADER, "Licensed under the {name}, version {version}"):
             templates.append(Template(identifier, wording.format(name=name, version=version), f"{marks} {version}"))

@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ from rideshed.llm.license_templates import Template, standard_templates
 
 # A match may be this many times as long as its template, to allow for names, addresses and comment marks.
 STRETCH = 1.5
+# A template of more words has very many stretches. Those that end within this share of its length are aligned as one.
+LONG_TEMPLATE, JOINED_SHARE = 128, 1 / 16
 # ASCII letters go to lower case, and every byte other than a letter or digit becomes a space.
 FOLDED = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
 FREE_WORDS = re.compile(b"\0+")
@@ -40,7 +42,7 @@ class Match(NamedTuple):
 
 
 class _Claim(NamedTuple):
-    """A template's claim on a stretch. Until it is aligned, its rank and place are the best that it could reach."""
+    """A template's claim on a stretch. Until it is aligned, its rank and place are the best it could reach."""
 
     rank: int
     first_word: int
@@ -141,6 +143,16 @@ class _Matcher:
         return places
 
     def stretches(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """The bound, start and stop of the stretches to align. Each one that could match lies within one of them."""
+        if len(self.words) <= LONG_TEMPLATE:
+            yield from self._windows(words)
+            return
+        step = int(JOINED_SHARE * len(self.words))
+        for _, neighbours in groupby(self._windows(words), key=lambda window: window[2] // step):
+            _, starts, stops = zip(*neighbours)
+            yield self.bound(words[starts[0] : stops[-1]]), starts[0], stops[-1]
+
+    def _windows(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """Each stretch that holds enough of the template's words in any order: how many, its start and its stop."""
         places = [place for place, word in enumerate(words) if word in self.counts]
         held, bound, first = Counter(), 0, 0

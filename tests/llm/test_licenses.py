@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rideshed.llm import license_templates as wording
-from rideshed.llm.licenses import align, longest_increasing, scan_licenses
+from rideshed.llm.licenses import align, longest_increasing, plain_words, scan_licenses
 from tests.llm.corpora import documents, prose
 from tests.support.compare import rows_of
 
@@ -81,5 +81,22 @@ def test_a_template_that_loses_one_place_is_found_at_another(spark):
     assert found == [(names, [1] * len(names)) for _, names in cases]
 
 
+def test_the_body_of_a_long_licence_is_found_without_its_notice(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    templates = wording.standard_templates()
+    whole = [max((plain_words(t.text) for t in templates if t.license == name), key=len) for name in names]
+    bodies = [b" ".join(words[: len(words) * 85 // 100]).decode() for words in whole]
+    found = scan_licenses(documents(spark, enumerate(bodies))).selectExpr("matches.license", "round(coverage, 2)")
+    assert rows_of(found) == [([name], 0.85) for name in names] and min(map(len, whole)) > 1000
+
+
+def test_other_conditions_after_the_grant_lower_the_coverage(spark):
+    disclaimer = wording.MIT_REST[wording.MIT_REST.index(".") + 1 :]
+    # The condition is made up for the test.
+    texts = [f"{wording.MIT_GRANT} {rest}" for rest in (wording.MIT_REST, f"Pay us yearly. {disclaimer}")]
+    whole, altered = rows_of(scan_licenses(documents(spark, enumerate(texts))).select("matches.license", "coverage"))
+    assert whole == (["MIT"], 1) and altered[0] == ["MIT"] and 0.8 < altered[1] < 0.9
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
