@@ -1,4 +1,7 @@
-"""Shortest walks from many places at once, by repeated joins with the footpaths.
+"""Shortest walks from many places at once.
+
+Repeated joins with the footpaths find each node's nearest source, and the nodes within reach of each of the
+``zones``. Walks from single starts are far more numerous, and are found inside the zones' tasks.
 
 A label ``(source, node, state)`` says that a node can be reached from a source. ``state`` is twice
 the cost, plus 1 while the label is *open*, that is, has not been carried along its node's
@@ -9,6 +12,8 @@ one, which is what ends the search on cycles of zero length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
 from itertools import repeat
 
 from pyspark.sql import DataFrame
@@ -16,12 +21,17 @@ from pyspark.sql import functions as F
 
 from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, spread, tasks_for, union_all
 from rideshed.functions.numbers import is_finite
+from rideshed.operators import zone_walks
+from rideshed.operators.lookups import join_lookup
+from rideshed.operators.zones import Zones, fits_every_zone
 from rideshed.settings import Routing
+from rideshed.sources.schemas import LONG, TEXT, columns
 
 STEPS_PER_CHECKPOINT = 5
 PASSES_WITHOUT_SHORTCUTS = 16
 OPEN_LABELS_PER_TASK = 20_000
 KNOWN_LABELS_PER_TASK = 500_000
+NODES_PER_TASK = 250_000
 FEW_LABELS = 1_000_000
 NO_LIMIT = 2**60
 SLIVERS_PER_SECOND = 2**20
@@ -41,15 +51,11 @@ def timed_edges(walk_edges: DataFrame, walk_mps: float) -> DataFrame:
 def index_footpaths(edges: DataFrame, limit: int = NO_LIMIT, backward: bool = False) -> Checkpoint:
     """Prepare timed edges for searching; ``backward`` follows them against their direction.
 
-    Each row changes a label's state by ``step``. Every node also gets a loop that closes the label.
+    A row lists the ``steps`` out of one ``tail``. Each leads to a ``head`` and adds ``step`` to a label's state.
     """
     tail, head = ("to_node", "from_node") if backward else ("from_node", "to_node")
-    return checkpoint(
-        edges.where(f"walk_s <= {limit}")
-        .selectExpr(f"{tail} AS tail", f"stack(2, {head}, 2 * walk_s, {tail}, -1L) AS (head, step)")
-        .groupBy("tail", "head")
-        .agg(F.min("step").alias("step"))
-    )
+    usable = edges.where(f"walk_s <= {limit} AND from_node != to_node")
+    return _by_tail(usable.selectExpr(f"{tail} AS tail", f"{head} AS head", "2L * walk_s AS step"))
 
 
 def footpaths_for(walk_edges: DataFrame, routing: Routing, backward: bool = False) -> Checkpoint:
@@ -57,23 +63,40 @@ def footpaths_for(walk_edges: DataFrame, routing: Routing, backward: bool = Fals
     return index_footpaths(timed_edges(walk_edges, routing.mode.walk_mps), routing.cutoff_s, backward)
 
 
-def shortest_walks(start_nodes: DataFrame, footpaths: Checkpoint, limit: int) -> DataFrame:
-    """``walk_s`` from each ``source``, a ``node_id`` of ``start_nodes``, to every ``node`` within the limit.
+def shortest_walks(
+    starts: DataFrame | Zones, footpaths: Checkpoint, limit: int, end_nodes: DataFrame | None = None
+) -> DataFrame:
+    """``walk_s`` from each ``source``, a ``node_id`` of ``starts``, to every ``node`` within the limit.
+
+    With ``end_nodes``, only the walks to their ``node_id`` values are returned.
+    """
+    zones = starts if isinstance(starts, Zones) else Zones.around(starts, footpaths)
+    reach = None if fits_every_zone(footpaths) else within_reach(zones.members.frame, footpaths, limit)
+    tables = {"starts": zones.members.frame, "footpaths": zones.supply(footpaths.frame.toDF("node", "steps"), reach)}
+    if end_nodes is not None:
+        tables["ends"] = zones.supply(end_nodes.selectExpr("node_id AS node").distinct(), reach)
+    return zones.run(partial(zone_walks.walk_times, limit), columns(source=TEXT, node=TEXT, walk_s=LONG), **tables)
+
+
+def within_reach(starts: DataFrame, footpaths: Checkpoint, limit: int) -> Checkpoint:
+    """Each ``zone`` of ``starts`` with every ``node`` within the limit of it, and the ``spare_s`` left at that node.
 
     Each pass carries the open labels several steps and merges them with the closed ones, until none is open.
+    Zones are few and large, so the work is split by node, and the footpaths are dealt to the tasks only once.
     """
-    labels = _opened(start_nodes.selectExpr("node_id AS source", "node_id AS node"))
-    finished, networks = [], _with_growing_shortcuts(footpaths, limit)
-    while n_open := labels.metrics["n_open"]:
-        frontier, closed = labels.frame.where("state % 2 = 1"), labels.frame.where("state % 2 = 0")
-        if labels.rows > max(50 * n_open, FEW_LABELS):
-            # Most sources are done by now, and their labels need not be merged again.
-            active = checkpoint(frontier.select("source").distinct()).for_join()
-            finished.append(closed.join(active, "source", "left_anti"))
-            closed = closed.join(active, "source", "left_semi")
-        advanced = _advance(frontier, n_open, next(networks), limit)
-        labels = checkpoint(_cheapest_per_source(advanced.unionByName(closed)), n_open=N_OPEN)
-    return union_all([*finished, labels.frame]).selectExpr("source", "node", "state DIV 2 AS walk_s")
+
+    def cheapest(labels: DataFrame) -> DataFrame:
+        return _cheapest_per_source(spread(labels, ["node"], footpaths.rows, NODES_PER_TASK))
+
+    labels = _opened(starts.selectExpr("zone AS source", "node_id AS node"))
+    with closing(_dealt_once(_with_growing_shortcuts(footpaths, limit))) as networks:
+        while labels.metrics["n_open"]:
+            frontier, closed = labels.frame.where("state % 2 = 1"), labels.frame.where("state % 2 = 0")
+            network = next(networks).frame
+            for _ in range(STEPS_PER_CHECKPOINT):
+                frontier = _step(cheapest(frontier).hint("shuffle_hash"), network, limit)
+            labels = checkpoint_as_table(cheapest(frontier.unionByName(closed)), n_open=N_OPEN)
+    return labels.reduced_to(labels.frame.selectExpr("source AS zone", "node", f"{limit} - state DIV 2 AS spare_s"))
 
 
 def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LIMIT) -> DataFrame:
@@ -85,9 +108,10 @@ def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LI
     """
     found = [_opened(starts.selectExpr("struct(source AS name, node) AS source", "node"))]
     networks = _with_growing_shortcuts(footpaths, limit)
-    while n_open := found[-1].metrics["n_open"]:
-        offers = _advance(found[-1].frame.where("state % 2 = 1"), n_open, next(networks), limit)
-        found.append(_improvements(offers, found))
+    with closing(networks if footpaths.is_small else _dealt_once(networks)) as networks:
+        while n_open := found[-1].metrics["n_open"]:
+            offers = _advance(found[-1].frame.where("state % 2 = 1"), n_open, next(networks), limit)
+            found.append(_improvements(offers, found))
     nearest = _cheapest_per_node(union_all(stored.frame for stored in found))
     return nearest.selectExpr("source.name AS source", "node", "state DIV 2 AS walk_s")
 
@@ -99,28 +123,23 @@ def walked_edges(walks: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
     edges have no length, and of equally fast paths the one with the fewest edges is taken.
     """
     edges = edges.where(f"walk_s <= {limit}").withColumn("walk_s", F.expr(f"walk_s * {SLIVERS_PER_SECOND} + 1"))
-    ends = walks.selectExpr("to_node AS node_id")
-    remaining = shortest_walks(ends, index_footpaths(edges, backward=True), (limit + 1) * SLIVERS_PER_SECOND - 1)
-    signposts = checkpoint(
-        remaining.join(edges.toDF("previous", "node", "edge_s"), "node")
-        .selectExpr("source", "previous AS node", "walk_s + edge_s AS walk_s", "node AS next")
-        .join(remaining, ["source", "node", "walk_s"], "left_semi")
-        .groupBy(F.col("source").alias("to_node"), F.col("node").alias("from_node"))
-        .agg(F.min("next").alias("next"))
+    footpaths, limit = index_footpaths(edges, backward=True), (limit + 1) * SLIVERS_PER_SECOND - 1
+    zones = Zones.around(walks.selectExpr("to_node AS node_id"), footpaths)
+    reach = None if fits_every_zone(footpaths) else within_reach(zones.members.frame, footpaths, limit)
+    return zones.run(
+        partial(zone_walks.walk_edges, limit),
+        columns(walks.drop("from_node", "to_node").schema, from_node=TEXT, to_node=TEXT),
+        walks=join_lookup(walks, zones.members.reduced_to(zones.members.frame.toDF("to_node", "zone")), ["to_node"]),
+        footpaths=zones.supply(footpaths.frame.toDF("node", "steps"), reach),
     )
-    paths, n_underway = walks.withColumn("path", F.array("from_node")), 1
-    while n_underway:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            paths = (
-                paths.join(signposts.for_join(), ["to_node", "from_node"], "left")
-                .withColumn("path", F.expr("concat(path, if(next IS NULL, array(), array(next)))"))
-                .withColumn("from_node", F.coalesce("next", "to_node"))
-                .drop("next")
-            )
-        stored = checkpoint(paths, n_underway="count_if(from_node != to_node)")
-        paths, n_underway = stored.frame, stored.metrics["n_underway"]
-    steps = "inline(arrays_zip(slice(path, 1, size(path) - 1), slice(path, 2, size(path)))) AS (from_node, to_node)"
-    return paths.drop("from_node", "to_node").selectExpr("*", steps).drop("path")
+
+
+def _by_tail(steps: DataFrame) -> Checkpoint:
+    return checkpoint(steps.groupBy("tail").agg(F.expr("collect_set(struct(head, step)) AS steps")))
+
+
+def _shortest_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("tail", "head").agg(F.min("step").alias("step"))
 
 
 def _cheapest_per_source(labels: DataFrame) -> DataFrame:
@@ -153,15 +172,37 @@ def _advance(frontier: DataFrame, n_open: int, footpaths: Checkpoint, limit: int
     if footpaths.is_small:
         # With the footpaths broadcast, all steps of a source run in one task without a shuffle.
         frontier = spread(frontier, ["source"], n_open, OPEN_LABELS_PER_TASK)
-    steps, walkable = footpaths.for_join(), F.expr(f"node = tail AND state % 2 = 1 AND state + step <= {2 * limit + 1}")
     for _ in range(STEPS_PER_CHECKPOINT):
-        moved = frontier.join(steps, walkable, "left").selectExpr(
-            "source", "coalesce(head, node) AS node", "state + coalesce(step, -(state % 2)) AS state"
-        )
-        frontier = _cheapest_per_source(moved)
+        frontier = _cheapest_per_source(_step(frontier, footpaths.for_join(), limit))
     return frontier
 
 
+def _step(labels: DataFrame, footpaths: DataFrame, limit: int) -> DataFrame:
+    """Close every label, and carry the open ones along the footpaths out of their node."""
+    stay = "array(struct(node AS head, -(state % 2) AS step))"
+    return (
+        labels.join(footpaths, F.expr("node = tail AND state % 2 = 1"), "left")
+        .selectExpr("source", "state", f"inline(coalesce(concat(steps, {stay}), {stay}))")
+        .selectExpr("source", "head AS node", "state + step AS state")
+        .where(f"state <= {2 * limit + 1}")
+    )
+
+
+def _dealt_once(networks: Iterator[Checkpoint]) -> Iterator[Checkpoint]:
+    """Keep each network partitioned by ``tail`` for as long as it is in use, so that no pass shuffles it again."""
+    network = next(networks)
+    while True:
+        dealt = spread(network.frame, ["tail"], network.rows, NODES_PER_TASK).sortWithinPartitions("tail").persist()
+        try:
+            dealt.count()
+            in_use = network
+            while network is in_use:
+                yield network.reduced_to(dealt)
+                network = next(networks)
+        finally:
+            dealt.unpersist()
+
+
 def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Checkpoint]:
     """The footpaths to use for each pass of a search.
 
@@ -169,7 +210,7 @@ def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Check
     along them that double in length each pass. These are real walks, so no result changes.
     """
     yield from repeat(footpaths, PASSES_WITHOUT_SHORTCUTS)
-    paths = footpaths.frame.where("tail != head")
+    paths = _shortest_steps(footpaths.frame.selectExpr("tail", "inline(steps)"))
     shortcuts = checkpoint(paths.join(paths.groupBy("tail").count().where("count <= 2"), "tail", "left_semi"))
     while shortcuts.rows:
         shortcuts = checkpoint_as_table(
@@ -182,7 +223,7 @@ def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Check
             .where("place <= 2")
             .drop("place")
         )
-        extended = footpaths.frame.unionByName(shortcuts.frame)
-        footpaths = checkpoint(extended.groupBy("tail", "head").agg(F.min("step").alias("step")))
+        extended = footpaths.frame.selectExpr("tail", "inline(steps)").unionByName(shortcuts.frame)
+        footpaths = _by_tail(_shortest_steps(extended))
         yield footpaths
     yield from repeat(footpaths)

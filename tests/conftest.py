@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from rideshed import execution
 from rideshed.execution import BROADCAST_LIMIT_SETTING
 from rideshed.session import create_session
 from rideshed.sources.tables import StudyData
@@ -71,6 +72,19 @@ def six_stop_folder(tmp_path_factory) -> str:
     return towns.write_town(tmp_path_factory.mktemp("six-stops"), **towns.six_stop_town())
 
 
+@pytest.fixture
+def checkpoints(monkeypatch) -> list[execution.Checkpoint]:
+    """All the intermediate tables that are stored during the test."""
+
+    def recording(*arguments) -> execution.Checkpoint:
+        stored.append(table := measured(*arguments))
+        return table
+
+    measured, stored = execution._measured, []
+    monkeypatch.setattr(execution, "_measured", recording)
+    return stored
+
+
 @pytest.fixture
 def nothing_is_small(spark) -> Iterator[None]:
     """Make the library take the paths that it takes for tables too large to broadcast."""
