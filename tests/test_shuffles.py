@@ -29,3 +29,9 @@ def test_only_meshblocks_listed_as_repeated_are_reduced_per_departure(spark, six
     areas = service_area(matrix, data.centres, data.scenarios, repeated=repeated)
     assert_rows(areas.select("meshblock_id", "n", "max_time").distinct(), [("M1", 1, 10.0), ("M2", 1, 15.0)])
     assert_rows(areas, service_area(matrix, data.centres, data.scenarios))
+
+
+def test_journeys_become_spells_in_one_shuffle(spark):
+    riding = spark.range(9).selectExpr("id % 2 AS place", "25200 + id AS leave_s", "25900L AS arrive_s", "0 AS rank")
+    walking = spark.range(9).selectExpr("id % 2 AS place", "900 + id AS walk_s", "0 AS rank")
+    assert plan_of(fastest_spells(riding, walking, ["place"], MORNING_PEAK, 1800)).count("Exchange") == 1
