@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import checkpoint
+from rideshed.execution import checkpoint_as_table
 from rideshed.functions.geometry import grid_square
 from rideshed.operators.dwellings import district_homes, with_dwellings
 from rideshed.operators.router import Router
@@ -119,13 +119,13 @@ def route_criticality(
     today = router.search(Targets.group(stops, site), trace=True)
     routes_used = F.expr("array_distinct(min(struct(n_rides, rides.route_id AS routes)).routes) AS routes")
     journeys = today.meeting_deadlines(router.meshblock_nodes).groupBy("meshblock_id", F.col("target").alias("rank"))
-    links = checkpoint(today.targets.named(journeys.agg(routes_used))).frame
+    links = checkpoint_as_table(today.targets.named(journeys.agg(routes_used))).frame
     at_risk = links.select("meshblock_id", *site, F.explode("routes").alias("without"))
 
     trials = stops.join(at_risk.drop("meshblock_id").distinct(), site)
     detours = router.search(Targets.group(trials, [*site, "without"]))
     kept = detours.meeting_deadlines(router.meshblock_nodes).selectExpr("meshblock_id", "target AS rank").distinct()
-    broken = at_risk.join(detours.targets.named(kept), at_risk.columns, "left_anti")
+    broken = at_risk.join(detours.targets.named(checkpoint_as_table(kept).frame), at_risk.columns, "left_anti")
 
     links_per_pair = links.groupBy(*PAIR).count()
     pairs_per_meshblock = links_per_pair.groupBy("meshblock_id").agg(F.count("*").alias("n_pairs"))

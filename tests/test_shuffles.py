@@ -35,3 +35,8 @@ def test_journeys_become_spells_in_one_shuffle(spark):
     riding = spark.range(9).selectExpr("id % 2 AS place", "25200 + id AS leave_s", "25900L AS arrive_s", "0 AS rank")
     walking = spark.range(9).selectExpr("id % 2 AS place", "900 + id AS walk_s", "0 AS rank")
     assert plan_of(fastest_spells(riding, walking, ["place"], MORNING_PEAK, 1800)).count("Exchange") == 1
+
+
+def test_detours_are_searched_once_and_not_with_every_use(spark, six_stop_folder):
+    plan = plan_of(QUERIES["route_criticality"](spark, six_stop_folder))
+    assert "at_s" not in plan and "MapInArrow" not in plan
