@@ -40,3 +40,12 @@ def test_journeys_become_spells_in_one_shuffle(spark):
 def test_detours_are_searched_once_and_not_with_every_use(spark, six_stop_folder):
     plan = plan_of(QUERIES["route_criticality"](spark, six_stop_folder))
     assert "at_s" not in plan and "MapInArrow" not in plan
+
+
+def test_saved_spells_are_brought_to_their_range_only_once(spark, six_stop_folder, tmp_path, monkeypatch):
+    data, plans = StudyData(spark, six_stop_folder), []
+    run = MatrixRun(data.origins, data.destinations, data.network, str(tmp_path))
+    add = run._saved_spells.add
+    monkeypatch.setattr(run._saved_spells, "add", lambda writer: plans.append(plan_of(writer._df)) or add(writer))
+    run.compute()
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
