@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import side_by_side, union_all
+from rideshed.execution import checkpoint_as_table, side_by_side, spread, union_all
 from rideshed.operators.od_lines import lines_on_grid
 from rideshed.operators.router import Router
 from rideshed.operators.service_area import PAIR, within_budget
@@ -18,6 +18,10 @@ from rideshed.operators.targets import Targets
 from rideshed.settings import MORNING_PEAK, PEAK_DEPARTURE, ROUTING, TRAVEL_MODES, Period, Routing, travel_mode
 from rideshed.sources.tables import Network
 
+# Spells meet delivered times within bands of departures, so a pair's spells are not all compared with all its times.
+SLOTS_PER_BAND = 32
+SPELLS_PER_TASK = 500_000
+
 
 def _times_by_rides(router: Router, max_rides: int | None = None) -> DataFrame:
     """The fastest time per meshblock, centre and ``n_rides``, from the start of the router's period."""
@@ -98,18 +102,28 @@ def solver_reconciliation(
 ) -> DataFrame:
     """Per centre: the cells that the router and an outside solver both have or one lacks, and their mean gap."""
     router = Router.prepare(origins, destinations, network, period, routing)
-    routed = router.search_centres().by_departure(router.meshblock_nodes)
-    delivered = lines_on_grid(lines, period).where(within_budget(routing.cutoff_minutes))
-    return (
-        routed.selectExpr(*PAIR, "slot", "total_minutes AS routed")
-        .unionByName(delivered.selectExpr(*PAIR, "slot", "total_minutes AS delivered"), allowMissingColumns=True)
+    spells = checkpoint_as_table(router.search_centres().spells(router.meshblock_nodes).drop("stop_id"))
+    bands = F.expr(f"explode(sequence(first_slot DIV {SLOTS_PER_BAND}, last_slot DIV {SLOTS_PER_BAND}))")
+    routed = spread(spells.frame.withColumn("band", bands), [*PAIR, "band"], spells.rows, SPELLS_PER_TASK)
+    delivered = (
+        lines_on_grid(lines, period)
+        .where(within_budget(routing.cutoff_minutes))
         .groupBy(*PAIR, "slot")
-        .agg(F.min("routed").alias("routed"), F.min("delivered").alias("delivered"))
+        .agg(F.min("total_minutes").alias("delivered"))
+        .withColumn("band", F.expr(f"slot DIV {SLOTS_PER_BAND}"))
+    )
+    covers = [delivered[name] == routed[name] for name in (*PAIR, "band")]
+    covers.append(F.expr("slot BETWEEN first_slot AND last_slot"))
+    gap = F.expr(f"abs(coalesce(walk_s, arrive_s - slot * {period.step_s}L) / 60D - delivered) AS gap")
+    cells = delivered.join(routed, covers, "left").select(delivered["centre_name"], "delivered", gap)
+    sizes = spells.frame.selectExpr("centre_name", "last_slot - first_slot + 1 AS n_routed")
+    return (
+        cells.unionByName(sizes, allowMissingColumns=True)
         .groupBy("centre_name")
         .agg(
-            F.expr("count(routed - delivered) AS n_both"),
-            F.expr("count_if(delivered IS NULL) AS n_routed_only"),
-            F.expr("count_if(routed IS NULL) AS n_delivered_only"),
-            F.expr("avg(abs(routed - delivered)) AS mean_abs_diff"),
+            F.expr("count(gap) AS n_both"),
+            F.expr("coalesce(sum(n_routed), 0) - count(gap) AS n_routed_only"),
+            F.expr("count(delivered) - count(gap) AS n_delivered_only"),
+            F.expr("avg(gap) AS mean_abs_diff"),
         )
     )

@@ -49,3 +49,8 @@ def test_saved_spells_are_brought_to_their_range_only_once(spark, six_stop_folde
     monkeypatch.setattr(run._saved_spells, "add", lambda writer: plans.append(plan_of(writer._df)) or add(writer))
     run.compute()
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
+def test_reconciliation_does_not_unroll_the_routed_matrix(spark, six_stop_folder):
+    plan = plan_of(QUERIES["solver_reconciliation"](spark, six_stop_folder))
+    assert not re.search(r"Generate explode\(sequence.*\[slot#", plan)
