@@ -16,6 +16,7 @@ from rideshed.settings import Period, Routing
 from rideshed.sources.tables import Feed
 
 LAST_CLOCK_S = 2 * SECONDS_PER_DAY - 1
+CLOCKS = ["arrival_s", "departure_s"]
 RUN = ["trip_id", "service_date"]
 
 
@@ -48,8 +49,13 @@ def dated_calls(feed: Feed, day: date, first_s: int, last_s: int) -> DataFrame:
     runs = join_lookup(feed.trips, service_days(feed, earliest, latest), ["service_id"]).withColumn(
         "midnight_s", F.expr(f"datediff(service_date, DATE '{day}') * {SECONDS_PER_DAY}L")
     )
+    # Calls that miss the window on every day are dropped before they are shuffled.
+    some_day = (f"pmod({clock} - {first_s}, {SECONDS_PER_DAY}) <= {last_s - first_s}" for clock in CLOCKS)
+    runs, calls = checkpoint(runs.drop("trip_headsign")), feed.stop_times
+    if not runs.is_small:
+        calls = clocked_calls(calls).where(" OR ".join(some_day))
     return (
-        clocked_calls(join_lookup(feed.stop_times, checkpoint(runs.drop("trip_headsign")), ["trip_id"]))
+        clocked_calls(join_lookup(calls, runs, ["trip_id"]))
         .withColumns({"arr_s": F.expr("midnight_s + arrival_s"), "dep_s": F.expr("midnight_s + departure_s")})
         .where(f"arr_s BETWEEN {first_s} AND {last_s} OR dep_s BETWEEN {first_s} AND {last_s}")
         .select(*RUN, "route_id", "route_type", "direction_id", "stop_sequence", "stop_id", "arr_s", "dep_s")

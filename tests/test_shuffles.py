@@ -54,3 +54,9 @@ def test_saved_spells_are_brought_to_their_range_only_once(spark, six_stop_folde
 def test_reconciliation_does_not_unroll_the_routed_matrix(spark, six_stop_folder):
     plan = plan_of(QUERIES["solver_reconciliation"](spark, six_stop_folder))
     assert not re.search(r"Generate explode\(sequence.*\[slot#", plan)
+
+
+def test_calls_outside_the_window_are_dropped_before_they_are_shuffled(spark, six_stop_folder, nothing_is_small):
+    calls = dated_calls(StudyData(spark, six_stop_folder).feed, date(2019, 11, 4), 28800, 29400)
+    assert re.search(r"Filter .*pmod.*\n.*FileScan", plan_of(calls))
+    assert_rows(calls.select("trip_id", "stop_id"), [("T5", "S1"), ("T5", "S2")])
