@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import checkpoint, side_by_side, union_all
+from rideshed.execution import checkpoint, checkpoint_as_table, side_by_side, union_all
 from rideshed.functions.numbers import share
 from rideshed.functions.times import time_after
 from rideshed.operators.dwellings import district_homes
@@ -24,8 +24,7 @@ def transfer_walks(walk_edges: DataFrame, stop_times: DataFrame, routing: Routin
     """The shortest walk within the cutoff from each stop to each stop, itself included."""
     footpaths = footpaths_for(walk_edges, routing)
     nodes = stops(stop_times).toDF("node_id")
-    walks = shortest_walks(nodes, footpaths, routing.cutoff_s).toDF("from_stop", "to_stop", "walk_s")
-    return walks.join(nodes.toDF("to_stop"), "to_stop", "left_semi").select(*walks.columns)
+    return shortest_walks(nodes, footpaths, routing.cutoff_s, nodes).toDF("from_stop", "to_stop", "walk_s")
 
 
 def access_egress_walks(
@@ -45,7 +44,8 @@ def access_egress_walks(
     )
     homes, centres = located.frame.where("role = 'access'"), located.frame.where("role = 'egress'")
     all_stops = stops(network.feed.stop_times)
-    walks = shortest_walks(centres.select("node_id").union(all_stops), footpaths, routing.cutoff_s)
+    starts, ends = (places.select("node_id").union(all_stops) for places in (centres, homes))
+    walks = checkpoint_as_table(shortest_walks(starts, footpaths, routing.cutoff_s, ends)).frame
     access = homes.join(walks.selectExpr("node AS node_id", "source AS stop_id", "walk_s"), "node_id")
     egress = centres.join(walks.selectExpr("source AS node_id", "node AS stop_id", "walk_s"), "node_id")
     return (

@@ -60,3 +60,7 @@ def test_calls_outside_the_window_are_dropped_before_they_are_shuffled(spark, si
     calls = dated_calls(StudyData(spark, six_stop_folder).feed, date(2019, 11, 4), 28800, 29400)
     assert re.search(r"Filter .*pmod.*\n.*FileScan", plan_of(calls))
     assert_rows(calls.select("trip_id", "stop_id"), [("T5", "S1"), ("T5", "S2")])
+
+
+def test_walks_past_street_corners_are_not_joined_with_the_stops(spark, six_stop_folder):
+    assert "Join" not in plan_of(QUERIES["transfer_walks"](spark, six_stop_folder))
