@@ -64,3 +64,10 @@ def test_calls_outside_the_window_are_dropped_before_they_are_shuffled(spark, si
 
 def test_walks_past_street_corners_are_not_joined_with_the_stops(spark, six_stop_folder):
     assert "Join" not in plan_of(QUERIES["transfer_walks"](spark, six_stop_folder))
+
+
+def test_a_store_sums_up_its_matrix_without_shuffling_it(messy, tmp_path, monkeypatch):
+    store, plans = ServiceAreaStore(str(tmp_path), messy.centres, messy.scenarios), []
+    monkeypatch.setattr(store.table, "replace", lambda pairs, areas: plans.append(plan_of(areas)))
+    store.apply(messy.od_lines)
+    assert [bool(re.search(r"hashpartitioning\(.*time_of_day", plan)) for plan in plans] == [False]
