@@ -7,16 +7,20 @@ outnumber the edges that it uses, are thus never shuffled. No result depends on
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, tasks_for
+from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, tasks_for, union_all
+from rideshed.functions.batches import from_parcels, to_parcels
 
 NODES_PER_ZONE = 60_000
 WHOLE_NETWORK_BYTES = 32 * 1024 * 1024
@@ -61,18 +65,24 @@ class Zones:
         return rows.join(reach.for_join(), "node").where(in_time).drop("spare_s")
 
     def run(self, work: Callable[..., Iterator[pa.RecordBatch]], schema: StructType, **tables: DataFrame) -> DataFrame:
-        """Call ``work`` in one task per ``zone``, with that zone's rows of each table under the table's name."""
-        names = list(tables)
+        """Call ``work`` in one task per ``zone``, with that zone's rows of each table under the table's name.
+
+        Many rows go to several zones, so they travel in compressed parcels.
+        """
+        layouts = {name: to_arrow_schema(rows.drop("zone").schema.toNullable()) for name, rows in tables.items()}
 
         def run_zone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = zip(*([batch[name].drop_null() for name in names] for batch in batches))
-            given = [pa.RecordBatch.from_struct_array(pa.concat_arrays(part)) for part in parts]
-            if given:
-                yield from work(**dict(zip(names, given)))
-
-        boxed = (rows.select("zone", F.struct(*rows.drop("zone").columns).alias(name)) for name, rows in tables.items())
-        dealt = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
-        return dealt.repartitionById(self.count, "zone").mapInArrow(run_zone, schema.toNullable())
+            received = defaultdict(list)
+            for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+                received[row["table"]].append(row["parcel"])
+            if received:
+                yield from work(**{name: from_parcels(received[name], layout) for name, layout in layouts.items()})
+
+        parcels = union_all(
+            rows.mapInArrow(partial(to_parcels, "zone"), "zone int, parcel binary").withColumn("table", F.lit(name))
+            for name, rows in tables.items()
+        )
+        return parcels.repartitionById(self.count, "zone").mapInArrow(run_zone, schema.toNullable())
 
 
 def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[DataFrame]:
