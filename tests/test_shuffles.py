@@ -6,11 +6,12 @@ from datetime import date, datetime
 from io import StringIO
 
 from rideshed import MatrixRun, StudyData, service_area
+from rideshed.operators import transit_graph
 from rideshed.operators.spells import fastest_spells
-from rideshed.operators.timetable import dated_calls
+from rideshed.operators.timetable import calls_for, dated_calls
 from rideshed.plans.deliveries import ServiceAreaStore
 from rideshed.queries.catalog import QUERIES
-from rideshed.settings import MORNING_PEAK
+from rideshed.settings import MORNING_PEAK, ROUTING
 from tests.support.compare import assert_rows, frame_of
 
 MATRIX_ROWS = "meshblock_id string, centre_name string, time_of_day timestamp_ntz, total_minutes double"
@@ -71,3 +72,9 @@ def test_a_store_sums_up_its_matrix_without_shuffling_it(messy, tmp_path, monkey
     monkeypatch.setattr(store.table, "replace", lambda pairs, areas: plans.append(plan_of(areas)))
     store.apply(messy.od_lines)
     assert [bool(re.search(r"hashpartitioning\(.*time_of_day", plan)) for plan in plans] == [False]
+
+
+def test_a_large_timetable_is_indexed_with_no_shuffle_but_its_join(messy, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(transit_graph, "checkpoint_as_table", plan_of)
+    plan = transit_graph.index_calls(calls_for(messy.feed, MORNING_PEAK, ROUTING))
+    assert plan.count("Exchange hashpartitioning") == 2
