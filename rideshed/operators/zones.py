@@ -24,7 +24,6 @@ from rideshed.functions.batches import from_parcels, to_parcels
 
 NODES_PER_ZONE = 60_000
 WHOLE_NETWORK_BYTES = 32 * 1024 * 1024
-LEVELS_SORTED = 4
 
 
 def fits_every_zone(*tables: Checkpoint) -> bool:
@@ -44,12 +43,13 @@ class Zones:
         """Group the ``node_id`` values of ``start_nodes`` by the footpaths between them; no coordinates are needed."""
         starts = checkpoint(start_nodes.select("node_id").distinct())
         count = tasks_for(start_nodes.sparkSession, footpaths.rows + starts.rows, NODES_PER_ZONE)
-        placed = starts.frame.selectExpr("node_id", "xxhash64(node_id) AS cell", "array(xxhash64(node_id)) AS address")
-        for parents in () if fits_every_zone(footpaths) else _coarser_cells(footpaths, count):
+        placed = starts.frame.selectExpr("node_id", "xxhash64(node_id) AS cell", "'' AS address")
+        # An address has two digits per level, from the top down: enough to tell apart the cells of one parent.
+        for level, parents in enumerate(() if fits_every_zone(footpaths) else _coarser_cells(footpaths, count)):
             placed = (
                 placed.join(parents, "cell", "left")
                 .withColumn("cell", F.coalesce("parent", "cell"))
-                .selectExpr("node_id", "cell", f"slice(array_prepend(address, cell), 1, {LEVELS_SORTED}) AS address")
+                .selectExpr("node_id", "cell", f"right(hex(hash(cell, {level})), 2) || address AS address")
             )
         in_order = placed.repartitionByRange(count, "address", "node_id")
         return cls(count, checkpoint(in_order.select("node_id", F.spark_partition_id().alias("zone"))))
@@ -86,10 +86,11 @@ class Zones:
 
 
 def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[DataFrame]:
-    """The ``parent`` of each ``cell``, level by level, from single nodes up to cells of about a zone's size.
+    """The ``parent`` of each ``cell``, level by level, from single nodes up to cells that hold several zones.
 
     Cells are named by hashes, and each joins the smallest name around it. A level is thus a few times
-    smaller than the one before, whatever the ids and the order of the rows.
+    smaller than the one before, whatever the ids and the order of the rows. The top levels keep the
+    cells of a zone next to each other, and so keep short the border across which its searches reach.
     """
     cells = footpaths.frame.selectExpr("xxhash64(tail) AS cell", "transform(steps.head, id -> xxhash64(id)) AS around")
     n_linked = footpaths.rows
@@ -97,7 +98,7 @@ def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[DataFrame]:
         cells = cells.withColumn("parent", F.expr("xxhash64(least(cell, array_min(around)))"))
         parents = cells.select("cell", "parent")
         yield parents
-        if n_linked <= 8 * n_zones:
+        if n_linked <= n_zones // 2:
             return
         coarser = checkpoint_as_table(
             cells.selectExpr("explode(around) AS cell", "parent AS neighbour")

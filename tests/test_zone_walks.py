@@ -34,3 +34,10 @@ def test_a_path_may_leave_the_zone_of_its_end(spark, street):
     walks = frame_of(spark, "from_node string, to_node string, load int", [*rows, (NAMES[0], NAMES[5], -1)])
     expected = [(first, *edge) for first in firsts for edge in pairwise(NAMES[first : first + 5])]
     assert_rows(walking.walked_edges(walks, street, limit=4), expected)
+
+
+def test_zones_cut_a_street_into_few_stretches(spark, street):
+    starts = frame_of(spark, "node_id string", [(name,) for name in NAMES])
+    drawn = zones.Zones.around(starts, walking.index_footpaths(street))
+    zone = dict(drawn.members.frame.collect())
+    assert sum(zone[one] != zone[two] for one, two in pairwise(NAMES)) < 3.5 * drawn.count
