@@ -137,5 +137,6 @@ def segment_loads(
     )
     walks = add_up(journeys.select(*LOADS, F.inline("legs")).where("trip_id IS NULL"), "from_node", "to_node")
     edges = timed_edges(network.walk_edges, routing.mode.walk_mps)
-    walked = walked_edges(checkpoint(walks).frame, edges, routing.cutoff_s).withColumn("kind", F.lit("walk"))
+    walked = walked_edges(checkpoint(walks).frame, edges, routing.cutoff_s, router.graph.zones)
+    walked = walked.withColumn("kind", F.lit("walk"))
     return add_up(ridden.unionByName(walked, allowMissingColumns=True), "kind", "route_id", "from_node", "to_node")

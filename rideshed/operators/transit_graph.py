@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table
 from rideshed.operators.timetable import RUN
-from rideshed.operators.walking import index_footpaths, shortest_walks
+from rideshed.operators.walking import index_footpaths, shortest_walks, walking_zones
 from rideshed.operators.zones import Zones
 
 WHOLE_WINDOW = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -78,7 +78,7 @@ class TransitGraph:
         stops = _served_stops(calls)
         starts = stops if start_nodes is None else stops.union(start_nodes.select("node_id"))
         ends = None if end_nodes is None else stops.union(end_nodes.select("node_id"))
-        zones = Zones.around(starts, footpaths)
+        zones = walking_zones(starts, footpaths, cutoff_s)
         walks = shortest_walks(zones, footpaths, cutoff_s, ends).toDF("from_node", "to_node", "walk_s")
         return cls.from_walks(calls, walks, cutoff_s, zones)
 

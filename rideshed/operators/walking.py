@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing
+from dataclasses import replace
 from functools import partial
 from itertools import repeat
 
@@ -63,6 +64,14 @@ def footpaths_for(walk_edges: DataFrame, routing: Routing, backward: bool = Fals
     return index_footpaths(timed_edges(walk_edges, routing.mode.walk_mps), routing.cutoff_s, backward)
 
 
+def walking_zones(starts: DataFrame, footpaths: Checkpoint, limit: int) -> Zones:
+    """Zones for walks within the limit from each ``node_id`` of ``starts``. They serve slower walkers too."""
+    zones = Zones.around(starts, footpaths)
+    if fits_every_zone(footpaths):
+        return zones
+    return replace(zones, on_foot=within_reach(zones.members.frame, footpaths, limit))
+
+
 def shortest_walks(
     starts: DataFrame | Zones, footpaths: Checkpoint, limit: int, end_nodes: DataFrame | None = None
 ) -> DataFrame:
@@ -70,8 +79,8 @@ def shortest_walks(
 
     With ``end_nodes``, only the walks to their ``node_id`` values are returned.
     """
-    zones = starts if isinstance(starts, Zones) else Zones.around(starts, footpaths)
-    reach = None if fits_every_zone(footpaths) else within_reach(zones.members.frame, footpaths, limit)
+    zones = starts if isinstance(starts, Zones) else walking_zones(starts, footpaths, limit)
+    reach = zones.on_foot
     tables = {"starts": zones.members.frame, "footpaths": zones.supply(footpaths.frame.toDF("node", "steps"), reach)}
     if end_nodes is not None:
         tables["ends"] = zones.supply(end_nodes.selectExpr("node_id AS node").distinct(), reach)
@@ -116,21 +125,21 @@ def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LI
     return nearest.selectExpr("source.name AS source", "node", "state DIV 2 AS walk_s")
 
 
-def walked_edges(walks: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
+def walked_edges(walks: DataFrame, edges: DataFrame, limit: int, zones: Zones | None = None) -> DataFrame:
     """Split each row of ``walks`` (``from_node``, ``to_node``) into a row per edge of a shortest path.
 
     Each edge costs a sliver more than its time. Every step then gets strictly closer, even where
     edges have no length, and of equally fast paths the one with the fewest edges is taken.
+    ``zones`` may be those of the backward search that found the walks.
     """
     edges = edges.where(f"walk_s <= {limit}").withColumn("walk_s", F.expr(f"walk_s * {SLIVERS_PER_SECOND} + 1"))
     footpaths, limit = index_footpaths(edges, backward=True), (limit + 1) * SLIVERS_PER_SECOND - 1
-    zones = Zones.around(walks.selectExpr("to_node AS node_id"), footpaths)
-    reach = None if fits_every_zone(footpaths) else within_reach(zones.members.frame, footpaths, limit)
+    zones = zones or walking_zones(walks.selectExpr("to_node AS node_id"), footpaths, limit)
     return zones.run(
         partial(zone_walks.walk_edges, limit),
         columns(walks.drop("from_node", "to_node").schema, from_node=TEXT, to_node=TEXT),
         walks=join_lookup(walks, zones.members.reduced_to(zones.members.frame.toDF("to_node", "zone")), ["to_node"]),
-        footpaths=zones.supply(footpaths.frame.toDF("node", "steps"), reach),
+        footpaths=zones.supply(footpaths.frame.toDF("node", "steps"), zones.on_foot),
     )
 
 

@@ -33,10 +33,14 @@ def fits_every_zone(*tables: Checkpoint) -> bool:
 
 @dataclass(frozen=True)
 class Zones:
-    """``count`` zones of about equal size. ``members`` gives the ``zone`` of each start's ``node_id``."""
+    """``count`` zones of about equal size. ``members`` gives the ``zone`` of each start's ``node_id``.
+
+    ``on_foot`` is each zone's reach by walking. Without it, every zone gets all footpaths.
+    """
 
     count: int
     members: Checkpoint
+    on_foot: Checkpoint | None = None
 
     @classmethod
     def around(cls, start_nodes: DataFrame, footpaths: Checkpoint) -> Zones:

@@ -78,3 +78,8 @@ def test_a_large_timetable_is_indexed_with_no_shuffle_but_its_join(messy, nothin
     monkeypatch.setattr(transit_graph, "checkpoint_as_table", plan_of)
     plan = transit_graph.index_calls(calls_for(messy.feed, MORNING_PEAK, ROUTING))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_walks_are_traced_in_the_zones_that_found_them(spark, six_stop_folder, checkpoints):
+    QUERIES["segment_loads"](spark, six_stop_folder)
+    assert [table.frame.columns for table in checkpoints].count(["node_id", "zone"]) == 1
