@@ -64,20 +64,22 @@ def travel_mode_times(
 ) -> DataFrame:
     """The fastest time from each meshblock to each centre in each named mode.
 
-    Modes with the same walking speed share one search. An unknown name raises ``ValueError``.
+    All modes share the located points, the timetable and the zones, and those with the same walking speed share
+    one search. An unknown name raises ``ValueError``.
     """
     modes = [travel_mode(name) for name in mode_names]
     if not modes:
         raise ValueError("name at least one travel mode")
+    speeds = sorted({mode.walk_mps for mode in modes})
+    widest = replace(max(modes, key=lambda mode: mode.rides), walk_mps=speeds[-1])
+    router = Router.prepare(origins, destinations, network, Period(start), replace(routing, mode=widest))
 
     def at_speed(walk_mps: float) -> DataFrame:
         alike = [mode for mode in modes if mode.walk_mps == walk_mps]
-        widest = replace(routing, mode=max(alike, key=lambda mode: mode.rides))
-        times = _times_by_rides(Router.prepare(origins, destinations, network, Period(start), widest))
+        times = _times_by_rides(router if walk_mps == speeds[-1] else router.slowed_to(walk_mps, network.walk_edges))
         allowing = F.array(*(F.when(F.lit(mode.rides) | (F.col("n_rides") == 0), mode.name) for mode in alike))
         return times.withColumn("travel_mode", F.explode(F.array_compact(allowing)))
 
-    speeds = sorted({mode.walk_mps for mode in modes})
     times = union_all(side_by_side(origins.sparkSession, *(partial(at_speed, speed) for speed in speeds)))
     return times.groupBy("travel_mode", *PAIR).agg(F.min("total_minutes").alias("total_minutes"))
 

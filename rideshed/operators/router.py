@@ -7,7 +7,7 @@ for all origins and all departure times. Origins only join in for the last walk
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from rideshed.operators.spells import LONGEST_SPAN_S, fastest_spells, unroll
 from rideshed.operators.targets import Targets
 from rideshed.operators.timetable import calls_for
 from rideshed.operators.transit_graph import TransitGraph, index_calls
-from rideshed.operators.walking import footpaths_for
+from rideshed.operators.walking import footpaths_for, index_footpaths, timed_edges
 from rideshed.settings import Period, Routing
 from rideshed.sources.tables import Network
 
@@ -70,6 +70,13 @@ class Router:
         graph = TransitGraph.connect(indexed_calls, footpaths, routing.cutoff_s, located, origins)
         return cls(origins, destinations, graph, period)
 
+    def slowed_to(self, walk_mps: float, walk_edges: DataFrame) -> Router:
+        """The router for people who walk no faster than its own. Only the walks are found again."""
+        graph = self.graph
+        footpaths = index_footpaths(timed_edges(walk_edges, walk_mps), graph.cutoff_s, backward=True)
+        slower = TransitGraph.connect(graph.calls, footpaths, graph.cutoff_s, end_nodes=self.origins, zones=graph.zones)
+        return replace(self, graph=slower)
+
     @property
     def named_origins(self) -> DataFrame:
         """The origins that have both a node and a meshblock."""

@@ -83,3 +83,10 @@ def test_a_large_timetable_is_indexed_with_no_shuffle_but_its_join(messy, nothin
 def test_walks_are_traced_in_the_zones_that_found_them(spark, six_stop_folder, checkpoints):
     QUERIES["segment_loads"](spark, six_stop_folder)
     assert [table.frame.columns for table in checkpoints].count(["node_id", "zone"]) == 1
+
+
+def test_walking_speeds_share_the_points_the_timetable_and_the_zones(spark, six_stop_folder, checkpoints):
+    QUERIES["travel_mode_times"](spark, six_stop_folder)
+    stored = [table.frame.columns for table in checkpoints]
+    assert stored.count(["node_id", "zone"]) == 1
+    assert [sum(name in columns for columns in stored) for name in ("distance_m", "hop_s")] == [1, 1]
