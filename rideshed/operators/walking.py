@@ -32,6 +32,7 @@ STEPS_PER_CHECKPOINT = 5
 PASSES_WITHOUT_SHORTCUTS = 16
 OPEN_LABELS_PER_TASK = 20_000
 KNOWN_LABELS_PER_TASK = 500_000
+KNOWN_PER_OPEN_LABEL = 100
 NODES_PER_TASK = 250_000
 FEW_LABELS = 1_000_000
 NO_LIMIT = 2**60
@@ -90,22 +91,30 @@ def shortest_walks(
 def within_reach(starts: DataFrame, footpaths: Checkpoint, limit: int) -> Checkpoint:
     """Each ``zone`` of ``starts`` with every ``node`` within the limit of it, and the ``spare_s`` left at that node.
 
-    Each pass carries the open labels several steps and merges them with the closed ones, until none is open.
+    Each pass carries the open labels several steps and stores those that beat the earlier ones, until none is open.
     Zones are few and large, so the work is split by node, and the footpaths are dealt to the tasks only once.
     """
 
-    def cheapest(labels: DataFrame) -> DataFrame:
-        return _cheapest_per_source(spread(labels, ["node"], footpaths.rows, NODES_PER_TASK))
+    def by_node(labels: DataFrame) -> DataFrame:
+        return spread(labels, ["node"], footpaths.rows, NODES_PER_TASK)
 
-    labels = _opened(starts.selectExpr("zone AS source", "node_id AS node"))
+    found = [_opened(starts.selectExpr("zone AS source", "node_id AS node"))]
     with closing(_dealt_once(_with_growing_shortcuts(footpaths, limit))) as networks:
-        while labels.metrics["n_open"]:
-            frontier, closed = labels.frame.where("state % 2 = 1"), labels.frame.where("state % 2 = 0")
-            network = next(networks).frame
+        while n_open := found[-1].metrics["n_open"]:
+            offers, network = found[-1].frame.where("state % 2 = 1"), next(networks).frame
             for _ in range(STEPS_PER_CHECKPOINT):
-                frontier = _step(cheapest(frontier).hint("shuffle_hash"), network, limit)
-            labels = checkpoint_as_table(cheapest(frontier.unionByName(closed)), n_open=N_OPEN)
-    return labels.reduced_to(labels.frame.selectExpr("source AS zone", "node", f"{limit} - state DIV 2 AS spare_s"))
+                offers = _step(_cheapest_per_source(by_node(offers)).hint("shuffle_hash"), network, limit)
+            known = union_all(stored.frame for stored in found).withColumnRenamed("state", "known")
+            if sum(stored.rows for stored in found) > KNOWN_PER_OPEN_LABEL * n_open:
+                # Late passes reach few nodes, so only the earlier labels of those nodes are shuffled again.
+                reached = checkpoint(_cheapest_per_source(offers))
+                offers, known = reached.frame, known.join(reached.for_join(), ["source", "node"], "left_semi")
+            contest = by_node(offers.unionByName(known, allowMissingColumns=True)).groupBy("source", "node")
+            best = contest.agg(F.min("state").alias("state"), F.min("known").alias("known"))
+            improved = best.where("known IS NULL OR state DIV 2 < known DIV 2").drop("known")
+            found.append(checkpoint_as_table(improved, n_open=N_OPEN))
+    labels = _cheapest_per_source(by_node(union_all(stored.frame for stored in found)))
+    return checkpoint_as_table(labels.selectExpr("source AS zone", "node", f"{limit} - state DIV 2 AS spare_s"))
 
 
 def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LIMIT) -> DataFrame:

@@ -41,3 +41,10 @@ def test_zones_cut_a_street_into_few_stretches(spark, street):
     drawn = zones.Zones.around(starts, walking.index_footpaths(street))
     zone = dict(drawn.members.frame.collect())
     assert sum(zone[one] != zone[two] for one, two in pairwise(NAMES)) < 3.5 * drawn.count
+
+
+def test_a_long_search_for_a_zones_reach_does_not_store_its_labels_again_in_every_pass(spark, street, checkpoints):
+    starts = frame_of(spark, "node_id string, zone int", [(NAMES[0], 0)])
+    reach = walking.within_reach(starts, walking.index_footpaths(street), 39)
+    assert_rows(reach.frame, [(0, NAMES[place], 39 - place) for place in range(40)])
+    assert sum(table.rows for table in checkpoints if "state" in table.frame.columns) < 2 * 40
