@@ -34,12 +34,13 @@ def isochrone_grid(
     """Per centre and square: the nodes within the cutoff, their least time, and the first band that holds it."""
     router = Router.prepare(None, destinations, network, Period(start), routing)
     connections = router.search_centres()
-    nodes = checkpoint(network.nodes.withColumns({**grid_square(side_m), "place": F.monotonically_increasing_id()}))
+    nodes = network.nodes.withColumns(grid_square(side_m)).selectExpr("node_id AS to_node", "grid_x", "grid_y")
     squares = (
-        connections.from_first_departure(nodes.frame.select("node_id", "place"))
-        .groupBy("place", "target")
+        connections.from_first_departure(None)
+        .repartition("to_node")
+        .groupBy("to_node", "target")
         .agg(F.min("travel_s").alias("travel_s"))
-        .join(nodes.for_join().select("place", "grid_x", "grid_y"), "place")
+        .join(checkpoint(nodes).for_join(), "to_node")
         .groupBy(F.col("target").alias("rank"), "grid_x", "grid_y")
         .agg(F.count("*").alias("n_nodes"), F.expr("min(travel_s) / 60D AS min_time"))
     )

@@ -43,8 +43,8 @@ RIDE_TYPE = (
 class Search:
     """Finds the unbeaten journeys with at least one ride.
 
-    ``ends`` are places, named by their columns other than ``node_id``. With ``count_rides``, a journey
-    has ``n_rides``, and stays in the result unless one with no more rides beats it.
+    ``ends`` are places, named by their columns other than ``node_id``, or ``None`` for every ``to_node``.
+    With ``count_rides``, a journey has ``n_rides``, and stays in the result unless one with no more rides beats it.
 
     :param starts: ``source``, ``rank`` and ``node_id``. Other columns are carried through to the labels;
         one named ``without`` keeps its source off the runs with that ``tag``.
@@ -62,11 +62,11 @@ class Search:
     horizon: Callable[[np.ndarray], np.ndarray] | None = None
     few_sources: bool = False
 
-    def at_fixed_times(self, ends: DataFrame, count_rides: bool = False) -> DataFrame:
+    def at_fixed_times(self, ends: DataFrame | None, count_rides: bool = False) -> DataFrame:
         """Search the journeys that set out at the ``start_s`` which each start gives."""
         return self._run(self.starts, self.graph.walks_to(ends), count_rides)
 
-    def at_all_times(self, ends: DataFrame, count_rides: bool = False) -> DataFrame:
+    def at_all_times(self, ends: DataFrame | None, count_rides: bool = False) -> DataFrame:
         """Search the journeys that set out just in time for any departure within a walk."""
         return self._run(self.starts.drop("start_s"), self.graph.walks_to(ends), count_rides)
 

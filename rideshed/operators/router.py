@@ -116,25 +116,25 @@ class Router:
 class Connections:
     """A backward search, ready to give the travel times of the router's origins; without origins, of any places.
 
-    ``places`` is always a frame of ``node_id`` and the columns that name a place; a place with
-    several nodes sets out from the best of them.
+    ``places`` is a frame of ``node_id`` and the columns that name a place; a place with
+    several nodes sets out from the best of them. ``None`` stands for every node, named ``to_node``.
     """
 
     graph: TransitGraph
     targets: Targets
-    journeys_to: Callable[[DataFrame, bool], DataFrame]
+    journeys_to: Callable[[DataFrame | None, bool], DataFrame]
     period: Period
 
-    def by_vehicle(self, places: DataFrame, count_rides: bool = False) -> DataFrame:
+    def by_vehicle(self, places: DataFrame | None, count_rides: bool = False) -> DataFrame:
         """Journeys with rides: leave by ``leave_s`` to arrive at ``arrive_s``."""
         journeys = self.journeys_to(places, count_rides)
         return journeys.selectExpr("*", "-at_s AS leave_s", "-start_s AS arrive_s").drop("at_s", "start_s")
 
-    def on_foot(self, places: DataFrame) -> DataFrame:
+    def on_foot(self, places: DataFrame | None) -> DataFrame:
         """Journeys without rides, which take ``walk_s`` at any time."""
         return self.graph.walk_only(self.targets.starts, places)
 
-    def from_first_departure(self, places: DataFrame) -> DataFrame:
+    def from_first_departure(self, places: DataFrame | None) -> DataFrame:
         """All journeys within the cutoff from the period's first departure, with ``travel_s`` and ``n_rides``."""
         start_s = self.period.first_s
         riding = (
@@ -149,7 +149,7 @@ class Connections:
         riding = self.by_vehicle(places, count_rides=True)
         return self._with_walks(riding.selectExpr("*", "arrive_s - leave_s AS travel_s"), places)
 
-    def _with_walks(self, riding: DataFrame, places: DataFrame) -> DataFrame:
+    def _with_walks(self, riding: DataFrame, places: DataFrame | None) -> DataFrame:
         walking = self.on_foot(places).withColumnRenamed("walk_s", "travel_s").withColumn("n_rides", F.lit(0))
         return riding.unionByName(walking, allowMissingColumns=True)
 

@@ -101,13 +101,23 @@ class TransitGraph:
         links = self.transfers.frame.unionByName(hops.toDF("from_node", "to_node", "walk_s"))
         return index_footpaths(links, self.cutoff_s)
 
-    def walk_only(self, starts: DataFrame, ends: DataFrame) -> DataFrame:
-        """Each row of ``starts`` with each row of ``ends`` within a walk of its ``node_id``, and ``walk_s``."""
+    def walk_only(self, starts: DataFrame, ends: DataFrame | None) -> DataFrame:
+        """Each row of ``starts`` with each row of ``ends`` within a walk of its ``node_id``, and ``walk_s``.
+
+        Without ``ends``, every node is one, named ``to_node``.
+        """
         walks = starts.join(self.walks.withColumnRenamed("from_node", "node_id"), "node_id").drop("node_id")
+        if ends is None:
+            return walks
         return walks.join(ends.withColumnRenamed("node_id", "to_node"), "to_node").drop("to_node")
 
-    def walks_to(self, ends: DataFrame) -> DataFrame:
-        """The rows of ``ends``, their ``node_id`` replaced by every ``node`` that it is ``walk_s`` away from."""
+    def walks_to(self, ends: DataFrame | None) -> DataFrame:
+        """The rows of ``ends``, their ``node_id`` replaced by every ``node`` that it is ``walk_s`` away from.
+
+        Without ``ends``, every node is one, named ``to_node``.
+        """
+        if ends is None:
+            return self.walks.withColumnRenamed("from_node", "node")
         walks = self.walks.selectExpr("from_node AS node", "to_node AS node_id", "walk_s")
         return walks.join(checkpoint(ends).for_join(), "node_id").drop("node_id")
 

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from io import StringIO
 
 from rideshed import MatrixRun, StudyData, service_area
-from rideshed.operators import transit_graph
+from rideshed.operators import journeys, transit_graph
 from rideshed.operators.spells import fastest_spells
 from rideshed.operators.timetable import calls_for, dated_calls
 from rideshed.plans.deliveries import ServiceAreaStore
@@ -90,3 +90,10 @@ def test_walking_speeds_share_the_points_the_timetable_and_the_zones(spark, six_
     stored = [table.frame.columns for table in checkpoints]
     assert stored.count(["node_id", "zone"]) == 1
     assert [sum(name in columns for columns in stored) for name in ("distance_m", "hop_s")] == [1, 1]
+
+
+def test_walks_to_every_node_are_not_joined_with_the_nodes(spark, six_stop_folder, monkeypatch):
+    store, plans = journeys.checkpoint_as_table, []
+    monkeypatch.setattr(journeys, "checkpoint_as_table", lambda walks: plans.append(plan_of(walks)) or store(walks))
+    QUERIES["isochrone_grid"](spark, six_stop_folder)
+    assert ["Join" in plan for plan in plans] == [False]
