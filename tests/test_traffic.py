@@ -1,13 +1,17 @@
-"""How many bytes the routing steps move, on made-up streets and timetables."""
+"""How many bytes the largest steps move, on made-up walks and solver lines."""
 
 import pyarrow as pa
+import pytest
 
 from rideshed.execution import checkpoint
 from rideshed.operators.zones import Zones
+from rideshed.plans.deliveries import SolvedMatrix
 from rideshed.sources.schemas import LONG, columns
 from tests.support.compare import assert_rows
 from tests.support.traffic import shuffled_bytes
 
+N_LINES = 240_000
+
 
 def test_rows_reach_their_zones_in_a_few_bytes_each(spark):
     def add_up(walks, nothing):
@@ -17,3 +21,24 @@ def test_rows_reach_their_zones_in_a_few_bytes_each(spark):
     walks = zones.supply(spark.range(100_000).selectExpr("string(id DIV 50) AS node", "id * 7 % 1000 AS walk_s"), None)
     totals = zones.run(add_up, columns(total_s=LONG, n_others=LONG), walks=walks, nothing=walks.where("walk_s < 0"))
     assert 0 < shuffled_bytes(spark, lambda: assert_rows(totals, [(49_950_000, 0)] * 3)) < 3 * 300_000
+
+
+@pytest.fixture
+def lines(spark):
+    """Two stops for each of 1,000 origins and 120 departures."""
+    return spark.range(N_LINES, numPartitions=2).selectExpr(
+        "concat('M', id % 1000) AS meshblock_id",
+        "concat('Centre ', id % 10) AS centre_name",
+        "concat('S', id % 2000) AS stop_id",
+        "string(TIMESTAMP_NTZ '2019-11-04 07:00' + id DIV 2000 * INTERVAL 1 MINUTE) AS time_of_day",
+        "pmod(hash(id), 1800) / 60D AS total_minutes",
+        "id % 1000 AS origin_oid",
+        "1L AS batch_id",
+        "TIMESTAMP_NTZ '2019-11-11' AS solved_at",
+    )
+
+
+def test_a_merge_shuffles_little_more_than_the_travel_times(spark, lines, tmp_path):
+    matrix = SolvedMatrix(spark, str(tmp_path))
+    assert 0 < shuffled_bytes(spark, lambda: matrix.apply(lines)) < 12 * N_LINES
+    assert matrix.read().count() == N_LINES // 2
