@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from rideshed.execution import checkpoint, empty_frame, side_by_side
 from rideshed.functions.numbers import share
 from rideshed.functions.times import parse_departure
+from rideshed.operators.bundles import in_key_ranges
 from rideshed.operators.dwellings import district_homes, district_totals
 from rideshed.operators.lookups import join_lookup
 from rideshed.operators.od_lines import is_usable, usable_lines
@@ -25,6 +26,7 @@ from rideshed.streaming.inbox import Inbox
 
 BATCH_RANGE = "pmod(batch_id DIV 64, 4096)"
 STORED_LINES = columns(TYPED_OD_LINES, batch_range=LONG)
+LINE_ORDER = ("batch_range", "batch_id", "origin_oid", "meshblock_id", "centre_name", "stop_id")
 MESHBLOCK_ACCESS = columns(meshblock_id=TEXT, label=TEXT, waiting_minutes=DOUBLE)
 DISTRICT_ACCESS = columns(
     district=TEXT,
@@ -68,10 +70,13 @@ class LineLoader(StreamJob):
         ranged = lines.withColumn("batch_range", F.expr(BATCH_RANGE))
         typed = usable_lines(ranged).select(*STORED_LINES.names)
         stored = self.stored_batches(lines)
+        both = typed.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        copies = in_key_ranges(both, LINE_ORDER, lines.count() + stored.count(), alike=["is_new"])
+        new = copies.groupBy(*typed.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
         skipped = lines.where(~is_usable(parse_departure("time_of_day")))
         side_by_side(
             self.spark,
-            lambda: typed.subtract(stored).write.parquet(f"{self.folder}/lines", "append", partitionBy="batch_range"),
+            lambda: new.write.parquet(f"{self.folder}/lines", "append", partitionBy="batch_range"),
             lambda: skipped.write.parquet(f"{self.folder}/quarantine/lot={lot}", "overwrite"),
         )
 

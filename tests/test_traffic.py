@@ -7,6 +7,7 @@ from rideshed.execution import checkpoint
 from rideshed.operators.zones import Zones
 from rideshed.plans.deliveries import SolvedMatrix
 from rideshed.sources.schemas import LONG, columns
+from rideshed.streaming.jobs import LineLoader
 from tests.support.compare import assert_rows
 from tests.support.traffic import shuffled_bytes
 
@@ -42,3 +43,10 @@ def test_a_merge_shuffles_little_more_than_the_travel_times(spark, lines, tmp_pa
     matrix = SolvedMatrix(spark, str(tmp_path))
     assert 0 < shuffled_bytes(spark, lambda: matrix.apply(lines)) < 12 * N_LINES
     assert matrix.read().count() == N_LINES // 2
+
+
+def test_loading_a_lot_shuffles_little_more_than_the_travel_times(spark, lines, tmp_path):
+    loader = LineLoader(spark, str(tmp_path))
+    loader.apply_lot(lines.where("origin_oid < 10"), 0)
+    assert 0 < shuffled_bytes(spark, lambda: loader.apply_lot(lines, 1)) < 12 * N_LINES
+    assert loader.read().count() == N_LINES
