@@ -12,7 +12,7 @@ one, which is what ends the search on cycles of zero length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
 from itertools import repeat
@@ -99,7 +99,8 @@ def within_reach(starts: DataFrame, footpaths: Checkpoint, limit: int) -> Checkp
         return spread(labels, ["node"], footpaths.rows, NODES_PER_TASK)
 
     found = [_opened(starts.selectExpr("zone AS source", "node_id AS node"))]
-    with closing(_dealt_once(_with_growing_shortcuts(footpaths, limit))) as networks:
+    with _dealt_once(footpaths) as dealt:
+        networks = _with_growing_shortcuts(dealt, limit)
         while n_open := found[-1].metrics["n_open"]:
             offers, network = found[-1].frame.where("state % 2 = 1"), next(networks).frame
             for _ in range(STEPS_PER_CHECKPOINT):
@@ -125,8 +126,8 @@ def nearest_sources(starts: DataFrame, footpaths: Checkpoint, limit: int = NO_LI
     A pass stores only the labels that it improves.
     """
     found = [_opened(starts.selectExpr("struct(source AS name, node) AS source", "node"))]
-    networks = _with_growing_shortcuts(footpaths, limit)
-    with closing(networks if footpaths.is_small else _dealt_once(networks)) as networks:
+    with nullcontext(footpaths) if footpaths.is_small else _dealt_once(footpaths) as dealt:
+        networks = _with_growing_shortcuts(dealt, limit)
         while n_open := found[-1].metrics["n_open"]:
             offers = _advance(found[-1].frame.where("state % 2 = 1"), n_open, next(networks), limit)
             found.append(_improvements(offers, found))
@@ -206,19 +207,15 @@ def _step(labels: DataFrame, footpaths: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _dealt_once(networks: Iterator[Checkpoint]) -> Iterator[Checkpoint]:
-    """Keep each network partitioned by ``tail`` for as long as it is in use, so that no pass shuffles it again."""
-    network = next(networks)
-    while True:
-        dealt = spread(network.frame, ["tail"], network.rows, NODES_PER_TASK).sortWithinPartitions("tail").persist()
-        try:
-            dealt.count()
-            in_use = network
-            while network is in_use:
-                yield network.reduced_to(dealt)
-                network = next(networks)
-        finally:
-            dealt.unpersist()
+@contextmanager
+def _dealt_once(footpaths: Checkpoint) -> Iterator[Checkpoint]:
+    """Keep the footpaths partitioned by ``tail`` for as long as they are in use, so that no pass shuffles them."""
+    dealt = spread(footpaths.frame, ["tail"], footpaths.rows, NODES_PER_TASK).sortWithinPartitions("tail").persist()
+    try:
+        dealt.count()
+        yield footpaths.reduced_to(dealt)
+    finally:
+        dealt.unpersist()
 
 
 def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Checkpoint]:
@@ -226,10 +223,12 @@ def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Check
 
     A search that goes on for long is following trails without junctions. It is then given shortcuts
     along them that double in length each pass. These are real walks, so no result changes.
+    They are stored beside the footpaths, which thus stay where they are.
     """
     yield from repeat(footpaths, PASSES_WITHOUT_SHORTCUTS)
-    paths = _shortest_steps(footpaths.frame.selectExpr("tail", "inline(steps)"))
-    shortcuts = checkpoint(paths.join(paths.groupBy("tail").count().where("count <= 2"), "tail", "left_semi"))
+    trails = footpaths.frame.where("size(array_distinct(steps.head)) <= 2")
+    shortcuts = checkpoint(_shortest_steps(trails.selectExpr("tail", "inline(steps)")))
+    extended, added = footpaths, []
     while shortcuts.rows:
         shortcuts = checkpoint_as_table(
             shortcuts.frame.toDF("tail", "via", "first")
@@ -241,7 +240,10 @@ def _with_growing_shortcuts(footpaths: Checkpoint, limit: int) -> Iterator[Check
             .where("place <= 2")
             .drop("place")
         )
-        extended = footpaths.frame.selectExpr("tail", "inline(steps)").unionByName(shortcuts.frame)
-        footpaths = _by_tail(_shortest_steps(extended))
-        yield footpaths
-    yield from repeat(footpaths)
+        added.append(shortcuts.frame)
+        leaps = _by_tail(_shortest_steps(union_all(added)))
+        both = footpaths.frame.join(leaps.for_join().toDF("tail", "leaps"), "tail", "left")
+        both = both.selectExpr("tail", "coalesce(concat(steps, leaps), steps) AS steps")
+        extended = replace(footpaths, frame=both, size_bytes=footpaths.size_bytes + leaps.size_bytes)
+        yield extended
+    yield from repeat(extended)

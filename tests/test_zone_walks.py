@@ -48,3 +48,14 @@ def test_a_long_search_for_a_zones_reach_does_not_store_its_labels_again_in_ever
     reach = walking.within_reach(starts, walking.index_footpaths(street), 39)
     assert_rows(reach.frame, [(0, NAMES[place], 39 - place) for place in range(40)])
     assert sum(table.rows for table in checkpoints if "state" in table.frame.columns) < 2 * 40
+
+
+def test_shortcuts_along_a_trail_do_not_copy_the_rest_of_the_network(spark, checkpoints, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(walking, "PASSES_WITHOUT_SHORTCUTS", 1)
+    town = [(f"t{corner}", f"t{(corner + turn) % 200}", 1) for corner in range(200) for turn in (1, 2, 3)]
+    trail = [(*ends, 1) for ends in pairwise(NAMES[:30])]
+    edges = frame_of(spark, "from_node string, to_node string, walk_s long", town + trail)
+    starts = frame_of(spark, "source string, node string", [("Hut", NAMES[0])])
+    nearest = walking.nearest_sources(starts, walking.index_footpaths(edges))
+    assert_rows(nearest, [("Hut", name, place) for place, name in enumerate(NAMES[:30])])
+    assert sum(table.rows >= 200 for table in checkpoints) == 1
