@@ -23,6 +23,7 @@ from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, task
 from rideshed.functions.batches import from_parcels, to_parcels
 
 NODES_PER_ZONE = 60_000
+PATCHES_PER_ZONE = 8
 WHOLE_NETWORK_BYTES = 32 * 1024 * 1024
 
 
@@ -49,13 +50,20 @@ class Zones:
         count = tasks_for(start_nodes.sparkSession, footpaths.rows + starts.rows, NODES_PER_ZONE)
         placed = starts.frame.selectExpr("node_id", "xxhash64(node_id) AS cell", "'' AS address")
         # An address has two digits per level, from the top down: enough to tell apart the cells of one parent.
-        for level, parents in enumerate(() if fits_every_zone(footpaths) else _coarser_cells(footpaths, count)):
+        levels = [] if fits_every_zone(footpaths) else list(_coarser_cells(footpaths, count))
+        for level, (parents, _) in enumerate(levels):
             placed = (
                 placed.join(parents, "cell", "left")
                 .withColumn("cell", F.coalesce("parent", "cell"))
                 .selectExpr("node_id", "cell", f"right(hex(hash(cell, {level})), 2) || address AS address")
             )
-        in_order = placed.repartitionByRange(count, "address", "node_id")
+        # A cut through a patch leaves slivers on both sides, so only those with over a third of a zone are cut.
+        depth = 1 + sum(n_cells <= PATCHES_PER_ZONE * count for _, n_cells in levels)
+        placed = placed.selectExpr("node_id", f"left(address, {2 * depth}) AS patch", "address || node_id AS within")
+        if levels:
+            placed = placed.join(placed.groupBy("patch").count(), "patch")
+            placed = placed.withColumn("within", F.expr(f"if(count > {starts.rows // (3 * count)}, within, '')"))
+        in_order = placed.repartitionByRange(count, "patch", "within")
         return cls(count, checkpoint(in_order.select("node_id", F.spark_partition_id().alias("zone"))))
 
     def supply(self, rows: DataFrame, reach: Checkpoint | None) -> DataFrame:
@@ -89,8 +97,8 @@ class Zones:
         return parcels.repartitionById(self.count, "zone").mapInArrow(run_zone, schema.toNullable())
 
 
-def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[DataFrame]:
-    """The ``parent`` of each ``cell``, level by level, from single nodes up to cells that hold several zones.
+def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[tuple[DataFrame, int]]:
+    """The ``parent`` of each ``cell`` and the number of cells, level by level, from single nodes to several zones.
 
     Cells are named by hashes, and each joins the smallest name around it. A level is thus a few times
     smaller than the one before, whatever the ids and the order of the rows. The top levels keep the
@@ -101,7 +109,7 @@ def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[DataFrame]:
     while True:
         cells = cells.withColumn("parent", F.expr("xxhash64(least(cell, array_min(around)))"))
         parents = cells.select("cell", "parent")
-        yield parents
+        yield parents, n_linked
         if n_linked <= n_zones // 2:
             return
         coarser = checkpoint_as_table(
