@@ -68,7 +68,8 @@ def dated_calls(feed: Feed, day: date, first_s: int, last_s: int, whole_trips: b
 
 def calls_for(feed: Feed, period: Period, routing: Routing, earlier_s: int = 0) -> DataFrame:
     """The calls that journeys can use if they start in the period, or up to ``earlier_s`` before it."""
-    calls = dated_calls(feed, period.day, period.first_s - earlier_s, period.last_s + routing.cutoff_s, whole_trips=True)
+    first_s, last_s = period.first_s - earlier_s, period.last_s + routing.cutoff_s
+    calls = dated_calls(feed, period.day, first_s, last_s, whole_trips=True)
     return calls if routing.mode.rides else calls.limit(0)
 
 
