@@ -11,6 +11,13 @@ def grid_square(side_m: float, x: str = "x", y: str = "y") -> dict[str, Column]:
     return {"grid_x": F.expr(f"floor({x} / {side_m}D)"), "grid_y": F.expr(f"floor({y} / {side_m}D)")}
 
 
+def z_order(side_m: float) -> Column:
+    """The place of a point's square on a curve through all squares, along which near points mostly stay near."""
+    # A binary number read in base 4 has a gap after each of its bits, for those of the other axis.
+    x, y = (F.conv(F.bin(F.pmod(square, F.lit(2**30))), 4, 10).cast("long") for square in grid_square(side_m).values())
+    return x + 2 * y
+
+
 def length(dx: str, dy: str) -> Column:
     """The straight-line length of an offset, whose parts are SQL expressions."""
     return F.expr(f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))")

@@ -67,7 +67,7 @@ class Router:
             origins = join_lookup(origins, snapped, ["x", "y"], "left")
         destinations = join_lookup(destinations, snapped, ["x", "y"], "left")
         located = destinations.where("node_id IS NOT NULL")
-        graph = TransitGraph.connect(indexed_calls, footpaths, routing.cutoff_s, located, origins)
+        graph = TransitGraph.connect(indexed_calls, footpaths, routing.cutoff_s, located, origins, nodes=network.nodes)
         return cls(origins, destinations, graph, period)
 
     def slowed_to(self, walk_mps: float, walk_edges: DataFrame) -> Router:

@@ -71,16 +71,18 @@ class TransitGraph:
         start_nodes: DataFrame | None = None,
         end_nodes: DataFrame | None = None,
         zones: Zones | None = None,
+        nodes: DataFrame | None = None,
     ) -> TransitGraph:
         """Find the walks from every served stop and every ``node_id`` of ``start_nodes``.
 
         If ``end_nodes`` are given, journeys can end only there and at served stops.
-        ``zones`` may be those of a graph for the same starts and faster walkers.
+        ``zones`` may be those of a graph for the same starts and faster walkers. Otherwise they are drawn
+        here, with the help of the positions of ``nodes`` if these are given.
         """
         stops = _served_stops(calls)
         starts = stops if start_nodes is None else stops.union(start_nodes.select("node_id"))
         ends = None if end_nodes is None else stops.union(end_nodes.select("node_id"))
-        zones = zones or walking_zones(starts, footpaths, cutoff_s)
+        zones = zones or walking_zones(starts, footpaths, cutoff_s, nodes)
         walks = shortest_walks(zones, footpaths, cutoff_s, ends).toDF("from_node", "to_node", "walk_s")
         return cls.from_walks(calls, walks, cutoff_s, zones)
 

@@ -65,9 +65,12 @@ def footpaths_for(walk_edges: DataFrame, routing: Routing, backward: bool = Fals
     return index_footpaths(timed_edges(walk_edges, routing.mode.walk_mps), routing.cutoff_s, backward)
 
 
-def walking_zones(starts: DataFrame, footpaths: Checkpoint, limit: int) -> Zones:
-    """Zones for walks within the limit from each ``node_id`` of ``starts``. They serve slower walkers too."""
-    zones = Zones.around(starts, footpaths)
+def walking_zones(starts: DataFrame, footpaths: Checkpoint, limit: int, nodes: DataFrame | None = None) -> Zones:
+    """Zones for walks within the limit from each ``node_id`` of ``starts``. They serve slower walkers too.
+
+    The positions of the ``nodes`` make them cheaper to draw.
+    """
+    zones = Zones.around(starts, footpaths, nodes)
     if fits_every_zone(footpaths):
         return zones
     return replace(zones, on_foot=within_reach(zones.members.frame, footpaths, limit))

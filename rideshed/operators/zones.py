@@ -21,9 +21,14 @@ from pyspark.sql.types import StructType
 
 from rideshed.execution import Checkpoint, checkpoint, checkpoint_as_table, tasks_for, union_all
 from rideshed.functions.batches import from_parcels, to_parcels
+from rideshed.functions.geometry import z_order
+from rideshed.functions.numbers import is_finite
 
 NODES_PER_ZONE = 60_000
 PATCHES_PER_ZONE = 8
+MAP_SQUARE_M = 64.0
+# A start without a position joins any zone and brings its whole reach along, so there may be only a few.
+MOST_UNPLACED_SHARE = 0.02
 WHOLE_NETWORK_BYTES = 32 * 1024 * 1024
 
 
@@ -44,10 +49,17 @@ class Zones:
     on_foot: Checkpoint | None = None
 
     @classmethod
-    def around(cls, start_nodes: DataFrame, footpaths: Checkpoint) -> Zones:
-        """Group the ``node_id`` values of ``start_nodes`` by the footpaths between them; no coordinates are needed."""
+    def around(cls, start_nodes: DataFrame, footpaths: Checkpoint, nodes: DataFrame | None = None) -> Zones:
+        """Group the ``node_id`` values of ``start_nodes`` by the ``x`` and ``y`` that ``nodes`` gives them.
+
+        Where positions are lacking, they are grouped by the footpaths between them, which takes many shuffles.
+        """
         starts = checkpoint(start_nodes.select("node_id").distinct())
         count = tasks_for(start_nodes.sparkSession, footpaths.rows + starts.rows, NODES_PER_ZONE)
+        if nodes is not None and not fits_every_zone(footpaths):
+            mapped = _on_the_map(starts, nodes)
+            if mapped.metrics["n_unplaced"] <= MOST_UNPLACED_SHARE * starts.rows:
+                return cls(count, _stretches(mapped.frame, count))
         placed = starts.frame.selectExpr("node_id", "xxhash64(node_id) AS cell", "'' AS address")
         # An address has two digits per level, from the top down: enough to tell apart the cells of one parent.
         levels = [] if fits_every_zone(footpaths) else list(_coarser_cells(footpaths, count))
@@ -97,6 +109,21 @@ class Zones:
         return parcels.repartitionById(self.count, "zone").mapInArrow(run_zone, schema.toNullable())
 
 
+def _on_the_map(starts: Checkpoint, nodes: DataFrame) -> Checkpoint:
+    """Each start once, with its ``place`` on a curve through the map; null if it has no position."""
+    known = nodes.where(is_finite("x", "y")).join(starts.for_join(), "node_id", "left_semi")
+    places = known.select("node_id", z_order(MAP_SQUARE_M).alias("place"))
+    by_start = places.unionByName(starts.frame, allowMissingColumns=True).groupBy("node_id")
+    return checkpoint(by_start.agg(F.min("place").alias("place")), n_unplaced="count_if(place IS NULL)")
+
+
+def _stretches(starts: DataFrame, count: int) -> Checkpoint:
+    """Cut the curve into ``count`` zones with about equally many starts."""
+    in_order = starts.where("place IS NOT NULL").repartitionByRange(count, "place", "node_id")
+    unplaced = starts.where("place IS NULL").selectExpr("node_id", f"pmod(hash(node_id), {count}) AS zone")
+    return checkpoint(in_order.select("node_id", F.spark_partition_id().alias("zone")).union(unplaced))
+
+
 def _coarser_cells(footpaths: Checkpoint, n_zones: int) -> Iterator[tuple[DataFrame, int]]:
     """The ``parent`` of each ``cell`` and the number of cells, level by level, from single nodes to several zones.
 

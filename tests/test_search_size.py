@@ -1,0 +1,41 @@
+"""Routing carries along no more than its results need. The towns are made up."""
+
+import pytest
+
+from rideshed import StudyData
+from rideshed.analysis import itineraries
+from rideshed.operators import zones
+from tests.support import towns
+from tests.support.compare import assert_rows
+
+
+@pytest.fixture(scope="module")
+def line(spark, tmp_path_factory) -> StudyData:
+    """Every five minutes a bus leaves Far, passes Near after six minutes and is at the centre after eight.
+
+    From Near, the centre is also a walk of one minute.
+    """
+    departures = range(6 * 3600, 10 * 3600, 300)
+    folder = towns.write_town(
+        tmp_path_factory.mktemp("line"),
+        nodes=[("F", 0, 0), ("N", 3000, 0), ("C", 3075, 0)],
+        walk_edges=[("N", "C", 75)],
+        trips=[(f"T{dep_s}", "R", "WEEK", 0, 3, None) for dep_s in departures],
+        stop_times=[
+            (f"T{dep_s}", towns.clock(dep_s + after_s), towns.clock(dep_s + after_s), stop, after_s)
+            for dep_s in departures
+            for stop, after_s in (("F", 0), ("N", 360), ("C", 480))
+        ],
+        calendar=towns.CALENDAR[:1],
+        origins=[(1, "Far", 0, 0), (2, "Near", 3000, 0)],
+        destinations=[("C", "Centre", 3075, 0)],
+    )
+    return StudyData(spark, folder)
+
+
+def test_a_router_draws_its_zones_without_coarsening_the_footpaths(line, checkpoints, monkeypatch):
+    monkeypatch.setattr(zones, "WHOLE_NETWORK_BYTES", 0)
+    journeys = itineraries.journey_itineraries(line.origins, line.destinations, line.network)
+    assert_rows(journeys.select("meshblock_id", "total_minutes", "n_rides"), [("Far", 7.0, 1), ("Near", 1.0, 0)])
+    stored = [table.frame.columns for table in checkpoints]
+    assert ["node_id", "place"] in stored and ["cell", "around"] not in stored

@@ -59,3 +59,15 @@ def test_shortcuts_along_a_trail_do_not_copy_the_rest_of_the_network(spark, chec
     nearest = walking.nearest_sources(starts, walking.index_footpaths(edges))
     assert_rows(nearest, [("Hut", name, place) for place, name in enumerate(NAMES[:30])])
     assert sum(table.rows >= 200 for table in checkpoints) == 1
+
+
+@pytest.mark.parametrize("n_unplaced", [4, LENGTH // 2])
+def test_zones_are_drawn_from_the_footpaths_only_if_positions_are_lacking(spark, street, checkpoints, n_unplaced):
+    positions = [(name, 100.0 * place - 50_000, -7.0) for place, name in enumerate(NAMES)][n_unplaced:]
+    nodes = frame_of(spark, "node_id string, x double, y double", [*positions, positions[9], (NAMES[0], None, 0.0)])
+    starts = frame_of(spark, "node_id string", [(name,) for name in NAMES])
+    drawn = zones.Zones.around(starts, walking.index_footpaths(street), nodes)
+    zone = dict(drawn.members.frame.collect())
+    assert drawn.members.rows == LENGTH and set(zone.values()) <= set(range(drawn.count))
+    assert sum(zone[one] != zone[two] for one, two in pairwise(NAMES)) < 3.5 * drawn.count
+    assert any("around" in table.frame.columns for table in checkpoints) == (n_unplaced > 4)
