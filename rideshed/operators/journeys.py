@@ -53,6 +53,8 @@ class Search:
     :param horizon: ends journeys before the cutoff does; gives times that never fall as ``start_s`` rises.
     :param few_sources: whether each source spans so much of the network that the work must be split by
         starting point. A journey may then stay although one from another zone beats it.
+    :param counts_as: rounds ``at_s`` up to the next time that is asked about. Of the journeys that then end
+        together, only those that start last are traced.
     """
 
     graph: TransitGraph
@@ -61,6 +63,7 @@ class Search:
     trace: bool = False
     horizon: Callable[[np.ndarray], np.ndarray] | None = None
     few_sources: bool = False
+    counts_as: Callable[[np.ndarray], np.ndarray] | None = None
 
     def at_fixed_times(self, ends: DataFrame | None, count_rides: bool = False) -> DataFrame:
         """Search the journeys that set out at the ``start_s`` which each start gives."""
@@ -89,8 +92,9 @@ class Search:
         reach = self._reach(starts, ends)
         traced = ["trip_id", "route_id"] if self.trace else []
         calls = graph.calls.frame.selectExpr("stop_id AS node", "run", "tag", "seq", "arr_s", "dep_s", *traced)
+        limits = graph.cutoff_s, self.horizon, self.max_rides, boardings
         return zones.run(
-            partial(find_journeys, Request(schema.names, graph.cutoff_s, self.horizon, self.max_rides, boardings)),
+            partial(find_journeys, Request(schema.names, *limits, self.counts_as)),
             schema,
             starts=starts,
             calls=zones.supply(calls, reach),

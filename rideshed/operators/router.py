@@ -95,16 +95,22 @@ class Router:
     def search(self, targets: Targets, max_rides: int | None = None, trace: bool = False) -> Connections:
         """Find every worthwhile journey to the targets: by their deadlines if they have any, else at any time."""
         options = {"max_rides": max_rides, "trace": trace, "few_sources": targets.everywhere}
-        first_s, step_s, cutoff_s = self.period.first_s, self.period.step_s, self.graph.cutoff_s
+        first_s, last_s, step_s = self.period.first_s, self.period.last_s, self.period.step_s
+        cutoff_s = self.graph.cutoff_s
 
         def horizon(start_s: np.ndarray) -> np.ndarray:
             """A journey is of no use if it must leave before the first departure within the cutoff of its arrival."""
             return -first_s + np.minimum((start_s + cutoff_s + first_s) // step_s, 0) * step_s
 
+        def counts_as(at_s: np.ndarray) -> np.ndarray:
+            """A journey is no better for leaving after the last departure that catches it."""
+            return -np.minimum(first_s + (-at_s - first_s) // step_s * step_s, last_s)
+
         if "deadline_s" in targets.keys:
             journeys_to = Search(self.graph, targets.starts, **options).at_fixed_times
         else:
-            journeys_to = Search(self.graph, targets.starts, horizon=horizon, **options).at_all_times
+            search = Search(self.graph, targets.starts, horizon=horizon, counts_as=counts_as, **options)
+            journeys_to = search.at_all_times
         return Connections(self.graph, targets, journeys_to, self.period)
 
     def search_centres(self, max_rides: int | None = None, trace: bool = False) -> Connections:

@@ -33,6 +33,7 @@ class Request(NamedTuple):
     horizon: Callable[[np.ndarray], np.ndarray] | None
     max_rides: int | None
     first_boardings: tuple[int, int] | None
+    counts_as: Callable[[np.ndarray], np.ndarray] | None
 
 
 class _Labels(NamedTuple):
@@ -224,6 +225,8 @@ class _Batch:
         label, link = zone.last_walks.between(labels.stop, 0, self._until_s[labels.outset] - labels.at_s)
         outset, at_s = labels.outset[label], labels.at_s[label] + zone.last_walk_s[link]
         kept, _ = finished.admit(outset, zone.place[link], at_s, ties=self._trace)
+        if self._trace and self._request.counts_as:
+            kept = kept[self._start_last(outset[kept], zone.place[link[kept]], self._request.counts_as(at_s[kept]))]
         outset, link = outset[kept], link[kept]
         found = {"start_s": self._start_s[outset], "at_s": at_s[kept], "n_rides": np.full(len(kept), n_rides, np.int32)}
         if self._trace:
@@ -233,6 +236,11 @@ class _Batch:
             found |= {name: table[name].take(rows) for name in wanted}
         return pa.record_batch({name: found[name] for name in self._request.columns})
 
+    def _start_last(self, outset, place, due_s) -> np.ndarray:
+        """Whether no rival that is due at the same time starts later. Journeys come in order of place and outset."""
+        is_first, start_s = changes(place, self._source[outset], due_s), self._start_s[outset]
+        return start_s == start_s[is_first][np.cumsum(is_first) - 1]
+
     def _rides(self, trail: np.ndarray) -> pa.ListArray:
         walk_s, first, last = trail.reshape(-1, 3).T.copy()
         on, off = self._zone.calls.take(first), self._zone.calls.take(last)

@@ -5,6 +5,8 @@ import pytest
 from rideshed import StudyData
 from rideshed.analysis import itineraries
 from rideshed.operators import zones
+from rideshed.operators.router import Router
+from rideshed.settings import PEAK_DEPARTURE, ROUTING, Period
 from tests.support import towns
 from tests.support.compare import assert_rows
 
@@ -33,9 +35,19 @@ def line(spark, tmp_path_factory) -> StudyData:
     return StudyData(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def at_eight(line) -> Router:
+    return Router.prepare(line.origins, line.destinations, line.network, Period(PEAK_DEPARTURE), ROUTING)
+
+
 def test_a_router_draws_its_zones_without_coarsening_the_footpaths(line, checkpoints, monkeypatch):
     monkeypatch.setattr(zones, "WHOLE_NETWORK_BYTES", 0)
     journeys = itineraries.journey_itineraries(line.origins, line.destinations, line.network)
     assert_rows(journeys.select("meshblock_id", "total_minutes", "n_rides"), [("Far", 7.0, 1), ("Near", 1.0, 0)])
     stored = [table.frame.columns for table in checkpoints]
     assert ["node_id", "place"] in stored and ["cell", "around"] not in stored
+
+
+def test_later_buses_than_the_first_are_not_traced(at_eight):
+    journeys = at_eight.search_centres(trace=True).by_vehicle(at_eight.meshblock_nodes).where("meshblock_id = 'Far'")
+    assert_rows(journeys.select("leave_s", "arrive_s", "rides.trip_id"), [(28_800, 29_220, ["T28800"])])
