@@ -4,7 +4,7 @@ import pytest
 
 from rideshed import StudyData
 from rideshed.analysis import itineraries
-from rideshed.operators import zones
+from rideshed.operators import matrix, zones
 from rideshed.operators.router import Router
 from rideshed.settings import PEAK_DEPARTURE, ROUTING, Period
 from tests.support import towns
@@ -51,3 +51,10 @@ def test_a_router_draws_its_zones_without_coarsening_the_footpaths(line, checkpo
 def test_later_buses_than_the_first_are_not_traced(at_eight):
     journeys = at_eight.search_centres(trace=True).by_vehicle(at_eight.meshblock_nodes).where("meshblock_id = 'Far'")
     assert_rows(journeys.select("leave_s", "arrive_s", "rides.trip_id"), [(28_800, 29_220, ["T28800"])])
+
+
+def test_calls_after_the_last_deadline_are_not_prepared(line, checkpoints):
+    times = matrix.arrive_by_matrix(line.origins, line.destinations, line.network, Period("2019-11-04 08:08"))
+    assert_rows(times.select("meshblock_id", "total_minutes"), [("Far", 8.0), ("Near", 1.0)])
+    [calls] = [table.frame for table in checkpoints if "hop_s" in table.frame.columns]
+    assert_rows(calls.selectExpr("min(-arr_s)", "max(-arr_s)"), [(29_280 - 1800, 29_280)])
