@@ -54,7 +54,7 @@ class Search:
     :param few_sources: whether each source spans so much of the network that the work must be split by
         starting point. A journey may then stay although one from another zone beats it.
     :param counts_as: rounds ``at_s`` up to the next time that is asked about. Of the journeys that then end
-        together, only those that start last are traced.
+        together, only the best is returned; with ``trace``, all of those that start last.
     """
 
     graph: TransitGraph

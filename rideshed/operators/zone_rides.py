@@ -224,9 +224,11 @@ class _Batch:
         zone = self._zone
         label, link = zone.last_walks.between(labels.stop, 0, self._until_s[labels.outset] - labels.at_s)
         outset, at_s = labels.outset[label], labels.at_s[label] + zone.last_walk_s[link]
-        kept, _ = finished.admit(outset, zone.place[link], at_s, ties=self._trace)
-        if self._trace and self._request.counts_as:
-            kept = kept[self._start_last(outset[kept], zone.place[link[kept]], self._request.counts_as(at_s[kept]))]
+        place, counts_as = zone.place[link], self._request.counts_as
+        due_s = np.minimum(counts_as(at_s), self._until_s[outset]) if counts_as else at_s
+        kept, _ = finished.admit(outset, place, at_s if self._trace else due_s, ties=self._trace)
+        if self._trace and counts_as:
+            kept = kept[self._start_last(outset[kept], place[kept], due_s[kept])]
         outset, link = outset[kept], link[kept]
         found = {"start_s": self._start_s[outset], "at_s": at_s[kept], "n_rides": np.full(len(kept), n_rides, np.int32)}
         if self._trace:

@@ -58,3 +58,8 @@ def test_calls_after_the_last_deadline_are_not_prepared(line, checkpoints):
     assert_rows(times.select("meshblock_id", "total_minutes"), [("Far", 8.0), ("Near", 1.0)])
     [calls] = [table.frame for table in checkpoints if "hop_s" in table.frame.columns]
     assert_rows(calls.selectExpr("min(-arr_s)", "max(-arr_s)"), [(29_280 - 1800, 29_280)])
+
+
+def test_a_departure_gets_only_its_first_arrival(at_eight):
+    journeys = at_eight.search_centres(max_rides=3).from_first_departure(at_eight.meshblock_nodes)
+    assert_rows(journeys.where("meshblock_id = 'Far'").select("travel_s", "n_rides"), [(420, 1)])
