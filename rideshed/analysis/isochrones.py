@@ -58,10 +58,15 @@ def isochrone_outlines(grid: DataFrame, bands: Sequence[int] = BANDS, side_m: fl
     in one row, never its squares or sides, and never all the patches of a centre.
     """
     area = ["centre_name", "minutes"]
+    # A strip is an unbroken run of squares from west to east. Patches are joined up from these, which are far fewer.
+    row = "PARTITION BY centre_name, minutes, grid_y"
     squares = checkpoint(
-        grid.withColumn("minutes", F.explode(F.lit(sorted(set(bands)))))
+        grid.repartition("centre_name", "grid_y")
+        .withColumn("minutes", F.explode(F.lit(sorted(set(bands)))))
         .where("min_time <= minutes")
         .select(*area, "grid_x", "grid_y", F.monotonically_increasing_id().alias("square"))
+        .selectExpr("*", f"grid_x - row_number() OVER ({row} ORDER BY grid_x) AS stretch")
+        .selectExpr(*area, "grid_x", "grid_y", f"min(square) OVER ({row}, stretch) AS strip")
     ).frame
 
     # Sides run anticlockwise around their square. One that two squares share lies inside a patch.
@@ -70,16 +75,20 @@ def isochrone_outlines(grid: DataFrame, bands: Sequence[int] = BANDS, side_m: fl
         squares.selectExpr("*", corners)
         .groupBy(*area, F.expr("2 * grid_x + mid_x AS middle_x"), F.expr("2 * grid_y + mid_y AS middle_y"))
         .agg(
-            F.min("square").alias("src"),
-            F.max("square").alias("dst"),
+            F.min("strip").alias("src"),
+            F.max("strip").alias("dst"),
+            F.expr("count(*) = 1 AS is_outer"),
             F.expr("array(min(grid_x + dx), min(grid_y + dy), min(heading)) AS side"),
         )
+        .where("is_outer OR src != dst")
+        .drop("middle_x", "middle_y")
     ).frame
     patch = [*area, "component_id", "n_squares"]
     outer_sides = (
-        name_components(squares, "square", connected_components(sides))
+        name_components(squares.select("strip"), "strip", connected_components(sides))
+        .distinct()
         .withColumnRenamed("component_size", "n_squares")
-        .join(sides.where("src = dst").selectExpr("src AS square", "side"), "square")
+        .join(sides.where("is_outer").selectExpr(*area, "src AS strip", "side"), "strip")
     )
     patches = _straight_edges(outer_sides, patch).groupBy(*patch).agg(F.collect_list("edge").alias("boundary"))
     return patches.select(

@@ -3,7 +3,7 @@
 import pytest
 
 from rideshed import StudyData
-from rideshed.analysis import itineraries
+from rideshed.analysis import isochrones, itineraries
 from rideshed.operators import matrix, zones
 from rideshed.operators.router import Router
 from rideshed.settings import PEAK_DEPARTURE, ROUTING, Period
@@ -63,3 +63,10 @@ def test_calls_after_the_last_deadline_are_not_prepared(line, checkpoints):
 def test_a_departure_gets_only_its_first_arrival(at_eight):
     journeys = at_eight.search_centres(max_rides=3).from_first_departure(at_eight.meshblock_nodes)
     assert_rows(journeys.where("meshblock_id = 'Far'").select("travel_s", "n_rides"), [(420, 1)])
+
+
+def test_a_patch_is_joined_up_from_its_rows_and_not_from_its_squares(spark, checkpoints):
+    grid = spark.range(400).selectExpr("'C' AS centre_name", "id % 20 AS grid_x", "id DIV 20 AS grid_y", "5 min_time")
+    outline = "POLYGON ((0 0, 10000 0, 10000 10000, 0 10000, 0 0))"
+    assert_rows(isochrones.isochrone_outlines(grid, bands=[10]), [("C", 10, 400, 100.0, outline)])
+    assert max(table.rows for table in checkpoints if table.frame.columns == ["src", "dst"]) == 19
