@@ -15,7 +15,14 @@ from rideshed.operators.lookups import flag_known
 from rideshed.operators.nearest import locate
 from rideshed.operators.sequences import with_running
 from rideshed.operators.timetable import clocked_calls, dated_calls, stops
-from rideshed.operators.walking import footpaths_for, index_footpaths, nearest_sources, shortest_walks, timed_edges
+from rideshed.operators.walking import (
+    footpaths_for,
+    index_footpaths,
+    nearest_sources,
+    shortest_walks,
+    timed_edges,
+    walking_zones,
+)
 from rideshed.settings import MORNING_PEAK, ROUTING, Period, Routing
 from rideshed.sources.tables import Feed, Network
 
@@ -37,20 +44,21 @@ def access_egress_walks(
             destinations.selectExpr("'egress' AS role", "centrename AS place", "x", "y"),
         ]
     ).where("place IS NOT NULL")
-    located, footpaths = side_by_side(
+    located, footpaths, all_stops = side_by_side(
         origins.sparkSession,
         lambda: checkpoint(locate(points, network.nodes, routing.tolerance_m).drop("x", "y", "distance_m").distinct()),
         lambda: footpaths_for(network.walk_edges, routing, backward=True),
+        lambda: checkpoint(stops(network.feed.stop_times)),
     )
-    homes, centres = located.frame.where("role = 'access'"), located.frame.where("role = 'egress'")
-    all_stops = stops(network.feed.stop_times)
-    starts, ends = (places.select("node_id").union(all_stops) for places in (centres, homes))
-    walks = checkpoint_as_table(shortest_walks(starts, footpaths, routing.cutoff_s, ends)).frame
+    homes, centres = located.frame.where("role = 'access'"), checkpoint(located.frame.where("role = 'egress'"))
+    starts, ends = (places.select("node_id").union(all_stops.frame) for places in (centres.frame, homes))
+    zones = walking_zones(starts, footpaths, routing.cutoff_s, network.nodes)
+    walks = checkpoint_as_table(shortest_walks(zones, footpaths, routing.cutoff_s, ends)).frame
     access = homes.join(walks.selectExpr("node AS node_id", "source AS stop_id", "walk_s"), "node_id")
-    egress = centres.join(walks.selectExpr("source AS node_id", "node AS stop_id", "walk_s"), "node_id")
+    egress = centres.for_join().join(walks.selectExpr("source AS node_id", "node AS stop_id", "walk_s"), "node_id")
     return (
         access.unionByName(egress)
-        .join(all_stops, "stop_id", "left_semi")
+        .join(all_stops.for_join(), "stop_id", "left_semi")
         .groupBy("role", "place", "stop_id")
         .agg(F.min("walk_s").alias("walk_s"))
     )

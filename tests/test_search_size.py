@@ -3,7 +3,7 @@
 import pytest
 
 from rideshed import StudyData
-from rideshed.analysis import isochrones, itineraries
+from rideshed.analysis import isochrones, itineraries, network
 from rideshed.operators import matrix, zones
 from rideshed.operators.router import Router
 from rideshed.settings import PEAK_DEPARTURE, ROUTING, Period
@@ -70,3 +70,12 @@ def test_a_patch_is_joined_up_from_its_rows_and_not_from_its_squares(spark, chec
     outline = "POLYGON ((0 0, 10000 0, 10000 10000, 0 10000, 0 0))"
     assert_rows(isochrones.isochrone_outlines(grid, bands=[10]), [("C", 10, 400, 100.0, outline)])
     assert max(table.rows for table in checkpoints if table.frame.columns == ["src", "dst"]) == 19
+
+
+def test_walks_to_and_from_stops_use_the_map_and_list_the_stops_once(line, checkpoints, monkeypatch):
+    monkeypatch.setattr(zones, "WHOLE_NETWORK_BYTES", 0)
+    walks = network.access_egress_walks(line.origins, line.destinations, line.network)
+    access = [("access", "Far", "F", 0), ("access", "Near", "N", 0), ("access", "Near", "C", 60)]
+    assert_rows(walks, [*access, ("egress", "Centre", "N", 60), ("egress", "Centre", "C", 0)])
+    assert not any("stop_times" in file for file in walks.inputFiles())
+    assert not any("around" in table.frame.columns for table in checkpoints)
