@@ -55,6 +55,7 @@ class Search:
         starting point. A journey may then stay although one from another zone beats it.
     :param counts_as: rounds ``at_s`` up to the next time that is asked about. Of the journeys that then end
         together, only the best is returned; with ``trace``, all of those that start last.
+    :param or_walk: whether walking all the way is an option too, so that slower journeys may be left out.
     """
 
     graph: TransitGraph
@@ -64,6 +65,7 @@ class Search:
     horizon: Callable[[np.ndarray], np.ndarray] | None = None
     few_sources: bool = False
     counts_as: Callable[[np.ndarray], np.ndarray] | None = None
+    or_walk: bool = False
 
     def at_fixed_times(self, ends: DataFrame | None, count_rides: bool = False) -> DataFrame:
         """Search the journeys that set out at the ``start_s`` which each start gives."""
@@ -94,7 +96,7 @@ class Search:
         calls = graph.calls.frame.selectExpr("stop_id AS node", "run", "tag", "seq", "arr_s", "dep_s", *traced)
         limits = graph.cutoff_s, self.horizon, self.max_rides, boardings
         return zones.run(
-            partial(find_journeys, Request(schema.names, *limits, self.counts_as)),
+            partial(find_journeys, Request(schema.names, *limits, self.counts_as, self.or_walk)),
             schema,
             starts=starts,
             calls=zones.supply(calls, reach),

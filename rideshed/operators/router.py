@@ -94,7 +94,7 @@ class Router:
 
     def search(self, targets: Targets, max_rides: int | None = None, trace: bool = False) -> Connections:
         """Find every worthwhile journey to the targets: by their deadlines if they have any, else at any time."""
-        options = {"max_rides": max_rides, "trace": trace, "few_sources": targets.everywhere}
+        options = {"max_rides": max_rides, "trace": trace, "few_sources": targets.everywhere, "or_walk": True}
         first_s, last_s, step_s = self.period.first_s, self.period.last_s, self.period.step_s
         cutoff_s = self.graph.cutoff_s
 

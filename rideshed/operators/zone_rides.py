@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from rideshed.functions.arrays import RangeLookup, changes, least_before, places_in, spans
+from rideshed.functions.arrays import RangeLookup, changes, distinct, least_before, places_in, spans
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,6 +34,7 @@ class Request(NamedTuple):
     max_rides: int | None
     first_boardings: tuple[int, int] | None
     counts_as: Callable[[np.ndarray], np.ndarray] | None
+    or_walk: bool
 
 
 class _Labels(NamedTuple):
@@ -131,6 +132,7 @@ class _Batch:
         if not len(rows):
             return
         outset = self._number_outsets(rows, start_s)
+        self._on_foot = self._direct_walks(distinct(rows)) if self._request.or_walk else None
         ready, alighted, finished = (
             _Front(self._source, self._start_s.min(), self._until_s.max(), self._trace) for _ in range(3)
         )
@@ -187,6 +189,18 @@ class _Batch:
         self._source, self._until_s = np.cumsum(changes(self._zone.source[self._row])), self._horizon(self._start_s)
         return outset
 
+    def _pairs(self, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """One number for the source of each start and a place."""
+        return np.searchsorted(self._zone.source, self._zone.source[rows]) * len(self._zone.place) + place
+
+    def _direct_walks(self, rows: np.ndarray) -> RangeLookup:
+        """The shortest walk from each source of the starts to each place, found by their pair and its seconds."""
+        zone = self._zone
+        owner, link = zone.last_walks.between(zone.start_node[rows], 0, self._request.cutoff_s)
+        pairs, walk_s = self._pairs(rows[owner], zone.place[link]), zone.last_walk_s[link]
+        order = np.lexsort((walk_s, pairs))
+        return RangeLookup(pairs[order], walk_s[order], changes(pairs[order]))
+
     def _board(self, ready: _Front, outset, stop, at_s) -> tuple[np.ndarray, np.ndarray]:
         """Give each departure to the one label per source that can catch it with the best outset."""
         kept, beaten_from_s = ready.admit(outset, stop, at_s)
@@ -229,6 +243,10 @@ class _Batch:
         kept, _ = finished.admit(outset, place, at_s if self._trace else due_s, ties=self._trace)
         if self._trace and counts_as:
             kept = kept[self._start_last(outset[kept], place[kept], due_s[kept])]
+        if self._on_foot:
+            pairs = self._pairs(self._row[outset[kept]], place[kept])
+            takes_s = due_s[kept] - self._start_s[outset[kept]]
+            kept = np.delete(kept, self._on_foot.between(pairs, 0, takes_s - 1)[0])
         outset, link = outset[kept], link[kept]
         found = {"start_s": self._start_s[outset], "at_s": at_s[kept], "n_rides": np.full(len(kept), n_rides, np.int32)}
         if self._trace:

@@ -6,6 +6,7 @@ from rideshed import StudyData
 from rideshed.analysis import isochrones, itineraries, network
 from rideshed.operators import matrix, zones
 from rideshed.operators.router import Router
+from rideshed.operators.targets import Targets
 from rideshed.settings import PEAK_DEPARTURE, ROUTING, Period
 from tests.support import towns
 from tests.support.compare import assert_rows
@@ -79,3 +80,9 @@ def test_walks_to_and_from_stops_use_the_map_and_list_the_stops_once(line, check
     assert_rows(walks, [*access, ("egress", "Centre", "N", 60), ("egress", "Centre", "C", 0)])
     assert not any("stop_times" in file for file in walks.inputFiles())
     assert not any("around" in table.frame.columns for table in checkpoints)
+
+
+def test_rides_that_are_slower_than_the_walk_stay_in_their_task(at_eight):
+    connections = at_eight.search(Targets.group(at_eight.centre_stops, [], everywhere=True))
+    assert_rows(connections.by_vehicle(at_eight.meshblock_nodes).select("meshblock_id").distinct(), [("Far",)])
+    assert_rows(connections.on_foot(at_eight.meshblock_nodes).select("meshblock_id", "walk_s"), [("Near", 60)])
