@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideshed.execution import side_by_side, union_all
+from rideshed.execution import Checkpoint, checkpoint, side_by_side, union_all
 from rideshed.operators.journeys import Search
 from rideshed.operators.lookups import join_lookup
 from rideshed.operators.nearest import nearest_nodes
@@ -26,6 +26,12 @@ from rideshed.settings import Period, Routing
 from rideshed.sources.tables import Network
 
 
+def _with_nodes(points: DataFrame, snapped: Checkpoint) -> DataFrame:
+    """The points with their nodes. They are used many times, so a join that needs a shuffle is made only once."""
+    located = join_lookup(points, snapped, ["x", "y"], "left")
+    return located if snapped.is_small else checkpoint(located).frame
+
+
 @dataclass(frozen=True)
 class Router:
     """Points located on a network that has been prepared for backward searches.
@@ -64,8 +70,8 @@ class Router:
             lambda: footpaths_for(network.walk_edges, routing, backward=True),
         )
         if origins is not None:
-            origins = join_lookup(origins, snapped, ["x", "y"], "left")
-        destinations = join_lookup(destinations, snapped, ["x", "y"], "left")
+            origins = _with_nodes(origins, snapped)
+        destinations = _with_nodes(destinations, snapped)
         located = destinations.where("node_id IS NOT NULL")
         graph = TransitGraph.connect(indexed_calls, footpaths, routing.cutoff_s, located, origins, nodes=network.nodes)
         return cls(origins, destinations, graph, period)

@@ -86,3 +86,9 @@ def test_rides_that_are_slower_than_the_walk_stay_in_their_task(at_eight):
     connections = at_eight.search(Targets.group(at_eight.centre_stops, [], everywhere=True))
     assert_rows(connections.by_vehicle(at_eight.meshblock_nodes).select("meshblock_id").distinct(), [("Far",)])
     assert_rows(connections.on_foot(at_eight.meshblock_nodes).select("meshblock_id", "walk_s"), [("Near", 60)])
+
+
+def test_many_points_are_joined_with_their_nodes_only_once(line, nothing_is_small):
+    rejects = matrix.solve_diagnostics(line.origins, line.destinations, line.network, Period("2019-11-04 09:56"))
+    assert_rows(rejects.drop("first_failed"), [("origin", "1", "no_result", 1)])
+    assert not any(file.endswith(("origins.parquet", "destinations.parquet")) for file in rejects.inputFiles())
